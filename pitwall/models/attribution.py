@@ -45,11 +45,12 @@ def with_contributions(rows: DataFrame, model: Model, path: str) -> DataFrame:
     # The number of nodes is set by the model's trees and depth, not by any data.
     leaves = _leaves(ensemble.nodes(spark, path).collect(), ensemble.tree_weight)
     baseline = ensemble.start + sum(float(group.values @ group.shares.prod(axis=1)) for group in leaves)
-    shared = spark.sparkContext.broadcast([group for group in leaves if group.inputs.size])
+    shared = spark.sparkContext.broadcast([tuple(group) for group in leaves if group.inputs.size])
 
     @F.pandas_udf("array<double>")
     def contributions(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda vector: _shapley_values(vector, shared.value))
+        groups = [Leaves(*arrays) for arrays in shared.value]
+        return vectors.map(lambda vector: _shapley_values(vector, groups))
 
     explained = contributions(F.array(*model.inputs.values(rows)))
     return rows.withColumns({"baseline": F.lit(baseline), "contributions": explained})

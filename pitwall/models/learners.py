@@ -15,7 +15,7 @@ from pitwall.session import shuffle_partitions
 from pitwall.sources.storage import shared_folder
 
 # Every task sends split statistics for all open nodes, so tiny tasks cost more than they save.
-_MIN_TASK_ROWS = 1_000
+_MIN_TASK_ROWS = 2_000
 _MAX_TASK_ROWS = 2_000_000
 
 # Safeguards of logistic boosting (Friedman, Hastie and Tibshirani, 2000): how far one row can
@@ -71,7 +71,7 @@ class Forest:
     """
 
     trees: int
-    depth: int = 10
+    depth: int = 8
     min_leaf_rows: int = 1
     binary: bool = False
     seed: int = SEED

@@ -37,20 +37,16 @@ def stream_driver_race_base(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep one named row per race and driver: the result with the lowest id, whenever it arrives."""
-    archive, folder = Archive(spark, data_dir), f"{output_dir}/driver_race_base"
+    folder = f"{output_dir}/driver_race_base"
     table = KeyedTable(spark, f"{folder}/table", ENTRY, ENTRY_SCHEMA)
     first_entered = (
         read_landed(spark, landing_dir, TABLES["results"], files_per_batch)
         .groupBy(*ENTRY)
         .agg(*(F.min_by(name, "result_id").alias(name) for name in driver_race_table.RESULT_COLUMNS))
     )
-
-    def store(version: int, changed: DataFrame) -> None:
-        changed.persist()
-        table.upsert(version, driver_race_table.with_names(changed, RaceFacts(archive.replace(results=changed))))
-        changed.unpersist()
-
-    run_batches(first_entered, store, folder, interval)
+    # The files that have landed so far tell which drivers and teams are hot.
+    facts = RaceFacts(Archive(spark, data_dir, results=spark.read.schema(TABLES["results"]).parquet(landing_dir)))
+    run_batches(driver_race_table.with_names(first_entered, facts), table.upsert, folder, interval)
     return table.read()
 
 
