@@ -143,7 +143,10 @@ def with_nationality(rows: DataFrame, archive: Archive) -> DataFrame:
 
 
 def clean_table(table: DataFrame) -> DataFrame:
-    """Parse, fill and cap the :func:`race_table`. It is read twice, so pass a stored one."""
+    """Parse, fill and cap the :func:`race_table`. It is read twice, so pass a stored one.
+
+    A mean position too large for an int becomes null rather than stopping the job.
+    """
     parsed = table.withColumns(
         {
             "finish_position": plain_integer("finish_position"),

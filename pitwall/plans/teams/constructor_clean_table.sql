@@ -23,12 +23,12 @@ WITH parsed AS (
         coalesce(q1, median(q1) OVER ()) AS q1,
         coalesce(q2, median(q2) OVER ()) AS q2,
         coalesce(q3, median(q3) OVER ()) AS q3,
-        trunc(coalesce(grid, median(grid) OVER ()))::INT AS grid,
-        trunc(coalesce(position_order, median(position_order) OVER ()))::INT AS position_order,
-        trunc(coalesce(standings_position, median(standings_position) OVER ()))::INT AS standings_position,
-        trunc(coalesce(quali_position, median(quali_position) OVER ()))::INT AS quali_position,
-        trunc(coalesce(sprint_grid, median(sprint_grid) OVER ()))::INT AS sprint_grid,
-        trunc(coalesce(sprint_position, median(sprint_position) OVER ()))::INT AS sprint_position)
+        try_cast(trunc(coalesce(grid, median(grid) OVER ())) AS INT) AS grid,
+        try_cast(trunc(coalesce(position_order, median(position_order) OVER ())) AS INT) AS position_order,
+        try_cast(trunc(coalesce(standings_position, median(standings_position) OVER ())) AS INT) AS standings_position,
+        try_cast(trunc(coalesce(quali_position, median(quali_position) OVER ())) AS INT) AS quali_position,
+        try_cast(trunc(coalesce(sprint_grid, median(sprint_grid) OVER ())) AS INT) AS sprint_grid,
+        try_cast(trunc(coalesce(sprint_position, median(sprint_position) OVER ())) AS INT) AS sprint_position)
     FROM parsed
 )
 SELECT * REPLACE (
