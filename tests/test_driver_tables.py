@@ -107,6 +107,7 @@ def rows_by_entry(folder):
 @pytest.mark.parametrize("since", [datetime(2025, 1, 1, tzinfo=timezone.utc), datetime(2025, 12, 24, tzinfo=timezone.utc)])
 def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monkeypatch, since):
     tables, output = messy_tables(), f"{tmp_path}/output"
+    tables["results"].append(tables["results"][0] | {"result_id": 0, "driver_id": 99, "loaded_at": since})
     fed = {name: tables[name] for name in ("results", "lap_times")}
     early = {name: [row for row in rows if row["loaded_at"] < since] for name, rows in fed.items()}
     folder = write_archive(spark, tmp_path / "archive", **tables | early)

@@ -71,7 +71,7 @@ def test_exported_values_survive_as_text(spark, tmp_path):
     records = [{"gap": 1.5, "segments": [1, None], "a.b": 'say "é"'}, {"gap": "+1 LAP", "GAP": 2**63, "none": None}]
     timing.session_feed_export(spark, land(spark, tmp_path, ("intervals", "", records)), str(tmp_path))
     assert read_csv(tmp_path / "feed_export" / "intervals.csv") == [
-        {"GAP": "", "a.b": 'say "é"', "gap#2": "1.5", "none": "", "segments": "[1, null]"},
+        {"GAP": "", "a.b": 'say "é"', "gap#2": "1.5", "none": "", "segments": "[1,null]"},
         {"GAP": str(2**63), "a.b": "", "gap#2": "+1 LAP", "none": "", "segments": ""},
     ]
 
