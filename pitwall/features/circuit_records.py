@@ -41,12 +41,25 @@ def team_wins(facts: RaceFacts) -> DataFrame:
 
     Counting races rather than cars keeps a team-mate's win in the same race from leaking in.
     """
-    visits = facts.team_entries.withColumn("is_win", flag(F.col("best_position") == 1))
     wins = Timeline(TEAM_AT_CIRCUIT, BY_DATE).sum("is_win", previous()).or_else(0)
-    history = add_history(visits, {"team_circuit_wins": wins}, facts.hot("results", "constructor_id"))
+    history = add_history(facts.team_entries, {"team_circuit_wins": wins}, facts.hot("results", "constructor_id"))
     return history.select(*TEAM_ENTRY, "circuit_id", "race_year", "team_circuit_wins")
 
 
+def team_wins_by_car(facts: RaceFacts) -> DataFrame:
+    """``cars_in_winning_races``: the team's earlier cars at the circuit in races that it won.
+
+    A win counts once per car, and a team-mate with a lower id counts as earlier. That gives the
+    race's own outcome away, so forecasts use :func:`team_wins` instead.
+    """
+    hot = facts.hot("results", "constructor_id")
+    cars = facts.archive["results"].select(*ENTRY, "constructor_id").distinct()
+    rows = lookup(cars, facts.team_entries, TEAM_ENTRY, facts.hot("results", *TEAM_ENTRY), "driver_id", "inner")
+    count = Timeline(TEAM_AT_CIRCUIT, (*BY_DATE, "driver_id")).sum("is_win", previous()).or_else(0)
+    history = add_history(rows, {"cars_in_winning_races": count}, hot)
+    return history.select(*cars.columns, "circuit_id", "cars_in_winning_races")
+
+
 def with_recent_laps_led(
     entries: DataFrame, facts: RaceFacts, years: int = RECENT_YEARS, min_years: int = 1
 ) -> DataFrame:

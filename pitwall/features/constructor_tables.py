@@ -11,7 +11,7 @@ from pitwall.functions.numeric import cap, flag
 from pitwall.functions.text import lap_seconds, number, plain_integer
 from pitwall.operators.hot_groups import find_hot_groups
 from pitwall.operators.imputation import fill_nulls
-from pitwall.operators.keyed import attach, lookup
+from pitwall.operators.keyed import attach, expand, lookup
 from pitwall.operators.quantiles import medians
 from pitwall.sources.archive import Archive
 from pitwall.sources.schemas import column_names
@@ -40,6 +40,15 @@ CLEAN_SCHEMA = """
     q1 double, q2 double, q3 double, sprint_grid int, sprint_position int,
     sprint_points double, target int"""
 
+MATCHED_SCHEMA = """
+    result_id bigint, qualify_id bigint, race_id bigint, constructor_id bigint, race_points double,
+    standings_points double, standings_position int, season_wins int, quali_position int,
+    q1 string, q2 string, q3 string, grid int, position_order int, points double, laps int,
+    finish_time string, finish_ms string, fastest_lap string, fastest_lap_rank string,
+    fastest_lap_time string, fastest_lap_speed string, constructor_ref string,
+    constructor_name string, nationality string, race_year int, race_round int, circuit_id bigint,
+    race_name string"""
+
 UNKNOWN_NATIONALITY = "Unknown"
 
 # Cleaning: fixed stand-ins for nulls. Position 40 lies behind any classified car.
@@ -125,14 +134,17 @@ def race_table(archive: Archive) -> DataFrame:
             F.avg("points").alias("sprint_points"),
         )
     )
-    scores = with_nationality(archive["constructor_standings"].where(F.col("race_points").isNotNull()), archive)
-    weekends = attach(scores, TEAM_ENTRY, [qualifying, sprints]).join(cars, list(TEAM_ENTRY), "left")
+    scores = archive["constructor_standings"].where(F.col("race_points").isNotNull())
+    weekends = attach(with_nationality(scores, archive), TEAM_ENTRY, [qualifying, sprints])
+    team_cars = expand(weekends, cars, TEAM_ENTRY, find_hot_groups(cars, TEAM_ENTRY), spread_by="result_id")
+    hot_races = find_hot_groups(cars, ["race_id"])
     derived = {
         "race_month": F.month("race_date"),
         "race_weekday": F.weekday("race_date"),
         TARGET: flag(number("finish_position") == 1),
     }
-    return archive["races"].join(weekends, "race_id", "left").withColumns(derived).select(*column_names(RACE_SCHEMA))
+    table = expand(archive["races"], team_cars, ["race_id"], hot_races, spread_by="result_id")
+    return table.withColumns(derived).select(*column_names(RACE_SCHEMA))
 
 
 def with_nationality(rows: DataFrame, archive: Archive) -> DataFrame:
@@ -175,34 +187,7 @@ def matched_table(archive: Archive) -> DataFrame:
     standings = archive["constructor_standings"].dropna(subset=["race_points", "standings_points"])
     key = ["constructor_id"]
     weekends = lookup(standings, archive["constructors"], key, find_hot_groups(standings, key), "race_id", "inner")
-    return (
-        weekends.join(archive["races"], "race_id")
-        .join(archive["qualifying"], list(TEAM_ENTRY))
-        .join(archive["results"], list(TEAM_ENTRY))
-        .select(
-            "result_id",
-            "qualify_id",
-            *TEAM_ENTRY,
-            "race_points",
-            *STANDING,
-            "quali_position",
-            *STAGES,
-            "grid",
-            "position_order",
-            "points",
-            "laps",
-            "finish_time",
-            "finish_ms",
-            "fastest_lap",
-            "fastest_lap_rank",
-            "fastest_lap_time",
-            "fastest_lap_speed",
-            "constructor_ref",
-            "constructor_name",
-            "nationality",
-            "race_year",
-            "race_round",
-            "circuit_id",
-            "race_name",
-        )
-    )
+    sessions = weekends.join(archive["races"], "race_id").join(archive["qualifying"], list(TEAM_ENTRY))
+    results = archive["results"]
+    pairs = lookup(results, sessions, TEAM_ENTRY, find_hot_groups(results, TEAM_ENTRY), "result_id", "inner")
+    return pairs.select(*column_names(MATCHED_SCHEMA))

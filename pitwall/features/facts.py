@@ -8,8 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.numeric import flag
 from pitwall.operators.history import Measure, Timeline, add_history, input_columns
 from pitwall.operators.hot_groups import HotGroups, find_hot_groups
+from pitwall.operators.keyed import attach
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
 from pitwall.sources.storage import stage
@@ -81,8 +83,8 @@ class RaceFacts:
 
     @cached_property
     def team_entries(self) -> DataFrame:
-        """One row per race and constructor, over all of its results rows."""
-        totals = (F.sum("points").alias("total_points"), F.min("position_order").alias("best_position"))
+        """One row per race and constructor, with ``total_points`` and ``is_win`` over all its cars."""
+        totals = (F.sum("points").alias("total_points"), F.max(flag(F.col("position_order") == 1)).alias("is_win"))
         return self.dated(self.archive["results"].groupBy(*TEAM_ENTRY).agg(*totals))
 
     @cached_property
@@ -115,18 +117,13 @@ class RaceFacts:
         needed = input_columns(measures.values(), *ENTRY, *CALENDAR)
         rows = self.entries.withColumns(
             {
-                "is_win": (F.col("best_position") == 1).cast("int"),
+                "is_win": flag(F.col("best_position") == 1),
                 "places_gained": F.when(F.col("grid") != 0, F.col("grid").cast("bigint") - F.col("position_order")),
             }
         )
         if "laps_led" in needed:
-            rows = with_count(rows, self.leaders, "laps_led")
+            rows = attach(rows, ENTRY, [self.leaders]).fillna({"laps_led": 0})
         if "stop_count" in needed:
-            rows = with_count(rows, self.car_stops, "stop_count")
+            rows = attach(rows, ENTRY, [self.car_stops]).fillna({"stop_count": 0})
         history = add_history(rows.select(*needed), measures, self.hot("results", "driver_id"))
         return history.select(*ENTRY, *CALENDAR, *measures)
-
-
-def with_count(entries: DataFrame, counts: DataFrame, column: str) -> DataFrame:
-    """Add a count per race and driver, which is 0 where ``counts`` has no row."""
-    return entries.join(counts, list(ENTRY), "left").withColumn(column, F.coalesce(column, F.lit(0)))

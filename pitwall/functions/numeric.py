@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def finite(value: Column) -> Column:
+    """The value, or null if it is infinite or not a number."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def cap(value: Column, limit: int) -> Column:
     """The value, but at most ``limit``. Null stays null, which ``least`` would turn into the limit."""
     return F.when(value > limit, limit).otherwise(value)

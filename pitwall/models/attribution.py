@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.models.model import Model
+from pitwall.models.trees import saved_nodes
 from pitwall.sources.reports import small_table
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
@@ -41,10 +42,10 @@ def with_contributions(rows: DataFrame, model: Model, path: str) -> DataFrame:
 
     Together they add up to the row's prediction, in log-odds for boosted classifiers.
     """
-    spark, ensemble = rows.sparkSession, model.predictor
+    spark = rows.sparkSession
     # The number of nodes is set by the model's trees and depth, not by any data.
-    leaves = _leaves(ensemble.nodes(spark, path).collect(), ensemble.tree_weight)
-    baseline = ensemble.start + sum(float(group.values @ group.shares.prod(axis=1)) for group in leaves)
+    leaves = _leaves(saved_nodes(spark, path).collect())
+    baseline = model.predictor.start + sum(float(group.values @ group.shares.prod(axis=1)) for group in leaves)
     shared = spark.sparkContext.broadcast([tuple(group) for group in leaves if group.inputs.size])
 
     @F.pandas_udf("array<double>")
@@ -72,17 +73,17 @@ def rank_contributions(explained: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _leaves(nodes: list[Row], tree_weight: float) -> list[Leaves]:
-    by_id = {(node.forest, node.tree, node.node): node for node in nodes}
+def _leaves(nodes: list[Row]) -> list[Leaves]:
+    by_id = {(node.tree, node.node): node for node in nodes}
 
     def walk(node: Row, tests: dict[int, tuple[float, float, float]]) -> Iterator[tuple[float, dict]]:
         if node.left < 0:
-            yield node.value * tree_weight, tests
+            yield node.value, tests
             return
         above, up_to, share = tests.get(node.input, (-np.inf, np.inf, 1.0))
         ranges = {node.left: (above, min(up_to, node.threshold)), node.right: (max(above, node.threshold), up_to)}
         for child_id, limits in ranges.items():
-            child = by_id[node.forest, node.tree, child_id]
+            child = by_id[node.tree, child_id]
             yield from walk(child, {**tests, node.input: (*limits, share * child.weight / node.weight)})
 
     by_width = defaultdict(list)

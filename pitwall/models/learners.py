@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.models.trees import TreeEnsemble, logistic
+from pitwall.models.trees import TreeEnsemble, logistic, sum_of_trees
 from pitwall.operators.sampling import SEED
 from pitwall.session import shuffle_partitions
 from pitwall.sources.storage import shared_folder
@@ -23,24 +25,31 @@ _MAX_TASK_ROWS = 2_000_000
 _MAX_PULL = 4.0
 _MIN_PROBABILITY = 1e-6
 
+# Without this, nodes that are already pure go on being split on rounding noise.
+_MIN_GAIN = 1e-9
+
 # MLlib adds the partition number to a seed, so the seeds of two steps must lie far apart.
 _SEED_STRIDE = 1_000_003
 
 
-def lay_out(examples: DataFrame) -> DataFrame:
-    """Checkpoint training rows in a layout that depends only on their content.
+def lay_out(rows: DataFrame, values: Sequence[Column | str], label: str) -> DataFrame:
+    """Checkpoint ``features`` and ``label`` in a layout that depends only on the rows' content.
 
     MLlib draws its random numbers by partition and position, so this is what makes a seed give
-    the same model on every run.
+    the same model on every run. Ids count as content, which spreads rows with equal features.
     """
-    spark = examples.sparkSession
+    spark = rows.sparkSession
     shared_folder(spark)
-    total = examples.count()
+    total = rows.count()
     if total == 0:
         raise ValueError("There are no rows to train on")
     tasks = max(math.ceil(total / _MAX_TASK_ROWS), min(total // _MIN_TASK_ROWS, shuffle_partitions(spark)), 2)
-    hashed = examples.select("features", "label").withColumn("content", F.xxhash64("features", "label"))
-    return hashed.repartition(tasks, "content").sortWithinPartitions("content").drop("content").checkpoint()
+    examples = rows.select(
+        array_to_vector(F.array(*values)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+        F.xxhash64("*").alias("content"),
+    )
+    return examples.repartition(tasks, "content").sortWithinPartitions("content").drop("content").checkpoint()
 
 
 @dataclass(frozen=True)
@@ -78,14 +87,13 @@ class Forest:
 
     def fit(self, examples: DataFrame) -> TreeEnsemble:
         forest = RandomForestRegressor(
-            predictionCol="_forest",
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt" if self.binary else "all",
             seed=self.seed,
         )
-        return TreeEnsemble((forest.fit(examples),), tree_weight=1 / self.trees)
+        return TreeEnsemble(sum_of_trees(examples.sparkSession, [forest.fit(examples)], 1 / self.trees))
 
 
 @dataclass(frozen=True)
@@ -118,21 +126,21 @@ class Boosted:
         forests = []
         for grown in range(0, self.trees, step):
             if forests:
-                margin = F.col("margin") + F.col(forests[-1].getPredictionCol()) * (step * self.learning_rate)
+                margin = F.col("margin") + F.col("prediction") * (step * self.learning_rate)
                 rows = forests[-1].transform(rows).select("features", "label", margin.alias("margin")).checkpoint()
             forest = self._step_forest(min(step, self.trees - grown), grown)
             forests.append(forest.fit(rows.select("features", *self._residual_and_weight())))
-        return TreeEnsemble(tuple(forests), self.learning_rate, start, log_odds=self.binary)
+        return TreeEnsemble(sum_of_trees(examples.sparkSession, forests, self.learning_rate), start, self.binary)
 
     def _step_forest(self, trees: int, grown: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             labelCol="residual",
             weightCol="weight",
-            predictionCol=f"_trees_from_{grown}",
             numTrees=trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             minWeightFractionPerNode=self.min_leaf_share,
+            minInfoGain=_MIN_GAIN,
             subsamplingRate=self.share,
             featureSubsetStrategy=str(float(self.share)),
             bootstrap=self.share == 1 and trees > 1,

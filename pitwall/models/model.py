@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -10,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.numeric import finite
 from pitwall.models.learners import Learner, LinearPredictor, lay_out
-from pitwall.models.trees import TreeEnsemble
+from pitwall.models.trees import TreeEnsemble, saved_nodes
 from pitwall.operators.encoding import indicator_columns, levels_of
 from pitwall.operators.profiling import columns_of_type
 from pitwall.operators.quantiles import medians
@@ -60,7 +60,7 @@ class Inputs:
         present, values = set(rows.columns), []
         for name, fill in self.fills.items():
             number = F.col(name).cast("double") if name in present else F.lit(0.0)
-            values.append(F.when(F.abs(number) < math.inf, number).otherwise(float(fill or 0)))
+            values.append(F.coalesce(finite(number), F.lit(float(fill or 0))))
         for name, levels in self.levels.items():
             indicators = indicator_columns(name, levels).values()
             values.extend(value.cast("double") if name in present else F.lit(0.0) for value in indicators)
@@ -70,13 +70,7 @@ class Inputs:
         """The training rows as a learner takes them."""
         refuse_inputs([*self.fills, *self.levels], [label], "it is the label")
         require_columns(training.columns, [label], "The training table")
-        return as_examples(training, self.values(training), label)
-
-
-def as_examples(rows: DataFrame, values: Sequence[Column | str], label: str) -> DataFrame:
-    """``features`` and ``label``, laid out for training."""
-    features = array_to_vector(F.array(*values)).alias("features")
-    return lay_out(rows.select(features, F.col(label).cast("double").alias("label")))
+        return lay_out(training, self.values(training), label)
 
 
 @dataclass(frozen=True)
@@ -101,7 +95,7 @@ class Model:
 
     def importances(self, spark: SparkSession, path: str) -> DataFrame:
         """Every feature's share of the error reduction in the model as saved at ``path``, ranked."""
-        splits = self.predictor.nodes(spark, path).where(F.col("left") >= 0)
+        splits = saved_nodes(spark, path).where(F.col("left") >= 0)
         reductions = dict(splits.groupBy("input").agg(F.sum(F.col("gain") * F.col("weight"))).collect())
         total = sum(reductions.values()) or 1.0
         shares = [(*names, reductions.get(place, 0.0) / total) for place, names in enumerate(self.inputs.features())]

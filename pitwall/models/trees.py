@@ -1,66 +1,72 @@
-"""A fitted sum of regression trees: scoring, saving, and what its splits tell about the inputs."""
+"""A fitted sum of regression trees: scoring, saving, and its splits as a table."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.session import run_concurrently
 from pitwall.sources.storage import load_document, save_document
 
+_SUM = "_sum_of_trees"
+
 
 def logistic(log_odds: Column) -> Column:
     """The probability that corresponds to log-odds."""
     return 1 / (1 + F.exp(-log_odds))
 
 
+def sum_of_trees(
+    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], tree_weight: float
+) -> GBTRegressionModel:
+    """One MLlib model that adds up all trees of the forests. Only Scala has its public constructor."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression = jvm.org.apache.spark.ml.regression
+    total = sum(forest.getNumTrees for forest in forests)
+    trees, weights = new_array(regression.DecisionTreeRegressionModel, total), new_array(jvm.double, total)
+    jvm.java.util.Arrays.fill(weights, float(tree_weight))
+    filled = 0
+    for forest in forests:
+        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, filled, forest.getNumTrees)
+        filled += forest.getNumTrees
+    model = regression.GBTRegressionModel(f"trees_{uuid.uuid4().hex}", trees, weights)
+    return GBTRegressionModel(model).setPredictionCol(_SUM)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """``start`` plus ``tree_weight`` times the value of every tree in some MLlib forests.
-
-    With ``log_odds`` that sum, the margin, is turned into a probability. Each forest has a
-    prediction column of its own.
-    """
+    """``start`` plus the weighted ``trees``. With ``log_odds`` that sum is turned into a probability."""
 
-    forests: tuple[RandomForestRegressionModel, ...]
-    tree_weight: float
+    trees: GBTRegressionModel
     start: float = 0.0
     log_odds: bool = False
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction for each row's ``features``. ``rows`` may be a stream."""
-        margin, scored = F.lit(self.start), rows
-        for forest in self.forests:
-            scored = forest.transform(scored)
-            margin += F.col(forest.getPredictionCol()) * (forest.getNumTrees * self.tree_weight)
-        prediction = logistic(margin) if self.log_odds else margin
-        return scored.withColumn(output, prediction).drop(*(forest.getPredictionCol() for forest in self.forests))
+        margin = self.start + F.col(_SUM)
+        return self.trees.transform(rows).withColumn(output, logistic(margin) if self.log_odds else margin).drop(_SUM)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the forests in MLlib's format, and last the description that makes them a model."""
-        run_concurrently(
-            spark,
-            lambda index: self.forests[index].write().overwrite().save(f"{path}/forest-{index}"),
-            range(len(self.forests)),
-        )
-        settings = {"tree_weight": self.tree_weight, "start": self.start, "log_odds": self.log_odds}
-        save_document(spark, {"forests": len(self.forests), **settings}, f"{path}/ensemble")
+        self.trees.write().overwrite().save(f"{path}/trees")
+        save_document(spark, {"start": self.start, "log_odds": self.log_odds}, f"{path}/ensemble")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
-        settings = load_document(spark, f"{path}/ensemble")
-        folders = [f"{path}/forest-{index}" for index in range(settings.pop("forests"))]
-        return cls(tuple(run_concurrently(spark, RandomForestRegressionModel.load, folders)), **settings)
-
-    def nodes(self, spark: SparkSession, path: str) -> DataFrame:
-        """One row per node of the ensemble as saved at ``path``. Leaves have ``left`` below 0."""
-        stored = spark.read.parquet(*(f"{path}/forest-{index}/data" for index in range(len(self.forests))))
-        node = F.col("nodeData")
-        return stored.select(
-            F.regexp_extract("_metadata.file_path", r"forest-(\d+)/data/[^/]+$", 1).cast("int").alias("forest"),
+        return cls(GBTRegressionModel.load(f"{path}/trees"), **load_document(spark, f"{path}/ensemble"))
+
+
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per node of a saved ensemble, with its weighted ``value``. Leaves have ``left`` below 0."""
+    trees = spark.read.parquet(f"{path}/trees/treesMetadata").toDF("treeID", "settings", "tree_weight")
+    node = F.col("nodeData")
+    return (
+        spark.read.parquet(f"{path}/trees/data")
+        .join(trees, "treeID")
+        .select(
             F.col("treeID").alias("tree"),
             node["id"].alias("node"),
             node["leftChild"].alias("left"),
@@ -69,5 +75,6 @@ class TreeEnsemble:
             F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
             node["gain"].alias("gain"),
             node["impurityStats"][0].alias("weight"),
-            node["prediction"].alias("value"),
+            (node["prediction"] * F.col("tree_weight")).alias("value"),
         )
+    )

@@ -23,6 +23,9 @@ DEFAULT_HOT_ROWS = 500_000
 # Inputs of up to this many bytes per allowed row are less than one task's work as a whole.
 _BYTES_PER_ROW = 24
 
+# Sizes are estimated from a sample in which a group at the limit has about this many rows.
+_SAMPLED_ROWS_AT_LIMIT = 1_000
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -49,7 +52,7 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, key: Sequence[str]) -> HotGroups:
-    """The groups with more than ``spark.pitwall.hotGroupRows`` rows, from a count of the key.
+    """The groups with more than ``spark.pitwall.hotGroupRows`` rows, from one scan of the key.
 
     The list holds at most one group per shuffle partition, the largest ones. Any group beyond
     those is smaller than an average partition and needs no splitting.
@@ -59,7 +62,9 @@ def find_hot_groups(rows: DataFrame, key: Sequence[str]) -> HotGroups:
     if input_bytes(rows) <= limit * _BYTES_PER_ROW:
         return HotGroups(tuple(key))
     tasks = shuffle_partitions(spark)
-    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(F.col("count") > limit)
-    largest = dict(sizes.orderBy(F.desc("count")).limit(tasks).collect())
+    share = min(_SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
+    sample = rows.select(*key).sample(share, seed=0)
+    sizes = sample.groupBy(F.xxhash64(*key)).agg((F.count("*") / share).alias("size"))
+    largest = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(tasks).collect())
     needed = math.ceil(max(largest.values(), default=1) / limit)
     return HotGroups(tuple(key), tuple(largest), min(needed, tasks))

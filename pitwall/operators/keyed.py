@@ -42,7 +42,7 @@ def attach(rows: DataFrame, key: Sequence[str], tables: Iterable[DataFrame]) ->
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], hot: HotGroups, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join a table that has one row per key, without piling hot keys into one task.
+    """Join a table that has one or a few rows per key, without piling hot keys into one task.
 
     Rows of hot groups are spread by the hash of ``spread_by``, and only their matches are copied
     to meet them. Whether ``table`` is small enough to broadcast is left to Spark's size check.
@@ -56,6 +56,18 @@ def lookup(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def expand(table: DataFrame, rows: DataFrame, key: Sequence[str], hot: HotGroups, spread_by: str) -> DataFrame:
+    """The reverse of :func:`lookup`: a left join from ``table`` to any number of ``rows`` per key.
+
+    Spark cannot split the right side of a left join, so with hot groups the matched and the
+    unmatched keys go separate ways.
+    """
+    if not hot:
+        return table.join(rows, list(key), "left")
+    unmatched = table.join(rows.select(*key).distinct(), list(key), "left_anti")
+    return unmatched.unionByName(lookup(rows, table, key, hot, spread_by, "inner"), allowMissingColumns=True)
+
+
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match some row of ``keys`` in all of its columns."""
     return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)

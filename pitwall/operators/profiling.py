@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, TimestampType
 
-from pitwall.functions.numeric import flag
+from pitwall.functions.numeric import finite, flag
 from pitwall.operators.history import WHOLE_GROUP, Timeline, add_history
 from pitwall.operators.hot_groups import HotGroups
 from pitwall.operators.imputation import SKETCH_ACCURACY
@@ -173,7 +173,9 @@ def health(rows: DataFrame) -> DataFrame:
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Counts in equal-width bins between each column's extremes, empty bins included."""
+    """Counts in equal-width bins between each column's finite extremes, empty bins included."""
+    doubles = columns_of_type(rows.select(*columns), "double", "float")
+    rows = rows.withColumns({name: finite(F.col(name)) for name in doubles})
     extremes = rows.agg(*(F.struct(F.min(name), F.max(name)).alias(name) for name in columns)).first().asDict()
     edges = {
         name: [Fraction(low) + (Fraction(high) - Fraction(low)) * index / bins for index in range(bins + 1)]

@@ -10,10 +10,11 @@ from pitwall.operators import profiling
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import table_path
 from pitwall.sources.csv_files import read_delivered_csv
+from pitwall.sources.normalised_csv import read_normalised
 from pitwall.sources.schemas import CSV_TABLES, table_schema
 from pitwall.sources.storage import save_table
 
-__all__ = ["load_csv_archive"]
+__all__ = ["load_csv_archive", "load_normalised_archive"]
 
 
 def load_csv_archive(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def load_csv_archive(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFr
     return _store(spark, dict(zip(CSV_TABLES, tables)), data_dir)
 
 
+def load_normalised_archive(spark: SparkSession, csv_dir: str, data_dir: str, series_id: int = 1) -> DataFrame:
+    """Store one series, published as normalised camelCase files, as the archive in ``data_dir``."""
+    return _store(spark, read_normalised(spark, csv_dir, series_id), data_dir)
+
+
 def read_csv_table(spark: SparkSession, csv_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One delivered table, the file or folder ``<name>.csv``, with all or some of its columns."""
     return read_delivered_csv(spark, f"{csv_dir}/{name}.csv", table_schema(name), columns)

@@ -65,7 +65,7 @@ def weather_archive_backfill(
     counting = counting_responses(responses)
     in_range = within("meeting_year", first_year, last_year)
     records = timing_feed.weather_records(typed_records(counting, "meetings"), counting).drop("response_id")
-    records = stage(records.where(in_range), "weather")
+    records = stage(records.where(in_range).sortWithinPartitions("meeting_year"), "weather")
 
     # Saved years take part too, so that one whose meetings were all withdrawn ends up empty.
     saved = small_table(spark, zip(list_names(spark, path)), "name string").where(F.col("name").startswith("year="))

@@ -12,7 +12,7 @@ from pitwall.operators import profiling
 from pitwall.plans.teams.tables import cleaned_rows
 from pitwall.sources.archive import Archive
 
-__all__ = ["join_coverage_audit", "lap_time_median_fill_approx", "table_health_report"]
+__all__ = ["constructor_incomplete_rows", "join_coverage_audit", "lap_time_median_fill_approx", "table_health_report"]
 
 KEYLESS_TABLES = ("lap_times", "pit_stops", "race_weather")
 
@@ -35,6 +35,11 @@ def table_health_report(spark: SparkSession, data_dir: str, tables_dir: str | No
     return profiling.stack({name: profiling.health(rows) for name, rows in tables.items()}, "table_name")
 
 
+def constructor_incomplete_rows(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The rows of the cleaned constructor table that still have a missing value."""
+    return profiling.rows_with_nulls(cleaned_rows(Archive(spark, data_dir), tables_dir))
+
+
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lookups from the results would find nothing, and which would multiply rows."""
     archive = Archive(spark, data_dir)

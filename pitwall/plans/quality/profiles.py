@@ -17,6 +17,7 @@ from pitwall.sources.archive import Archive
 
 __all__ = [
     "constructor_column_profile",
+    "constructor_histograms",
     "constructor_numeric_summary",
     "constructor_value_counts",
     "distinct_counts_approx",
@@ -47,6 +48,14 @@ def constructor_value_counts(spark: SparkSession, data_dir: str, tables_dir: str
     return profiling.value_counts(table, [*profiling.columns_of_type(table, "string"), TARGET])
 
 
+def constructor_histograms(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, bins: int = profiling.HISTOGRAM_BINS
+) -> DataFrame:
+    """The counts behind a distribution plot of each measure in the constructor table."""
+    table = merged_rows(Archive(spark, data_dir), tables_dir)
+    return profiling.histograms(table, profiling.columns_of_type(table, "int", "double"), bins)
+
+
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact null counts and estimated distinct counts for every column of the large tables."""
     archive = Archive(spark, data_dir)

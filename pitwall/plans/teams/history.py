@@ -1,4 +1,4 @@
-"""History features of constructors, one row per race and constructor."""
+"""Single history features of constructors, for use on their own."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pitwall.features.facts import BY_ROUND, TEAM_ENTRY, RaceFacts
 
 __all__ = [
     "circuit_prior_team_wins",
+    "circuit_prior_team_wins_by_car",
     "circuit_team_wins_prior_years",
     "team_form_by_race",
     "team_rank_before_race",
@@ -27,6 +28,11 @@ def circuit_prior_team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return circuit_records.team_wins(RaceFacts.read(spark, data_dir)).drop("race_year")
 
 
+def circuit_prior_team_wins_by_car(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A constructor's earlier wins at a circuit counted car by car, team-mates included; not for forecasts."""
+    return circuit_records.team_wins_by_car(RaceFacts.read(spark, data_dir))
+
+
 def circuit_team_wins_prior_years(
     spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1
 ) -> DataFrame:

@@ -40,7 +40,7 @@ def next_race_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Save as CSV the expected order of every running season's next race, from form and standings."""
     facts, label = RaceFacts.read(spark, data_dir), driver_season_table.LABEL
     # Past and upcoming entries get their state in one pass; only past ones have a label.
-    past = facts.results.select(*ENTRY, driver_season_table.label().alias(label))
+    past = facts.results.select("result_id", *ENTRY, driver_season_table.label().alias(label))
     entries = past.unionByName(season_state.upcoming_entries(facts), allowMissingColumns=True)
     rows = stage(season_state.with_state_before_race(entries, facts).fillna(0, STATE_COLUMNS), "season-state")
     model = fit_model(FORECASTER, Inputs(dict.fromkeys(STATE_COLUMNS, 0)), rows.where(F.isnotnull(label)), label)

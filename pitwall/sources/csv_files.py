@@ -21,6 +21,7 @@ MAX_ROWS_PER_FILE = 2_000_000
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    "timeZone": "UTC",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

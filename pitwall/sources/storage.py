@@ -1,7 +1,4 @@
-"""Shared storage: scratch space, staged tables and the few file-system calls that jobs need.
-
-This is the only module that reaches through the session into the JVM.
-"""
+"""Shared storage: scratch space, staged tables and the few file-system calls that jobs need."""
 
 from __future__ import annotations
 

@@ -4,9 +4,8 @@ import random
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
-from pitwall.plans.feeds.deliveries import load_csv_archive, read_csv_table
+from pitwall.plans.feeds.deliveries import load_csv_archive, load_normalised_archive, read_csv_table
 from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import (
     MISSING_MARKER,
@@ -16,9 +15,10 @@ from pitwall.sources.csv_files import (
     save_csv_by_year,
     write_csv,
 )
+from pitwall.sources.normalised_csv import FILES, renames
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import CSV_TABLES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,14 @@ def test_a_delivery_becomes_an_archive(spark, messy_dir, tmp_path):
             for column, kind in loaded[name].dtypes
         ]
     assert sorted(report.collect()) == sorted(expected)
+
+
+def test_a_normalised_delivery_is_folded_back_into_the_archive(spark, tmp_path):
+    source, loaded = Archive(spark, data_dir("sf0.001")), Archive(spark, f"{tmp_path}/archive")
+    for file, (table, _) in FILES.items():
+        names = renames(file)
+        rows = source[table].select(*names.values()).toDF(*names)
+        write_csv(rows.distinct() if file in ("circuits", "status") else rows, f"{tmp_path}/{file}.csv", MISSING_MARKER)
+    load_normalised_archive(spark, str(tmp_path), f"{tmp_path}/archive", series_id=1)
+    for name in CSV_TABLES:
+        assert_same_rows(loaded[name].drop("loaded_at"), without_markers(source[name]).drop("loaded_at"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.models import attribution, least_squares
 from pitwall.models.learners import Boosted, Forest, Linear
 from pitwall.models.model import Inputs, LeakageError, Model, fit_model
+from pitwall.models.trees import saved_nodes
 from pitwall.sources.csv_files import MissingColumnsError
 from pitwall.sources.reports import small_table
 from tests.support import assert_same_rows
@@ -64,7 +65,7 @@ def test_one_class_alone_can_be_learned(rows):
 def test_a_model_does_not_depend_on_row_layout_or_on_saving(spark, rows, saved):
     model, path = saved
     again = fit_model(Boosted(10, 3, 0.25, share=0.8), INPUTS, rows.where("id < 1000").repartition(5, "noise"), "y")
-    assert sum(forest.getNumTrees for forest in model.predictor.forests) == 10
+    assert model.predictor.trees.treeWeights == [0.25] * 10
     assert_same_rows(again.score(rows, "p"), model.score(rows, "p"))
     assert_same_rows(Model.load(spark, path).score(rows, "p"), model.score(rows, "p"))
 
@@ -92,18 +93,18 @@ def test_importances_follow_the_true_effects(spark, saved):
 
 def test_contributions_are_the_shapley_values(spark, rows, saved):
     model, path = saved
-    nodes = {(node.forest, node.tree, node.node): node for node in model.predictor.nodes(spark, path).collect()}
+    nodes = {(node.tree, node.node): node for node in saved_nodes(spark, path).collect()}
 
     def expected_value(node, vector, known):
         if node.left < 0:
             return node.value
-        left, right = (nodes[node.forest, node.tree, child] for child in (node.left, node.right))
+        left, right = (nodes[node.tree, child] for child in (node.left, node.right))
         if node.input in known:
             return expected_value(left if vector[node.input] <= node.threshold else right, vector, known)
         return sum(expected_value(child, vector, known) * child.weight / node.weight for child in (left, right))
 
     def worth(vector, known):
-        return 0.25 * sum(expected_value(node, vector, known) for node in nodes.values() if node.node == 0)
+        return sum(expected_value(node, vector, known) for node in nodes.values() if node.node == 0)
 
     explained = model.score(attribution.with_contributions(rows.where("id < 4"), model, path), "predicted")
     for row in explained.collect():

@@ -14,6 +14,8 @@ EXACT_JOBS = sorted(JOBS.keys() & {path.stem for path in Path(pitwall.__file__).
 
 # Between them these jobs use every history and every salted join.
 SKEW_SENSITIVE_JOBS = [
+    "circuit_prior_team_wins_by_car",
+    "constructor_matched_table",
     "constructor_model_table",
     "constructor_value_counts",
     "driver_full_history_table",

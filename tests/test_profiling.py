@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from pitwall.operators import profiling
+from pitwall.plain_sql import plain_sql
 from pitwall.plans.quality.checks import lap_time_median_fill_approx
-from pitwall.plans.quality.profiles import distinct_counts_approx, lap_time_quartiles_approx
+from pitwall.plans.quality.profiles import constructor_histograms, distinct_counts_approx, lap_time_quartiles_approx
 from pitwall.sources.reports import small_table
 from tests.support import data_dir, run_sql, write_archive
 
@@ -48,6 +49,16 @@ def folder(request, messy_dir):
     return messy_dir if request.param == "messy" else data_dir("sf0.01")
 
 
+def test_every_measure_of_the_constructor_table_gets_its_histogram(spark, folder):
+    table = run_sql(plain_sql("constructor_race_table"), folder).to_pandas()
+    measures = constructor_histograms(spark, folder).orderBy("bin_index").toPandas().groupby("measure")
+    assert len(measures) == 20
+    for name, bins in measures:
+        numbers, edges = table[name].dropna(), [*bins.lower_edge, bins.upper_edge.max()]
+        assert edges == pytest.approx(np.linspace(numbers.min(), numbers.max(), 21))
+        assert list(bins.row_count) == list(np.histogram(numbers, edges)[0])
+
+
 def assert_near_quantile(value, times, share):
     assert value in times
     assert np.sum(times < value) <= (share + 0.001) * len(times) + 1
