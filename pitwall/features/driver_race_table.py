@@ -14,6 +14,7 @@ from pitwall.features import championship, circuit_records, driver_form
 from pitwall.features.facts import ENTRY, TEAM_ENTRY, RaceFacts
 from pitwall.operators.history import WHOLE_GROUP, Timeline, add_history
 from pitwall.operators.keyed import attach, first_per_group, lookup
+from pitwall.session import run_concurrently
 from pitwall.sources.schemas import column_names
 
 IDENTIFIER_SCHEMA = """
@@ -46,8 +47,10 @@ RESULT_COLUMNS = ("result_id", "constructor_id", "car_number", "position_order")
 def build(facts: RaceFacts) -> DataFrame:
     """One row per race and driver in the results, identifiers first and the label last."""
     facts.compute_once("results", "entries", "team_entries", "car_laps")
-    table = attach(named_entries(facts), ENTRY, [driver_history(facts), driver_in_field(facts)])
-    return attach(table, TEAM_ENTRY, [team_history(facts), team_in_field(facts)]).select(*COLUMNS)
+    # A part with hot groups runs jobs of its own while it is being planned.
+    parts = (named_entries, driver_history, driver_in_field, team_history, team_in_field)
+    names, driver, driver_field, team, team_field = run_concurrently(facts.archive.spark, lambda f: f(facts), parts)
+    return attach(attach(names, ENTRY, [driver, driver_field]), TEAM_ENTRY, [team, team_field]).select(*COLUMNS)
 
 
 def named_entries(facts: RaceFacts) -> DataFrame:

@@ -20,10 +20,14 @@ SLOWEST_LAP_MS = 200_000
 def trailing_pace(lap_times: DataFrame, laps: int = PACE_LAPS) -> DataFrame:
     """Sum, mean and minimum of each car's last recorded lap times, at every distinct lap."""
     rows = lap_times.select(*ENTRY, "lap", "lap_ms")
-    hot = find_hot_groups(rows, ENTRY)
-    # One shuffle serves both steps, unless a flood of copies has to be merged before it.
-    distinct = (rows if hot else rows.repartition(*ENTRY)).distinct()
-    race, span = Timeline(ENTRY, ("lap",)), trailing(laps)
+    race, span, hot = Timeline(ENTRY, ("lap",)), trailing(laps), find_hot_groups(rows, ENTRY)
+    if hot:
+        # The group may be a flood of copies, which have to be merged before they are shuffled.
+        distinct = rows.distinct()
+    else:
+        # Copies sort next to each other, so the shuffle and sort of the history also find them.
+        with_previous = add_history(rows, {"previous_lap": race.lag("lap")}, hot)
+        distinct = with_previous.where(~F.col("lap").eqNullSafe(F.col("previous_lap"))).drop("previous_lap")
     measures = {
         f"last{laps}_sum_ms": race.sum("lap_ms", span),
         f"last{laps}_mean_ms": race.mean("lap_ms", span),

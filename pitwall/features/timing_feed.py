@@ -1,4 +1,4 @@
-"""Tables made from the counting responses of the live-timing service."""
+"""Tables made from the landed responses of the live-timing service."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import local_time_text, offset_seconds
 from pitwall.operators.hot_groups import find_hot_groups
 from pitwall.operators.keyed import lookup
-from pitwall.sources.responses import HTTP_INVALID_REQUEST, REQUEST, latest_records, typed_records
+from pitwall.sources.responses import HTTP_INVALID_REQUEST, REQUEST, counting_records, latest_records
 from pitwall.sources.schemas import column_names
 from pitwall.sources.storage import stage
 
@@ -20,9 +20,9 @@ WEATHER_SCHEMA = """
     meeting_year int, meeting_name string, country_name string, location string"""
 
 
-def session_calendar(counting: DataFrame) -> DataFrame:
+def session_calendar(responses: DataFrame) -> DataFrame:
     """One row per session, with its start and end both as instants and on the local clock."""
-    sessions = latest_records(typed_records(counting, "sessions"), ["session_key"])
+    sessions = latest_records(counting_records(responses, "sessions"), ["session_key"])
     return (
         sessions.drop("response_id", "params", "record_index")
         .withColumnRenamed("year", "session_year")
@@ -32,11 +32,11 @@ def session_calendar(counting: DataFrame) -> DataFrame:
     )
 
 
-def session_laps(counting: DataFrame) -> DataFrame:
+def session_laps(responses: DataFrame) -> DataFrame:
     """Every lap record, with the names of its driver and team in that session."""
     key = ["session_key", "driver_number"]
-    laps = stage(typed_records(counting, "laps").drop("params"), "lap-records")
-    names = latest_records(typed_records(counting, "drivers"), key).select(*key, "full_name", "team_name")
+    laps = stage(counting_records(responses, "laps").drop("params"), "lap-records")
+    names = latest_records(counting_records(responses, "drivers"), key).select(*key, "full_name", "team_name")
     named = lookup(laps, names, key, find_hot_groups(laps, key), spread_by="response_id")
     return named.select(*laps.columns, "full_name", "team_name")
 
@@ -46,7 +46,7 @@ def weather_request(meeting_key: str) -> Column:
     return F.concat(F.lit("meeting_key="), F.col(meeting_key).cast("string"))
 
 
-def weather_records(meeting_records: DataFrame, counting: DataFrame) -> DataFrame:
+def weather_records(meeting_records: DataFrame, readings: DataFrame) -> DataFrame:
     """The weather records of all listed meetings, each with its meeting and its ``response_id``."""
     meetings = latest_records(meeting_records, ["meeting_key"]).select(
         weather_request("meeting_key").alias("params"),
@@ -56,8 +56,8 @@ def weather_records(meeting_records: DataFrame, counting: DataFrame) -> DataFram
         "country_name",
         "location",
     )
-    readings = typed_records(counting, "weather").withColumnRenamed("date", "measured_at")
-    return readings.join(meetings, "params").select(*column_names(WEATHER_SCHEMA), "response_id")
+    records = readings.withColumnRenamed("date", "measured_at").join(meetings, "params")
+    return records.select(*column_names(WEATHER_SCHEMA), "response_id")
 
 
 def field_names() -> Column:

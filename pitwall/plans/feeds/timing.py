@@ -17,7 +17,7 @@ from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import read_saved_csv, save_csv_by_year, write_csv
 from pitwall.sources.reports import log, save_and_describe, save_report, small_table
-from pitwall.sources.responses import counting_responses, skipped_responses, text_records, typed_records
+from pitwall.sources.responses import counting_records, counting_responses, skipped_responses, text_records
 from pitwall.sources.storage import exists, list_names, output_folder, stage, touch
 
 __all__ = [
@@ -34,14 +34,14 @@ MAX_EXPORTED_FIELDS = 10_000
 
 def session_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the session calendar as CSV by year, with UTC and local start and end times."""
-    calendar = timing_feed.session_calendar(counting_responses(Archive(spark, data_dir)["api_responses"]))
+    calendar = timing_feed.session_calendar(Archive(spark, data_dir)["api_responses"])
     path = f"{output_folder(spark, output_dir)}/session_calendar"
     return save_and_describe(calendar, path, partial(save_csv_by_year, year="session_year"))
 
 
 def session_laps_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the service's lap records as a typed table, with driver and team names."""
-    laps = timing_feed.session_laps(counting_responses(Archive(spark, data_dir)["api_responses"]))
+    laps = timing_feed.session_laps(Archive(spark, data_dir)["api_responses"])
     return save_and_describe(laps, f"{output_folder(spark, output_dir)}/session_laps")
 
 
@@ -62,9 +62,9 @@ def weather_archive_backfill(
     responses = Archive(spark, data_dir)["api_responses"].where(F.col("endpoint").isin(*WEATHER_ENDPOINTS))
     log.info("Skipped responses: %s", dict(skipped_responses(responses).groupBy("reason").count().collect()))
 
-    counting = counting_responses(responses)
     in_range = within("meeting_year", first_year, last_year)
-    records = timing_feed.weather_records(typed_records(counting, "meetings"), counting).drop("response_id")
+    meetings, readings = counting_records(responses, "meetings"), counting_records(responses, "weather")
+    records = timing_feed.weather_records(meetings, readings).drop("response_id")
     records = stage(records.where(in_range).sortWithinPartitions("meeting_year"), "weather")
 
     # Saved years take part too, so that one whose meetings were all withdrawn ends up empty.

@@ -46,9 +46,10 @@ def is_usable() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK) & is_array_of_objects("body")
 
 
-def counting_responses(responses: DataFrame) -> DataFrame:
-    """The latest usable response of each request."""
-    usable = responses.where(is_usable()).select(*REQUEST, "response_id", "body")
+def counting_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """The latest usable response of each request. Naming an endpoint spares parsing the others."""
+    wanted = responses if endpoint is None else responses.where(F.col("endpoint") == endpoint)
+    usable = wanted.where(is_usable()).select(*REQUEST, "response_id", "body")
     return first_per_group(usable, REQUEST, F.desc("response_id"))
 
 
@@ -76,6 +77,11 @@ def typed_records(counting: DataFrame, endpoint: str) -> DataFrame:
     return records.select("response_id", "params", "record_index", *values)
 
 
+def counting_records(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The :func:`typed_records` of an endpoint's counting responses."""
+    return typed_records(counting_responses(responses, endpoint), endpoint)
+
+
 def latest_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """One record per complete key: the last one of the latest response that lists it."""
     return first_per_group(records.dropna(subset=list(key)), key, F.desc("response_id"), F.desc("record_index"))

@@ -53,8 +53,8 @@ def stream_weather_archive(
             .distinct()
         )
         requests = touched.select(F.lit("weather").alias("endpoint"), weather_request("meeting_key").alias("params"))
-        records = weather_records(restrict(listings.read(), touched), counting.read(keys=requests))
-        archive.upsert(version, records, replacing=touched)
+        readings = typed_records(counting.read(keys=requests), "weather")
+        archive.upsert(version, weather_records(restrict(listings.read(), touched), readings), replacing=touched)
 
     responses = read_landed(spark, landing_dir, TABLES["api_responses"], files_per_batch)
     run_batches(responses.where(F.col("endpoint").isin(*WEATHER_ENDPOINTS)), store, folder, interval)
