@@ -114,4 +114,5 @@ def _laps_led_in_last_leads(facts: RaceFacts, races: int) -> DataFrame:
     """For each race that a driver led: the laps led in it and in the previous such races by id."""
     recent = Timeline(("driver_id",), ("race_id",)).sum("laps_led", trailing(races))
     leads = restrict(facts.leaders, facts.archive["races"].select("race_id"))
-    return add_history(leads, {"laps_led_last3": recent}, facts.hot("lap_times", "driver_id")).drop("laps_led")
+    hot = facts.long_careers("lap_times", "driver_id")
+    return add_history(leads, {"laps_led_last3": recent}, hot).drop("laps_led")

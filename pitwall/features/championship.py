@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.features.facts import BY_DATE, ENTRY, SEASON, TEAM_ENTRY, RaceFacts
+from pitwall.features.facts import BY_DATE, BY_ROUND, ENTRY, SEASON, TEAM_ENTRY, RaceFacts
 from pitwall.functions.numeric import flag
 from pitwall.operators.history import LOWER_VALUES, Timeline, add_history, previous
 from pitwall.operators.hot_groups import HotGroups
@@ -17,6 +19,19 @@ TOP_PLACES = 3
 _POINT_DECIMALS = 6
 
 
+class Title(NamedTuple):
+    """One of the two championships: its competitors' key, and its standings and names tables."""
+
+    name: str
+    competitor: str
+    standings: str
+    listing: str
+
+
+DRIVERS = Title("driver", "driver_id", "driver_standings", "drivers")
+TEAMS = Title("team", "constructor_id", "constructor_standings", "constructors")
+
+
 def driver_ranks(facts: RaceFacts) -> DataFrame:
     """Each driver's rank among a race's starters, by points scored earlier in the season.
 
@@ -43,44 +58,33 @@ def team_ranks(facts: RaceFacts) -> DataFrame:
     return _rank_in_race(history, TEAM_ENTRY, "team_rank_before", facts.hot("results", "race_id"))
 
 
-def driver_standings(facts: RaceFacts, order: tuple[str, ...]) -> DataFrame:
-    """The official drivers' standings with ``top_three_before`` and ``rank_before_race``."""
-    standings = facts.dated(facts.archive["driver_standings"])
-    return _look_back(standings, "driver_id", order, facts.hot("driver_standings", "driver_id"))
-
-
-def team_standings(facts: RaceFacts, order: tuple[str, ...]) -> DataFrame:
-    """The official teams' standings with ``top_three_before`` and ``rank_before_race``."""
-    standings = facts.dated(facts.archive["constructor_standings"].where(F.col("standings_points").isNotNull()))
-    return _look_back(standings, "constructor_id", order, facts.hot("constructor_standings", "constructor_id"))
-
-
-def named_history(standings: DataFrame, facts: RaceFacts, listing: str, hot: HotGroups) -> DataFrame:
-    """Standings for reading: with the race's name and all columns of the competitors' ``listing``."""
-    names = facts.archive[listing]
-    competitor, *name_columns = names.columns
-    rows = standings.join(facts.archive["races"].select("race_id", "race_name"), "race_id")
-    return lookup(rows, names, [competitor], hot, spread_by="race_id").select(
+def standings_history(facts: RaceFacts, title: Title) -> DataFrame:
+    """A title's official standings with names, ``top_three_before`` and ``rank_before_race``."""
+    names = facts.archive[title.listing]
+    history = _look_back(facts, title, BY_ROUND, "race_name")
+    hot = facts.long_careers(title.standings, title.competitor)
+    return lookup(history, names, [title.competitor], hot, spread_by="race_id").select(
         "race_id",
-        competitor,
+        title.competitor,
         "race_year",
         "race_round",
         "race_name",
-        *name_columns,
+        *names.drop(title.competitor).columns,
         "standings_points",
         "top_three_before",
         "rank_before_race",
     )
 
 
-def with_driver_standing(entries: DataFrame, facts: RaceFacts) -> DataFrame:
-    """Add ``driver_top_three_standings`` and ``driver_previous_standing``; 0 where unknown."""
-    return _with_standing(entries, driver_standings(facts, BY_DATE), ENTRY, "driver")
-
-
-def with_team_standing(entries: DataFrame, facts: RaceFacts) -> DataFrame:
-    """Add ``team_top_three_standings`` and ``team_previous_standing``; 0 where unknown."""
-    return _with_standing(entries, team_standings(facts, BY_DATE), TEAM_ENTRY, "team")
+def with_official_standing(entries: DataFrame, facts: RaceFacts, title: Title) -> DataFrame:
+    """Add ``<title>_top_three_standings`` and ``<title>_previous_standing``; 0 where unknown."""
+    key = ["race_id", title.competitor]
+    names = {
+        "top_three_before": f"{title.name}_top_three_standings",
+        "rank_before_race": f"{title.name}_previous_standing",
+    }
+    standings = _look_back(facts, title, BY_DATE).select(*key, *names).withColumnsRenamed(names)
+    return entries.join(standings, key, "left").fillna(dict.fromkeys(names.values(), 0))
 
 
 def _rank_in_race(totals: DataFrame, key: tuple[str, ...], rank: str, hot: HotGroups) -> DataFrame:
@@ -100,17 +104,12 @@ def _rank_in_race(totals: DataFrame, key: tuple[str, ...], rank: str, hot: HotGr
     )
 
 
-def _look_back(standings: DataFrame, competitor: str, order: tuple[str, ...], hot: HotGroups) -> DataFrame:
+def _look_back(facts: RaceFacts, title: Title, order: tuple[str, ...], *race_columns: str) -> DataFrame:
     """Count all earlier top-three standings, and find the previous position in the same season."""
+    standings = facts.dated(facts.archive[title.standings].dropna(subset="standings_points"), *race_columns)
     rows = standings.withColumn("is_top_three", flag(F.col("standings_position").between(1, TOP_PLACES)))
     measures = {
-        "top_three_before": Timeline((competitor,), order).sum("is_top_three", previous()).or_else(0),
-        "rank_before_race": Timeline((competitor, *SEASON), order).lag("standings_position"),
+        "top_three_before": Timeline((title.competitor,), order).sum("is_top_three", previous()).or_else(0),
+        "rank_before_race": Timeline((title.competitor, *SEASON), order).lag("standings_position"),
     }
-    return add_history(rows, measures, hot).drop("is_top_three")
-
-
-def _with_standing(entries: DataFrame, standings: DataFrame, key: tuple[str, ...], prefix: str) -> DataFrame:
-    names = {"top_three_before": f"{prefix}_top_three_standings", "rank_before_race": f"{prefix}_previous_standing"}
-    renamed = standings.select(*key, *names).withColumnsRenamed(names)
-    return entries.join(renamed, list(key), "left").fillna(dict.fromkeys(names.values(), 0))
+    return add_history(rows, measures, facts.long_careers(title.standings, title.competitor))

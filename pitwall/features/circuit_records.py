@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.features.facts import BY_DATE, BY_ROUND, ENTRY, TEAM_ENTRY, RaceFacts
 from pitwall.functions.numeric import flag
 from pitwall.operators.history import Measure, Timeline, add_history, previous
+from pitwall.operators.hot_groups import NONE_HOT
 from pitwall.operators.keyed import lookup
 
 RECENT_YEARS = 3
@@ -32,7 +33,7 @@ def best_lap(facts: RaceFacts) -> DataFrame:
     """``circuit_best_lap_ms`` on earlier visits, per race and driver with a timed lap."""
     visits = facts.car_laps.where(F.col("best_lap_ms").isNotNull())
     record = Timeline(DRIVER_AT_CIRCUIT, BY_ROUND).min("best_lap_ms", previous())
-    history = add_history(visits, {"circuit_best_lap_ms": record}, facts.hot("lap_times", "driver_id"))
+    history = add_history(visits, {"circuit_best_lap_ms": record}, facts.long_careers("lap_times", "driver_id"))
     return history.select(*ENTRY, "circuit_id", "circuit_best_lap_ms")
 
 
@@ -42,7 +43,8 @@ def team_wins(facts: RaceFacts) -> DataFrame:
     Counting races rather than cars keeps a team-mate's win in the same race from leaking in.
     """
     wins = Timeline(TEAM_AT_CIRCUIT, BY_DATE).sum("is_win", previous()).or_else(0)
-    history = add_history(facts.team_entries, {"team_circuit_wins": wins}, facts.hot("results", "constructor_id"))
+    hot = facts.long_careers("results", "constructor_id")
+    history = add_history(facts.team_entries, {"team_circuit_wins": wins}, hot)
     return history.select(*TEAM_ENTRY, "circuit_id", "race_year", "team_circuit_wins")
 
 
@@ -69,7 +71,7 @@ def with_recent_laps_led(
     """
     yearly = facts.car_laps.groupBy(*_DRIVER_YEAR).agg(F.sum("laps_led").alias("year_laps_led"))
     recent = _DRIVER_YEARS.sum("year_laps_led", previous(years)).at_least(min_years)
-    history = add_history(yearly, {"circuit_laps_led_3y": recent}, facts.hot("lap_times", "driver_id"))
+    history = _over_years(yearly, {"circuit_laps_led_3y": recent})
     return _with_driver_year(entries, facts, history.drop("year_laps_led")).fillna({"circuit_laps_led_3y": 0})
 
 
@@ -79,7 +81,7 @@ def with_recent_points(
     """Add ``circuit_points_3y``: points in the driver's previous years at the circuit."""
     yearly = facts.results.groupBy(*_DRIVER_YEAR).agg(F.sum("points").alias("year_points"))
     recent = _DRIVER_YEARS.sum("year_points", previous(years)).at_least(min_years).or_else(0)
-    history = add_history(yearly, {"circuit_points_3y": recent}, facts.hot("results", "driver_id"))
+    history = _over_years(yearly, {"circuit_points_3y": recent})
     return _with_driver_year(entries, facts, history.drop("year_points"))
 
 
@@ -106,12 +108,11 @@ def with_recent_team_wins(
         name: timeline.sum("wins", previous(years)).at_least(min_years).or_else(0)
         for name, timeline in timelines.items()
     }
-    hot = facts.hot("results", "constructor_id")
-    history = add_history(yearly, measures, hot).select(*_TEAM_YEAR, *measures)
-    return lookup(team_entries, history, _TEAM_YEAR, hot, spread_by="race_id")
+    history = _over_years(yearly, measures).select(*_TEAM_YEAR, *measures)
+    return lookup(team_entries, history, _TEAM_YEAR, facts.long_careers("results", "constructor_id"), "race_id")
 
 
-def with_totals_before_year(entries: DataFrame, facts: RaceFacts) -> DataFrame:
+def with_totals_before_year(results: DataFrame, facts: RaceFacts) -> DataFrame:
     """Add the driver's wins, starts, laps and laps led at the circuit in all earlier years.
 
     Repeated rows count each time. Laps count only once the driver has a result there.
@@ -128,11 +129,16 @@ def with_totals_before_year(entries: DataFrame, facts: RaceFacts) -> DataFrame:
     )
     measures = {f"circuit_{name}_before": _DRIVER_YEARS.sum(name, previous()).or_else(0) for name in counts}
     has_started = F.col("circuit_starts_before") > 0
-    history = add_history(yearly, measures, facts.hot("results", "driver_id")).select(
+    history = _over_years(yearly, measures).select(
         *_DRIVER_YEAR, *(F.when(has_started, F.col(name)).otherwise(0).alias(name) for name in measures)
     )
-    return _with_driver_year(entries, facts, history)
+    return lookup(results, history, _DRIVER_YEAR, facts.hot("results", "driver_id"), spread_by="result_id")
+
+
+def _over_years(yearly: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """A history with one row per year, which is too short ever to be hot."""
+    return add_history(yearly, measures, NONE_HOT)
 
 
 def _with_driver_year(entries: DataFrame, facts: RaceFacts, yearly: DataFrame) -> DataFrame:
-    return lookup(entries, yearly, _DRIVER_YEAR, facts.hot("results", "driver_id"), spread_by="race_id")
+    return lookup(entries, yearly, _DRIVER_YEAR, facts.long_careers("results", "driver_id"), spread_by="race_id")

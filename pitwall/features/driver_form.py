@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.features.facts import BY_DATE, BY_ROUND, CALENDAR, CAREER_BY_DATE, CAREER_BY_ROUND, ENTRY, RaceFacts
+from pitwall.features.facts import BY_DATE, BY_ROUND, CAREER_BY_DATE, CAREER_BY_ROUND, ENTRY, RaceFacts
 from pitwall.functions.status import FINISHED, dnf_unless_finished
 from pitwall.operators.history import Measure, Timeline, add_history, previous
 
@@ -49,9 +49,12 @@ def grid_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1) ->
     )
     career = Timeline(("driver_id",), (*BY_ROUND, "constructor_id"))
     mean = career.mean("grid", previous(races)).at_least(min_races)
-    history = add_history(starts, {"mean": mean}, facts.hot("results", "driver_id"))
-    # Only a race's first start looks back on earlier races alone.
-    return history.groupBy(*ENTRY).agg(F.bround(F.min_by("mean", "constructor_id"), 2).alias("prior_grid_mean"))
+
+    def at_first_start(history: DataFrame) -> DataFrame:
+        """Only a race's first start looks back on earlier races alone."""
+        return history.groupBy(*ENTRY).agg(F.bround(F.min_by("mean", "constructor_id"), 2).alias("prior_grid_mean"))
+
+    return add_history(starts, {"mean": mean}, facts.hot("results", "driver_id"), then=at_first_start)
 
 
 def result_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1, finished: str = FINISHED) -> DataFrame:
@@ -59,32 +62,31 @@ def result_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1, f
 
     ``prior_points`` sums the last ``races`` rows once the driver has more than that many, and
     is 0 until then. ``prior_dnf_rate`` covers the whole career and ``recent_dnf_rate`` the last
-    ``races`` rows. The calendar columns and the race's ``total_points`` come along.
+    ``races`` rows. The race's year, round and ``total_points`` come along.
     """
     career = Timeline(("driver_id",), (*BY_DATE, "result_id"))
-    rows = facts.results.select(
-        "result_id", *ENTRY, *CALENDAR, "points", dnf_unless_finished("status_text", finished).alias("is_dnf")
-    )
+    is_dnf = dnf_unless_finished("status_text", finished).alias("is_dnf")
+    rows = facts.results.select("result_id", "driver_id", *BY_ROUND, "race_date", "points", is_dnf)
     measures = {
         "earlier_rows": career.count("is_dnf", previous()),
         "recent_points": career.sum("points", previous(races)),
         "prior_dnf_rate": career.mean("is_dnf", previous()).or_else(0),
         "recent_dnf_rate": career.mean("is_dnf", previous(races)).at_least(min_races),
     }
-    # Only a race's first row looks back on earlier races alone.
-    at_first_row = (F.min_by(name, "result_id").alias(name) for name in measures)
-    return (
-        add_history(rows, measures, facts.hot("results", "driver_id"))
-        .groupBy(*ENTRY, *CALENDAR)
-        .agg(F.sum("points").alias("total_points"), *at_first_row)
-        .withColumn("prior_points", F.when(F.col("earlier_rows") > races, F.col("recent_points")).otherwise(0.0))
-        .drop("earlier_rows", "recent_points")
-    )
+
+    def at_first_row(history: DataFrame) -> DataFrame:
+        """Only a race's first row looks back on earlier races alone."""
+        firsts = (F.min_by(name, "result_id").alias(name) for name in (*measures, "race_year", "race_round"))
+        return history.groupBy(*ENTRY).agg(F.sum("points").alias("total_points"), *firsts)
+
+    form = add_history(rows, measures, facts.hot("results", "driver_id"), then=at_first_row)
+    prior_points = F.when(F.col("earlier_rows") > races, F.col("recent_points")).otherwise(0.0)
+    return form.withColumn("prior_points", prior_points).drop("earlier_rows", "recent_points")
 
 
 def qualifying_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1) -> DataFrame:
     """``prior_quali_mean`` per race and driver who qualified: the mean of the previous positions."""
     sessions = facts.archive["qualifying"].groupBy(*ENTRY).agg(F.min("quali_position").alias("position"))
     mean = CAREER_BY_DATE.mean("position", previous(races)).at_least(min_races)
-    history = add_history(facts.dated(sessions), {"prior_quali_mean": mean}, facts.hot("qualifying", "driver_id"))
-    return history.select(*ENTRY, "prior_quali_mean")
+    hot = facts.long_careers("qualifying", "driver_id")
+    return add_history(facts.dated(sessions), {"prior_quali_mean": mean}, hot).select(*ENTRY, "prior_quali_mean")

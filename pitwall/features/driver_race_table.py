@@ -91,7 +91,7 @@ def driver_history(facts: RaceFacts) -> DataFrame:
     )
     rows = circuit_records.with_recent_laps_led(rows, facts)
     rows = circuit_records.with_recent_points(rows, facts)
-    rows = championship.with_driver_standing(rows, facts)
+    rows = championship.with_official_standing(rows, facts, championship.DRIVERS)
     other_grains = (
         driver_form.grid_form(facts),
         driver_form.result_form(facts),
@@ -104,7 +104,7 @@ def driver_history(facts: RaceFacts) -> DataFrame:
 def team_history(facts: RaceFacts) -> DataFrame:
     """Per race and constructor, the features that depend on that team's entries alone."""
     rows = circuit_records.with_recent_team_wins(circuit_records.team_wins(facts), facts)
-    return _features_of(championship.with_team_standing(rows, facts), TEAM_ENTRY)
+    return _features_of(championship.with_official_standing(rows, facts, championship.TEAMS), TEAM_ENTRY)
 
 
 def driver_in_field(facts: RaceFacts) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import flag
 from pitwall.operators.history import Measure, Timeline, add_history, input_columns
-from pitwall.operators.hot_groups import HotGroups, find_hot_groups
+from pitwall.operators.hot_groups import NONE_HOT, HotGroups, find_hot_groups
 from pitwall.operators.keyed import attach
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
@@ -29,7 +29,7 @@ BY_DATE = ("race_date", "race_id")
 CAREER_BY_ROUND = Timeline(("driver_id",), BY_ROUND)
 CAREER_BY_DATE = Timeline(("driver_id",), BY_DATE)
 
-_OUTCOME = ("constructor_id", "grid", "position_order", "points")
+_OUTCOME = ("result_id", "constructor_id", "grid", "position_order", "points")
 
 
 class RaceFacts:
@@ -46,9 +46,9 @@ class RaceFacts:
     def read(cls, spark: SparkSession, data_dir: str) -> RaceFacts:
         return cls(Archive(spark, data_dir))
 
-    def dated(self, rows: DataFrame) -> DataFrame:
+    def dated(self, rows: DataFrame, *more_columns: str) -> DataFrame:
         """The rows whose race is in the calendar, with its season, round, date and circuit."""
-        return rows.join(self.archive["races"].select("race_id", *CALENDAR), "race_id")
+        return rows.join(self.archive["races"].select("race_id", *CALENDAR, *more_columns), "race_id")
 
     def hot(self, table: str, *key: str) -> HotGroups:
         """The hot groups of a source table, which cover those of everything reduced from it."""
@@ -56,6 +56,10 @@ class RaceFacts:
             self._hot[table, *key] = find_hot_groups(self.archive[table], key)
         return self._hot[table, *key]
 
+    def long_careers(self, table: str, competitor: str) -> HotGroups:
+        """Like :meth:`hot`, for one row per race: no career is then longer than the calendar."""
+        return self.hot(table, competitor) if self.hot("races") else NONE_HOT
+
     def compute_once(self, *names: str) -> None:
         """Stage the named facts, for a job that derives many features from each."""
         staged = run_concurrently(self.archive.spark, lambda name: stage(getattr(self, name), name), names)
@@ -67,7 +71,7 @@ class RaceFacts:
     @cached_property
     def results(self) -> DataFrame:
         """Every results row, a driver's repeated rows in a race included."""
-        columns = ("result_id", *ENTRY, *_OUTCOME, "finish_position", "status_text")
+        columns = (*ENTRY, *_OUTCOME, "finish_position", "status_text")
         return self.dated(self.archive["results"].select(*columns))
 
     @cached_property
@@ -125,5 +129,5 @@ class RaceFacts:
             rows = attach(rows, ENTRY, [self.leaders]).fillna({"laps_led": 0})
         if "stop_count" in needed:
             rows = attach(rows, ENTRY, [self.car_stops]).fillna({"stop_count": 0})
-        history = add_history(rows.select(*needed), measures, self.hot("results", "driver_id"))
+        history = add_history(rows.select(*needed), measures, self.long_careers("results", "driver_id"))
         return history.select(*ENTRY, *CALENDAR, *measures)

@@ -26,6 +26,10 @@ from pitwall.sources.reports import small_table
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RANKING_SCHEMA = """
+    attribution_rank int, feature string, mean_abs_contribution double, mean_contribution double,
+    row_count bigint"""
+
 
 class Leaves(NamedTuple):
     """Leaves whose paths test equally many inputs; one row per leaf, one column per input tested."""
@@ -66,11 +70,7 @@ def rank_contributions(explained: DataFrame, model: Model) -> DataFrame:
     )
     names = [name for name, _ in model.inputs.features()]
     ranked = sorted(((names[place], *rest) for place, *rest in means.collect()), key=lambda row: (-row[1], row[0]))
-    return small_table(
-        explained.sparkSession,
-        ((rank, *row) for rank, row in enumerate(ranked, start=1)),
-        "attribution_rank int, feature string, mean_abs_contribution double, mean_contribution double, row_count bigint",
-    )
+    return small_table(explained.sparkSession, ((rank, *row) for rank, row in enumerate(ranked, 1)), RANKING_SCHEMA)
 
 
 def _leaves(nodes: list[Row]) -> list[Leaves]:

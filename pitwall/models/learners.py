@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.models.trees import TreeEnsemble, logistic, sum_of_trees
 from pitwall.operators.sampling import SEED
-from pitwall.session import shuffle_partitions
+from pitwall.session import tasks_for
 from pitwall.sources.storage import shared_folder
 
 # Every task sends split statistics for all open nodes, so tiny tasks cost more than they save.
@@ -43,7 +43,7 @@ def lay_out(rows: DataFrame, values: Sequence[Column | str], label: str) -> Data
     total = rows.count()
     if total == 0:
         raise ValueError("There are no rows to train on")
-    tasks = max(math.ceil(total / _MAX_TASK_ROWS), min(total // _MIN_TASK_ROWS, shuffle_partitions(spark)), 2)
+    tasks = max(math.ceil(total / _MAX_TASK_ROWS), tasks_for(spark, total, _MIN_TASK_ROWS), 2)
     examples = rows.select(
         array_to_vector(F.array(*values)).alias("features"),
         F.col(label).cast("double").alias("label"),

@@ -59,7 +59,7 @@ class Inputs:
         """Each place of the vector as an expression over ``rows``."""
         present, values = set(rows.columns), []
         for name, fill in self.fills.items():
-            number = F.col(name).cast("double") if name in present else F.lit(0.0)
+            number = F.col(name).try_cast("double") if name in present else F.lit(0.0)
             values.append(F.coalesce(finite(number), F.lit(float(fill or 0))))
         for name, levels in self.levels.items():
             indicators = indicator_columns(name, levels).values()

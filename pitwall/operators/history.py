@@ -132,10 +132,17 @@ def input_columns(measures: Iterable[Measure], *others: str) -> list[str]:
     return list(dict.fromkeys((*others, *used)))
 
 
-def add_history(rows: DataFrame, measures: Mapping[str, Measure], hot: HotGroups | None = None) -> DataFrame:
+def add_history(
+    rows: DataFrame,
+    measures: Mapping[str, Measure],
+    hot: HotGroups | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda history: history,
+) -> DataFrame:
     """Add one column per measure. The measures' timelines must have a key column in common.
 
     Hot groups are looked for in ``rows``, unless the caller knows them from a cheaper source.
+    ``then`` is for further work within each group. It is applied before ordinary and hot groups
+    are put together again, so the ordinary ones need no second shuffle for it.
     """
     keys = list(dict.fromkeys(measure.timeline.key for measure in measures.values()))
     shared_key = [name for name in keys[0] if all(name in key for key in keys)]
@@ -148,10 +155,10 @@ def add_history(rows: DataFrame, measures: Mapping[str, Measure], hot: HotGroups
     ordinary = rows.where(~hot.holds_row()) if hot else rows
     if len(keys) > 1:
         ordinary = ordinary.repartition(*shared_key)
-    ordinary = ordinary.withColumns({name: _evaluate(m, _over_group) for name, m in measures.items()})
+    ordinary = then(ordinary.withColumns({name: _evaluate(m, _over_group) for name, m in measures.items()}))
     if not hot:
         return ordinary
-    return ordinary.unionByName(add_sliced_history(rows.where(hot.holds_row()), measures))
+    return ordinary.unionByName(then(add_sliced_history(rows.where(hot.holds_row()), measures)))
 
 
 def add_sliced_history(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
@@ -208,6 +215,8 @@ def _add_by_slice(rows: DataFrame, timeline: Timeline, measures: Mapping[str, Me
     work = sliced.withColumn(_BORROWED, F.lit(False))
     if bounded:
         work = work.unionByName(_borrowed_rows(sliced, timeline, bounded), allowMissingColumns=True)
+    # Placing slices by number gives each its own task, where hashing would pile some up.
+    work = work.repartitionById(len(sliced.inputFiles()), _SLICE)
     if carried:
         work = _with_other_slices(work, sliced, timeline, carried)
 

@@ -34,7 +34,7 @@ class HotGroups:
     Which groups are listed affects only how work is spread, never a result.
     """
 
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     hashes: tuple[int, ...] = ()
     tasks_needed: int = 1
 
@@ -43,7 +43,7 @@ class HotGroups:
 
     def holds_row(self) -> Column:
         """True for rows of these groups and false for all others; never null."""
-        return F.xxhash64(*self.key).isin(*self.hashes)
+        return _key_hash(self.key).isin(*self.hashes)
 
     def require_within(self, key: Sequence[str]) -> None:
         """Refuse a grouping whose groups could be partly hot and partly not."""
@@ -51,20 +51,28 @@ class HotGroups:
             raise ValueError(f"Hot groups by {self.key} would cut across the groups by {tuple(key)}")
 
 
+NONE_HOT = HotGroups()
+
+
 def find_hot_groups(rows: DataFrame, key: Sequence[str]) -> HotGroups:
     """The groups with more than ``spark.pitwall.hotGroupRows`` rows, from one scan of the key.
 
     The list holds at most one group per shuffle partition, the largest ones. Any group beyond
-    those is smaller than an average partition and needs no splitting.
+    those is smaller than an average partition and needs no splitting. With an empty key the whole
+    table is the one group.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     if input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return HotGroups(tuple(key))
+        return NONE_HOT
     tasks = shuffle_partitions(spark)
     share = min(_SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
     sample = rows.select(*key).sample(share, seed=0)
-    sizes = sample.groupBy(F.xxhash64(*key)).agg((F.count("*") / share).alias("size"))
+    sizes = sample.groupBy(_key_hash(key)).agg((F.count("*") / share).alias("size"))
     largest = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(tasks).collect())
     needed = math.ceil(max(largest.values(), default=1) / limit)
     return HotGroups(tuple(key), tuple(largest), min(needed, tasks))
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key or [F.lit(0)])

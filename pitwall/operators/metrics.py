@@ -26,8 +26,8 @@ def regression_errors(
 ) -> DataFrame:
     """One row per named prediction with its ``model``, a ``verdict`` and, per side, its errors.
 
-    The sides are ``train`` and ``test``; each has ``rows``, ``mae``, ``rmse``, ``r2`` and the
-    percentage ``within_one``. Undefined measures are null.
+    The sides are ``train`` and ``test``; each has ``rows``, ``mae``, ``mse``, ``rmse``, ``r2``
+    and the percentage ``within_one``. Undefined measures are null.
     """
 
     def side(name: str, on_side: Column, predicted: Column) -> list[Column]:
@@ -37,6 +37,7 @@ def regression_errors(
         return [
             F.count(truth).alias(f"{name}_rows"),
             F.avg(error).alias(f"{name}_mae"),
+            mean_square.alias(f"{name}_mse"),
             F.sqrt(mean_square).alias(f"{name}_rmse"),
             (1 - F.try_divide(mean_square, F.var_pop(truth))).alias(f"{name}_r2"),
             (100 * F.avg((error <= 1).cast("int"))).alias(f"{name}_within_one"),

@@ -49,7 +49,7 @@ def prior_points(spark: SparkSession, data_dir: str, races: int = FORM_RACES, mi
     """Each driver's recent points before each race: as the training table has them, and plainly summed."""
     facts = RaceFacts.read(spark, data_dir)
     plain = {"prior_points_plain": driver_form.points(races, min_races)}
-    history = add_history(driver_form.result_form(facts, races), plain, facts.hot("results", "driver_id"))
+    history = add_history(driver_form.result_form(facts, races), plain, facts.long_careers("results", "driver_id"))
     return history.select(*ENTRY, "prior_points", *plain)
 
 
@@ -130,7 +130,8 @@ def circuit_history_before_year(spark: SparkSession, data_dir: str) -> DataFrame
 def official_standings_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each entry, the driver's and team's previous official position and top-three count."""
     facts = RaceFacts.read(spark, data_dir)
-    return championship.with_team_standing(championship.with_driver_standing(facts.entries, facts), facts).select(
+    entries = championship.with_official_standing(facts.entries, facts, championship.DRIVERS)
+    return championship.with_official_standing(entries, facts, championship.TEAMS).select(
         *ENTRY,
         "constructor_id",
         "driver_top_three_standings",

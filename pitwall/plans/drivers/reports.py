@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.features import career_totals, championship, lap_pace
 from pitwall.features.circuit_records import RECENT_YEARS
-from pitwall.features.facts import BY_ROUND, RaceFacts
+from pitwall.features.facts import RaceFacts
 from pitwall.sources.archive import Archive
 
 __all__ = [
@@ -23,9 +23,7 @@ __all__ = [
 
 def driver_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers' championship race by race: previous rank and career top-three count, with names."""
-    facts = RaceFacts.read(spark, data_dir)
-    hot = facts.hot("driver_standings", "driver_id")
-    return championship.named_history(championship.driver_standings(facts, BY_ROUND), facts, "drivers", hot)
+    return championship.standings_history(RaceFacts.read(spark, data_dir), championship.DRIVERS)
 
 
 def laps_led_by_track_recent(spark: SparkSession, data_dir: str, years: int = RECENT_YEARS) -> DataFrame:

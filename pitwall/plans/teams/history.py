@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.features import championship, circuit_records, constructor_form
 from pitwall.features.circuit_records import RECENT_YEARS
-from pitwall.features.facts import BY_ROUND, TEAM_ENTRY, RaceFacts
+from pitwall.features.facts import TEAM_ENTRY, RaceFacts
 
 __all__ = [
     "circuit_prior_team_wins",
@@ -45,9 +45,7 @@ def circuit_team_wins_prior_years(
 
 def team_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constructors' championship race by race: previous rank and top-three count, with names."""
-    facts = RaceFacts.read(spark, data_dir)
-    hot = facts.hot("constructor_standings", "constructor_id")
-    return championship.named_history(championship.team_standings(facts, BY_ROUND), facts, "constructors", hot)
+    return championship.standings_history(RaceFacts.read(spark, data_dir), championship.TEAMS)
 
 
 def team_form_by_race(spark: SparkSession, data_dir: str) -> DataFrame:

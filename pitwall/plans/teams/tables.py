@@ -74,7 +74,13 @@ def constructor_form_features(spark: SparkSession, data_dir: str, tables_dir: st
 def constructor_pace_features(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Qualifying form, places gained and fastest-lap pace against the field, for each car."""
     return constructor_form.with_car_features(cleaned_rows(Archive(spark, data_dir), tables_dir), ["pace"]).select(
-        *CAR, "qualifying_score", "qualifying_form", "grid_vs_finish", "sprint_gain", "fastlap_norm", "fastlap_speed_norm"
+        *CAR,
+        "qualifying_score",
+        "qualifying_form",
+        "grid_vs_finish",
+        "sprint_gain",
+        "fastlap_norm",
+        "fastlap_speed_norm",
     )
 
 
@@ -102,3 +108,11 @@ def cleaned_rows(archive: Archive, tables_dir: str | None) -> DataFrame:
     if tables_dir:
         return archive.spark.read.schema(CLEAN_SCHEMA).parquet(f"{tables_dir}/{CLEAN_TABLE}")
     return constructor_tables.clean_table(merged_rows(archive, None))
+
+
+def saved_tables(spark: SparkSession, data_dir: str, tables_dir: str | None) -> str:
+    """``tables_dir``, or else a scratch folder into which both tables are saved now."""
+    if tables_dir is None:
+        tables_dir = output_folder(spark, None)
+        constructor_clean_table(spark, data_dir, tables_dir)
+    return tables_dir

@@ -14,6 +14,7 @@ from pitwall.features.season_state import STATE_COLUMNS
 from pitwall.models.learners import Forest
 from pitwall.models.model import Inputs, Model, fit_model, refuse_inputs
 from pitwall.operators.history import Timeline, add_history
+from pitwall.operators.hot_groups import find_hot_groups
 from pitwall.plans.training.preparation import split_off_latest_year
 from pitwall.sources.csv_files import save_csv
 from pitwall.sources.reports import save_and_describe
@@ -51,4 +52,5 @@ def next_race_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _predicted_order(model: Model, entries: DataFrame, keep: Sequence[str]) -> DataFrame:
     scored = model.score(entries, "predicted_position").select(*ENTRY, *keep, "predicted_position")
     rank = Timeline(("race_id",), ("predicted_position", "driver_id")).rank()
-    return add_history(scored, {"rank": rank}).select(*scored.columns, F.col("rank").cast("int").alias("predicted_rank"))
+    ranked = add_history(scored, {"predicted_rank": rank}, find_hot_groups(entries, ["race_id"]))
+    return ranked.withColumn("predicted_rank", F.col("predicted_rank").cast("int"))

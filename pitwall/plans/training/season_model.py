@@ -17,8 +17,8 @@ from pitwall.models.model import Inputs, Model, fit_model, fit_models
 from pitwall.models.selection import choose_classifier, publish_classifier
 from pitwall.operators import profiling, sampling
 from pitwall.operators.keyed import top_per_group
-from pitwall.plans.teams.tables import constructor_season_table
-from pitwall.session import shuffle_partitions
+from pitwall.plans.teams.tables import constructor_season_table, saved_tables
+from pitwall.session import tasks_for
 from pitwall.sources.storage import output_folder, save_table
 
 __all__ = [
@@ -49,6 +49,7 @@ def season_top_three_model(
     The test rows take no part in fitting or choosing. The model and all reports are saved.
     """
     folder = f"{output_folder(spark, output_dir)}/{FOLDER}"
+    tables_dir = saved_tables(spark, data_dir, tables_dir)
     seasons = save_table(constructor_season_table(spark, data_dir, tables_dir), f"{folder}/team_seasons")
     rows = seasons.withColumn("split", sampling.stratified(seasons, TEAM_SEASON, TARGET, sampling.EVEN_SHARES))
     training = rows.where(F.col("split") == "train")
@@ -84,8 +85,8 @@ def season_top_three_attribution(spark: SparkSession, data_dir: str, trained_dir
     model = Model.load(spark, f"{folder}/model")
     seasons = spark.read.parquet(f"{folder}/team_seasons")
     held_out = seasons.join(_test_scores(spark, folder), list(TEAM_SEASON), "left_semi")
-    # Explaining a row costs far more than reading it, so spread the rows over all tasks first.
-    spread = held_out.repartition(shuffle_partitions(spark), *TEAM_SEASON)
+    # Explaining a row costs far more than reading it, so spread the rows out first.
+    spread = held_out.repartition(tasks_for(spark, held_out.count(), min_task_rows=20), *TEAM_SEASON)
     return attribution.rank_contributions(attribution.with_contributions(spread, model, f"{folder}/model"), model)
 
 

@@ -12,7 +12,7 @@ from pitwall.models.learners import Boosted
 from pitwall.models.model import Inputs, fit_model, refuse_inputs
 from pitwall.operators.metrics import regression_errors
 from pitwall.operators.sampling import holdout
-from pitwall.plans.teams.tables import cleaned_rows
+from pitwall.plans.teams.tables import cleaned_rows, saved_tables
 from pitwall.sources.archive import Archive
 from pitwall.sources.reports import save_report
 from pitwall.sources.schemas import column_names
@@ -40,7 +40,8 @@ def constructor_standing_model(
     """
     refuse_inputs(inputs, [LABEL], "it is the label")
     folder = f"{output_folder(spark, output_dir)}/{FOLDER}"
-    rows = cleaned_rows(Archive(spark, data_dir), tables_dir).dropna(subset=LABEL).withColumn("split", holdout(CAR))
+    clean = cleaned_rows(Archive(spark, data_dir), saved_tables(spark, data_dir, tables_dir))
+    rows = clean.dropna(subset=LABEL).withColumn("split", holdout(CAR))
     is_test = F.col("split") == "test"
     model = fit_model(LEARNER, Inputs.learn(rows.where(~is_test), inputs), rows.where(~is_test), LABEL)
     model.save(spark, f"{folder}/model")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pitwall.operators.keyed import restrict
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import column_names
-from pitwall.sources.storage import exists, list_names
+from pitwall.sources.storage import exists, list_names, touch
 
 _FULL, _CHANGES = "full", "changes"
+_MARKER = "_complete"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,9 @@ class KeyedTable:
         rows = self._scan(folders)
         if keys is not None:
             rows = restrict(rows, keys)
-        return self._visible(rows if len(folders) < 2 else self._latest(rows))
+        if len(folders) > 1:
+            rows = self._latest(rows)
+        return rows.where(~F.col("_removed")).drop("_removed", "_version")
 
     def upsert(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``replacing`` lose all rows."""
@@ -57,14 +59,16 @@ class KeyedTable:
         is_full = len(earlier) % self.full_every == 0
         if is_full and earlier:
             changes = self._latest(self._scan(earlier).unionByName(changes)).where(~F.col("_removed"))
-        changes.write.mode("overwrite").parquet(f"{self.path}/{version:012d}-{_FULL if is_full else _CHANGES}")
+        folder = f"{self.path}/{version:012d}-{_FULL if is_full else _CHANGES}"
+        changes.write.mode("overwrite").parquet(folder)
+        touch(self.spark, f"{folder}/{_MARKER}")
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The complete versions back to the last full one, newest first."""
         folders = []
         for name in reversed(list_names(self.spark, self.path)):
             wanted = name.endswith((_FULL, _CHANGES)) and (before is None or _version(name) < before)
-            if wanted and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if wanted and exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 folders.append(name)
                 if name.endswith(_FULL):
                     break
@@ -80,9 +84,6 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_removed")).drop("_removed", "_version")
-
 
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])

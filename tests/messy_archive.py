@@ -36,7 +36,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             for row in dice.choices(results, k=len(results))
             for stop in [dice.randint(1, 3)]
         ],
-        "sprint_results": [{**row, "sprint_result_id": index} for index, row in enumerate(dice.choices(results, k=150))],
+        "sprint_results": [{**row, "sprint_result_id": n} for n, row in enumerate(dice.choices(results, k=150))],
         "driver_standings": _standings(dice, race_ids, "driver_id", DRIVERS),
         "constructor_standings": [
             row
@@ -139,7 +139,7 @@ def _weather(dice: random.Random, races: list[dict]) -> list[dict]:
     readings = [
         {
             **race,
-            "observed_at": dice.choice([None, new_year, new_year - timedelta(microseconds=1), new_year.replace(month=6)]),
+            "observed_at": dice.choice([None, new_year, new_year - timedelta.resolution, new_year.replace(month=6)]),
             "temperature": dice.choice([None, dice.uniform(5, 35), dice.uniform(5, 35)]),
             "precipitation": dice.choice([None, 0.0, 2.5]),
         }

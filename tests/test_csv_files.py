@@ -28,7 +28,8 @@ def awkward(spark):
     texts = [None, "", "\\N", '""', "x" * 70_000, *pieces]
     texts += ["".join(dice.choices(pieces, k=dice.randint(2, 6))) for _ in range(400)]
     moment = datetime(2024, 11, 3, 4, 0, 0, 123_456, tzinfo=timezone.utc)
-    rows = [(text, index, dice.choice([None, 0.1 + 0.2]), date(2024, 2, 29), moment, text) for index, text in enumerate(texts)]
+    day = date(2024, 2, 29)
+    rows = [(text, index, dice.choice([None, 0.1 + 0.2]), day, moment, text) for index, text in enumerate(texts)]
     return small_table(spark, rows, "first string, id bigint, share double, day date, moment timestamp, last string")
 
 

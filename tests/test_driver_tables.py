@@ -15,8 +15,9 @@ from tests.support import archive_of, assert_same_rows, run_sql, values, write_a
 
 def one_career(spark, *results, years=None):
     """Facts in which the n-th result belongs to race n of one season, unless it says otherwise."""
+    venue = {"series_id": 1, "circuit_id": 1}
     races = [
-        {"race_id": n, "series_id": 1, "race_year": year, "race_round": n, "circuit_id": 1, "race_date": date(year, n, 1)}
+        {"race_id": n, "race_year": year, "race_round": n, "race_date": date(year, n, 1), **venue}
         for n, year in enumerate(years or [2020] * len(results), start=1)
     ]
     usual = {"driver_id": 1, "constructor_id": 1, "position_order": 2, "points": 0.0}
@@ -104,8 +105,9 @@ def rows_by_entry(folder):
     return {(row["race_id"], row["driver_id"]): row for row in rows}
 
 
-@pytest.mark.parametrize("since", [datetime(2025, 1, 1, tzinfo=timezone.utc), datetime(2025, 12, 24, tzinfo=timezone.utc)])
-def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monkeypatch, since):
+@pytest.mark.parametrize("first_day", [(2025, 1, 1), (2025, 12, 24)], ids=["a year", "a week"])
+def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monkeypatch, first_day):
+    since = datetime(*first_day, tzinfo=timezone.utc)
     tables, output = messy_tables(), f"{tmp_path}/output"
     tables["results"].append(tables["results"][0] | {"result_id": 0, "driver_id": 99, "loaded_at": since})
     fed = {name: tables[name] for name in ("results", "lap_times")}
@@ -116,9 +118,12 @@ def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monk
 
     write_archive(spark, folder, **fed)
     upsert = KeyedTable.upsert
+
+    def fail_while_writing(table, version, _):
+        upsert(table, version, table.read().withColumn("surname", F.raise_error("made-up outage").cast("string")))
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-        broken = F.raise_error(F.lit("made-up outage")).cast("string")
-        patch.setattr(KeyedTable, "upsert", lambda table, n, _: upsert(table, n, table.read().withColumn("surname", broken)))
+        patch.setattr(KeyedTable, "upsert", fail_while_writing)
         refresh_feature_table(spark, folder, output, since.isoformat())
 
     refreshed = refresh_feature_table(spark, folder, output, since.isoformat()).toArrow()

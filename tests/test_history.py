@@ -107,7 +107,7 @@ def test_no_task_gets_a_hot_group_whole(spark):
         result = add_history(rows, {"before": Timeline(("team",), ("id",)).count("id", previous())})
         placed = result.withColumn("task", F.spark_partition_id()).toPandas().query("team == 0")
     assert sorted(placed.before) == list(range(len(placed)))
-    assert placed.task.value_counts().max() < 0.6 * len(placed)
+    assert placed.task.value_counts().max() < 0.2 * len(placed)
 
 
 def test_timelines_with_a_common_key_share_one_shuffle(rows, capsys):

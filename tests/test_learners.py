@@ -71,7 +71,7 @@ def test_a_model_does_not_depend_on_row_layout_or_on_saving(spark, rows, saved):
 
 
 def test_inputs_are_aligned_to_training(spark):
-    later = small_table(spark, [("new", None, math.inf, 9)], "kind string, slope double, step double, extra int")
+    later = small_table(spark, [("new", "n/a", math.inf, 9)], "kind string, slope string, step double, extra int")
     assert later.select(*INPUTS.values(later)).collect() == [(0.5, 0.5, 0, 0)]
 
 
@@ -120,5 +120,6 @@ def test_least_squares_copes_with_constant_and_repeated_inputs(rows):
     sums = least_squares.product_sums(rows, columns, by=F.col("kind"))
     intercept, step, constant, slope, copy = least_squares.solve(sum(sums.values()))
     table = rows.toPandas().assign(one=1)
-    assert [intercept, step * 1e6, slope + copy] == pytest.approx(np.linalg.lstsq(table[["one", "step", "slope"]], table.y)[0])
+    expected = np.linalg.lstsq(table[["one", "step", "slope"]], table.y)[0]
+    assert [intercept, step * 1e6, slope + copy] == pytest.approx(expected)
     assert constant == 0

@@ -58,6 +58,10 @@ def auc(scores):
     return np.mean((positives[:, None] > negatives) + (positives[:, None] == negatives) / 2)
 
 
+def rmse(errors):
+    return np.sqrt(np.mean(errors**2))
+
+
 def design(table):
     return table[list(INPUTS)].fillna(0).assign(intercept=1).astype(float)
 
@@ -79,8 +83,8 @@ def test_linear_fits_equal_numpy(spark, request, source):
         inputs = design(clean.assign(**{name: raw[name].fillna(raw[name][train].mean()) for name in WEATHER}))
         label = clean.finish_position
         error = inputs[test] @ np.linalg.lstsq(inputs[train], label[train])[0] - label[test]
-        baseline = np.sqrt(np.mean((label[test] - label[train].mean()) ** 2))
-        assert found == pytest.approx([train.sum(), test.sum(), error.abs().mean(), np.sqrt(np.mean(error**2)), baseline])
+        baseline = rmse(label[test] - label[train].mean())
+        assert found == pytest.approx([train.sum(), test.sum(), error.abs().mean(), rmse(error), baseline])
 
 
 def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, tmp_path):
@@ -95,12 +99,13 @@ def test_a_saved_model_scores_files_and_streams_alike(spark, archive, driver_tab
     scored = finish_models.driver_finish_scoring(spark, archive, str(tmp_path), driver_table)
     latest = f"SELECT * FROM ({plain_sql('driver_season_table')}) QUALIFY race_year = max(race_year) OVER ()"
     assert_same_rows(scored.drop(PREDICTION), run_sql(latest, archive))
-    assert scored.withColumn("actual", F.expr("nvl(try_cast(finish_position AS int), 20)")).corr("actual", PREDICTION) > 0.3
+    actual = F.expr("nvl(try_cast(finish_position AS int), 20)")
+    assert scored.withColumn("actual", actual).corr("actual", PREDICTION) > 0.3
 
     model, unlabelled = f"{tmp_path}/finish_model", scored.drop("finish_position").withColumn("note", F.lit("extra"))
     write_csv(unlabelled.drop(PREDICTION), f"{tmp_path}/new")
     rescored = finish_models.score_file(spark, model, f"{tmp_path}/new", f"{tmp_path}/again")
-    assert_same_rows(rescored.select(unlabelled.columns), unlabelled)
+    assert_same_rows(rescored.select([F.col(name).cast(kind) for name, kind in unlabelled.dtypes]), unlabelled)
     with pytest.raises(MissingColumnsError, match="finish_position"):
         finish_models.train_and_score_files(spark, f"{tmp_path}/new", f"{tmp_path}/new", f"{tmp_path}/never")
 
@@ -111,9 +116,11 @@ def test_a_saved_model_scores_files_and_streams_alike(spark, archive, driver_tab
 
 
 def test_the_standing_model_and_its_inputs(spark, archive, tables, tmp_path):
-    test = standing_model.constructor_standing_model(spark, archive, str(tmp_path), tables).toPandas().query("split == 'test'")
+    scores = standing_model.constructor_standing_model(spark, archive, str(tmp_path), tables).toPandas()
+    test = scores.query("split == 'test'")
     assert 1 - np.mean((test.prediction - test.standings_position) ** 2) / test.standings_position.var(ddof=0) > 0.7
-    top = standing_model.constructor_standing_importance(spark, archive, str(tmp_path)).orderBy("importance_rank").toPandas()
+    importance = standing_model.constructor_standing_importance(spark, archive, str(tmp_path))
+    top = importance.orderBy("importance_rank").toPandas()
     assert list(top.importance_rank) == list(range(1, 16)) and top.importance.is_monotonic_decreasing
     assert "standings_points" in list(top.feature[:3]) and top.importance.sum() <= 1 + 1e-9
 
