@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import local_time_text, offset_seconds
 from pitwall.operators.hot_groups import find_hot_groups
 from pitwall.operators.keyed import lookup
-from pitwall.sources.responses import HTTP_INVALID_REQUEST, REQUEST, counting_records, latest_records
+from pitwall.sources.responses import HTTP_INVALID_REQUEST, REQUEST, counting_records, latest_records, typed_records
 from pitwall.sources.schemas import column_names
 from pitwall.sources.storage import stage
 
@@ -46,7 +46,7 @@ def weather_request(meeting_key: str) -> Column:
     return F.concat(F.lit("meeting_key="), F.col(meeting_key).cast("string"))
 
 
-def weather_records(meeting_records: DataFrame, readings: DataFrame) -> DataFrame:
+def weather_records(meeting_records: DataFrame, counting_weather: DataFrame) -> DataFrame:
     """The weather records of all listed meetings, each with its meeting and its ``response_id``."""
     meetings = latest_records(meeting_records, ["meeting_key"]).select(
         weather_request("meeting_key").alias("params"),
@@ -56,26 +56,18 @@ def weather_records(meeting_records: DataFrame, readings: DataFrame) -> DataFram
         "country_name",
         "location",
     )
-    records = readings.withColumnRenamed("date", "measured_at").join(meetings, "params")
+    # Responses are joined while still packed. The hint rules out a broadcast, because Spark's
+    # size estimates know nothing of how many records a body unpacks into.
+    listed = counting_weather.join(meetings.hint("merge"), "params")
+    records = typed_records(listed, "weather").withColumnRenamed("date", "measured_at")
     return records.select(*column_names(WEATHER_SCHEMA), "response_id")
 
 
-def field_names() -> Column:
-    """The distinct field names in a response's ``records``, in code point order."""
-    return F.sort_array(F.array_distinct(F.flatten(F.transform("records", lambda record: F.map_keys(record)))))
-
-
 def request_manifest(responses: DataFrame, parsed: DataFrame) -> DataFrame:
-    """What became of each request, given the counting responses with their text ``records``."""
+    """What became of each request, given the counting responses as ``text_records``."""
     attempts = responses.groupBy(*REQUEST).agg(
         F.count("*").alias("response_count"), F.bool_or(F.col("http_status") == HTTP_INVALID_REQUEST).alias("refused")
     )
-    answers = parsed.select(
-        *REQUEST,
-        "response_id",
-        F.size("records").cast("bigint").alias("row_count"),
-        F.array_join(field_names(), ",").alias("field_names"),
-    )
     has_records = F.col("row_count") > 0
     outcome = (
         F.when(has_records, "saved")
@@ -83,11 +75,11 @@ def request_manifest(responses: DataFrame, parsed: DataFrame) -> DataFrame:
         .when(F.col("refused"), "invalid")
         .otherwise("failed")
     )
-    return attempts.join(answers, list(REQUEST), "left").select(
+    return attempts.join(parsed, list(REQUEST), "left").select(
         *REQUEST,
         outcome.alias("outcome"),
         "response_count",
         "response_id",
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
-        F.when(has_records, F.col("field_names")).alias("field_names"),
+        F.when(has_records, F.array_join("fields", ",")).alias("field_names"),
     )

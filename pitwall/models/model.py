@@ -66,6 +66,10 @@ class Inputs:
             values.extend(value.cast("double") if name in present else F.lit(0.0) for value in indicators)
         return values
 
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their vector in the column ``features``."""
+        return rows.withColumn("features", array_to_vector(F.array(*self.values(rows))))
+
     def examples(self, training: DataFrame, label: str) -> DataFrame:
         """The training rows as a learner takes them."""
         refuse_inputs([*self.fills, *self.levels], [label], "it is the label")
@@ -82,8 +86,7 @@ class Model:
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows``, which may be a stream, unchanged and with the prediction appended."""
-        vectors = rows.withColumn("features", array_to_vector(F.array(*self.inputs.values(rows))))
-        return self.predictor.predict(vectors, output).drop("features")
+        return self.predictor.predict(self.inputs.with_features(rows), output).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_document(spark, asdict(self.inputs), f"{path}/inputs")
@@ -119,7 +122,8 @@ def fit_models(learners: Mapping[str, Learner], inputs: Inputs, examples: DataFr
 
 
 def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """``rows`` with one more column per model, named after it."""
+    """``rows`` with one more column per model of :func:`fit_models`, named after it."""
+    rows = next(iter(models.values())).inputs.with_features(rows)
     for name, model in models.items():
-        rows = model.score(rows, name)
-    return rows
+        rows = model.predictor.predict(rows, name)
+    return rows.drop("features")

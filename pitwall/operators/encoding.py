@@ -28,7 +28,9 @@ def levels_of(rows: DataFrame, column: str) -> list[str]:
 
 def indicator_array(column: str, levels: Sequence[str]) -> Column:
     """One entry per level: 1 for the row's own and 0 for the others. An unseen level is all 0."""
-    return F.transform(F.lit(list(levels)).cast("array<string>"), lambda level: flag(level == F.col(column)))
+    place = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(column)).cast("int")
+    with_own = F.array_insert(F.array_repeat(F.lit(0), len(levels) - 1), place, 1)
+    return F.when(place > 0, with_own).otherwise(F.array_repeat(F.lit(0), len(levels)))
 
 
 def indicator_columns(column: str, levels: Sequence[str]) -> dict[str, Column]:

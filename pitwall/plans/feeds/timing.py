@@ -63,8 +63,8 @@ def weather_archive_backfill(
     log.info("Skipped responses: %s", dict(skipped_responses(responses).groupBy("reason").count().collect()))
 
     in_range = within("meeting_year", first_year, last_year)
-    meetings, readings = counting_records(responses, "meetings"), counting_records(responses, "weather")
-    records = timing_feed.weather_records(meetings, readings).drop("response_id")
+    meetings, weather = counting_records(responses, "meetings"), counting_responses(responses, "weather")
+    records = timing_feed.weather_records(meetings, weather).drop("response_id")
     records = stage(records.where(in_range).sortWithinPartitions("meeting_year"), "weather")
 
     # Saved years take part too, so that one whose meetings were all withdrawn ends up empty.
@@ -116,7 +116,7 @@ def skipped_response_report(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _fields_by_endpoint(parsed: DataFrame) -> dict[str, list[str]]:
-    found = parsed.select("endpoint", F.explode(timing_feed.field_names())).distinct().take(MAX_EXPORTED_FIELDS + 1)
+    found = parsed.select("endpoint", F.explode("fields")).distinct().take(MAX_EXPORTED_FIELDS + 1)
     if len(found) > MAX_EXPORTED_FIELDS:
         raise ValueError(f"The responses have over {MAX_EXPORTED_FIELDS} different fields, too many for CSV columns")
     fields: dict[str, list[str]] = {}

@@ -44,9 +44,12 @@ class KeyedTable:
         rows = self._scan(folders)
         if keys is not None:
             rows = restrict(rows, keys)
-        if len(folders) > 1:
-            rows = self._latest(rows)
-        return rows.where(~F.col("_removed")).drop("_removed", "_version")
+        return _without_removals(self._latest(rows) if len(folders) > 1 else rows)
+
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one version brought."""
+        rows = self._scan(self._folders(before=version + 1)[:1])
+        return _without_removals(rows.where(F.col("_version") == version))
 
     def upsert(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``replacing`` lose all rows."""
@@ -85,5 +88,9 @@ class KeyedTable:
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_removed")).drop("_removed", "_version")
+
+
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])

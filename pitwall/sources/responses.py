@@ -48,9 +48,11 @@ def is_usable() -> Column:
 
 def counting_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
     """The latest usable response of each request. Naming an endpoint spares parsing the others."""
-    wanted = responses if endpoint is None else responses.where(F.col("endpoint") == endpoint)
-    usable = wanted.where(is_usable()).select(*REQUEST, "response_id", "body")
-    return first_per_group(usable, REQUEST, F.desc("response_id"))
+    key = REQUEST
+    if endpoint is not None:
+        responses, key = responses.where(F.col("endpoint") == endpoint), ["params"]
+    usable = responses.where(is_usable()).select(*REQUEST, "response_id", "body")
+    return first_per_group(usable, key, F.desc("response_id"))
 
 
 def skipped_responses(responses: DataFrame) -> DataFrame:
@@ -64,17 +66,18 @@ def skipped_responses(responses: DataFrame) -> DataFrame:
 
 
 def typed_records(counting: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's records with their ``response_id``, ``params`` and ``record_index``.
+    """An endpoint's records, each with its ``record_index`` and its response's other columns.
 
     A field that is missing or doesn't fit its declared type is null; the record stays.
     """
     fields = StructType.fromDDL(RECORD_SCHEMAS[endpoint])
     untyped = ArrayType(StructType([StructField(name, VariantType()) for name in fields.names]))
+    kept = counting.drop("endpoint", "body").columns
     records = counting.where(F.col("endpoint") == endpoint).select(
-        "response_id", "params", F.posexplode(F.from_json("body", untyped)).alias("record_index", "record")
+        *kept, F.posexplode(F.from_json("body", untyped)).alias("record_index", "record")
     )
     values = (typed_value(F.col("record")[field.name], field.dataType).alias(field.name) for field in fields)
-    return records.select("response_id", "params", "record_index", *values)
+    return records.select(*kept, "record_index", *values)
 
 
 def counting_records(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -88,5 +91,7 @@ def latest_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def text_records(counting: DataFrame) -> DataFrame:
-    """Each response with its ``records`` as maps from field name to the value's text."""
-    return counting.withColumn("records", F.from_json("body", "array<map<string, string>>")).drop("body")
+    """Each response with its ``records`` as maps of text, their ``row_count`` and sorted ``fields``."""
+    parsed = counting.withColumn("records", F.from_json("body", "array<map<string, string>>")).drop("body")
+    fields = F.sort_array(F.array_distinct(F.flatten(F.transform("records", F.map_keys))))
+    return parsed.withColumns({"row_count": F.size("records").cast("bigint"), "fields": fields})

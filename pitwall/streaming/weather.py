@@ -40,21 +40,21 @@ def stream_weather_archive(
     def store(version: int, landed: DataFrame) -> None:
         save_table(skipped_responses(landed), f"{folder}/skipped/batch={version}")
         stored = counting.read(keys=landed.select(*REQUEST), before=version)
-        newer = save_table(_newer_than(stored, counting_responses(landed)), f"{folder}/batch")
-        counting.upsert(version, newer)
+        counting.upsert(version, _newer_than(stored, counting_responses(landed)))
+        newer = counting.written_in(version)
 
         relisted = newer.where(F.col("endpoint") == "meetings").select("params")
         listings.upsert(version, typed_records(newer, "meetings"), replacing=relisted)
         touched = (
             newer.select(F.substring_index("params", "meeting_key=", -1).try_cast("bigint").alias("meeting_key"))
             .union(listings.read(keys=relisted, before=version).select("meeting_key"))
-            .union(listings.read(keys=relisted).select("meeting_key"))
+            .union(listings.written_in(version).select("meeting_key"))
             .dropna()
             .distinct()
         )
         requests = touched.select(F.lit("weather").alias("endpoint"), weather_request("meeting_key").alias("params"))
-        readings = typed_records(counting.read(keys=requests), "weather")
-        archive.upsert(version, weather_records(restrict(listings.read(), touched), readings), replacing=touched)
+        records = weather_records(restrict(listings.read(), touched), counting.read(keys=requests))
+        archive.upsert(version, records, replacing=touched)
 
     responses = read_landed(spark, landing_dir, TABLES["api_responses"], files_per_batch)
     run_batches(responses.where(F.col("endpoint").isin(*WEATHER_ENDPOINTS)), store, folder, interval)

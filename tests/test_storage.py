@@ -48,6 +48,7 @@ def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path):
     for version, (rows, replaced, expected) in enumerate(steps):
         table.upsert(version, small_table(spark, rows, SCHEMA), small_table(spark, zip(replaced), "key int"))
         assert sorted(table.read().collect()) == expected
+        assert sorted(table.written_in(version).collect()) == rows
     assert sorted(table.read(before=2).collect()) == steps[1][2]
     assert table.read(keys=small_table(spark, [(4,), (9,)], "key int")).collect() == [(4, "e")]
     assert {int(name.split("/")[-2][:12]) for name in table.read().inputFiles()} == {3, 4}
