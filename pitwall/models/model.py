@@ -18,7 +18,7 @@ from pitwall.operators.quantiles import medians
 from pitwall.session import run_concurrently
 from pitwall.sources.csv_files import require_columns
 from pitwall.sources.reports import small_table
-from pitwall.sources.storage import load_document, save_document
+from pitwall.sources.storage import load_document, save_document, spread_out
 
 
 class LeakageError(ValueError):
@@ -67,8 +67,8 @@ class Inputs:
         return values
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their vector in the column ``features``."""
-        return rows.withColumn("features", array_to_vector(F.array(*self.values(rows))))
+        """``rows`` ready for scoring, with their vector in the column ``features``."""
+        return spread_out(rows).withColumn("features", array_to_vector(F.array(*self.values(rows))))
 
     def examples(self, training: DataFrame, label: str) -> DataFrame:
         """The training rows as a learner takes them."""

@@ -86,7 +86,7 @@ def season_top_three_attribution(spark: SparkSession, data_dir: str, trained_dir
     seasons = spark.read.parquet(f"{folder}/team_seasons")
     held_out = seasons.join(_test_scores(spark, folder), list(TEAM_SEASON), "left_semi")
     # Explaining a row costs far more than reading it, so spread the rows out first.
-    spread = held_out.repartition(tasks_for(spark, held_out.count(), min_task_rows=20), *TEAM_SEASON)
+    spread = held_out.repartition(tasks_for(spark, held_out.count(), least_per_task=20), *TEAM_SEASON)
     return attribution.rank_contributions(attribution.with_contributions(spread, model, f"{folder}/model"), model)
 
 

@@ -38,9 +38,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
-    """As many tasks as a shuffle has, but no more than the rows are worth."""
-    return max(min(rows // min_task_rows, shuffle_partitions(spark)), 1)
+def tasks_for(spark: SparkSession, work: int, least_per_task: int) -> int:
+    """As many tasks as a shuffle has, but no more than the amount of work is worth."""
+    return max(min(work // least_per_task, shuffle_partitions(spark)), 1)
 
 
 def run_concurrently(

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from pitwall.functions.json_values import is_array_of_objects, typed_value
 from pitwall.operators.keyed import first_per_group
+from pitwall.sources.storage import spread_out
 
 REQUEST = ("endpoint", "params")
 
@@ -73,7 +74,7 @@ def typed_records(counting: DataFrame, endpoint: str) -> DataFrame:
     fields = StructType.fromDDL(RECORD_SCHEMAS[endpoint])
     untyped = ArrayType(StructType([StructField(name, VariantType()) for name in fields.names]))
     kept = counting.drop("endpoint", "body").columns
-    records = counting.where(F.col("endpoint") == endpoint).select(
+    records = spread_out(counting.where(F.col("endpoint") == endpoint)).select(
         *kept, F.posexplode(F.from_json("body", untyped)).alias("record_index", "record")
     )
     values = (typed_value(F.col("record")[field.name], field.dataType).alias(field.name) for field in fields)
@@ -92,6 +93,6 @@ def latest_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def text_records(counting: DataFrame) -> DataFrame:
     """Each response with its ``records`` as maps of text, their ``row_count`` and sorted ``fields``."""
-    parsed = counting.withColumn("records", F.from_json("body", "array<map<string, string>>")).drop("body")
+    parsed = spread_out(counting).withColumn("records", F.from_json("body", "array<map<string, string>>")).drop("body")
     fields = F.sort_array(F.array_distinct(F.flatten(F.transform("records", F.map_keys))))
     return parsed.withColumns({"row_count": F.size("records").cast("bigint"), "fields": fields})

@@ -10,8 +10,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.session import tasks_for
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LEAST_TASK_BYTES = 128 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 _scratch_folders: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.RLock()
 
@@ -84,6 +89,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Spread a small input over more tasks, ahead of a step that costs far more than reading it.
+
+    Spark sizes tasks by bytes. Large inputs and streams are left as they are.
+    """
+    if rows.isStreaming:
+        return rows
+    size = input_bytes(rows)
+    tasks = tasks_for(rows.sparkSession, size, _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < tasks * _SMALLEST_SPLIT_BYTES else rows
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)
