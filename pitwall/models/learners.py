@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.models.trees import TreeEnsemble, logistic, sum_of_trees
-from pitwall.operators.sampling import SEED
+from pitwall.operators.sampling import SEED, random_draw
 from pitwall.session import tasks_for
 from pitwall.sources.storage import shared_folder
 
@@ -30,13 +30,14 @@ _MIN_GAIN = 1e-9
 
 # MLlib adds the partition number to a seed, so the seeds of two steps must lie far apart.
 _SEED_STRIDE = 1_000_003
+_LAYOUT_SEED = 0
 
 
-def lay_out(rows: DataFrame, values: Sequence[Column | str], label: str) -> DataFrame:
-    """Checkpoint ``features`` and ``label`` in a layout that depends only on the rows' content.
+def lay_out(rows: DataFrame, key: Sequence[str], values: Sequence[Column | str], label: str) -> DataFrame:
+    """Checkpoint ``features`` and ``label`` in a layout that depends only on the rows' unique ``key``.
 
     MLlib draws its random numbers by partition and position, so this is what makes a seed give
-    the same model on every run. Ids count as content, which spreads rows with equal features.
+    the same model on every run.
     """
     spark = rows.sparkSession
     shared_folder(spark)
@@ -47,9 +48,9 @@ def lay_out(rows: DataFrame, values: Sequence[Column | str], label: str) -> Data
     examples = rows.select(
         array_to_vector(F.array(*values)).alias("features"),
         F.col(label).cast("double").alias("label"),
-        F.xxhash64("*").alias("content"),
+        random_draw(key, _LAYOUT_SEED).alias("draw"),
     )
-    return examples.repartition(tasks, "content").sortWithinPartitions("content").drop("content").checkpoint()
+    return examples.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw").checkpoint()
 
 
 @dataclass(frozen=True)

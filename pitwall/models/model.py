@@ -70,11 +70,11 @@ class Inputs:
         """``rows`` ready for scoring, with their vector in the column ``features``."""
         return spread_out(rows).withColumn("features", array_to_vector(F.array(*self.values(rows))))
 
-    def examples(self, training: DataFrame, label: str) -> DataFrame:
+    def examples(self, training: DataFrame, key: Sequence[str], label: str) -> DataFrame:
         """The training rows as a learner takes them."""
         refuse_inputs([*self.fills, *self.levels], [label], "it is the label")
         require_columns(training.columns, [label], "The training table")
-        return lay_out(training, self.values(training), label)
+        return lay_out(training, key, self.values(training), label)
 
 
 @dataclass(frozen=True)
@@ -110,9 +110,9 @@ class Model:
         )
 
 
-def fit_model(learner: Learner, inputs: Inputs, training: DataFrame, label: str) -> Model:
+def fit_model(learner: Learner, inputs: Inputs, training: DataFrame, key: Sequence[str], label: str) -> Model:
     """Fit one learner on the training rows."""
-    return Model(inputs, learner.fit(inputs.examples(training, label)))
+    return Model(inputs, learner.fit(inputs.examples(training, key, label)))
 
 
 def fit_models(learners: Mapping[str, Learner], inputs: Inputs, examples: DataFrame) -> dict[str, Model]:

@@ -33,7 +33,7 @@ def prerace_position_model(spark: SparkSession, data_dir: str, inputs: Sequence[
     table = driver_race_table.build(RaceFacts.read(spark, data_dir))
     needed = dict.fromkeys((*ENTRY, "race_year", *inputs, label))
     earlier, latest = split_off_latest_year(stage(table.select(*needed), "prerace-inputs"))
-    model = fit_model(FORECASTER, Inputs.learn(earlier, inputs), earlier, label)
+    model = fit_model(FORECASTER, Inputs.learn(earlier, inputs), earlier, ENTRY, label)
     return _predicted_order(model, latest, [label])
 
 
@@ -44,7 +44,8 @@ def next_race_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     past = facts.results.select("result_id", *ENTRY, driver_season_table.label().alias(label))
     entries = past.unionByName(season_state.upcoming_entries(facts), allowMissingColumns=True)
     rows = stage(season_state.with_state_before_race(entries, facts).fillna(0, STATE_COLUMNS), "season-state")
-    model = fit_model(FORECASTER, Inputs(dict.fromkeys(STATE_COLUMNS, 0)), rows.where(F.isnotnull(label)), label)
+    inputs = Inputs(dict.fromkeys(STATE_COLUMNS, 0))
+    model = fit_model(FORECASTER, inputs, rows.where(F.isnotnull(label)), ["result_id"], label)
     forecast = _predicted_order(model, rows.where(F.isnull(label)), STATE_COLUMNS)
     return save_and_describe(forecast, f"{output_folder(spark, output_dir)}/next_race_forecast", save_csv)
 

@@ -54,8 +54,9 @@ def season_top_three_model(
     rows = seasons.withColumn("split", sampling.stratified(seasons, TEAM_SEASON, TARGET, sampling.EVEN_SHARES))
     training = rows.where(F.col("split") == "train")
     inputs = Inputs.learn(training, INPUTS)
-    chosen = choose_classifier(fit_models(LEARNERS, inputs, inputs.examples(training, TARGET)), rows, TARGET, folder)
-    model = fit_model(LEARNERS[chosen], inputs, rows.where(F.col("split") != "test"), TARGET)
+    candidates = fit_models(LEARNERS, inputs, inputs.examples(training, TEAM_SEASON, TARGET))
+    chosen = choose_classifier(candidates, rows, TARGET, folder)
+    model = fit_model(LEARNERS[chosen], inputs, rows.where(F.col("split") != "test"), TEAM_SEASON, TARGET)
     return publish_classifier(chosen, model, rows, TEAM_SEASON, TARGET, folder)
 
 

@@ -43,7 +43,8 @@ def constructor_standing_model(
     clean = cleaned_rows(Archive(spark, data_dir), saved_tables(spark, data_dir, tables_dir))
     rows = clean.dropna(subset=LABEL).withColumn("split", holdout(CAR))
     is_test = F.col("split") == "test"
-    model = fit_model(LEARNER, Inputs.learn(rows.where(~is_test), inputs), rows.where(~is_test), LABEL)
+    training = rows.where(~is_test)
+    model = fit_model(LEARNER, Inputs.learn(training, inputs), training, CAR, LABEL)
     model.save(spark, f"{folder}/model")
 
     scores = save_table(model.score(rows, "prediction").select(*CAR, LABEL, "split", "prediction"), f"{folder}/scores")

@@ -16,6 +16,10 @@ from tests.support import assert_same_rows
 INPUTS = Inputs({"step": 0.5, "slope": 0.5, "noise": 0.5}, {"kind": ["high"]})
 
 
+def fit(learner, training):
+    return fit_model(learner, INPUTS, training, ["id"], "y")
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     dice = np.random.default_rng(6)
@@ -30,13 +34,13 @@ def rows(spark):
 @pytest.fixture(scope="module")
 def saved(spark, rows, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("model"))
-    model = fit_model(Boosted(10, 3, 0.25, share=0.8), INPUTS, rows.where("id < 1000"), "y")
+    model = fit(Boosted(10, 3, 0.25, share=0.8), rows.where("id < 1000"))
     model.save(spark, path)
     return model, path
 
 
 def held_out_rmse(learner, rows):
-    scored = fit_model(learner, INPUTS, rows.where("id < 1000"), "y").score(rows.where("id >= 1000"), "predicted")
+    scored = fit(learner, rows.where("id < 1000")).score(rows.where("id >= 1000"), "predicted")
     return scored.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("y"), 2)))).first()[0]
 
 
@@ -52,19 +56,19 @@ def test_growing_trees_side_by_side_is_as_accurate_as_one_by_one(rows):
 @pytest.mark.parametrize("learner", [Boosted(20, 3, 0.2, binary=True), Forest(20, depth=6, binary=True)])
 def test_classifiers_give_probabilities(rows, learner):
     labelled = rows.withColumn("y", (F.col("y") > 5.5).cast("int"))
-    scored = fit_model(learner, INPUTS, labelled.where("id < 1000"), "y").score(labelled, "p").toPandas()[1000:]
+    scored = fit(learner, labelled.where("id < 1000")).score(labelled, "p").toPandas()[1000:]
     assert scored.p.between(0, 1).all() and ((scored.p > 0.5) == scored.y).mean() > 0.9
     assert scored.p.mean() == pytest.approx(scored.y.mean(), abs=0.03)
 
 
 def test_one_class_alone_can_be_learned(rows):
-    model = fit_model(Boosted(4, 2, 0.5, binary=True), INPUTS, rows.withColumn("y", F.lit(0)), "y")
+    model = fit(Boosted(4, 2, 0.5, binary=True), rows.withColumn("y", F.lit(0)))
     assert model.score(rows, "p").agg(F.max("p")).first()[0] < 1e-4
 
 
 def test_a_model_does_not_depend_on_row_layout_or_on_saving(spark, rows, saved):
     model, path = saved
-    again = fit_model(Boosted(10, 3, 0.25, share=0.8), INPUTS, rows.where("id < 1000").repartition(5, "noise"), "y")
+    again = fit(Boosted(10, 3, 0.25, share=0.8), rows.where("id < 1000").repartition(5, "noise"))
     assert model.predictor.trees.treeWeights == [0.25] * 10
     assert_same_rows(again.score(rows, "p"), model.score(rows, "p"))
     assert_same_rows(Model.load(spark, path).score(rows, "p"), model.score(rows, "p"))
@@ -77,11 +81,11 @@ def test_inputs_are_aligned_to_training(spark):
 
 def test_bad_training_requests_are_refused(rows):
     with pytest.raises(LeakageError, match="slope"):
-        INPUTS.examples(rows, "slope")
+        INPUTS.examples(rows, ["id"], "slope")
     with pytest.raises(MissingColumnsError, match="outcome"):
-        INPUTS.examples(rows, "outcome")
+        INPUTS.examples(rows, ["id"], "outcome")
     with pytest.raises(ValueError, match="no rows"):
-        INPUTS.examples(rows.where("id < 0"), "y")
+        INPUTS.examples(rows.where("id < 0"), ["id"], "y")
 
 
 def test_importances_follow_the_true_effects(spark, saved):
