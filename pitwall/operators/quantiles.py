@@ -7,6 +7,7 @@ the wanted places.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,17 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.history import WHOLE_GROUP, Timeline, add_history, trailing
 from pitwall.operators.hot_groups import HotGroups
+from pitwall.sources.storage import input_bytes
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Guessing the middle: from what input size it pays, how much is sampled, and how wide the guess is.
+_WORTH_SAMPLING_BYTES = 16 << 20
+_SAMPLE_BYTES = 1 << 20
+_MIDDLE = [0.48, 0.52]
+_MIDDLE_ACCURACY = 500
+
 
 def numeric_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value occurs: ``by``, ``column_name``, ``value``, ``count``."""
@@ -41,9 +49,20 @@ def quantiles_of_counts(
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, from one pass; ``None`` for a column without values."""
-    found = dict(quantiles_of_counts(numeric_counts(rows, columns), MEDIAN).collect())
-    return {name: found.get(name) for name in columns}
+    """The exact median of each column; ``None`` for a column without values.
+
+    Values far from the middle only need counting, so on large inputs they are lumped together as
+    minus or plus infinity before the shuffle. A median that turns out to lie among them is
+    computed again without the shortcut.
+    """
+    middles = _likely_middles(rows, columns)
+    lumped = {
+        name: F.when(F.col(name) < low, -math.inf).when(F.col(name) > high, math.inf).otherwise(F.col(name))
+        for name, (low, high) in middles.items()
+    }
+    found = _medians_by_counting(rows.withColumns(lumped), columns)
+    missed = [name for name in middles if not math.isfinite(found[name])]
+    return found | _medians_by_counting(rows, missed)
 
 
 def group_medians(
@@ -55,6 +74,21 @@ def group_medians(
     return found.groupBy(*by).agg(*(value.alias(f"{name}_median") for name, value in zip(columns, picked)))
 
 
+def _medians_by_counting(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    found = quantiles_of_counts(numeric_counts(rows, columns), MEDIAN).collect() if columns else []
+    return dict.fromkeys(columns) | dict(found)
+
+
+def _likely_middles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence[float]]:
+    """For each column a narrow range that, going by a sample, holds its median."""
+    size = input_bytes(rows)
+    if size < _WORTH_SAMPLING_BYTES or not columns:
+        return {}
+    ranges = (F.percentile_approx(name, _MIDDLE, _MIDDLE_ACCURACY).alias(name) for name in columns)
+    sampled = rows.sample(_SAMPLE_BYTES / size, seed=0).agg(*ranges).first()
+    return {name: limits for name, limits in sampled.asDict().items() if limits}
+
+
 def _quantile(share: float) -> Column:
     place = share * (F.col("total") - 1)
     lower = F.min(F.when(F.col("through") > F.floor(place), F.col("value")))

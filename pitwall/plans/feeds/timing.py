@@ -100,7 +100,8 @@ def session_feed_export(spark: SparkSession, data_dir: str, output_dir: str | No
     def export(endpoint: str) -> None:
         records = parsed.where(F.col("endpoint") == endpoint).select(F.explode("records").alias("record"))
         columns = records.select(*(F.try_element_at("record", F.lit(name)) for name in fields[endpoint]))
-        write_csv(columns.toDF(*_distinct_headers(fields[endpoint])), f"{path}/{_folder_name(endpoint)}")
+        headed = columns.toDF(*_distinct_headers(fields[endpoint]))
+        write_csv(headed, f"{path}/{_folder_name(endpoint)}", mode="errorifexists")
 
     # The manifest heads a fresh export, which the endpoints' data sets then go into.
     write_csv(manifest, path)

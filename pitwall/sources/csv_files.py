@@ -49,9 +49,9 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnsError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
-def write_csv(rows: DataFrame, path: str, null_marker: str = "") -> None:
-    """Write a CSV data set in place of any earlier one."""
-    rows.write.mode("overwrite").options(**_WRITING, nullValue=null_marker).csv(path)
+def write_csv(rows: DataFrame, path: str, null_marker: str = "", mode: str = "overwrite") -> None:
+    """Write a CSV data set, by default in place of any earlier one."""
+    rows.write.mode(mode).options(**_WRITING, nullValue=null_marker).csv(path)
 
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:

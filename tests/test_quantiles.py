@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from pitwall.operators import quantiles
 from pitwall.operators.imputation import fill_from_saved, save_medians
 from pitwall.operators.quantiles import group_medians, medians, numeric_counts, quantiles_of_counts
 from pitwall.sources.reports import small_table
@@ -21,6 +22,17 @@ def test_quantiles_equal_numpy(spark, hot_rows):
         assert row[1:] == pytest.approx(np.quantile([x for x in column if x is not None], list(shares.values())))
 
 
+@pytest.mark.parametrize("guess", [(40, 60), (50, 60), (0, 10), (49, 49)])
+def test_medians_are_exact_whatever_the_guess_at_the_middle(spark, monkeypatch, guess):
+    monkeypatch.setattr(quantiles, "_likely_middles", lambda *_: {"id": guess})
+    assert medians(spark.range(100), ["id"]) == {"id": 49.5}
+
+
+def test_the_median_of_a_large_input(spark):
+    squares = spark.range(3_000_000).selectExpr("id * id AS square")
+    assert medians(squares, ["square"]) == {"square": (1_499_999**2 + 1_500_000**2) / 2}
+
+
 def test_medians_of_few_or_no_values(spark):
     rows = small_table(spark, [(1, 1, None), (1, 4, None), (2, 9, None), (3, None, None)], "race int, a int, b int")
     assert medians(rows, ["a", "b"]) == {"a": 4, "b": None}
