@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.hot_groups import HOT_ROWS_SETTING
+from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive, table_path
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import TABLES, column_names
+from pitwall.sources.storage import save_table
 
 
 def data_dir(name: str) -> str:
@@ -30,7 +32,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def splitting_groups_over(spark: SparkSession, rows: int):
@@ -57,8 +62,10 @@ def archive_of(spark: SparkSession, **tables: Iterable[dict]) -> Archive:
 
 
 def write_archive(spark: SparkSession, folder, **tables: Iterable[dict]) -> str:
-    for name, rows in tables.items():
-        table_of(spark, name, rows).coalesce(1).write.mode("overwrite").parquet(table_path(str(folder), name))
+    def write(name: str) -> None:
+        save_table(table_of(spark, name, tables[name]).coalesce(1), table_path(str(folder), name))
+
+    run_concurrently(spark, write, tables)
     return str(folder)
 
 

@@ -75,8 +75,8 @@ def brute_force(table, row, measure):
 
 
 def assert_matches_brute_force(result, measures, size):
-    table = result.collect()
-    assert sorted(row.id for row in table) == list(range(size))
+    table = result.toArrow().to_pylist()
+    assert sorted(row["id"] for row in table) == list(range(size))
     for name, measure in measures.items():
         expected = [brute_force(table, row, measure) for row in table]
         assert [row[name] for row in table] == pytest.approx(expected), name

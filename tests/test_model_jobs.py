@@ -1,4 +1,4 @@
-"""The training jobs from end to end, judged on held-out rows.
+"""The training jobs from end to end, measured on held-out rows.
 
 To keep this module quick, the jobs' ensembles have a tenth of their trees.
 """

@@ -1,5 +1,6 @@
 """Every job with an exact result agrees with the plain SQL beside it."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 import pitwall
 from pitwall.cli import jobs
 from pitwall.plain_sql import plain_sql
+from pitwall.session import run_concurrently
 from tests.support import assert_same_rows, data_dir, run_sql, splitting_groups_over
 
 JOBS = jobs()
@@ -29,18 +31,16 @@ SKEW_SENSITIVE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_archive(spark, name):
-    folder = data_dir("sf0.001")
+def assert_agrees(spark, name, folder):
     assert_same_rows(JOBS[name](spark, folder), run_sql(plain_sql(name), folder))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, messy_dir, name):
-    assert_same_rows(JOBS[name](spark, messy_dir), run_sql(plain_sql(name), messy_dir))
+def test_on_sample_rows_and_on_odd_rows(spark, messy_dir, name):
+    run_concurrently(spark, partial(assert_agrees, spark, name), [data_dir("sf0.001"), messy_dir])
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE_JOBS)
 def test_with_hot_groups_split(spark, messy_dir, name):
     with splitting_groups_over(spark, 5):
-        assert_same_rows(JOBS[name](spark, messy_dir), run_sql(plain_sql(name), messy_dir))
+        assert_agrees(spark, name, messy_dir)
