@@ -1,4 +1,4 @@
-"""The three kinds of learner, all fitted by MLlib on rows of ``features`` and ``label``."""
+"""The three kinds of learner, all fitted by MLlib on examples from :func:`lay_out`."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel, Rando
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.models.trees import TreeEnsemble, logistic, sum_of_trees
+from pitwall.models.trees import FEATURES, TreeEnsemble, logistic, sum_of_trees
 from pitwall.operators.sampling import SEED, random_draw
 from pitwall.session import tasks_for
 from pitwall.sources.storage import shared_folder
@@ -34,7 +34,7 @@ _LAYOUT_SEED = 0
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], values: Sequence[Column | str], label: str) -> DataFrame:
-    """Checkpoint ``features`` and ``label`` in a layout that depends only on the rows' unique ``key``.
+    """Checkpoint feature vectors and labels in a layout that depends only on the rows' unique ``key``.
 
     MLlib draws its random numbers by partition and position, so this is what makes a seed give
     the same model on every run.
@@ -46,7 +46,7 @@ def lay_out(rows: DataFrame, key: Sequence[str], values: Sequence[Column | str],
         raise ValueError("There are no rows to train on")
     tasks = max(math.ceil(total / _MAX_TASK_ROWS), tasks_for(spark, total, _MIN_TASK_ROWS), 2)
     examples = rows.select(
-        array_to_vector(F.array(*values)).alias("features"),
+        array_to_vector(F.array(*values)).alias(FEATURES),
         F.col(label).cast("double").alias("label"),
         random_draw(key, _LAYOUT_SEED).alias("draw"),
     )
@@ -68,7 +68,7 @@ class Linear:
     """Least squares with an intercept and no penalty."""
 
     def fit(self, examples: DataFrame) -> LinearPredictor:
-        return LinearPredictor(LinearRegression(solver="normal").fit(examples))
+        return LinearPredictor(LinearRegression(featuresCol=FEATURES, solver="normal").fit(examples))
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,7 @@ class Forest:
 
     def fit(self, examples: DataFrame) -> TreeEnsemble:
         forest = RandomForestRegressor(
+            featuresCol=FEATURES,
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -128,13 +129,14 @@ class Boosted:
         for grown in range(0, self.trees, step):
             if forests:
                 margin = F.col("margin") + F.col("prediction") * (step * self.learning_rate)
-                rows = forests[-1].transform(rows).select("features", "label", margin.alias("margin")).checkpoint()
+                rows = forests[-1].transform(rows).select(FEATURES, "label", margin.alias("margin")).checkpoint()
             forest = self._step_forest(min(step, self.trees - grown), grown)
-            forests.append(forest.fit(rows.select("features", *self._residual_and_weight())))
+            forests.append(forest.fit(rows.select(FEATURES, *self._residual_and_weight())))
         return TreeEnsemble(sum_of_trees(examples.sparkSession, forests, self.learning_rate), start, self.binary)
 
     def _step_forest(self, trees: int, grown: int) -> RandomForestRegressor:
         return RandomForestRegressor(
+            featuresCol=FEATURES,
             labelCol="residual",
             weightCol="weight",
             numTrees=trees,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import finite
 from pitwall.models.learners import Learner, LinearPredictor, lay_out
-from pitwall.models.trees import TreeEnsemble, saved_nodes
+from pitwall.models.trees import FEATURES, TreeEnsemble, saved_nodes
 from pitwall.operators.encoding import indicator_columns, levels_of
 from pitwall.operators.profiling import columns_of_type
 from pitwall.operators.quantiles import medians
@@ -67,8 +67,8 @@ class Inputs:
         return values
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """``rows`` ready for scoring, with their vector in the column ``features``."""
-        return spread_out(rows).withColumn("features", array_to_vector(F.array(*self.values(rows))))
+        """``rows`` ready for scoring, with their feature vector."""
+        return spread_out(rows).withColumn(FEATURES, array_to_vector(F.array(*self.values(rows))))
 
     def examples(self, training: DataFrame, key: Sequence[str], label: str) -> DataFrame:
         """The training rows as a learner takes them."""
@@ -86,7 +86,7 @@ class Model:
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows``, which may be a stream, unchanged and with the prediction appended."""
-        return self.predictor.predict(self.inputs.with_features(rows), output).drop("features")
+        return self.predictor.predict(self.inputs.with_features(rows), output).drop(FEATURES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_document(spark, asdict(self.inputs), f"{path}/inputs")
@@ -126,4 +126,4 @@ def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     rows = next(iter(models.values())).inputs.with_features(rows)
     for name, model in models.items():
         rows = model.predictor.predict(rows, name)
-    return rows.drop("features")
+    return rows.drop(FEATURES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.sources.storage import load_document, save_document
 
+FEATURES = "_features"
 _SUM = "_sum_of_trees"
 
 
@@ -34,7 +35,7 @@ def sum_of_trees(
         jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, filled, forest.getNumTrees)
         filled += forest.getNumTrees
     model = regression.GBTRegressionModel(f"trees_{uuid.uuid4().hex}", trees, weights)
-    return GBTRegressionModel(model).setPredictionCol(_SUM)
+    return GBTRegressionModel(model).setFeaturesCol(FEATURES).setPredictionCol(_SUM)
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class TreeEnsemble:
     log_odds: bool = False
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction for each row's ``features``. ``rows`` may be a stream."""
+        """Add the prediction for each row's feature vector. ``rows`` may be a stream."""
         margin = self.start + F.col(_SUM)
         return self.trees.transform(rows).withColumn(output, logistic(margin) if self.log_odds else margin).drop(_SUM)
 

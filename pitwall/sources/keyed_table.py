@@ -41,10 +41,10 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or only those with the given ``keys``, or those ``before`` a version."""
         folders = self._folders(before)
-        rows = self._scan(folders)
         if keys is not None:
-            rows = restrict(rows, keys)
-        return _without_removals(self._latest(rows) if len(folders) > 1 else rows)
+            return _without_removals(self._latest(restrict(self._scan(folders), keys)))
+        full = self._scan(folders[-1:])
+        return _without_removals(self._applied(self._scan(folders[:-1]), full) if len(folders) > 1 else full)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version brought."""
@@ -53,6 +53,8 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``replacing`` lose all rows."""
+        if version < (self.latest_version() or 0):
+            raise ValueError(f"{self.path} is already past version {version}; was its stream's checkpoint lost?")
         changes = rows.select(*column_names(self.schema), F.lit(False).alias("_removed"))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
@@ -83,6 +85,11 @@ class KeyedTable:
             return small_table(self.spark, [], stored)
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
 
+    def _applied(self, changes: DataFrame, full: DataFrame) -> DataFrame:
+        """While the changed keys are few, Spark broadcasts them and leaves the rest unshuffled."""
+        untouched = full.join(changes.select(*self.key), list(self.key), "left_anti")
+        return self._latest(changes).unionByName(untouched)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

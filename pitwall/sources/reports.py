@@ -30,7 +30,7 @@ def save_and_describe(
 ) -> DataFrame:
     """Save a table and log its shape and null counts, which are gathered during the write."""
     observation = Observation()
-    counts = (F.count(name).alias(name) for name in rows.columns)
+    counts = (F.count(f"`{name.replace('`', '``')}`").alias(name) for name in rows.columns)
     stored = save(rows.observe(observation, F.count("*").alias("*"), *counts), path)
     filled = observation.get
     total = filled.pop("*", 0)

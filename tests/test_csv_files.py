@@ -15,7 +15,7 @@ from pitwall.sources.csv_files import (
     save_csv_by_year,
     write_csv,
 )
-from pitwall.sources.normalised_csv import FILES, renames
+from pitwall.sources.normalised_csv import FED_TABLES, FILES
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import CSV_TABLES
 from tests.support import assert_same_rows, data_dir
@@ -95,9 +95,8 @@ def test_a_delivery_becomes_an_archive(spark, messy_dir, tmp_path):
 
 def test_a_normalised_delivery_is_folded_back_into_the_archive(spark, tmp_path):
     source, loaded = Archive(spark, data_dir("sf0.001")), Archive(spark, f"{tmp_path}/archive")
-    for file, (table, _) in FILES.items():
-        names = renames(file)
-        rows = source[table].select(*names.values()).toDF(*names)
+    for file, names in FILES.items():
+        rows = source[FED_TABLES.get(file, file)].select(*names.values()).toDF(*names)
         write_csv(rows.distinct() if file in ("circuits", "status") else rows, f"{tmp_path}/{file}.csv", MISSING_MARKER)
     load_normalised_archive(spark, str(tmp_path), f"{tmp_path}/archive", series_id=1)
     for name in CSV_TABLES:

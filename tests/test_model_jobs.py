@@ -102,7 +102,7 @@ def test_a_saved_model_scores_files_and_streams_alike(spark, archive, driver_tab
     actual = F.expr("nvl(try_cast(finish_position AS int), 20)")
     assert scored.withColumn("actual", actual).corr("actual", PREDICTION) > 0.3
 
-    model, unlabelled = f"{tmp_path}/finish_model", scored.drop("finish_position").withColumn("note", F.lit("extra"))
+    model, unlabelled = f"{tmp_path}/finish_model", scored.drop("finish_position").withColumn("features", F.lit("own"))
     write_csv(unlabelled.drop(PREDICTION), f"{tmp_path}/new")
     rescored = finish_models.score_file(spark, model, f"{tmp_path}/new", f"{tmp_path}/again")
     assert_same_rows(rescored.select([F.col(name).cast(kind) for name, kind in unlabelled.dtypes]), unlabelled)

@@ -63,3 +63,5 @@ def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp
     for _ in range(2):
         table.upsert(1, small_table(spark, [(1, "new")], SCHEMA))
         assert table.read().collect() == [(1, "new")]
+    with pytest.raises(ValueError, match="already past version 0"):
+        table.upsert(0, small_table(spark, [], SCHEMA))
