@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import tempfile
 import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LEAST_TASK_BYTES = 128 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_LIBRARY = Path(__file__).parents[1]
+
 _scratch_folders: dict[tuple[str, str], str] = {}
+_supplied_applications: set[str] = set()
 _scratch_lock = threading.RLock()
 
 
@@ -53,6 +59,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_scratch_folders[owner]}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library even if the executors don't have it installed."""
+    context = spark.sparkContext
+    with _scratch_lock:
+        # A library that is itself imported from an archive came with the application.
+        if context.applicationId in _supplied_applications or not _LIBRARY.is_dir():
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for source in _LIBRARY.rglob("*.py"):
+                archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
+        file_system, path = _resolve(spark, f"{scratch_path(spark, 'library')}.zip")
+        stream = file_system.create(path)
+        stream.write(packed.getvalue())
+        stream.close()
+        context.addPyFile(file_system.makeQualified(path).toString())
+        _supplied_applications.add(context.applicationId)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes into: the given one, or else scratch space."""
     return output_dir or scratch_path(spark, "output")
@@ -101,6 +126,12 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < tasks * _SMALLEST_SPLIT_BYTES else rows
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, with the file system that Spark would use for it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)
@@ -115,6 +146,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder unless it exists, and return its full path."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _resolve(spark, location)

@@ -20,6 +20,8 @@ from pitwall.sources.storage import save_table
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -69,10 +71,10 @@ def write_archive(spark: SparkSession, folder, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+def run_sql(statement: str, folder: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             path = table_path(folder, name)
             if os.path.exists(path):
                 connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
