@@ -8,23 +8,26 @@ Gauss-Legendre points evaluate exactly.
 
 from __future__ import annotations
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.models.model import Model
 from pitwall.models.trees import saved_nodes
 from pitwall.sources.reports import small_table
+from pitwall.sources.storage import ship_library, stage
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# At most this many nodes are collected and broadcast at a time.
+MAX_NODES_AT_ONCE = 500_000
+
+# Rows are explained in blocks whose working arrays have about this many entries.
+_BLOCK_ENTRIES = 2_000_000
 
 RANKING_SCHEMA = """
     attribution_rank int, feature string, mean_abs_contribution double, mean_contribution double,
@@ -41,24 +44,24 @@ class Leaves(NamedTuple):
     shares: np.ndarray
 
 
-def with_contributions(rows: DataFrame, model: Model, path: str) -> DataFrame:
+def with_contributions(rows: DataFrame, model: Model, path: str, max_nodes: int = MAX_NODES_AT_ONCE) -> DataFrame:
     """Add a ``baseline`` and an array of ``contributions``, one per feature, for the model at ``path``.
 
-    Together they add up to the row's prediction, in log-odds for boosted classifiers.
+    Together they add up to the row's prediction, in log-odds for boosted classifiers. They also add up
+    over trees, so a model of more than ``max_nodes`` nodes is explained a few trees at a time.
     """
-    spark = rows.sparkSession
-    # The number of nodes is set by the model's trees and depth, not by any data.
-    leaves = _leaves(saved_nodes(spark, path).collect())
-    baseline = model.predictor.start + sum(float(group.values @ group.shares.prod(axis=1)) for group in leaves)
-    shared = spark.sparkContext.broadcast([tuple(group) for group in leaves if group.inputs.size])
-
-    @F.pandas_udf("array<double>")
-    def contributions(vectors: pd.Series) -> pd.Series:
-        groups = [Leaves(*arrays) for arrays in shared.value]
-        return vectors.map(lambda vector: _shapley_values(vector, groups))
-
-    explained = contributions(F.array(*model.inputs.values(rows)))
-    return rows.withColumns({"baseline": F.lit(baseline), "contributions": explained})
+    spark, rows = rows.sparkSession, model.inputs.for_scoring(rows)
+    ship_library(spark)
+    nodes, vector, baseline = saved_nodes(spark, path), F.array(*model.inputs.values(rows)), 0.0
+    for turn, trees in enumerate(_tree_batches(nodes, max_nodes)):
+        leaves = _leaves(nodes.where(F.col("tree").isin(trees)).collect())
+        baseline += sum(float(group.values @ group.shares.prod(axis=1)) for group in leaves)
+        contributions = _contributions(vector, spark.sparkContext.broadcast(leaves))
+        if turn:
+            rows = stage(rows, "explained")
+            contributions = F.zip_with("contributions", contributions, lambda earlier, more: earlier + more)
+        rows = rows.withColumn("contributions", contributions)
+    return rows.withColumn("baseline", F.lit(baseline))
 
 
 def rank_contributions(explained: DataFrame, model: Model) -> DataFrame:
@@ -73,6 +76,30 @@ def rank_contributions(explained: DataFrame, model: Model) -> DataFrame:
     return small_table(explained.sparkSession, ((rank, *row) for rank, row in enumerate(ranked, 1)), RANKING_SCHEMA)
 
 
+def _tree_batches(nodes: DataFrame, max_nodes: int) -> list[list[int]]:
+    batches, room = [], 0
+    for tree, size in sorted(nodes.groupBy("tree").count().collect()):
+        if size > max_nodes:
+            raise ValueError(f"A tree of {size} nodes is too large to explain; the limit is {max_nodes}")
+        if size > room:
+            batches.append([])
+            room = max_nodes
+        batches[-1].append(tree)
+        room -= size
+    return batches
+
+
+def _contributions(vector: Column, leaves: Broadcast[list[Leaves]]) -> Column:
+    @F.arrow_udf("array<double>")
+    def explain(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        parts = (_shapley_values(matrix, group) for group in leaves.value if group.inputs.size)
+        total = sum(parts, np.zeros(matrix.shape))
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], total.ravel())
+
+    return explain(vector)
+
+
 def _leaves(nodes: list[Row]) -> list[Leaves]:
     by_id = {(node.tree, node.node): node for node in nodes}
 
@@ -98,15 +125,18 @@ def _leaves(nodes: list[Row]) -> list[Leaves]:
     return groups
 
 
-def _shapley_values(vector: np.ndarray, leaves: list[Leaves]) -> np.ndarray:
-    total = np.zeros(len(vector))
-    for group in leaves:
-        points, weights = np.polynomial.legendre.leggauss(group.inputs.shape[1] // 2 + 1)
-        passes = (vector[group.inputs] > group.above) & (vector[group.inputs] <= group.up_to)
-        effect = passes - group.shares
+def _shapley_values(vectors: np.ndarray, leaves: Leaves) -> np.ndarray:
+    """What some leaves contribute: one row per vector, one column per input."""
+    points, weights = np.polynomial.legendre.leggauss(leaves.inputs.shape[1] // 2 + 1)
+    totals, block_rows = np.zeros(vectors.shape), max(_BLOCK_ENTRIES // leaves.inputs.size, 1)
+    for start in range(0, len(vectors), block_rows):
+        block = totals[start : start + block_rows]
+        tested = vectors[start : start + block_rows, leaves.inputs]
+        effect = ((tested > leaves.above) & (tested <= leaves.up_to)) - leaves.shares
         others = np.zeros_like(effect)
         for point, weight in zip((points + 1) / 2, weights / 2):
-            factors = group.shares + point * effect
-            others += weight * factors.prod(axis=1, keepdims=True) / factors
-        total += np.bincount(group.inputs.ravel(), (group.values[:, None] * effect * others).ravel(), len(vector))
-    return total
+            factors = leaves.shares + point * effect
+            others += weight * factors.prod(axis=2, keepdims=True) / factors
+        cells = np.arange(len(block))[:, None, None] * block.shape[1] + leaves.inputs
+        block.flat = np.bincount(cells.ravel(), (leaves.values[:, None] * effect * others).ravel(), block.size)
+    return totals

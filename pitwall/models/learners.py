@@ -3,33 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.models.trees import FEATURES, TreeEnsemble, logistic, sum_of_trees
+from pitwall.models.trees import FEATURES, TreeEnsemble
 from pitwall.operators.sampling import SEED, random_draw
-from pitwall.session import tasks_for
 from pitwall.sources.storage import shared_folder
 
-# Every task sends split statistics for all open nodes, so tiny tasks cost more than they save.
-_MIN_TASK_ROWS = 2_000
-_MAX_TASK_ROWS = 2_000_000
+# The deepest tree that MLlib can grow.
+MAX_DEPTH = 30
 
-# Safeguards of logistic boosting (Friedman, Hastie and Tibshirani, 2000): how far one row can
-# pull the log-odds in a step, and how close to certainty a probability may come.
-_MAX_PULL = 4.0
-_MIN_PROBABILITY = 1e-6
+# Every task sends split statistics for all open nodes, so tiny tasks cost more than they save. Tasks
+# are added up to a good number, then grow to their largest size, and then are added again.
+_MIN_TASK_ROWS = 10_000
+_GOOD_TASK_COUNT = 64
+_MAX_TASK_ROWS = 2_000_000
 
 # Without this, nodes that are already pure go on being split on rounding noise.
 _MIN_GAIN = 1e-9
 
-# MLlib adds the partition number to a seed, so the seeds of two steps must lie far apart.
-_SEED_STRIDE = 1_000_003
 _LAYOUT_SEED = 0
 
 
@@ -37,14 +35,13 @@ def lay_out(rows: DataFrame, key: Sequence[str], values: Sequence[Column | str],
     """Checkpoint feature vectors and labels in a layout that depends only on the rows' unique ``key``.
 
     MLlib draws its random numbers by partition and position, so this is what makes a seed give
-    the same model on every run.
+    the same model in every run and session.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
+    shared_folder(rows.sparkSession)
     total = rows.count()
     if total == 0:
         raise ValueError("There are no rows to train on")
-    tasks = max(math.ceil(total / _MAX_TASK_ROWS), tasks_for(spark, total, _MIN_TASK_ROWS), 2)
+    tasks = max(min(math.ceil(total / _MIN_TASK_ROWS), _GOOD_TASK_COUNT), math.ceil(total / _MAX_TASK_ROWS))
     examples = rows.select(
         array_to_vector(F.array(*values)).alias(FEATURES),
         F.col(label).cast("double").alias("label"),
@@ -76,18 +73,18 @@ class Forest:
     """A random forest. With ``binary`` it predicts the probability of label 1.
 
     On labels of 0 and 1, variance and Gini impurity choose the same splits and a leaf's mean is
-    its class share, so regression trees serve both uses. ``depth`` keeps the model from growing
-    with the training data.
+    its class share, so regression trees serve both uses. Trees are grown in full by default, so the
+    model grows with its training rows; on very many, set ``depth`` or ``min_leaf_rows``.
     """
 
     trees: int
-    depth: int = 8
+    depth: int = MAX_DEPTH
     min_leaf_rows: int = 1
     binary: bool = False
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> TreeEnsemble:
-        forest = RandomForestRegressor(
+    def estimator(self) -> RandomForestRegressor:
+        return RandomForestRegressor(
             featuresCol=FEATURES,
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -95,20 +92,17 @@ class Forest:
             featureSubsetStrategy="sqrt" if self.binary else "all",
             seed=self.seed,
         )
-        return TreeEnsemble(sum_of_trees(examples.sparkSession, [forest.fit(examples)], 1 / self.trees))
+
+    def fit(self, examples: DataFrame) -> TreeEnsemble:
+        return TreeEnsemble(self.estimator().fit(examples))
 
 
 @dataclass(frozen=True)
 class Boosted:
     """Gradient-boosted trees for squared error or, with ``binary``, for log loss.
 
-    Growing a tree takes one pass over the data per level, and one pass can serve many trees. So
-    each boosting step grows ``trees_per_step`` trees side by side on the current residuals, and
-    every tree is added with the learning rate. The default, ``1 / learning_rate``, is the most
-    that cannot overshoot; 1 gives classic boosting at that many times the number of passes.
-
-    ``share`` is the share of rows that a tree sees and of columns that a split considers. At 1,
-    rows are drawn with replacement, so that the trees of a step still differ.
+    ``share`` is the share of rows that a tree sees, drawn without replacement, and of columns that a
+    split considers.
     """
 
     trees: int
@@ -118,53 +112,30 @@ class Boosted:
     min_leaf_rows: int = 1
     min_leaf_share: float = 0.0
     binary: bool = False
-    trees_per_step: int | None = None
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> TreeEnsemble:
-        start = self._starting_margin(examples)
-        rows = examples.withColumn("margin", F.lit(start))
-        step = self.trees_per_step or max(math.floor(1 / self.learning_rate), 1)
-        forests = []
-        for grown in range(0, self.trees, step):
-            if forests:
-                margin = F.col("margin") + F.col("prediction") * (step * self.learning_rate)
-                rows = forests[-1].transform(rows).select(FEATURES, "label", margin.alias("margin")).checkpoint()
-            forest = self._step_forest(min(step, self.trees - grown), grown)
-            forests.append(forest.fit(rows.select(FEATURES, *self._residual_and_weight())))
-        return TreeEnsemble(sum_of_trees(examples.sparkSession, forests, self.learning_rate), start, self.binary)
-
-    def _step_forest(self, trees: int, grown: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
+    def estimator(self) -> GBTClassifier | GBTRegressor:
+        return (GBTClassifier if self.binary else GBTRegressor)(
             featuresCol=FEATURES,
-            labelCol="residual",
-            weightCol="weight",
-            numTrees=trees,
+            maxIter=self.trees,
             maxDepth=self.depth,
+            # MLlib fits its trees to twice the residual, so half the step is the usual learning rate.
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.share,
+            featureSubsetStrategy=str(float(self.share)),
             minInstancesPerNode=self.min_leaf_rows,
             minWeightFractionPerNode=self.min_leaf_share,
             minInfoGain=_MIN_GAIN,
-            subsamplingRate=self.share,
-            featureSubsetStrategy=str(float(self.share)),
-            bootstrap=self.share == 1 and trees > 1,
-            seed=self.seed + grown * _SEED_STRIDE,
+            seed=self.seed,
         )
 
-    def _starting_margin(self, examples: DataFrame) -> float:
-        mean = examples.agg(F.avg("label")).first()[0]
-        if not self.binary:
-            return mean
-        return math.log(max(mean, _MIN_PROBABILITY) / max(1 - mean, _MIN_PROBABILITY))
-
-    def _residual_and_weight(self) -> tuple[Column, Column]:
-        """The weighted regression whose leaf means are Newton steps on the loss."""
-        if not self.binary:
-            return (F.col("label") - F.col("margin")).alias("residual"), F.lit(1.0).alias("weight")
-        probability = logistic(F.col("margin"))
-        curvature = F.greatest(probability * (1 - probability), F.lit(_MIN_PROBABILITY))
-        pull = (F.col("label") - probability) / curvature
-        limited = F.greatest(F.least(pull, F.lit(_MAX_PULL)), F.lit(-_MAX_PULL))
-        return limited.alias("residual"), curvature.alias("weight")
+    def fit(self, examples: DataFrame) -> TreeEnsemble:
+        return TreeEnsemble(self.estimator().fit(examples))
 
 
 Learner = Linear | Forest | Boosted
+
+
+def with_forest_depth(learners: Mapping[str, Learner], depth: int) -> dict[str, Learner]:
+    """The learners, with the forests among them limited to ``depth``."""
+    return {name: replace(one, depth=depth) if isinstance(one, Forest) else one for name, one in learners.items()}

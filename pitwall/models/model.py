@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pitwall.functions.numeric import finite
 from pitwall.models.learners import Learner, LinearPredictor, lay_out
 from pitwall.models.trees import FEATURES, TreeEnsemble, saved_nodes
-from pitwall.operators.encoding import indicator_columns, levels_of
+from pitwall.operators import encoding
 from pitwall.operators.profiling import columns_of_type
 from pitwall.operators.quantiles import medians
 from pitwall.session import run_concurrently
 from pitwall.sources.csv_files import require_columns
 from pitwall.sources.reports import small_table
-from pitwall.sources.storage import load_document, save_document, spread_out
+from pitwall.sources.storage import load_document, save_document, save_table, spread_out, stage
 
 
 class LeakageError(ValueError):
@@ -38,17 +38,27 @@ class Inputs:
 
     The same rules serve training and scoring. A number that is null or not finite takes its
     fill value, a column that is absent altogether is 0, and other columns are ignored.
+
+    A column with a table in ``rates`` is a category that enters as a number, its level's label rate.
+    It must be present, and an unseen level takes the fill value, which is the overall rate.
     """
 
     fills: Mapping[str, float | None]
     levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    rates: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, training: DataFrame, columns: Sequence[str]) -> Inputs:
         """Take the training rows' levels for text columns, and their medians for all others."""
         categories = columns_of_type(training.select(*columns), "string")
         numbers = [name for name in columns if name not in categories]
-        return cls(medians(training, numbers), {name: levels_of(training, name) for name in categories})
+        return cls(medians(training, numbers), {name: encoding.levels_of(training, name) for name in categories})
+
+    def and_rate_of(self, training: DataFrame, column: str, label: str) -> Inputs:
+        """These inputs and a category of any number of levels."""
+        overall = training.agg(F.avg(label)).first()[0] or 0.0
+        rates = stage(encoding.label_rates(training, column, label, overall), "label-rates")
+        return Inputs({**self.fills, column: overall}, self.levels, {**self.rates, column: rates})
 
     def features(self) -> list[tuple[str, str]]:
         """Each place of the vector as its name and the column it comes from."""
@@ -56,25 +66,52 @@ class Inputs:
         return [*zip(self.fills, self.fills), *indicators]
 
     def values(self, rows: DataFrame) -> list[Column]:
-        """Each place of the vector as an expression over ``rows``."""
+        """Each place of the vector as an expression over rows from :meth:`for_scoring` or :meth:`for_training`."""
         present, values = set(rows.columns), []
         for name, fill in self.fills.items():
             number = F.col(name).try_cast("double") if name in present else F.lit(0.0)
-            values.append(F.coalesce(finite(number), F.lit(float(fill or 0))))
+            value = F.col(encoding.rate_name(name)) if name in self.rates else finite(number)
+            values.append(F.coalesce(value, F.lit(float(fill or 0))))
         for name, levels in self.levels.items():
-            indicators = indicator_columns(name, levels).values()
+            indicators = encoding.indicator_columns(name, levels).values()
             values.extend(value.cast("double") if name in present else F.lit(0.0) for value in indicators)
         return values
 
+    def for_scoring(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the label rates that were learned."""
+        require_columns(rows.columns, self.rates, "The table to score")
+        for column, rates in self.rates.items():
+            rows = encoding.with_rates(rows, rates, [column])
+        return rows
+
+    def for_training(self, training: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+        """``training`` with label rates that leave out each row's own label."""
+        refuse_inputs([*self.fills, *self.levels], [label], "it is the label")
+        require_columns(training.columns, [label], "The training table")
+        for column in self.rates:
+            training = encoding.with_out_of_fold_rate(training, key, column, label)
+        return training
+
     def with_features(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready for scoring, with their feature vector."""
-        return spread_out(rows).withColumn(FEATURES, array_to_vector(F.array(*self.values(rows))))
+        vector = array_to_vector(F.array(*self.values(rows)))
+        with_vector = spread_out(self.for_scoring(rows)).withColumn(FEATURES, vector)
+        return with_vector.drop(*map(encoding.rate_name, self.rates))
 
     def examples(self, training: DataFrame, key: Sequence[str], label: str) -> DataFrame:
         """The training rows as a learner takes them."""
-        refuse_inputs([*self.fills, *self.levels], [label], "it is the label")
-        require_columns(training.columns, [label], "The training table")
-        return lay_out(training, key, self.values(training), label)
+        return lay_out(self.for_training(training, key, label), key, self.values(training), label)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_document(spark, {"fills": self.fills, "levels": self.levels, "rates": list(self.rates)}, f"{path}/inputs")
+        for column, rates in self.rates.items():
+            save_table(rates, f"{path}/rates/{column}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Inputs:
+        saved = load_document(spark, f"{path}/inputs")
+        rates = {column: spark.read.parquet(f"{path}/rates/{column}") for column in saved["rates"]}
+        return cls(saved["fills"], saved["levels"], rates)
 
 
 @dataclass(frozen=True)
@@ -89,17 +126,17 @@ class Model:
         return self.predictor.predict(self.inputs.with_features(rows), output).drop(FEATURES)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_document(spark, asdict(self.inputs), f"{path}/inputs")
+        self.inputs.save(spark, path)
         self.predictor.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        return cls(Inputs(**load_document(spark, f"{path}/inputs")), TreeEnsemble.load(spark, path))
+        return cls(Inputs.load(spark, path), TreeEnsemble.load(spark, path))
 
     def importances(self, spark: SparkSession, path: str) -> DataFrame:
         """Every feature's share of the error reduction in the model as saved at ``path``, ranked."""
         splits = saved_nodes(spark, path).where(F.col("left") >= 0)
-        reductions = dict(splits.groupBy("input").agg(F.sum(F.col("gain") * F.col("weight"))).collect())
+        reductions = dict(splits.groupBy("input").agg(F.sum("error_reduction")).collect())
         total = sum(reductions.values()) or 1.0
         shares = [(*names, reductions.get(place, 0.0) / total) for place, names in enumerate(self.inputs.features())]
         shares.sort(key=lambda share: (-share[2], share[0]))

@@ -1,69 +1,58 @@
-"""A fitted sum of regression trees: scoring, saving, and its splits as a table."""
+"""A fitted forest or boosted model: scoring, saving, and its splits as a table."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.storage import load_document, save_document
 
 FEATURES = "_features"
-_SUM = "_sum_of_trees"
 
-
-def logistic(log_odds: Column) -> Column:
-    """The probability that corresponds to log-odds."""
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def sum_of_trees(
-    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], tree_weight: float
-) -> GBTRegressionModel:
-    """One MLlib model that adds up all trees of the forests. Only Scala has its public constructor."""
-    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    regression = jvm.org.apache.spark.ml.regression
-    total = sum(forest.getNumTrees for forest in forests)
-    trees, weights = new_array(regression.DecisionTreeRegressionModel, total), new_array(jvm.double, total)
-    jvm.java.util.Arrays.fill(weights, float(tree_weight))
-    filled = 0
-    for forest in forests:
-        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, filled, forest.getNumTrees)
-        filled += forest.getNumTrees
-    model = regression.GBTRegressionModel(f"trees_{uuid.uuid4().hex}", trees, weights)
-    return GBTRegressionModel(model).setFeaturesCol(FEATURES).setPredictionCol(_SUM)
+_KINDS = {kind.__name__: kind for kind in (GBTClassificationModel, GBTRegressionModel, RandomForestRegressionModel)}
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """``start`` plus the weighted ``trees``. With ``log_odds`` that sum is turned into a probability."""
+    """An MLlib model of regression trees. A classifier predicts the probability of label 1."""
 
-    trees: GBTRegressionModel
-    start: float = 0.0
-    log_odds: bool = False
+    trees: GBTClassificationModel | GBTRegressionModel | RandomForestRegressionModel
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction for each row's feature vector. ``rows`` may be a stream."""
-        margin = self.start + F.col(_SUM)
-        return self.trees.transform(rows).withColumn(output, logistic(margin) if self.log_odds else margin).drop(_SUM)
+        trees = self.trees
+        if not isinstance(trees, GBTClassificationModel):
+            return trees.transform(rows, {trees.predictionCol: output})
+        only_probability = {trees.probabilityCol: output, trees.predictionCol: "", trees.rawPredictionCol: ""}
+        return trees.transform(rows, only_probability).withColumn(output, vector_to_array(F.col(output))[1])
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.write().overwrite().save(f"{path}/trees")
-        save_document(spark, {"start": self.start, "log_odds": self.log_odds}, f"{path}/ensemble")
+        # A forest averages its trees, although MLlib saves each with a weight of 1.
+        divisor = self.trees.getNumTrees if isinstance(self.trees, RandomForestRegressionModel) else 1
+        save_document(spark, {"kind": type(self.trees).__name__, "divisor": divisor}, f"{path}/ensemble")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
-        return cls(GBTRegressionModel.load(f"{path}/trees"), **load_document(spark, f"{path}/ensemble"))
+        return cls(_KINDS[load_document(spark, f"{path}/ensemble")["kind"]].load(f"{path}/trees"))
 
 
 def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """One row per node of a saved ensemble, with its weighted ``value``. Leaves have ``left`` below 0."""
+    """One row per node of a saved ensemble. Leaves have ``left`` below 0.
+
+    The ``value`` of a row's leaves adds up to its prediction, in log-odds for a boosted classifier.
+    ``error_reduction`` is what a split takes off the training error, up to a factor that all share.
+    """
+    ensemble = load_document(spark, f"{path}/ensemble")
     trees = spark.read.parquet(f"{path}/trees/treesMetadata").toDF("treeID", "settings", "tree_weight")
-    node = F.col("nodeData")
+    node, tree_weight = F.col("nodeData"), F.col("tree_weight") / ensemble["divisor"]
+    # The trees of MLlib's classifier add up to half the log-odds.
+    scale = 2 if ensemble["kind"] == GBTClassificationModel.__name__ else 1
     return (
         spark.read.parquet(f"{path}/trees/data")
         .join(trees, "treeID")
@@ -74,8 +63,8 @@ def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
             node["rightChild"].alias("right"),
             node["split"]["featureIndex"].alias("input"),
             F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
-            node["gain"].alias("gain"),
+            (node["gain"] * node["impurityStats"][0] * tree_weight).alias("error_reduction"),
             node["impurityStats"][0].alias("weight"),
-            (node["prediction"] * F.col("tree_weight")).alias("value"),
+            (node["prediction"] * tree_weight * scale).alias("value"),
         )
     )

@@ -8,21 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import flag
-from pitwall.operators.hot_groups import find_hot_groups
+from pitwall.operators.hot_groups import NONE_HOT, find_hot_groups
 from pitwall.operators.keyed import lookup
+from pitwall.operators.sampling import random_draw
 
 # Indicators make every row as wide as the level list, so they suit only small categories.
 MAX_LEVELS = 10_000
 
 # A level's label rate is pulled toward the overall rate as if by this many extra rows.
 RATE_SMOOTHING_ROWS = 20
+RATE_FOLDS = 5
 
 
 def levels_of(rows: DataFrame, column: str) -> list[str]:
     """A category's distinct non-null values in code point order."""
     found = rows.select(column).dropna().distinct().take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
-        raise ValueError(f"{column} has over {MAX_LEVELS} levels; encode it with with_label_rate")
+        raise ValueError(f"{column} has over {MAX_LEVELS} levels; encode it by its label rates")
     return sorted(level for (level,) in found)
 
 
@@ -43,15 +45,37 @@ def indicator_name(column: str, levels: Sequence[str]) -> Column:
     return F.when(F.col(column).isin(*levels), F.concat(F.lit(f"{column}_"), column))
 
 
-def with_label_rate(
-    rows: DataFrame, training: DataFrame, column: str, label: str, output: str, spread_by: str
-) -> DataFrame:
-    """Add each level's smoothed mean label in ``training``; unseen levels get the overall mean.
+def rate_name(column: str) -> str:
+    """The name under which a category's label rate is added."""
+    return f"_{column}_rate"
+
+
+def label_rates(training: DataFrame, column: str, label: str, overall: float) -> DataFrame:
+    """Each level's mean label, smoothed toward the ``overall`` one.
 
     This is the encoding for categories that grow with the data. The levels stay in a table, and
     ordering them by label rate lets a tree find the best way to divide them in one split.
     """
-    overall = training.agg(F.avg(label)).first()[0] or 0.0
-    rate = (F.sum(label) + RATE_SMOOTHING_ROWS * overall) / (F.count(label) + RATE_SMOOTHING_ROWS)
-    rates = training.groupBy(column).agg(rate.alias(output))
-    return lookup(rows, rates, [column], find_hot_groups(rows, [column]), spread_by).fillna({output: overall})
+    return training.groupBy(column).agg(_smoothed(F.sum(label), F.count(label), overall).alias(rate_name(column)))
+
+
+def with_rates(rows: DataFrame, rates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows``, which may be a stream, followed by the rate of their level; null for an unseen one."""
+    own = [rows[f"`{name}`"] for name in rows.columns]
+    hot = NONE_HOT if rows.isStreaming else find_hot_groups(rows, key)
+    return lookup(rows, rates, key, hot, spread_by=F.struct(*own)).select(*own, *rates.drop(*key).columns)
+
+
+def with_out_of_fold_rate(training: DataFrame, key: Sequence[str], column: str, label: str) -> DataFrame:
+    """Add the label rate for training on: each row's comes from the other folds, so never from its own label."""
+    rows = training.withColumn("_fold", random_draw([F.lit("fold"), *key]) % RATE_FOLDS)
+    outside = [F.when(F.col("_fold") != fold, F.col(label)) for fold in range(RATE_FOLDS)]
+    overall = rows.agg(*map(F.avg, outside)).first()
+    by_fold = F.array(*(_smoothed(F.sum(part), F.count(part), mean or 0.0) for part, mean in zip(outside, overall)))
+    rates = rows.groupBy(column).agg(by_fold.alias("rates")).select(column, F.posexplode("rates"))
+    rates = rates.select(column, F.col("pos").cast("bigint").alias("_fold"), F.col("col").alias(rate_name(column)))
+    return with_rates(rows, rates, [column, "_fold"]).drop("_fold")
+
+
+def _smoothed(total: Column, count: Column, overall: float) -> Column:
+    return (F.coalesce(total, F.lit(0)) + RATE_SMOOTHING_ROWS * overall) / (count + RATE_SMOOTHING_ROWS)

@@ -40,7 +40,7 @@ def attach(rows: DataFrame, key: Sequence[str], tables: Iterable[DataFrame]) ->
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: HotGroups, spread_by: str, how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: HotGroups, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Join a table that has one or a few rows per key, without piling hot keys into one task.
 

@@ -61,12 +61,22 @@ def confusion(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, by: Seque
     return scored.groupBy(*by).agg(*_confusion_counts(positives, 1 - positives, threshold))
 
 
+def class_scores(label: int) -> dict[str, Column]:
+    """One class's ``precision``, ``recall`` and ``f_score``, from the columns of a :func:`confusion` matrix."""
+    own, other = ("positives", "negatives") if label else ("negatives", "positives")
+    right, wrongly_claimed, missed = F.col(f"true_{own}"), F.col(f"false_{own}"), F.col(f"false_{other}")
+    return {
+        "precision": ratio_or_zero(right, right + wrongly_claimed),
+        "recall": ratio_or_zero(right, right + missed),
+        "f_score": ratio_or_zero(2 * right, 2 * right + wrongly_claimed + missed),
+    }
+
+
 def class_report(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F-score and support of both classes and their macro and weighted means."""
     true_negatives, false_positives = F.col("true_negatives"), F.col("false_positives")
     false_negatives, true_positives = F.col("false_negatives"), F.col("true_positives")
-    negative = _class_scores(true_negatives, false_negatives, false_positives)
-    positive = _class_scores(true_positives, false_positives, false_negatives)
+    negative, positive = class_scores(0), class_scores(1)
     negatives, positives = true_negatives + false_positives, true_positives + false_negatives
 
     def line(name: str, negative_weight: Column, positive_weight: Column, support: Column) -> Column:
@@ -84,7 +94,8 @@ def class_report(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         line("macro", F.lit(1), F.lit(1), negatives + positives),
         line("weighted", negatives, positives, negatives + positives),
     )
-    return matrix.select(*by, F.inline(lines))
+    names = {"precision": "precision_score", "recall": "recall_score"}
+    return matrix.select(*by, F.inline(lines)).withColumnsRenamed(names)
 
 
 def threshold_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -146,11 +157,3 @@ def _confusion_counts(positives: Column, negatives: Column, threshold: float) ->
         "true_positives": F.when(predicted, positives),
     }
     return [F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in cells.items()]
-
-
-def _class_scores(right: Column, wrongly_claimed: Column, missed: Column) -> dict[str, Column]:
-    return {
-        "precision_score": ratio_or_zero(right, right + wrongly_claimed),
-        "recall_score": ratio_or_zero(right, right + missed),
-        "f_score": ratio_or_zero(2 * right, 2 * right + wrongly_claimed + missed),
-    }

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pitwall.features.constructor_tables import SEASON_ROLLUP, STANDING, TARGET, TEAM_SEASON
 from pitwall.features.facts import SEASON
 from pitwall.models import attribution
-from pitwall.models.learners import Boosted, Forest
+from pitwall.models.learners import MAX_DEPTH, Boosted, Forest, with_forest_depth
 from pitwall.models.model import Inputs, Model, fit_model, fit_models
-from pitwall.models.selection import choose_classifier, publish_classifier
-from pitwall.operators import profiling, sampling
+from pitwall.models.selection import choose_classifier, publish_classifier, saved_reports
+from pitwall.operators import sampling
 from pitwall.operators.keyed import top_per_group
 from pitwall.plans.teams.tables import constructor_season_table, saved_tables
 from pitwall.session import tasks_for
@@ -24,6 +24,7 @@ from pitwall.sources.storage import output_folder, save_table
 __all__ = [
     "predicted_top_three_per_season",
     "season_top_three_attribution",
+    "season_top_three_importance",
     "season_top_three_model",
     "season_top_three_model_report",
 ]
@@ -42,7 +43,11 @@ LEARNERS = {
 
 
 def season_top_three_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    forest_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Train three classifiers, refit the best one with the validation rows, and score every team season.
 
@@ -53,22 +58,21 @@ def season_top_three_model(
     seasons = save_table(constructor_season_table(spark, data_dir, tables_dir), f"{folder}/team_seasons")
     rows = seasons.withColumn("split", sampling.stratified(seasons, TEAM_SEASON, TARGET, sampling.EVEN_SHARES))
     training = rows.where(F.col("split") == "train")
-    inputs = Inputs.learn(training, INPUTS)
-    candidates = fit_models(LEARNERS, inputs, inputs.examples(training, TEAM_SEASON, TARGET))
+    inputs, learners = Inputs.learn(training, INPUTS), with_forest_depth(LEARNERS, forest_depth)
+    candidates = fit_models(learners, inputs, inputs.examples(training, TEAM_SEASON, TARGET))
     chosen = choose_classifier(candidates, rows, TARGET, folder)
-    model = fit_model(LEARNERS[chosen], inputs, rows.where(F.col("split") != "test"), TEAM_SEASON, TARGET)
+    model = fit_model(learners[chosen], inputs, rows.where(F.col("split") != "test"), TEAM_SEASON, TARGET)
     return publish_classifier(chosen, model, rows, TEAM_SEASON, TARGET, folder)
 
 
 def season_top_three_model_report(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
     """The three season classifiers on the validation rows, and the chosen one on the test rows."""
-    folder = _trained(spark, data_dir, trained_dir)
-    stages = {stage: spark.read.parquet(f"{folder}/{stage}/summary") for stage in ("validation", "test")}
-    chosen = spark.read.parquet(f"{folder}/scores").first().model
-    measures = stages["test"].drop("model").columns
-    return profiling.stack(stages, "stage").select(
-        "model", "stage", (F.col("model") == chosen).alias("is_chosen"), *measures
-    )
+    return saved_reports(spark, _trained(spark, data_dir, trained_dir), "summary")
+
+
+def season_top_three_importance(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """The twenty inputs with the largest share of the season classifier's error reduction."""
+    return spark.read.parquet(f"{_trained(spark, data_dir, trained_dir)}/top_inputs")
 
 
 def predicted_top_three_per_season(

@@ -18,7 +18,7 @@ from pitwall.sources.reports import save_report
 from pitwall.sources.schemas import column_names
 from pitwall.sources.storage import output_folder, save_table
 
-__all__ = ["constructor_standing_importance", "constructor_standing_model"]
+__all__ = ["constructor_standing_error_report", "constructor_standing_importance", "constructor_standing_model"]
 
 FOLDER = "standing_model"
 LABEL = "standings_position"
@@ -56,7 +56,18 @@ def constructor_standing_model(
 
 def constructor_standing_importance(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
     """The inputs that matter most to the regressor saved in ``trained_dir``, or else to a new one."""
+    return spark.read.parquet(f"{_trained(spark, data_dir, trained_dir)}/top_inputs")
+
+
+def constructor_standing_error_report(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """The test errors of the regressor saved in ``trained_dir``, or else of a new one."""
+    errors = spark.read.parquet(f"{_trained(spark, data_dir, trained_dir)}/errors")
+    measures = (F.col(f"test_{name}").alias(name) for name in ("mae", "rmse", "r2", "within_one"))
+    return errors.select((F.col("train_rows") + F.col("test_rows")).alias("total_rows"), "test_rows", *measures)
+
+
+def _trained(spark: SparkSession, data_dir: str, trained_dir: str | None) -> str:
     if trained_dir is None:
         trained_dir = output_folder(spark, None)
         constructor_standing_model(spark, data_dir, trained_dir)
-    return spark.read.parquet(f"{trained_dir}/{FOLDER}/top_inputs")
+    return f"{trained_dir}/{FOLDER}"

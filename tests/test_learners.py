@@ -11,7 +11,7 @@ from pitwall.models.model import Inputs, LeakageError, Model, fit_model
 from pitwall.models.trees import saved_nodes
 from pitwall.sources.csv_files import MissingColumnsError
 from pitwall.sources.reports import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 INPUTS = Inputs({"step": 0.5, "slope": 0.5, "noise": 0.5}, {"kind": ["high"]})
 
@@ -46,11 +46,21 @@ def held_out_rmse(learner, rows):
 
 def test_trees_find_the_step_that_a_line_misses(rows):
     assert held_out_rmse(Forest(20, depth=6), rows) < 0.5 < held_out_rmse(Linear(), rows) < 1.2
+    assert held_out_rmse(Boosted(20, 3, 0.2, share=0.8), rows) < 0.5
 
 
-def test_growing_trees_side_by_side_is_as_accurate_as_one_by_one(rows):
-    one_by_one = held_out_rmse(Boosted(20, 3, 0.2, share=0.8, trees_per_step=1), rows)
-    assert held_out_rmse(Boosted(20, 3, 0.2, share=0.8), rows) < 1.1 * one_by_one < 0.55
+def test_each_boosted_tree_corrects_the_ones_before_by_the_learning_rate(spark, rows, tmp_path):
+    shorter, longer = (fit(Boosted(trees, 2, 0.2), rows) for trees in (3, 4))
+    scored = longer.score(shorter.score(rows, "before"), "after").toPandas()
+    steps = (scored.after - scored.before).round(9)
+    mean_residuals = (scored.y - scored.before).groupby(steps).transform("mean")
+    assert steps.nunique() == 4 and list(steps) == pytest.approx(list(0.2 * mean_residuals))
+    longer.save(spark, str(tmp_path))
+    assert [node.weight for node in saved_nodes(spark, str(tmp_path)).where("node = 0").collect()] == [1_500] * 4
+
+
+def test_forests_grow_until_their_leaves_are_pure(rows):
+    assert min(tree.depth for tree in fit(Forest(2), rows).predictor.trees.trees) > 12
 
 
 @pytest.mark.parametrize("learner", [Boosted(20, 3, 0.2, binary=True), Forest(20, depth=6, binary=True)])
@@ -63,17 +73,45 @@ def test_classifiers_give_probabilities(rows, learner):
 
 def test_one_class_alone_can_be_learned(rows):
     model = fit(Boosted(4, 2, 0.5, binary=True), rows.withColumn("y", F.lit(0)))
-    assert model.score(rows, "p").agg(F.max("p")).first()[0] < 1e-4
+    # The first tree gives log-odds of -2, and each further one takes four times the rate times the error off them.
+    log_odds = -2.0
+    for _ in range(3):
+        log_odds -= 4 * 0.5 / (1 + math.exp(-log_odds))
+    assert model.score(rows, "p").select("p").distinct().collect() == [(pytest.approx(1 / (1 + math.exp(-log_odds))),)]
 
 
 def test_a_model_does_not_depend_on_row_layout_or_on_saving(spark, rows, saved):
     model, path = saved
     again = fit(Boosted(10, 3, 0.25, share=0.8), rows.where("id < 1000").repartition(5, "noise"))
-    assert model.predictor.trees.treeWeights == [0.25] * 10
     assert_same_rows(again.score(rows, "p"), model.score(rows, "p"))
     assert_same_rows(Model.load(spark, path).score(rows, "p"), model.score(rows, "p"))
 
 
+def test_a_model_does_not_depend_on_the_session_s_shuffle_size(spark):
+    rows = spark.range(35_000).selectExpr("id", "hash(id) / 2e9 AS step", "step + hash(id, 1) / 2e9 AS y")
+    models = []
+    for tasks in (2, 13):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            models.append(fit(Forest(2, depth=3), rows))
+    assert_same_rows(*(model.score(rows.where("id < 200"), "p") for model in models))
+
+
+def test_label_rates_leave_out_a_row_s_own_label_and_are_saved_with_the_model(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id", "id % 6 AS team", "int(team < 2) AS y")
+    inputs = Inputs({}).and_rate_of(rows, "team", "y")
+    flipped = rows.withColumn("y", F.expr("if(id = 7, 0, y)"))
+    before, after = (inputs.for_training(table, ["id"], "y").orderBy("id").collect() for table in (rows, flipped))
+    assert before[7][-1] == after[7][-1] and any(old[-1] != new[-1] for old, new in zip(before, after))
+
+    fit_model(Forest(3), inputs, rows, ["id"], "y").save(spark, str(tmp_path))
+    loaded, later = Model.load(spark, str(tmp_path)), small_table(spark, [("a", 0), ("b", 5)], "note string, team long")
+    assert sorted(loaded.score(later, "p").collect()) == [("a", 0, 1.0), ("b", 5, 0.0)]
+    unseen = loaded.inputs.with_features(later.withColumn("team", F.lit(99)))
+    assert list(unseen.first()[-1]) == [pytest.approx(1 / 3)]
+    with pytest.raises(MissingColumnsError, match="team"):
+        loaded.score(later.drop("team"), "p")
+
+
 def test_inputs_are_aligned_to_training(spark):
     later = small_table(spark, [("new", "n/a", math.inf, 9)], "kind string, slope string, step double, extra int")
     assert later.select(*INPUTS.values(later)).collect() == [(0.5, 0.5, 0, 0)]
@@ -119,6 +157,17 @@ def test_contributions_are_the_shapley_values(spark, rows, saved):
         assert row.baseline + sum(row.contributions) == pytest.approx(row.predicted)
 
 
+@pytest.mark.parametrize("learner", [Boosted(4, 3, 0.3, binary=True), Forest(4, depth=3, binary=True)])
+def test_a_large_model_is_explained_a_few_trees_at_a_time(spark, rows, tmp_path, learner):
+    model, few = fit(learner, rows.withColumn("y", (F.col("y") > 5.5).cast("int"))), rows.where("id < 30")
+    model.save(spark, str(tmp_path))
+    for row in model.score(attribution.with_contributions(few, model, str(tmp_path), max_nodes=30), "p").collect():
+        explained = math.log(row.p / (1 - row.p)) if isinstance(learner, Boosted) else row.p
+        assert row.baseline + sum(row.contributions) == pytest.approx(explained, abs=1e-9)
+    with pytest.raises(ValueError, match="too large"):
+        attribution.with_contributions(few, model, str(tmp_path), max_nodes=2)
+
+
 def test_least_squares_copes_with_constant_and_repeated_inputs(rows):
     columns = [F.col("step") * 1e6, F.lit(0.1), F.col("slope"), F.col("slope"), F.col("y")]
     sums = least_squares.product_sums(rows, columns, by=F.col("kind"))

@@ -1,6 +1,7 @@
 """The training jobs from end to end, measured on held-out rows.
 
-To keep this module quick, the jobs' ensembles have a tenth of their trees.
+To keep this module quick, the jobs' ensembles have a tenth of their trees. Their real settings are
+checked in ``test_model_settings``.
 """
 
 from dataclasses import replace
@@ -62,6 +63,14 @@ def rmse(errors):
     return np.sqrt(np.mean(errors**2))
 
 
+def top_twenty(importances):
+    top = importances.orderBy("importance_rank").toPandas()
+    assert list(top.columns) == ["importance_rank", "feature", "importance"] and top.feature.is_unique
+    assert list(top.importance_rank) == list(range(1, 21)) and top.importance.is_monotonic_decreasing
+    assert top.importance.min() >= 0 and top.importance.sum() <= 1 + 1e-9
+    return list(top.feature)
+
+
 def design(table):
     return table[list(INPUTS)].fillna(0).assign(intercept=1).astype(float)
 
@@ -87,10 +96,19 @@ def test_linear_fits_equal_numpy(spark, request, source):
         assert found == pytest.approx([train.sum(), test.sum(), error.abs().mean(), rmse(error), baseline])
 
 
+def test_missing_values_are_reported_before_and_after_cleaning(spark, archive, driver_table, tmp_path):
+    clean = finish_models.driver_model_input(spark, archive, driver_table, str(tmp_path)).toPandas()
+    raw = run_sql(plain_sql("driver_season_table"), archive).to_pandas()
+    report = {name: counts for name, *counts in spark.read.parquet(f"{tmp_path}/missing_values").collect()}
+    assert all(report[name] == [raw[name].isna().sum(), clean[name].isna().sum()] for name in clean)
+    assert report["recent_points"][0] > 0
+
+
 def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, tmp_path):
     report = finish_models.driver_finish_model_comparison(spark, archive, str(tmp_path), driver_table).toPandas()
     assert sorted(report.model) == sorted(finish_models.LEARNERS)
     assert (report.test_r2 > 0.15).all() and (report.test_rows / report.total_rows).between(0.17, 0.23).all()
+    assert list(report.model[report.verdict == "overfit"]) == ["forest"]
     scored = finish_models.score_file(spark, f"{tmp_path}/finish_model", driver_table, str(tmp_path))
     assert scored.count() == report.total_rows[0]
 
@@ -119,6 +137,10 @@ def test_the_standing_model_and_its_inputs(spark, archive, tables, tmp_path):
     scores = standing_model.constructor_standing_model(spark, archive, str(tmp_path), tables).toPandas()
     test = scores.query("split == 'test'")
     assert 1 - np.mean((test.prediction - test.standings_position) ** 2) / test.standings_position.var(ddof=0) > 0.7
+    errors = (test.prediction - test.standings_position).abs()
+    r2, within_one = 1 - rmse(errors) ** 2 / test.standings_position.var(ddof=0), 100 * (errors <= 1).mean()
+    (report,) = standing_model.constructor_standing_error_report(spark, archive, str(tmp_path)).collect()
+    assert tuple(report) == pytest.approx((len(scores), len(test), errors.mean(), rmse(errors), r2, within_one))
     importance = standing_model.constructor_standing_importance(spark, archive, str(tmp_path))
     top = importance.orderBy("importance_rank").toPandas()
     assert list(top.importance_rank) == list(range(1, 16)) and top.importance.is_monotonic_decreasing
@@ -150,12 +172,29 @@ def test_the_season_classifier_and_its_reports(spark, archive, tables, tmp_path)
     explained = season_model.season_top_three_attribution(spark, archive, str(tmp_path)).toPandas()
     assert explained.mean_abs_contribution.is_monotonic_decreasing and set(explained.row_count) == {len(test)}
     assert not explained.feature[:3].str.startswith("nationality").any()
+    top = top_twenty(season_model.season_top_three_importance(spark, archive, str(tmp_path)))
+    assert {"race_points", "points", "grid", "position_order"} & set(top[:3])
 
 
 def test_the_race_win_classifier_and_its_inputs(spark, archive, tables, tmp_path):
     scores = race_win_model.race_win_model(spark, archive, str(tmp_path), tables).toPandas()
     assert len(scores) == spark.read.parquet(f"{tables}/constructor_clean_table").count()
-    assert auc(scores.query("split == 'test'")) > 0.95
+    test, training = scores.query("split == 'test'"), scores.query("split == 'train'")
+    assert auc(test) > 0.95
+
+    report = race_win_model.race_win_model_report(spark, archive, str(tmp_path))
+    (right_others, false_wins), (missed_wins, right_wins) = matrix = np.histogram2d(test.target, test.prediction, 2)[0]
+    expected = [*matrix.ravel(), (test.target == test.prediction).mean(), auc(test)]
+    for right, claimed, missed in ((right_wins, false_wins, missed_wins), (right_others, missed_wins, false_wins)):
+        expected += [right / (right + claimed), right / (right + missed), right / (right + (claimed + missed) / 2)]
+    assert report.count() == 4 and report.where("is_chosen").count() == 2
+    assert report.where("stage = 'test'").first()[3:] == pytest.approx(expected)
+    balance = sorted(spark.read.parquet(f"{tmp_path}/race_win_model/class_balance").collect())
+    others, wins = np.bincount(training.target)
+    assert balance == [(0, others, others), (1, wins, others)]
+
+    top = top_twenty(race_win_model.race_win_importance(spark, archive, str(tmp_path)))
+    assert {"finish_position", "position_order"} & set(top[:3])
     summary = race_win_model.race_win_importance_summary(spark, archive, str(tmp_path)).orderBy("place").toPandas()
     sections = dict(list(summary.groupby("section")))
     assert sections["top_group"]["item"].iloc[0] == "base"
