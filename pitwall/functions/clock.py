@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_WHERE_SECONDS_ARE_LEFT_OUT = r"(?<=T\d\d:\d\d)(?!:)"
 _UTC_OFFSET = r"\A[+-]?(\d\d):(\d\d):(\d\d)\z"
 
 
 def iso_instant(text: Column) -> Column:
     """An ISO 8601 date and time with offset as a timestamp; null for any other text."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, _WHERE_SECONDS_ARE_LEFT_OUT, ":00")
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
 def offset_seconds(text: Column) -> Column:
@@ -25,6 +27,12 @@ def utc_year(instant: Column) -> Column:
     return F.year(_wall_clock(instant, F.lit(0)))
 
 
+def utc_midnight(instant: Column) -> Column:
+    """The start of the UTC day in which an instant falls."""
+    microseconds = F.unix_micros(instant)
+    return F.timestamp_micros(microseconds - F.pmod(microseconds, F.lit(24 * 3600 * 1_000_000)))
+
+
 def local_time_text(instant: Column, offset: Column) -> Column:
     """What a clock ``offset`` seconds ahead of UTC shows, written like ``2024-03-09 17:05:00``."""
     return F.substring_index(_wall_clock(instant, offset).cast("string"), ".", 1)

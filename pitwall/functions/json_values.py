@@ -22,12 +22,18 @@ _ACCEPTED = {
 
 def is_array_of_objects(body: str) -> Column:
     """Whether the text is a well-formed JSON array of objects and nothing more; never null."""
-    # Spark's parser stops after the first value. Inside a wrapper it has to read on to the end.
-    wrapped = F.concat(F.lit('{"records":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "records array<struct<_: string>>, complete boolean", _STRICT)
-    # Passing it through a lambda parses the body once rather than once per field.
-    whole = F.exists(F.array(parsed), lambda it: it["complete"] & F.forall(it["records"], lambda r: r.isNotNull()))
-    return F.coalesce(whole, F.lit(False))
+    # Spark's parser stops after the first value. Inside a list it has to read on, to a closing mark that
+    # the body cannot imitate because it is the body's own hash.
+    mark = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',[{"_":"'), mark, F.lit('"}]]'))
+    parsed = F.from_json(wrapped, "array<array<struct<_: string>>>", _STRICT)
+
+    def is_whole(lists: Column) -> Column:
+        closed = F.get(F.get(lists, 1), 0)["_"] == mark
+        return closed & F.forall(F.get(lists, 0), lambda record: record.isNotNull())
+
+    # Passing it through a lambda parses the body once rather than once per use.
+    return F.coalesce(F.exists(F.array(parsed), is_whole), F.lit(False))
 
 
 def typed_value(value: Column, data_type: DataType) -> Column:

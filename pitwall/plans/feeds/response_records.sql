@@ -14,6 +14,7 @@ SELECT * EXCLUDE (fields),
     map_from_entries([(f.name, try_cast(f.text AS BIGINT)) FOR f IN fields IF f.kind LIKE '%BIGINT']) AS integers,
     map_from_entries([(f.name, try_cast(f.text AS DOUBLE))
         FOR f IN fields IF f.kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')]) AS numbers,
-    map_from_entries([(f.name, try_cast(f.text AS TIMESTAMPTZ)) FOR f IN fields
-        IF regexp_full_match(f.text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')]) AS instants
+    map_from_entries([(f.name, try_cast(regexp_replace(f.text, '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS TIMESTAMPTZ))
+        FOR f IN fields
+        IF regexp_full_match(f.text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')]) AS instants
 FROM described

@@ -57,6 +57,8 @@ def test_clock_times_ignore_the_session_zone(spark):
     local_times = {
         "2024-03-10T03:00:00.75+00:00": "2024-03-10 02:30:00",
         "1970-01-01T00:00:00.5Z": "1969-12-31 23:30:00",
+        "2024-03-09T17:05+00:00": "2024-03-09 16:35:00",
+        "2024-03-09T17:05Z": "2024-03-09 16:35:00",
         "2024-03-10T03:00:00": None,
         "2024-02-30T03:00:00Z": None,
     }
@@ -67,6 +69,7 @@ def test_only_whole_arrays_of_objects_pass(spark):
     good = ["[]", " [ ]\n", "[{}]", '[{"a": [1, {"b": null}], "_": 2}, {"a": "]"}]']
     bad = [None, "", "null", "{}", '{"a": []}', "[{}", "[{}] x", "[{}]]", "[{},]", "[null]", "[1]", "[[]]", '[{}, ""]']
     bad += ["[{'a': 1}]", '[{"a": NaN}]', '""', "<html>"]
+    bad += ['[{"a":1}],"x":1', '[{"a":1}],"complete":true} junk', "[{}],[{}]", '[{}],[{"_":"0"}]] junk']
     check(spark, json_values.is_array_of_objects("value"), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
 
 
