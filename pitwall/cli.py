@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame
 from pitwall import plans, streaming
 from pitwall.session import build_session
 
-_OPTION_TYPES = {"int": {"type": int}, "float": {"type": float}, "str": {}, "Sequence[str]": {"nargs": "+"}}
+_OPTION_TYPES = {
+    "int": {"type": int},
+    "int | None": {"type": lambda text: None if text == "none" else int(text), "metavar": "NUMBER|none"},
+    "float": {"type": float},
+    "str": {},
+    "str | None": {},
+    "Sequence[str]": {"nargs": "+"},
+    "Mapping[int, str]": {"type": json.loads, "metavar": "JSON"},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
                 required=required,
                 default=None if required else parameter.default,
                 help=None if required else "default: %(default)s",
-                **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],
+                **_OPTION_TYPES[parameter.annotation],
             )
         command.add_argument("--save-to", help="write the result as a new Parquet table instead of showing it")
     return parser

@@ -7,7 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.hot_groups import HotGroups
+from pitwall.operators.hot_groups import HotGroups, find_hot_groups
+from pitwall.sources.storage import input_bytes
+
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 class GrainError(ValueError):
@@ -56,6 +59,13 @@ def lookup(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def lookup_stored(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """:func:`lookup` in a stored table. A small one is broadcast, which spares the search for hot keys."""
+    if input_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(key), "left")
+    return lookup(rows, table, key, find_hot_groups(rows, key), spread_by)
+
+
 def expand(table: DataFrame, rows: DataFrame, key: Sequence[str], hot: HotGroups, spread_by: str) -> DataFrame:
     """The reverse of :func:`lookup`: a left join from ``table`` to any number of ``rows`` per key.
 

@@ -14,9 +14,8 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, Timesta
 
 from pitwall.functions.numeric import finite, flag
 from pitwall.operators.history import WHOLE_GROUP, Timeline, add_history
-from pitwall.operators.hot_groups import HotGroups
 from pitwall.operators.imputation import SKETCH_ACCURACY
-from pitwall.operators.keyed import lookup
+from pitwall.operators.keyed import lookup_stored
 from pitwall.operators.quantiles import QUARTILES, numeric_counts, quantiles_of_counts
 from pitwall.sources.reports import small_table
 from pitwall.sources.storage import stage
@@ -54,23 +53,29 @@ def rows_with_nulls(rows: DataFrame) -> DataFrame:
     return rows.where(_any_null(rows.columns))
 
 
-def column_counts(rows: DataFrame) -> DataFrame:
-    """Per column: ``data_type``, ``row_count``, ``null_count`` and the exact ``distinct_count``."""
-    cells = rows.select(F.posexplode(F.array(*map(_typed_cell, rows.schema))).alias("position", "cell"))
+def column_counts(rows: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Per column: ``data_type``, ``row_count``, ``null_count`` and the exact ``distinct_count``.
+
+    With ``groups``, a table of keys, the other columns are counted for each of them, also those without rows.
+    """
+    by = [] if groups is None else groups.columns
+    counted = rows.drop(*by)
+    cells = rows.select(*by, F.posexplode(F.array(*map(_typed_cell, counted.schema))).alias("position", "cell"))
     is_null = F.isnull("whole") & F.isnull("fraction") & F.isnull("text")
     counts = (
-        cells.groupBy("position", "cell.whole", "cell.fraction", "cell.text")
+        cells.groupBy(*by, "position", "cell.whole", "cell.fraction", "cell.text")
         .count()
-        .groupBy("position")
+        .groupBy(*by, "position")
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
         )
     )
-    described = ((position, *column) for position, column in enumerate(rows.dtypes))
-    columns = small_table(rows.sparkSession, described, "position int, column_name string, data_type string")
-    return columns.join(F.broadcast(counts), "position", "left").drop("position").fillna(0)
+    described = F.array(*(F.struct(*map(F.lit, (place, *column))) for place, column in enumerate(counted.dtypes)))
+    keys = rows.sparkSession.range(1, numPartitions=1) if groups is None else groups
+    columns = keys.select(*by, F.inline(described)).toDF(*by, "position", "column_name", "data_type")
+    return columns.join(counts, [*by, "position"], "left").drop("position").fillna(0)
 
 
 def column_profile(rows: DataFrame, decimals: int = 6) -> DataFrame:
@@ -128,13 +133,13 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(summary), "column_name", "left").fillna(0, ["value_count", "outlier_count"])
 
 
-def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str], hot: HotGroups) -> DataFrame:
+def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group: ``value_count``, sketched quartiles, and the exact ``outlier_count`` they imply."""
     values = rows.select(*by, column).where(F.isnotnull(column))
     sketch = F.percentile_approx(column, list(QUARTILES.values()), SKETCH_ACCURACY)
     quartiles = values.groupBy(*by).agg(*(sketch[index].alias(name) for index, name in enumerate(QUARTILES)))
     return (
-        lookup(values, stage(quartiles, "quartiles"), by, hot, spread_by=column)
+        lookup_stored(values, stage(quartiles, "quartiles"), by, spread_by=column)
         .groupBy(*by, *QUARTILES)
         .agg(F.count("*").alias("value_count"), F.count_if(_is_outlier(column)).alias("outlier_count"))
     )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import profiling
+from pitwall.operators.keyed import first_per_group, restrict
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import table_path
 from pitwall.sources.csv_files import read_delivered_csv
-from pitwall.sources.normalised_csv import read_normalised
+from pitwall.sources.normalised_csv import SERIES, SHARED_TABLES, read_normalised
+from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import CSV_TABLES, table_schema
-from pitwall.sources.storage import save_table
+from pitwall.sources.storage import replace_partitions, save_table
 
 __all__ = ["load_csv_archive", "load_normalised_archive"]
 
@@ -22,22 +25,39 @@ def load_csv_archive(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFr
 
     All headers are checked before any table is replaced.
     """
-    tables = run_concurrently(spark, lambda name: read_csv_table(spark, csv_dir, name), CSV_TABLES)
-    return _store(spark, dict(zip(CSV_TABLES, tables)), data_dir)
+    tables = dict(zip(CSV_TABLES, run_concurrently(spark, partial(read_csv_table, spark, csv_dir), CSV_TABLES)))
 
+    def store(name: str) -> DataFrame:
+        return profiling.column_counts(save_table(tables[name], table_path(data_dir, name)))
 
-def load_normalised_archive(spark: SparkSession, csv_dir: str, data_dir: str, series_id: int = 1) -> DataFrame:
-    """Store one series, published as normalised camelCase files, as the archive in ``data_dir``."""
-    return _store(spark, read_normalised(spark, csv_dir, series_id), data_dir)
+    return profiling.stack(dict(zip(tables, run_concurrently(spark, store, tables))), "table_name")
 
 
-def read_csv_table(spark: SparkSession, csv_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One delivered table, the file or folder ``<name>.csv``, with all or some of its columns."""
-    return read_delivered_csv(spark, f"{csv_dir}/{name}.csv", table_schema(name), columns)
+def load_normalised_archive(spark: SparkSession, deliveries: Mapping[int, str], data_dir: str) -> DataFrame:
+    """Store series that are published as normalised camelCase files in the archive, and report what is stored.
 
+    ``deliveries`` gives each series' folder. All headers are checked first. A series replaces its own
+    earlier rows and leaves all others alone. Drivers and constructors are stored once, as the lowest
+    series has them, and count in the report for every series that lists them.
+    """
+    deliveries = {int(series): folder for series, folder in deliveries.items()}
+    tables = read_normalised(spark, deliveries)
+    loaded = small_table(spark, zip(deliveries), f"{SERIES} bigint")
 
-def _store(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str) -> DataFrame:
     def store(name: str) -> DataFrame:
-        return profiling.column_counts(save_table(tables[name], table_path(data_dir, name)))
+        key = SHARED_TABLES.get(name)
+        path = table_path(data_dir, f"{name}_by_series" if key else name)
+        replace_partitions(tables[name], path, SERIES, lambda series: series in deliveries, format="parquet")
+        stored = spark.read.schema(tables[name].schema).parquet(path)
+        if key:
+            once = save_table(first_per_group(stored, [key], SERIES).drop(SERIES), table_path(data_dir, name))
+            stored = stored.select(SERIES, key).distinct().join(once, key)
+        return profiling.column_counts(restrict(stored, loaded).drop("loaded_at"), loaded)
 
-    return profiling.stack(dict(zip(tables, run_concurrently(spark, store, tables))), "table_name")
+    report = profiling.stack(dict(zip(tables, run_concurrently(spark, store, tables))), "table_name")
+    return report.select(SERIES, "table_name", "column_name", "row_count", "null_count", "distinct_count")
+
+
+def read_csv_table(spark: SparkSession, csv_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One delivered table, the file or folder ``<name>.csv``, with all or some of its columns."""
+    return read_delivered_csv(spark, f"{csv_dir}/{name}.csv", table_schema(name), columns)

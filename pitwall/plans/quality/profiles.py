@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.features.constructor_tables import TARGET
 from pitwall.features.facts import RaceFacts
 from pitwall.operators import profiling
-from pitwall.operators.hot_groups import find_hot_groups
 from pitwall.operators.sampling import SEED, sample_rows
 from pitwall.plans.teams.tables import merged_rows
 from pitwall.session import run_concurrently
@@ -67,7 +66,7 @@ def lap_time_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated lap-time quartiles per circuit, and the exact number of outliers by them."""
     facts = RaceFacts.read(spark, data_dir)
     laps, by = facts.dated(facts.archive["lap_times"]), ["circuit_id"]
-    quartiles = profiling.approximate_quartiles(laps, "lap_ms", by, find_hot_groups(laps, by))
+    quartiles = profiling.approximate_quartiles(laps, "lap_ms", by)
     names = {"value_count": "lap_count", "p25": "p25_ms", "p50": "median_ms", "p75": "p75_ms"}
     return quartiles.select(*by, *names, "outlier_count").withColumnsRenamed(names)
 

@@ -29,7 +29,9 @@ class Archive:
             schema = table_schema(name)
             if self._folder is None:
                 raise ValueError(f"The archive has no folder and was not given table {name!r}")
-            self._tables[name] = self.spark.read.schema(schema).parquet(table_path(self._folder, name))
+            # A table that is stored in partitions would bring their columns along.
+            stored = self.spark.read.schema(schema).parquet(table_path(self._folder, name))
+            self._tables[name] = stored.select(*schema.names)
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> Archive:

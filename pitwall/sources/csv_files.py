@@ -7,12 +7,15 @@ is ordinary text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pitwall.sources.storage import replace_partitions
+
 MISSING_MARKER = "\\N"
 
 # A file with quoted line breaks is read by one task, so no file may grow beyond this.
@@ -49,9 +52,11 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnsError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
-def write_csv(rows: DataFrame, path: str, null_marker: str = "", mode: str = "overwrite") -> None:
+def write_csv(
+    rows: DataFrame, path: str, null_marker: str = "", mode: str = "overwrite", partition_by: Sequence[str] = ()
+) -> None:
     """Write a CSV data set, by default in place of any earlier one."""
-    rows.write.mode(mode).options(**_WRITING, nullValue=null_marker).csv(path)
+    rows.write.mode(mode).partitionBy(*partition_by).options(**_WRITING, nullValue=null_marker).csv(path)
 
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -60,13 +65,19 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_saved_csv(rows.sparkSession, path, rows.schema)
 
 
-def save_csv_by_year(rows: DataFrame, path: str, year: str, keep_other_years: bool = False) -> DataFrame:
+def save_csv_by_year(
+    rows: DataFrame, path: str, year: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Like :func:`save_csv`, with one ``year=`` folder per value of the column ``year``.
 
-    With ``keep_other_years`` only the years that occur in ``rows`` are replaced.
+    With a first or last year, the years of that range are replaced, also those without rows, and others stay.
     """
-    writer = rows.withColumn("year", F.col(year)).write.mode("overwrite").partitionBy("year")
-    writer.options(**_WRITING, partitionOverwriteMode="dynamic" if keep_other_years else "static").csv(path)
+    by_year = rows.withColumn("year", F.col(year))
+    if first_year is None and last_year is None:
+        by_year.write.options(**_WRITING, partitionOverwriteMode="static").partitionBy("year").csv(path, "overwrite")
+    else:
+        first, last = -math.inf if first_year is None else first_year, math.inf if last_year is None else last_year
+        replace_partitions(by_year, path, "year", lambda saved: first <= saved <= last, format="csv", **_WRITING)
     return read_saved_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -77,13 +88,17 @@ def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def read_delivered_csv(
-    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None
+    spark: SparkSession, path: str | list[str], schema: StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read delivered files: all columns of ``schema`` or only ``columns``, found by header name."""
+    """Read delivered files: all columns of ``schema`` or only ``columns``, found by header name.
+
+    Several paths must all have the same header.
+    """
+    first = path if isinstance(path, str) else path[0]
     columns = columns or schema.names
     require_columns(schema.names, columns, "The declared schema")
-    layout = header_schema(spark, path, schema)
-    require_columns(layout.names, columns, path)
+    layout = header_schema(spark, first, schema)
+    require_columns(layout.names, columns, first)
     reader = spark.read.options(**_READING, nullValue=MISSING_MARKER, emptyValue=MISSING_MARKER)
     return reader.schema(layout).csv(path).select(*columns)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +72,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for source in _LIBRARY.rglob("*.py"):
                 archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-        file_system, path = _resolve(spark, f"{scratch_path(spark, 'library')}.zip")
-        stream = file_system.create(path)
-        stream.write(packed.getvalue())
-        stream.close()
-        context.addPyFile(file_system.makeQualified(path).toString())
+        context.addPyFile(_write_file(spark, f"{scratch_path(spark, 'library')}.zip", packed.getvalue()))
         _supplied_applications.add(context.applicationId)
 
 
@@ -89,6 +87,24 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, is_replaced: Callable[[int], bool], **options: object
+) -> None:
+    """Write one folder per value of the whole-numbered ``column``, in place of that value's earlier rows.
+
+    A stored value that ``is_replaced`` but has no rows now ends up empty, and all others stay.
+    ``options`` are the writer's, such as its ``format``.
+    """
+    spark = rows.sparkSession
+    stored = (re.fullmatch(rf"{column}=(-?\d+)", name) for name in list_names(spark, path))
+    folders = [f"{path}/{name[0]}" for name in stored if name and is_replaced(int(name[1]))]
+    old_files = {folder: list_names(spark, folder) for folder in folders}
+    rows.write.save(path, mode="overwrite", partitionBy=column, partitionOverwriteMode="dynamic", **options)
+    for folder in folders:
+        if list_names(spark, folder) == old_files[folder]:
+            rows.drop(column).limit(0).write.save(folder, mode="overwrite", **options)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
@@ -159,6 +175,30 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def first_line(spark: SparkSession, location: str) -> str | None:
+    """The first line of a text file, or of the first file in a folder; ``None`` if there is none."""
+    file_system, path = _resolve(spark, location)
+    statuses = file_system.listStatus(path) if file_system.exists(path) else ()
+    files = (status.getPath() for status in statuses if status.getLen() > 0)
+    file = next((file for file in files if not file.getName().startswith(("_", "."))), None)
+    if file is None:
+        return None
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(file), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def _write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path)
+    stream.write(content)
+    stream.close()
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

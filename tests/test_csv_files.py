@@ -52,7 +52,8 @@ def test_years_are_replaced_one_by_one_or_all_at_once(spark, tmp_path):
         return sorted(save_csv_by_year(table, f"{tmp_path}/table", "race_year", **options).collect())
 
     save([(2023, "first"), (2024, "first")])
-    assert save([(2024, "second")], keep_other_years=True) == [(2023, "first"), (2024, "second")]
+    assert save([(2024, "second")], first_year=2024) == [(2023, "first"), (2024, "second")]
+    assert save([(2022, "early")], last_year=2023) == [(2022, "early"), (2024, "second")]
     assert save([(2025, "third")]) == [(2025, "third")]
 
 
@@ -93,11 +94,28 @@ def test_a_delivery_becomes_an_archive(spark, messy_dir, tmp_path):
     assert sorted(report.collect()) == sorted(expected)
 
 
-def test_a_normalised_delivery_is_folded_back_into_the_archive(spark, tmp_path):
-    source, loaded = Archive(spark, data_dir("sf0.001")), Archive(spark, f"{tmp_path}/archive")
+def test_normalised_deliveries_are_folded_into_the_archive_series_by_series(spark, tmp_path):
+    source, folder, other = Archive(spark, data_dir("sf0.001")), f"{tmp_path}/archive", tmp_path / "other series"
+    other.mkdir()
     for file, names in FILES.items():
         rows = source[FED_TABLES.get(file, file)].select(*names.values()).toDF(*names)
         write_csv(rows.distinct() if file in ("circuits", "status") else rows, f"{tmp_path}/{file}.csv", MISSING_MARKER)
-    load_normalised_archive(spark, str(tmp_path), f"{tmp_path}/archive", series_id=1)
+        (other / f"{file}.csv").write_text(",".join(reversed(names)))
+    (other / "drivers.csv").write_text("surname,driverId,forename,driverRef\nGuest,1,Also,guest\nNew,-5,\\N,new")
+    (other / "constructor_results.csv").write_text("raceId,constructorId,points\n-1,1,7.5")
+
+    report = load_normalised_archive(spark, {1: str(tmp_path), 2: str(other)}, folder).where("series_id = 2")
+    counts = {(table, column): tuple(rest) for _, table, column, *rest in report.collect()}
+    assert (counts["drivers", "forename"], counts["results", "points"]) == ((2, 1, 1), (0, 0, 0))
+    scores = Archive(spark, folder)["constructor_standings"].where("race_id = -1")
+    assert scores.collect() == [(-1, 1, 7.5, None, None, None)]
+
+    (other / "drivers.csv").write_text("driverId,surname")
+    with pytest.raises(MissingColumnsError, match="other series/drivers.csv lacks the column.s. driverRef, forename"):
+        load_normalised_archive(spark, {1: str(tmp_path), 2: str(other)}, folder)
+    for file in ("drivers", "constructor_results"):
+        (other / f"{file}.csv").write_text(",".join(FILES[file]))
+    load_normalised_archive(spark, {2: str(other)}, folder)
     for name in CSV_TABLES:
-        assert_same_rows(loaded[name].drop("loaded_at"), without_markers(source[name]).drop("loaded_at"))
+        loaded = Archive(spark, folder)[name]
+        assert_same_rows(loaded.drop("loaded_at"), without_markers(source[name]).drop("loaded_at"))
