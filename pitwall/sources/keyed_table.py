@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.operators.keyed import restrict
+from pitwall.session import shuffle_partitions
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import column_names
 from pitwall.sources.storage import exists, list_names, touch
 
 _FULL, _CHANGES = "full", "changes"
+_BUCKET = "bucket_number"
+_BUCKET_COUNT = "_buckets-"
 _MARKER = "_complete"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders of changed rows, in which the latest version of each key counts.
+    """Numbered versions of changed rows, in which the latest version of each key counts.
 
     A version is written without touching earlier ones and counts only once it is complete. So a
-    write can fail or be repeated at any point, and readers always see a whole version. To keep
-    reads short, every ``full_every``-th version holds the whole table; the folders before it are
-    never read again and can be expired by the storage's retention policy.
+    write can fail or be repeated at any point, and readers always see a whole version.
+
+    Keys are hashed into ``buckets``, fixed at the first write and by default as many as the session's
+    shuffle partitions. Reading some keys opens only their buckets. To keep reads short, a bucket is
+    written out in full with its ``full_every``-th change, while buckets without changes stay as they
+    are. A bucket's folders before its last full one are never read again, and can be expired by the
+    storage's retention policy.
     """
 
     spark: SparkSession
@@ -32,58 +40,98 @@ class KeyedTable:
     key: Sequence[str]
     schema: str
     full_every: int = 16
+    buckets: int | None = None
 
     def latest_version(self) -> int | None:
         """The highest complete version, or ``None`` for a table that was never written."""
-        folders = self._folders()
-        return _version(folders[0]) if folders else None
+        return next(iter(self._versions()), None)
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or only those with the given ``keys``, or those ``before`` a version."""
-        folders = self._folders(before)
         if keys is not None:
+            wanted = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+            folders = [folder for chain in self._chains(wanted, before).values() for folder in chain]
             return _without_removals(self._latest(restrict(self._scan(folders), keys)))
-        full = self._scan(folders[-1:])
-        return _without_removals(self._applied(self._scan(folders[:-1]), full) if len(folders) > 1 else full)
+        chains = self._chains(range(self._bucket_count()), before).values()
+        oldest, later = self._scan([chain[-1] for chain in chains]), [part for chain in chains for part in chain[:-1]]
+        return _without_removals(self._applied(self._scan(later), oldest) if later else oldest)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        rows = self._scan(self._folders(before=version + 1)[:1])
-        return _without_removals(rows.where(F.col("_version") == version))
+        return _without_removals(self._scan(list(self._stored(version, _CHANGES).values())))
 
     def upsert(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``replacing`` lose all rows."""
         if version < (self.latest_version() or 0):
             raise ValueError(f"{self.path} is already past version {version}; was its stream's checkpoint lost?")
+        touch(self.spark, f"{self.path}/{_BUCKET_COUNT}{self._bucket_count()}")
         changes = rows.select(*column_names(self.schema), F.lit(False).alias("_removed"))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        earlier = self._folders(before=version)
-        is_full = len(earlier) % self.full_every == 0
-        if is_full and earlier:
-            changes = self._latest(self._scan(earlier).unionByName(changes)).where(~F.col("_removed"))
-        folder = f"{self.path}/{version:012d}-{_FULL if is_full else _CHANGES}"
-        changes.write.mode("overwrite").parquet(folder)
-        touch(self.spark, f"{folder}/{_MARKER}")
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The complete versions back to the last full one, newest first."""
-        folders = []
+        self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), version, _CHANGES)
+
+        changed = self._stored(version, _CHANGES)
+        chains = self._chains(changed, before=version).items()
+        due = [part for bucket, chain in chains if len(chain) >= self.full_every for part in (changed[bucket], *chain)]
+        # What an earlier attempt at this version wrote in full is replaced too.
+        if due or self._stored(version, _FULL):
+            merged = self._latest(self._scan(due))
+            # The newest removals stay, so that a bucket which loses all its rows still gets its folder.
+            self._write(merged.where(~F.col("_removed") | (F.col("_version") == version)), version, _FULL)
+        touch(self.spark, f"{self._folder(version, _CHANGES)}/{_MARKER}")
+
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:012d}-{kind}"
+
+    def _bucket_count(self) -> int:
+        marks = (name for name in list_names(self.spark, self.path) if name.startswith(_BUCKET_COUNT))
+        return int(next(marks, "").removeprefix(_BUCKET_COUNT) or self.buckets or shuffle_partitions(self.spark))
+
+    def _typed_key(self) -> list[Column]:
+        fields = StructType.fromDDL(self.schema)
+        return [F.col(name).cast(fields[name].dataType) for name in self.key]
+
+    def _bucket(self) -> Column:
+        """The same number that ``repartition`` gives a key, so each task writes one bucket."""
+        return F.pmod(F.hash(*self._typed_key()), F.lit(self._bucket_count()))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        bucketed = rows.repartition(self._bucket_count(), *self._typed_key()).withColumn(_BUCKET, self._bucket())
+        writer = bucketed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(version, kind), mode="overwrite", partitionBy=_BUCKET)
+
+    def _versions(self, before: int | None = None) -> Iterable[int]:
+        """The complete versions, newest first."""
         for name in reversed(list_names(self.spark, self.path)):
-            wanted = name.endswith((_FULL, _CHANGES)) and (before is None or _version(name) < before)
+            number, _, kind = name.partition("-")
+            wanted = kind == _CHANGES and (before is None or int(number) < before)
             if wanted and exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                folders.append(name)
-                if name.endswith(_FULL):
-                    break
-        return folders
+                yield int(number)
+
+    def _stored(self, version: int, kind: str) -> dict[int, str]:
+        """The folder of each bucket that a version changed, or wrote in full."""
+        folder = self._folder(version, kind)
+        names = (name for name in list_names(self.spark, folder) if name.startswith(f"{_BUCKET}="))
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+    def _chains(self, buckets: Iterable[int], before: int | None) -> dict[int, list[str]]:
+        """For each of the buckets that has any, its folders back to the last full one, newest first."""
+        chains: dict[int, list[str]] = {}
+        unfinished = set(buckets)
+        for version in self._versions(before):
+            if not unfinished:
+                break
+            full = self._stored(version, _FULL)
+            for bucket, folder in (self._stored(version, _CHANGES) | full).items():
+                if bucket in unfinished:
+                    chains.setdefault(bucket, []).append(folder)
+            unfinished -= full.keys()
+        return chains
 
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = f"{self.schema}, _removed boolean, _version bigint"
-        if not folders:
-            return small_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self.spark.read.schema(stored).parquet(*folders) if folders else small_table(self.spark, [], stored)
 
     def _applied(self, changes: DataFrame, full: DataFrame) -> DataFrame:
         """While the changed keys are few, Spark broadcasts them and leaves the rest unshuffled."""
@@ -97,7 +145,3 @@ class KeyedTable:
 
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_removed")).drop("_removed", "_version")
-
-
-def _version(folder: str) -> int:
-    return int(folder.partition("-")[0])

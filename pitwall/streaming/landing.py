@@ -7,6 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+# Rows may be any amount late, so state is never dropped and must not live on the heap. These settings
+# apply unless the session has its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_landed(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """The Parquet files of a folder as a stream with a declared schema."""
@@ -25,5 +35,8 @@ def run_batches(stream: DataFrame, store: Callable[[int, DataFrame], None], fold
 
     After a failure the same batch comes again under the same number.
     """
+    settings = stream.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: store(number, rows))
     run(writer, folder, interval)

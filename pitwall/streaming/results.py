@@ -44,9 +44,16 @@ def stream_driver_race_base(
         .groupBy(*ENTRY)
         .agg(*(F.min_by(name, "result_id").alias(name) for name in driver_race_table.RESULT_COLUMNS))
     )
-    # The files that have landed so far tell which drivers and teams are hot.
-    facts = RaceFacts(Archive(spark, data_dir, results=spark.read.schema(TABLES["results"]).parquet(landing_dir)))
-    run_batches(driver_race_table.with_names(first_entered, facts), table.upsert, folder, interval)
+
+    def store(version: int, entries: DataFrame) -> None:
+        """Each batch tells by its own rows which drivers and teams are hot, and meets the names as they are now."""
+        facts = RaceFacts(Archive(spark, data_dir, results=entries.persist()))
+        try:
+            table.upsert(version, driver_race_table.with_names(entries, facts))
+        finally:
+            entries.unpersist()
+
+    run_batches(first_entered, store, folder, interval)
     return table.read()
 
 

@@ -35,8 +35,9 @@ def test_saving_reports_shape_and_nulls(spark, tmp_path, caplog, rows):
     assert f"'value': {len(rows) // 2}" in caplog.text
 
 
-def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, full_every=3)
+@pytest.mark.parametrize("buckets", [1, 50])
+def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, buckets):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, full_every=3 if buckets == 1 else 1, buckets=buckets)
     assert table.latest_version() is None and table.read().isEmpty()
     steps = [
         ([(1, "a"), (1, "b"), (2, "a")], [], [(1, "a"), (1, "b"), (2, "a")]),
@@ -51,7 +52,21 @@ def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path):
         assert sorted(table.written_in(version).collect()) == rows
     assert sorted(table.read(before=2).collect()) == steps[1][2]
     assert table.read(keys=small_table(spark, [(4,), (9,)], "key int")).collect() == [(4, "e")]
-    assert {int(name.split("/")[-2][:12]) for name in table.read().inputFiles()} == {3, 4}
+    versions_read = {int(name.split("/")[-3][:12]) for name in table.read().inputFiles()}
+    assert versions_read == ({3, 4} if buckets == 1 else {2, 3, 4})
+
+
+def test_small_batches_leave_other_buckets_unread_and_unwritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, full_every=2, buckets=8)
+    table.upsert(0, small_table(spark, [(key, "first") for key in range(200)], SCHEMA))
+    for version in (1, 2, 3):
+        table.upsert(version, small_table(spark, [(7, f"change {version}")], SCHEMA))
+    later = [folder for folder in tmp_path.glob("*/bucket*") if int(folder.parent.name[:12]) > 0]
+    assert len({folder.name for folder in later}) == 1
+    assert [path.name[11:] for path in tmp_path.glob("*-full")] == ["2-full"]
+    found = table.read(keys=small_table(spark, [(7,)], "key bigint"))
+    assert found.collect() == [(7, "change 3")] and len(found.inputFiles()) == 2
+    assert table.read().where("value = 'first'").count() == 199
 
 
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp_path):

@@ -67,3 +67,9 @@ def test_the_weather_archive_follows_each_response(spark, tmp_path):
     assert deliver(8, "meetings", "[]") == []
     skipped = spark.read.parquet(f"{tmp_path}/weather_archive_current/skipped")
     assert sorted(skipped.select("response_id", "reason").collect()) == [(6, "malformed"), (8, "empty")]
+
+
+def test_state_is_kept_off_the_heap(spark, tmp_path):
+    land(spark, tmp_path, "lap_times", messy_tables()["lap_times"][:9])
+    laps.stream_lap_summary(spark, f"{tmp_path}/landing", str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "lap_summary" / "checkpoint" / "offsets" / "0").read_text()
