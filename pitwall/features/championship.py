@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features.facts import BY_DATE, BY_ROUND, ENTRY, SEASON, TEAM_ENTRY, RaceFacts
 from pitwall.functions.numeric import flag
-from pitwall.operators.history import LOWER_VALUES, Timeline, add_history, previous
+from pitwall.operators.history import LOWER_VALUES, Measure, Timeline, add_history, previous
 from pitwall.operators.hot_groups import HotGroups
+from pitwall.operators.imputation import fill_nulls
 from pitwall.operators.keyed import lookup
 
 TOP_PLACES = 3
@@ -32,16 +33,53 @@ DRIVERS = Title("driver", "driver_id", "driver_standings", "drivers")
 TEAMS = Title("team", "constructor_id", "constructor_standings", "constructors")
 
 
+def driver_points_before() -> Measure:
+    """A driver's ``points`` in the season's earlier races by date."""
+    return Timeline(("driver_id", *SEASON), BY_DATE).sum("points", previous()).or_else(0)
+
+
+def team_points_before() -> Measure:
+    """A team's ``total_points`` in the season's lower rounds; undefined for a newcomer."""
+    return Timeline(("constructor_id", *SEASON), ("race_round",)).sum("total_points", LOWER_VALUES)
+
+
+def comparable(points: str) -> Column:
+    """A total of points, made fit for :func:`place_in_race`."""
+    return F.round(points, _POINT_DECIMALS)
+
+
+def place_in_race(score: str) -> Measure:
+    """The rank among a race's rows, the highest ``score`` first."""
+    return Timeline(("race_id",), (score,), descending=True).rank()
+
+
+def is_top_three() -> Column:
+    return flag(F.col("standings_position").between(1, TOP_PLACES))
+
+
+def standing_measures(title: Title, order: tuple[str, ...] = BY_DATE) -> dict[str, Measure]:
+    """Over official standings: all earlier ones that count as ``is_top_three``, and the season's previous position."""
+    career, season = Timeline((title.competitor,), order), Timeline((title.competitor, *SEASON), order)
+    return {
+        f"{title.name}_top_three_standings": career.sum("is_top_three", previous()),
+        f"{title.name}_previous_standing": season.lag("standings_position"),
+    }
+
+
+def official_standings(facts: RaceFacts, title: Title) -> DataFrame:
+    """The rows of a title's table that hold a standing."""
+    return facts.archive[title.standings].dropna(subset="standings_points")
+
+
 def driver_ranks(facts: RaceFacts) -> DataFrame:
     """Each driver's rank among a race's starters, by points scored earlier in the season.
 
     ``points_before`` and ``driver_rank_before`` follow race dates and use first-entered results.
     ``returning_rank`` follows rounds, uses every row and gives newcomers to the season 0.
     """
-    season = ("driver_id", *SEASON)
     totals = {
-        "points_before": Timeline(season, BY_DATE).sum("points", previous()).or_else(0),
-        "returning_points": Timeline(season, ("race_round",)).sum("total_points", LOWER_VALUES),
+        "points_before": driver_points_before(),
+        "returning_points": Timeline(("driver_id", *SEASON), ("race_round",)).sum("total_points", LOWER_VALUES),
     }
     history = add_history(facts.entries, totals, facts.hot("races", *SEASON))
     return _rank_in_race(history, ENTRY, "driver_rank_before", facts.hot("results", "race_id"))
@@ -52,8 +90,7 @@ def team_ranks(facts: RaceFacts) -> DataFrame:
 
     ``team_rank_before`` ranks newcomers to the season on 0 points; ``returning_rank`` gives them 0.
     """
-    earlier = Timeline(("constructor_id", *SEASON), ("race_round",)).sum("total_points", LOWER_VALUES)
-    totals = {"points_before": earlier.or_else(0), "returning_points": earlier}
+    totals = {"points_before": team_points_before().or_else(0), "returning_points": team_points_before()}
     history = add_history(facts.team_entries, totals, facts.hot("races", *SEASON))
     return _rank_in_race(history, TEAM_ENTRY, "team_rank_before", facts.hot("results", "race_id"))
 
@@ -62,6 +99,7 @@ def standings_history(facts: RaceFacts, title: Title) -> DataFrame:
     """A title's official standings with names, ``top_three_before`` and ``rank_before_race``."""
     names = facts.archive[title.listing]
     history = _look_back(facts, title, BY_ROUND, "race_name")
+    top_three, previous_standing = standing_measures(title)
     hot = facts.long_careers(title.standings, title.competitor)
     return lookup(history, names, [title.competitor], hot, spread_by="race_id").select(
         "race_id",
@@ -71,33 +109,22 @@ def standings_history(facts: RaceFacts, title: Title) -> DataFrame:
         "race_name",
         *names.drop(title.competitor).columns,
         "standings_points",
-        "top_three_before",
-        "rank_before_race",
+        F.coalesce(top_three, F.lit(0)).alias("top_three_before"),
+        F.col(previous_standing).alias("rank_before_race"),
     )
 
 
-def with_official_standing(entries: DataFrame, facts: RaceFacts, title: Title) -> DataFrame:
-    """Add ``<title>_top_three_standings`` and ``<title>_previous_standing``; 0 where unknown."""
-    key = ["race_id", title.competitor]
-    names = {
-        "top_three_before": f"{title.name}_top_three_standings",
-        "rank_before_race": f"{title.name}_previous_standing",
-    }
-    standings = _look_back(facts, title, BY_DATE).select(*key, *names).withColumnsRenamed(names)
-    return entries.join(standings, key, "left").fillna(dict.fromkeys(names.values(), 0))
+def with_official_standing(entries: DataFrame, facts: RaceFacts, title: Title, fill: int | None = 0) -> DataFrame:
+    """Add the :func:`standing_measures`, with ``fill`` where they are unknown."""
+    key, names = ["race_id", title.competitor], standing_measures(title)
+    standings = _look_back(facts, title, BY_DATE).select(*key, *names)
+    return fill_nulls(entries.join(standings, key, "left"), dict.fromkeys(names, fill))
 
 
 def _rank_in_race(totals: DataFrame, key: tuple[str, ...], rank: str, hot: HotGroups) -> DataFrame:
-    rows = totals.select(
-        *key,
-        "points_before",
-        F.round("points_before", _POINT_DECIMALS).alias("score"),
-        F.round("returning_points", _POINT_DECIMALS).alias("returning_score"),
-    )
-    ranks = {
-        rank: Timeline(("race_id",), ("score",), descending=True).rank(),
-        "returning_rank": Timeline(("race_id",), ("returning_score",), descending=True).rank(),
-    }
+    scores = (comparable("points_before").alias("score"), comparable("returning_points").alias("returning_score"))
+    rows = totals.select(*key, "points_before", *scores)
+    ranks = {rank: place_in_race("score"), "returning_rank": place_in_race("returning_score")}
     returning_rank = F.when(F.col("returning_score").isNull(), 0).otherwise(F.col("returning_rank"))
     return add_history(rows, ranks, hot).select(
         *key, "points_before", F.col(rank).cast("int"), returning_rank.cast("int").alias("returning_rank")
@@ -105,11 +132,5 @@ def _rank_in_race(totals: DataFrame, key: tuple[str, ...], rank: str, hot: HotGr
 
 
 def _look_back(facts: RaceFacts, title: Title, order: tuple[str, ...], *race_columns: str) -> DataFrame:
-    """Count all earlier top-three standings, and find the previous position in the same season."""
-    standings = facts.dated(facts.archive[title.standings].dropna(subset="standings_points"), *race_columns)
-    rows = standings.withColumn("is_top_three", flag(F.col("standings_position").between(1, TOP_PLACES)))
-    measures = {
-        "top_three_before": Timeline((title.competitor,), order).sum("is_top_three", previous()).or_else(0),
-        "rank_before_race": Timeline((title.competitor, *SEASON), order).lag("standings_position"),
-    }
-    return add_history(rows, measures, facts.long_careers(title.standings, title.competitor))
+    rows = facts.dated(official_standings(facts, title), *race_columns).withColumn("is_top_three", is_top_three())
+    return add_history(rows, standing_measures(title, order), facts.long_careers(title.standings, title.competitor))

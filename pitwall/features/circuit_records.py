@@ -1,4 +1,7 @@
-"""What drivers and teams had achieved at a circuit before a race there, across all series."""
+"""What drivers and teams had achieved at a circuit before a race there, across all series.
+
+Where a feature takes ``fill``, that is its value without history; ``None`` leaves it null.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features.facts import BY_DATE, BY_ROUND, ENTRY, TEAM_ENTRY, RaceFacts
-from pitwall.functions.numeric import flag
 from pitwall.operators.history import Measure, Timeline, add_history, previous
 from pitwall.operators.hot_groups import NONE_HOT
+from pitwall.operators.imputation import fill_nulls
 from pitwall.operators.keyed import lookup
 
 RECENT_YEARS = 3
@@ -21,30 +24,35 @@ _TEAM_YEAR = (*TEAM_AT_CIRCUIT, "race_year")
 _DRIVER_YEARS = Timeline(DRIVER_AT_CIRCUIT, ("race_year",))
 
 
-def driver_record() -> dict[str, Measure]:
+def driver_record(fill: int | None = 0) -> dict[str, Measure]:
     """``circuit_wins`` and ``circuit_starts`` in earlier races, for ``RaceFacts.entry_history``."""
     return {
-        "circuit_wins": Timeline(DRIVER_AT_CIRCUIT, BY_ROUND).sum("is_win", previous()).or_else(0),
+        "circuit_wins": Timeline(DRIVER_AT_CIRCUIT, BY_ROUND).sum("is_win", previous()).or_else(fill),
         "circuit_starts": Timeline(DRIVER_AT_CIRCUIT, BY_DATE).count("race_id", previous()),
     }
 
 
+def lap_record() -> Measure:
+    """A driver's best lap on earlier visits."""
+    return Timeline(DRIVER_AT_CIRCUIT, BY_ROUND).min("best_lap_ms", previous())
+
+
+def team_record(fill: int | None = 0) -> Measure:
+    """A team's wins in earlier races. Counting races rather than cars keeps a team-mate's win from leaking in."""
+    return Timeline(TEAM_AT_CIRCUIT, BY_DATE).sum("is_win", previous()).or_else(fill)
+
+
 def best_lap(facts: RaceFacts) -> DataFrame:
     """``circuit_best_lap_ms`` on earlier visits, per race and driver with a timed lap."""
     visits = facts.car_laps.where(F.col("best_lap_ms").isNotNull())
-    record = Timeline(DRIVER_AT_CIRCUIT, BY_ROUND).min("best_lap_ms", previous())
-    history = add_history(visits, {"circuit_best_lap_ms": record}, facts.long_careers("lap_times", "driver_id"))
+    history = add_history(visits, {"circuit_best_lap_ms": lap_record()}, facts.long_careers("lap_times", "driver_id"))
     return history.select(*ENTRY, "circuit_id", "circuit_best_lap_ms")
 
 
-def team_wins(facts: RaceFacts) -> DataFrame:
-    """``team_circuit_wins`` in earlier races, per race and constructor.
-
-    Counting races rather than cars keeps a team-mate's win in the same race from leaking in.
-    """
-    wins = Timeline(TEAM_AT_CIRCUIT, BY_DATE).sum("is_win", previous()).or_else(0)
+def team_wins(facts: RaceFacts, fill: int | None = 0) -> DataFrame:
+    """``team_circuit_wins`` in earlier races, per race and constructor."""
     hot = facts.long_careers("results", "constructor_id")
-    history = add_history(facts.team_entries, {"team_circuit_wins": wins}, hot)
+    history = add_history(facts.team_entries, {"team_circuit_wins": team_record(fill)}, hot)
     return history.select(*TEAM_ENTRY, "circuit_id", "race_year", "team_circuit_wins")
 
 
@@ -62,83 +70,78 @@ def team_wins_by_car(facts: RaceFacts) -> DataFrame:
     return history.select(*cars.columns, "circuit_id", "cars_in_winning_races")
 
 
-def with_recent_laps_led(
-    entries: DataFrame, facts: RaceFacts, years: int = RECENT_YEARS, min_years: int = 1
+def with_recent_years(
+    entries: DataFrame,
+    history: DataFrame,
+    facts: RaceFacts,
+    years: int = RECENT_YEARS,
+    min_years: int = 1,
+    fill: int | None = 0,
 ) -> DataFrame:
-    """Add ``circuit_laps_led_3y``: laps led in the driver's previous years with lap data there.
+    """Add ``circuit_points_3y`` and ``circuit_laps_led_3y``, as far as ``history`` has ``points`` and ``laps_led``.
 
-    It is 0 if the race's own year has no lap data for the driver at the circuit.
+    Each is the total over the driver's previous years at the circuit that have such values. It is
+    undefined if the race's own year has none.
     """
-    yearly = facts.car_laps.groupBy(*_DRIVER_YEAR).agg(F.sum("laps_led").alias("year_laps_led"))
-    recent = _DRIVER_YEARS.sum("year_laps_led", previous(years)).at_least(min_years)
-    history = _over_years(yearly, {"circuit_laps_led_3y": recent})
-    return _with_driver_year(entries, facts, history.drop("year_laps_led")).fillna({"circuit_laps_led_3y": 0})
-
-
-def with_recent_points(
-    entries: DataFrame, facts: RaceFacts, years: int = RECENT_YEARS, min_years: int = 1
-) -> DataFrame:
-    """Add ``circuit_points_3y``: points in the driver's previous years at the circuit."""
-    yearly = facts.results.groupBy(*_DRIVER_YEAR).agg(F.sum("points").alias("year_points"))
-    recent = _DRIVER_YEARS.sum("year_points", previous(years)).at_least(min_years).or_else(0)
-    history = _over_years(yearly, {"circuit_points_3y": recent})
-    return _with_driver_year(entries, facts, history.drop("year_points"))
+    amounts = [name for name in ("laps_led", "points") if name in history.columns]
+    yearly = history.groupBy(*_DRIVER_YEAR).agg(*(F.sum(name).alias(name) for name in amounts))
+    measures = {
+        f"circuit_{name}_3y": _DRIVER_YEARS.sum(name, previous(years)).at_least(min_years).among(f"has_{name}")
+        for name in amounts
+    }
+    recent = _over_years(yearly.withColumns({f"has_{name}": F.isnotnull(name) for name in amounts}), measures)
+    hot = facts.long_careers("results", "driver_id")
+    rows = lookup(entries, recent.select(*_DRIVER_YEAR, *measures), _DRIVER_YEAR, hot, spread_by="race_id")
+    return fill_nulls(rows, dict.fromkeys(measures, fill))
 
 
 def with_recent_team_wins(
-    team_entries: DataFrame, facts: RaceFacts, years: int = RECENT_YEARS, min_years: int = 1
+    rows: DataFrame,
+    entries: DataFrame,
+    facts: RaceFacts,
+    years: int = RECENT_YEARS,
+    min_years: int = 1,
+    fill: int | None = 0,
 ) -> DataFrame:
-    """Add the team's wins at the circuit in previous years, in two forms.
+    """Add the team's wins among ``entries`` at the circuit in previous years, in two forms.
 
     ``raced_years_wins`` covers the previous years raced there. ``team_circuit_wins_3y`` covers
-    the previous winning years and is 0 unless the race's year is one too, so it gives away the
-    year's outcome and must not feed a forecast.
+    the previous winning years and is undefined unless the race's year is one too, so it gives away
+    the year's outcome and must not feed a forecast.
     """
     yearly = (
-        facts.entries.groupBy(*_TEAM_YEAR)
+        entries.groupBy(*_TEAM_YEAR)
         .agg(F.count_if(F.col("position_order") == 1).alias("wins"))
         .withColumn("is_winning_year", F.col("wins") > 0)
     )
-    # Winless years form a timeline of their own, on which every sum is 0.
-    timelines = {
-        "team_circuit_wins_3y": Timeline((*TEAM_AT_CIRCUIT, "is_winning_year"), ("race_year",)),
-        "raced_years_wins": Timeline(TEAM_AT_CIRCUIT, ("race_year",)),
-    }
-    measures = {
-        name: timeline.sum("wins", previous(years)).at_least(min_years).or_else(0)
-        for name, timeline in timelines.items()
-    }
+    wins = Timeline(TEAM_AT_CIRCUIT, ("race_year",)).sum("wins", previous(years)).at_least(min_years)
+    measures = {"team_circuit_wins_3y": wins.among("is_winning_year"), "raced_years_wins": wins}
     history = _over_years(yearly, measures).select(*_TEAM_YEAR, *measures)
-    return lookup(team_entries, history, _TEAM_YEAR, facts.long_careers("results", "constructor_id"), "race_id")
+    joined = lookup(rows, history, _TEAM_YEAR, facts.long_careers("results", "constructor_id"), "race_id")
+    return fill_nulls(joined, dict.fromkeys(measures, fill))
 
 
-def with_totals_before_year(results: DataFrame, facts: RaceFacts) -> DataFrame:
+def with_totals_before_year(results: DataFrame, history: DataFrame, facts: RaceFacts) -> DataFrame:
     """Add the driver's wins, starts, laps and laps led at the circuit in all earlier years.
 
-    Repeated rows count each time. Laps count only once the driver has a result there.
+    ``history`` holds results rows and lap totals, on the same rows or on rows of their own. Repeated
+    rows count each time. Laps count only once the driver has a result there.
     """
-    starts = facts.results.select(
-        *_DRIVER_YEAR, flag(F.col("finish_position") == "1").alias("wins"), F.lit(1).alias("starts")
-    )
-    laps = facts.car_laps.select(*_DRIVER_YEAR, F.col("lap_count").alias("laps"), "laps_led")
-    counts = ("wins", "starts", "laps", "laps_led")
-    yearly = (
-        starts.unionByName(laps, allowMissingColumns=True)
-        .groupBy(*_DRIVER_YEAR)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
-    measures = {f"circuit_{name}_before": _DRIVER_YEARS.sum(name, previous()).or_else(0) for name in counts}
+    totals = {
+        "wins": F.count_if(F.col("finish_position") == "1"),
+        "starts": F.count("result_id"),
+        "laps": F.sum("lap_count"),
+        "laps_led": F.sum("laps_led"),
+    }
+    yearly = history.groupBy(*_DRIVER_YEAR).agg(*(total.alias(name) for name, total in totals.items()))
+    measures = {f"circuit_{name}_before": _DRIVER_YEARS.sum(name, previous()).or_else(0) for name in totals}
     has_started = F.col("circuit_starts_before") > 0
-    history = _over_years(yearly, measures).select(
+    before = _over_years(yearly, measures).select(
         *_DRIVER_YEAR, *(F.when(has_started, F.col(name)).otherwise(0).alias(name) for name in measures)
     )
-    return lookup(results, history, _DRIVER_YEAR, facts.hot("results", "driver_id"), spread_by="result_id")
+    return lookup(results, before, _DRIVER_YEAR, facts.hot("results", "driver_id"), spread_by="result_id")
 
 
 def _over_years(yearly: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     """A history with one row per year, which is too short ever to be hot."""
     return add_history(yearly, measures, NONE_HOT)
-
-
-def _with_driver_year(entries: DataFrame, facts: RaceFacts, yearly: DataFrame) -> DataFrame:
-    return lookup(entries, yearly, _DRIVER_YEAR, facts.long_careers("results", "driver_id"), spread_by="race_id")

@@ -1,12 +1,13 @@
 """A driver's form before each race, across all series. The race itself never counts.
 
-Functions that return a measure are meant for :meth:`RaceFacts.entry_history`, which computes any
-number of them in one pass. The others count something else than races and make their own pass.
+Measures over races are meant for :meth:`RaceFacts.entry_history`, which computes any number of them
+in one pass. Those over starts, results and qualifying sessions each have a function that makes that
+pass. Where a feature takes ``fill``, that is its value without history; ``None`` leaves it null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features.facts import BY_DATE, BY_ROUND, CAREER_BY_DATE, CAREER_BY_ROUND, ENTRY, RaceFacts
@@ -15,16 +16,19 @@ from pitwall.operators.history import Measure, Timeline, add_history, previous
 
 FORM_RACES = 5
 PLACES_GAINED_RACES = 10
+GRID_DECIMALS = 2
 
+_CAREER_BY_RESULT = Timeline(("driver_id",), (*BY_DATE, "result_id"))
 
-def laps_led(races: int = FORM_RACES, min_races: int = 1) -> Measure:
-    """Laps led over the previous races; 0 without history."""
-    return CAREER_BY_ROUND.sum("laps_led", previous(races)).at_least(min_races).or_else(0)
 
+def laps_led(races: int = FORM_RACES, min_races: int = 1, fill: int | None = 0) -> Measure:
+    """Laps led over the previous races."""
+    return CAREER_BY_ROUND.sum("laps_led", previous(races)).at_least(min_races).or_else(fill)
 
-def points(races: int = FORM_RACES, min_races: int = 1) -> Measure:
-    """Points over the previous races; 0 without history."""
-    return CAREER_BY_ROUND.sum("total_points", previous(races)).at_least(min_races).or_else(0)
+
+def points(races: int = FORM_RACES, min_races: int = 1, fill: int | None = 0) -> Measure:
+    """Points over the previous races."""
+    return CAREER_BY_ROUND.sum("total_points", previous(races)).at_least(min_races).or_else(fill)
 
 
 def pit_stop_mean() -> Measure:
@@ -37,42 +41,67 @@ def places_gained(races: int = PLACES_GAINED_RACES, min_races: int = 1) -> Measu
     return CAREER_BY_DATE.mean("places_gained", previous(races)).at_least(min_races)
 
 
-def grid_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1) -> DataFrame:
-    """``prior_grid_mean`` per entry: the mean grid over the previous starts, to 2 decimals.
+def grid_mean(races: int = FORM_RACES, min_races: int = 1) -> Measure:
+    """The mean ``grid_place`` over the previous starts.
 
     Each car that a driver is entered in makes one start. A start without a grid place takes a
     place in the window but stays out of the mean.
     """
-    best_grid = F.min("grid")
-    starts = facts.results.groupBy("driver_id", *BY_ROUND, "constructor_id").agg(
-        F.when(best_grid > 0, best_grid).alias("grid")
-    )
     career = Timeline(("driver_id",), (*BY_ROUND, "constructor_id"))
-    mean = career.mean("grid", previous(races)).at_least(min_races)
+    return career.mean("grid_place", previous(races)).at_least(min_races)
+
+
+def grid_place(best_grid: Column) -> Column:
+    """A start's place on the grid; null for the pit lane."""
+    return F.when(best_grid > 0, best_grid)
+
+
+def result_measures(races: int = FORM_RACES, fill: int | None = 0) -> dict[str, Measure]:
+    """Over the results rows of earlier races by date: the career's ``prior_dnf_rate``, and ``prior_points``.
+
+    The points are those of the last ``races`` rows, and count only as :func:`settled_points`.
+    """
+    return {
+        "earlier_rows": _CAREER_BY_RESULT.count("is_dnf", previous()),
+        "prior_points": _CAREER_BY_RESULT.sum("points", previous(races)),
+        "prior_dnf_rate": _CAREER_BY_RESULT.mean("is_dnf", previous()).or_else(fill),
+    }
+
+
+def settled_points(races: int = FORM_RACES, fill: int | None = 0) -> Column:
+    """``prior_points`` once the driver has more than ``races`` earlier rows."""
+    return F.when(F.col("earlier_rows") > races, F.col("prior_points")).otherwise(fill)
+
+
+def qualifying_mean(races: int = FORM_RACES, min_races: int = 1) -> Measure:
+    """The mean position in the previous qualifying sessions."""
+    return CAREER_BY_DATE.mean("quali_position", previous(races)).at_least(min_races)
+
+
+def grid_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1) -> DataFrame:
+    """``prior_grid_mean`` per entry: the :func:`grid_mean` at its first start, which looks back on earlier races."""
+    starts = facts.results.groupBy("driver_id", *BY_ROUND, "constructor_id")
+    rows = starts.agg(grid_place(F.min("grid")).alias("grid_place"))
 
     def at_first_start(history: DataFrame) -> DataFrame:
-        """Only a race's first start looks back on earlier races alone."""
-        return history.groupBy(*ENTRY).agg(F.bround(F.min_by("mean", "constructor_id"), 2).alias("prior_grid_mean"))
+        first = F.min_by("mean", "constructor_id")
+        return history.groupBy(*ENTRY).agg(F.bround(first, GRID_DECIMALS).alias("prior_grid_mean"))
 
-    return add_history(starts, {"mean": mean}, facts.hot("results", "driver_id"), then=at_first_start)
+    hot = facts.hot("results", "driver_id")
+    return add_history(rows, {"mean": grid_mean(races, min_races)}, hot, then=at_first_start)
 
 
-def result_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1, finished: str = FINISHED) -> DataFrame:
-    """Points and retirements per entry, over the results rows of earlier races by date.
+def result_form(
+    facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1, finished: str = FINISHED, fill: int | None = 0
+) -> DataFrame:
+    """The :func:`result_measures` per entry, and the ``recent_dnf_rate`` over the last ``races`` rows.
 
-    ``prior_points`` sums the last ``races`` rows once the driver has more than that many, and
-    is 0 until then. ``prior_dnf_rate`` covers the whole career and ``recent_dnf_rate`` the last
-    ``races`` rows. The race's year, round and ``total_points`` come along.
+    The race's year, round and ``total_points`` come along.
     """
-    career = Timeline(("driver_id",), (*BY_DATE, "result_id"))
     is_dnf = dnf_unless_finished("status_text", finished).alias("is_dnf")
     rows = facts.results.select("result_id", "driver_id", *BY_ROUND, "race_date", "points", is_dnf)
-    measures = {
-        "earlier_rows": career.count("is_dnf", previous()),
-        "recent_points": career.sum("points", previous(races)),
-        "prior_dnf_rate": career.mean("is_dnf", previous()).or_else(0),
-        "recent_dnf_rate": career.mean("is_dnf", previous(races)).at_least(min_races),
-    }
+    recent_rate = _CAREER_BY_RESULT.mean("is_dnf", previous(races)).at_least(min_races)
+    measures = {**result_measures(races, fill), "recent_dnf_rate": recent_rate}
 
     def at_first_row(history: DataFrame) -> DataFrame:
         """Only a race's first row looks back on earlier races alone."""
@@ -80,13 +109,11 @@ def result_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1, f
         return history.groupBy(*ENTRY).agg(F.sum("points").alias("total_points"), *firsts)
 
     form = add_history(rows, measures, facts.hot("results", "driver_id"), then=at_first_row)
-    prior_points = F.when(F.col("earlier_rows") > races, F.col("recent_points")).otherwise(0.0)
-    return form.withColumn("prior_points", prior_points).drop("earlier_rows", "recent_points")
+    return form.withColumn("prior_points", settled_points(races, fill)).drop("earlier_rows")
 
 
 def qualifying_form(facts: RaceFacts, races: int = FORM_RACES, min_races: int = 1) -> DataFrame:
-    """``prior_quali_mean`` per race and driver who qualified: the mean of the previous positions."""
-    sessions = facts.archive["qualifying"].groupBy(*ENTRY).agg(F.min("quali_position").alias("position"))
-    mean = CAREER_BY_DATE.mean("position", previous(races)).at_least(min_races)
+    """``prior_quali_mean`` per race and driver who qualified."""
+    measures = {"prior_quali_mean": qualifying_mean(races, min_races)}
     hot = facts.long_careers("qualifying", "driver_id")
-    return add_history(facts.dated(sessions), {"prior_quali_mean": mean}, hot).select(*ENTRY, "prior_quali_mean")
+    return add_history(facts.dated(facts.qualifiers), measures, hot).select(*ENTRY, *measures)

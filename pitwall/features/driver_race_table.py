@@ -1,8 +1,9 @@
 """The driver-race training table: names, 21 history features and the final position.
 
-The features fall into three families by the rows they depend on: a driver's own history, a
-team's own history, and the rest of the field in the same season. A refresh relies on this to
-recompute only what new rows can reach.
+The sources are combined once, at the grain of results, and meet the calendar once. The features
+then fall into three families by the rows they depend on, and each family is one shuffle: a driver's
+own history, a team's own history, and the rest of the field in the same season. A refresh relies on
+the same families to recompute only what new rows can reach.
 """
 
 from __future__ import annotations
@@ -11,11 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features import championship, circuit_records, driver_form
-from pitwall.features.facts import ENTRY, TEAM_ENTRY, RaceFacts
-from pitwall.operators.history import WHOLE_GROUP, Timeline, add_history
-from pitwall.operators.keyed import attach, first_per_group, lookup
+from pitwall.features.championship import DRIVERS, TEAMS, Title
+from pitwall.features.entry_rows import IS_ENTRY, IS_RESULT, IS_START, entry_rows
+from pitwall.features.facts import CALENDAR, ENTRY, TEAM_ENTRY, RaceFacts, entry_outcomes
+from pitwall.functions.numeric import flag
+from pitwall.functions.status import dnf_unless_finished
+from pitwall.operators.history import WHOLE_GROUP, Measure, Timeline, add_history
+from pitwall.operators.imputation import fill_nulls
+from pitwall.operators.keyed import lookup
 from pitwall.session import run_concurrently
 from pitwall.sources.schemas import column_names
+from pitwall.sources.storage import stage
 
 IDENTIFIER_SCHEMA = """
     result_id bigint, race_id bigint, race_year int, race_round int, circuit_id bigint,
@@ -40,35 +47,46 @@ COLUMNS = column_names(SCHEMA)
 KNOWN_AFTER_RACE = ("completion_ratio", "team_circuit_wins_3y")
 KNOWN_BEFORE_RACE = tuple(name for name in FEATURES if name not in KNOWN_AFTER_RACE)
 
+# The families other than the driver's own history.
+TEAM_FEATURES = ("team_circuit_wins", "team_top_three_standings", "team_previous_standing", "team_circuit_wins_3y")
+FIELD_FEATURES = ("completion_ratio", "team_rank_before", "driver_rank_before")
+
+# The features that take a fill value where there is no history. The others are null there, or cannot lack it.
+FILLED_FEATURES = (
+    "prior_laps_led",
+    "prior_points",
+    "prior_dnf_rate",
+    "circuit_wins",
+    "circuit_laps_led_3y",
+    "circuit_points_3y",
+    "driver_top_three_standings",
+    "driver_previous_standing",
+    *TEAM_FEATURES,
+)
+
 # What the table takes from the first-entered results row of a race and driver.
 RESULT_COLUMNS = ("result_id", "constructor_id", "car_number", "position_order")
 
 
-def build(facts: RaceFacts) -> DataFrame:
-    """One row per race and driver in the results, identifiers first and the label last."""
-    facts.compute_once("results", "entries", "team_entries", "car_laps")
-    # A part with hot groups runs jobs of its own while it is being planned.
-    parts = (named_entries, driver_history, driver_in_field, team_history, team_in_field)
-    names, driver, driver_field, team, team_field = run_concurrently(facts.archive.spark, lambda f: f(facts), parts)
-    return attach(attach(names, ENTRY, [driver, driver_field]), TEAM_ENTRY, [team, team_field]).select(*COLUMNS)
-
+def build(facts: RaceFacts, fill: int | None = 0) -> DataFrame:
+    """One row per race and driver in the results, identifiers first and the label last.
 
-def named_entries(facts: RaceFacts) -> DataFrame:
-    """The first-entered result of each race and driver, with names; null where unlisted."""
-    results = facts.archive["results"].select(*ENTRY, *RESULT_COLUMNS)
-    return with_names(first_per_group(results, ENTRY, "result_id"), facts)
+    ``fill`` stands in the :data:`FILLED_FEATURES` where there is no history; ``None`` leaves them null.
+    A race that the calendar lacks has no place in time, so it has no feature but its completion ratio.
+    """
+    sources = (facts.lap_totals.drop("lap_count"), facts.car_stops, facts.qualifiers, _standings(facts, DRIVERS))
+    combined = entry_rows(facts, (*RESULT_COLUMNS, "points", "laps", "status_text"), sources)
+    rows = stage(_with_race(combined, facts), "entry-rows")
+    # A pass with hot groups runs jobs of its own while it is being planned.
+    drivers, teams = run_concurrently(rows.sparkSession, lambda make: make(rows, facts), (_driver_pass, _team_pass))
+    table = fill_nulls(_field_pass(drivers, teams, facts), dict.fromkeys(FILLED_FEATURES, fill))
+    in_time = {name: F.when(F.isnotnull("race_year"), F.col(name)) for name in FEATURES if name != "completion_ratio"}
+    return _with_competitors(table.withColumns(in_time), facts).select(*COLUMNS)
 
 
 def with_names(results: DataFrame, facts: RaceFacts) -> DataFrame:
-    """The identifiers, race date and label for rows of the archive's results."""
-    archive = facts.archive
-    races = archive["races"].select(
-        "race_id", "race_year", "race_round", "race_date", "circuit_id", "circuit_name", "circuit_country"
-    )
-    rows = results.join(races, "race_id", "left")
-    for table, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
-        rows = lookup(rows, archive[table], [key], facts.hot("results", key), spread_by="result_id")
-    return rows.select(*IDENTIFIERS, "race_date", F.col("position_order").alias(LABEL))
+    """The identifiers, race date and label for rows of the archive's results; null where unlisted."""
+    return _with_competitors(_with_race(results, facts), facts).select(*IDENTIFIERS, "race_date", LABEL)
 
 
 def completion(facts: RaceFacts) -> DataFrame:
@@ -79,43 +97,106 @@ def completion(facts: RaceFacts) -> DataFrame:
     return rows.select(*ENTRY, "race_laps", F.try_divide("laps", "race_laps").alias("completion_ratio"))
 
 
-def driver_history(facts: RaceFacts) -> DataFrame:
-    """Per race and driver, the features that depend on that driver's rows alone."""
-    rows = facts.entry_history(
-        {
-            "prior_laps_led": driver_form.laps_led(),
-            "prior_pit_stop_mean": driver_form.pit_stop_mean(),
-            "prior_places_gained": driver_form.places_gained(),
-            **circuit_records.driver_record(),
-        }
-    )
-    rows = circuit_records.with_recent_laps_led(rows, facts)
-    rows = circuit_records.with_recent_points(rows, facts)
-    rows = championship.with_official_standing(rows, facts, championship.DRIVERS)
-    other_grains = (
-        driver_form.grid_form(facts),
-        driver_form.result_form(facts),
-        driver_form.qualifying_form(facts),
-        circuit_records.best_lap(facts),
-    )
-    return _features_of(attach(rows, ENTRY, other_grains), ENTRY)
+def _with_race(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    races = facts.archive["races"].select("race_id", *CALENDAR, "circuit_name", "circuit_country")
+    return rows.join(races, "race_id", "left")
 
 
-def team_history(facts: RaceFacts) -> DataFrame:
-    """Per race and constructor, the features that depend on that team's entries alone."""
-    rows = circuit_records.with_recent_team_wins(circuit_records.team_wins(facts), facts)
-    return _features_of(championship.with_official_standing(rows, facts, championship.TEAMS), TEAM_ENTRY)
+def _with_competitors(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    for table, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
+        rows = lookup(rows, facts.archive[table], [key], facts.hot("results", key), spread_by="result_id")
+    return rows.withColumnRenamed("position_order", LABEL)
 
 
-def driver_in_field(facts: RaceFacts) -> DataFrame:
-    """Per race and driver, the features that depend on the season's other drivers."""
-    return _features_of(attach(completion(facts), ENTRY, [championship.driver_ranks(facts)]), ENTRY)
+def _standings(facts: RaceFacts, title: Title) -> DataFrame:
+    standings = championship.official_standings(facts, title)
+    return standings.select("race_id", title.competitor, "standings_position", F.lit(True).alias("has_standing"))
 
 
-def team_in_field(facts: RaceFacts) -> DataFrame:
-    """Per race and constructor, the features that depend on the season's other teams."""
-    return _features_of(championship.team_ranks(facts), TEAM_ENTRY)
+def _driver_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    """The entries with all features that depend on their driver's rows alone."""
+    inputs = rows.fillna(0, ["laps_led", "stop_count"]).withColumns(
+        {
+            **entry_outcomes(),
+            "grid_place": driver_form.grid_place(F.col("best_grid")),
+            "is_dnf": dnf_unless_finished("status_text"),
+            "is_timed": F.isnotnull("best_lap_ms"),
+            "is_top_three": championship.is_top_three(),
+            "is_table_row": F.col(IS_ENTRY),
+        }
+    )
+    over_races = {
+        "prior_laps_led": driver_form.laps_led(fill=None),
+        "prior_pit_stop_mean": driver_form.pit_stop_mean(),
+        "prior_places_gained": driver_form.places_gained(),
+        "points_before": championship.driver_points_before(),
+        **circuit_records.driver_record(fill=None),
+    }
+    measures = {
+        **_among(IS_ENTRY, over_races),
+        **_among(IS_RESULT, driver_form.result_measures(fill=None)),
+        **_among("has_standing", championship.standing_measures(DRIVERS)),
+        "grid_mean": driver_form.grid_mean().among(IS_START),
+        "prior_quali_mean": driver_form.qualifying_mean().among("has_qualified"),
+        "circuit_best_lap_ms": circuit_records.lap_record().among("is_timed"),
+    }
+    inputs = inputs.withColumns({m.mark: F.col(m.mark) & F.isnotnull("race_year") for m in measures.values()})
+
+    def one_row_per_entry(history: DataFrame) -> DataFrame:
+        """An entry's first start, that of the lowest team id, need not be its first-entered row."""
+        starts = history.withColumn("start", F.when(F.col(IS_START), F.struct("constructor_id", "grid_mean")))
+        first = {"first_start": Timeline(ENTRY, ("result_id",)).min("start", WHOLE_GROUP)}
+        return add_history(starts, first, facts.hot("results", *ENTRY)).where("is_table_row")
+
+    entries = add_history(inputs, measures, facts.hot("results", "driver_id"), then=one_row_per_entry).withColumns(
+        {
+            "prior_grid_mean": F.bround("first_start.grid_mean", driver_form.GRID_DECIMALS),
+            "prior_points": driver_form.settled_points(fill=None),
+        }
+    )
+    return circuit_records.with_recent_years(entries, rows, facts, fill=None)
+
+
+def _team_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    """Per race and constructor with a result, the features that depend on that team's rows alone."""
+    results = rows.where(F.col(IS_RESULT) & F.isnotnull("race_year")).drop("standings_position", "has_standing")
+    weekends = (
+        results.unionByName(facts.dated(_standings(facts, TEAMS)), allowMissingColumns=True)
+        .groupBy(*TEAM_ENTRY, *CALENDAR)
+        .agg(
+            F.max(IS_RESULT).alias("has_raced"),
+            F.sum("points").alias("total_points"),
+            F.max(flag(F.col("position_order") == 1)).alias("is_win"),
+            *(F.max(name).alias(name) for name in ("standings_position", "has_standing")),
+        )
+        .withColumn("is_top_three", championship.is_top_three())
+    )
+    measures = {
+        "team_circuit_wins": circuit_records.team_record(fill=None).among("has_raced"),
+        "team_points": championship.team_points_before().or_else(0),
+        **_among("has_standing", championship.standing_measures(TEAMS)),
+    }
+    history = add_history(weekends, measures, facts.long_careers("results", "constructor_id")).where("has_raced")
+    teams = circuit_records.with_recent_team_wins(history, results.where(IS_ENTRY), facts, fill=None)
+    return teams.select(*TEAM_ENTRY, *TEAM_FEATURES, championship.comparable("team_points").alias("team_score"))
+
+
+def _field_pass(entries: DataFrame, teams: DataFrame, facts: RaceFacts) -> DataFrame:
+    """The entries with their team's features, and with those that compare them to the rest of their race."""
+    hot = facts.hot("results", "race_id")
+    measures = {
+        "driver_rank_before": championship.place_in_race("score"),
+        "race_laps": championship.place_in_race("score").timeline.max("laps", WHOLE_GROUP),
+    }
+    drivers = add_history(entries.withColumn("score", championship.comparable("points_before")), measures, hot)
+    ranked_teams = add_history(teams, {"team_rank_before": championship.place_in_race("team_score")}, hot)
+    return drivers.join(ranked_teams, list(TEAM_ENTRY), "left").withColumns(
+        {
+            "completion_ratio": F.try_divide("laps", "race_laps"),
+            **{rank: F.col(rank).cast("int") for rank in ("driver_rank_before", "team_rank_before")},
+        }
+    )
 
 
-def _features_of(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return rows.select(*key, *(name for name in rows.columns if name in FEATURES))
+def _among(mark: str, measures: dict[str, Measure]) -> dict[str, Measure]:
+    return {name: measure.among(mark) for name, measure in measures.items()}

@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import flag
 from pitwall.operators.history import Measure, Timeline, add_history, input_columns
 from pitwall.operators.hot_groups import NONE_HOT, HotGroups, find_hot_groups
 from pitwall.operators.keyed import attach
-from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
-from pitwall.sources.storage import stage
 
 ENTRY = ("race_id", "driver_id")
 TEAM_ENTRY = ("race_id", "constructor_id")
@@ -32,14 +30,33 @@ CAREER_BY_DATE = Timeline(("driver_id",), BY_DATE)
 _OUTCOME = ("result_id", "constructor_id", "grid", "position_order", "points")
 
 
+def lap_totals(laps: DataFrame, *also_by: Column) -> DataFrame:
+    """One row per race and driver with lap data. Repeated lap rows count each time."""
+    return laps.groupBy(*ENTRY, *also_by).agg(
+        F.count("*").alias("lap_count"),
+        F.count_if(F.col("lap_position") == 1).alias("laps_led"),
+        F.min("lap_ms").alias("best_lap_ms"),
+    )
+
+
+def entry_outcomes() -> dict[str, Column]:
+    """``is_win`` and ``places_gained``, from an entry's ``best_position``, ``grid`` and ``position_order``."""
+    return {
+        "is_win": flag(F.col("best_position") == 1),
+        "places_gained": F.when(F.col("grid") != 0, F.col("grid").cast("bigint") - F.col("position_order")),
+    }
+
+
 class RaceFacts:
     """An archive reduced to the grains that features need, each with its calendar columns.
 
-    Rows of races that the calendar lacks have no place in time and are left out.
+    Rows of races that the calendar lacks have no place in time and are left out. A caller that has
+    the :func:`lap_totals` at hand passes them as ``known_lap_totals``.
     """
 
-    def __init__(self, archive: Archive) -> None:
+    def __init__(self, archive: Archive, known_lap_totals: DataFrame | None = None) -> None:
         self.archive = archive
+        self._known_lap_totals = known_lap_totals
         self._hot: dict[tuple[str, ...], HotGroups] = {}
 
     @classmethod
@@ -60,14 +77,6 @@ class RaceFacts:
         """Like :meth:`hot`, for one row per race: no career is then longer than the calendar."""
         return self.hot(table, competitor) if self.hot("races") else NONE_HOT
 
-    def compute_once(self, *names: str) -> None:
-        """Stage the named facts, for a job that derives many features from each."""
-        staged = run_concurrently(self.archive.spark, lambda name: stage(getattr(self, name), name), names)
-        for name, rows in zip(names, staged):
-            setattr(self, name, rows)
-        if "car_laps" in names:
-            self.leaders = self.car_laps.where(F.col("laps_led") > 0).select(*ENTRY, "laps_led")
-
     @cached_property
     def results(self) -> DataFrame:
         """Every results row, a driver's repeated rows in a race included."""
@@ -91,15 +100,21 @@ class RaceFacts:
         totals = (F.sum("points").alias("total_points"), F.max(flag(F.col("position_order") == 1)).alias("is_win"))
         return self.dated(self.archive["results"].groupBy(*TEAM_ENTRY).agg(*totals))
 
+    @cached_property
+    def lap_totals(self) -> DataFrame:
+        """The :func:`lap_totals` of the archive, without calendar columns."""
+        return lap_totals(self.archive["lap_times"]) if self._known_lap_totals is None else self._known_lap_totals
+
     @cached_property
     def car_laps(self) -> DataFrame:
-        """One row per race and driver with lap data. Repeated lap rows count each time."""
-        totals = (
-            F.count("*").alias("lap_count"),
-            F.count_if(F.col("lap_position") == 1).alias("laps_led"),
-            F.min("lap_ms").alias("best_lap_ms"),
-        )
-        return self.dated(self.archive["lap_times"].groupBy(*ENTRY).agg(*totals))
+        """One row per race and driver with lap data."""
+        return self.dated(self.lap_totals)
+
+    @cached_property
+    def qualifiers(self) -> DataFrame:
+        """The best ``quali_position`` per race and driver who ``has_qualified``, without calendar columns."""
+        best = F.min("quali_position").alias("quali_position")
+        return self.archive["qualifying"].groupBy(*ENTRY).agg(best, F.lit(True).alias("has_qualified"))
 
     @cached_property
     def leaders(self) -> DataFrame:
@@ -119,12 +134,7 @@ class RaceFacts:
         ``laps_led`` and ``stop_count``. All measures of one call share one shuffle.
         """
         needed = input_columns(measures.values(), *ENTRY, *CALENDAR)
-        rows = self.entries.withColumns(
-            {
-                "is_win": flag(F.col("best_position") == 1),
-                "places_gained": F.when(F.col("grid") != 0, F.col("grid").cast("bigint") - F.col("position_order")),
-            }
-        )
+        rows = self.entries.withColumns(entry_outcomes())
         if "laps_led" in needed:
             rows = attach(rows, ENTRY, [self.leaders]).fillna({"laps_led": 0})
         if "stop_count" in needed:

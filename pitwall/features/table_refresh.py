@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,57 +9,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features import driver_race_table as table
-from pitwall.features.facts import ENTRY, SEASON, TEAM_ENTRY, RaceFacts
-from pitwall.operators.keyed import restrict
+from pitwall.features.facts import ENTRY, SEASON, RaceFacts
+from pitwall.operators.keyed import lookup, restrict
 from pitwall.session import run_concurrently
-from pitwall.sources.archive import Archive
 from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.storage import stage
 
 # Doubles closer than this count as unchanged.
 TOLERANCE = 1e-9
 
-_DRIVER_SOURCES = ("results", "lap_times", "qualifying", "pit_stops", "driver_standings")
+# Each family of features, under the key of the histories that it is made of.
+_FAMILIES = {
+    "driver_id": [name for name in table.FEATURES if name not in (*table.TEAM_FEATURES, *table.FIELD_FEATURES)],
+    "constructor_id": table.TEAM_FEATURES,
+    "race_id": table.FIELD_FEATURES,
+}
 
 
-def changed_rows(stored: KeyedTable, archive: Archive, new_results: DataFrame, new_laps: DataFrame) -> DataFrame:
+def changed_rows(stored: KeyedTable, facts: RaceFacts, new_results: DataFrame, new_laps: DataFrame) -> DataFrame:
     """The rows to upsert, with a ``change_kind`` of ``inserted`` or ``updated``.
 
-    ``archive`` already holds the new rows. They only point at what to recompute, so naming a row
-    again does no harm. Each family of features is recomputed for the drivers, teams or seasons
-    that the new rows touch, and keeps its stored values everywhere else.
+    ``facts`` already hold the new rows. They only point at what to recompute, so naming a row
+    again does no harm. The table is built once, from the entries of the drivers, teams and seasons
+    that the new rows touch. A family of features is taken from that build where its history was
+    whole in it, and keeps its stored values everywhere else.
     """
+    archive = facts.archive
     results, calendar = archive["results"], archive["races"]
-    arrived = new_results.select(*ENTRY).distinct()
     # A new row can take an entry away from the team of an earlier one, so both teams are touched.
-    contested = stage(restrict(results.select(*ENTRY, *table.RESULT_COLUMNS), arrived), "contested")
-    raced = contested.select("race_id").distinct()
-    seasons = restrict(calendar, raced).select(*SEASON).distinct()
-    drivers, teams, races = _stage_all(
-        contested.select("driver_id").union(new_laps.select("driver_id")).distinct(),
-        contested.select("constructor_id").distinct(),
-        restrict(calendar, seasons).select("race_id").union(raced).distinct(),
+    contested = stage(restrict(results.select(*ENTRY, "constructor_id"), new_results.select(*ENTRY)), "contested")
+    raced = contested.select("race_id")
+    scopes = (
+        contested.select("driver_id").union(new_laps.select("driver_id")),
+        contested.select("constructor_id"),
+        restrict(calendar, restrict(calendar, raced).select(*SEASON)).select("race_id").union(raced),
     )
-    entries_of_teams = stage(restrict(results, teams).select(*ENTRY).distinct(), "team-entries")
-
-    of_drivers = RaceFacts(archive.replace(**{name: restrict(archive[name], drivers) for name in _DRIVER_SOURCES}))
-    of_drivers.compute_once("results", "car_laps")
-    of_teams = RaceFacts(
-        archive.replace(
-            results=restrict(results, entries_of_teams),
-            constructor_standings=restrict(archive["constructor_standings"], teams),
-        )
+    touched = run_concurrently(archive.spark, lambda keys: stage(keys.distinct(), "touched"), scopes)
+    drivers, teams, _ = touched
+    entries = reduce(DataFrame.union, (restrict(results, keys).select(*ENTRY) for keys in touched))
+    reached = stage(entries.distinct(), "reached")
+
+    in_scope = archive.replace(
+        results=restrict(results, reached),
+        constructor_standings=restrict(archive["constructor_standings"], teams),
+        **{name: restrict(archive[name], drivers) for name in ("qualifying", "pit_stops", "driver_standings")},
     )
-    of_races = RaceFacts(archive.replace(results=restrict(results, races)))
-    reached = [facts.archive["results"].select(*ENTRY) for facts in (of_drivers, of_races)]
-
-    rows = stored.read(keys=reduce(DataFrame.union, reached, entries_of_teams))
-    rows = rows.select(*table.COLUMNS, F.struct(*table.COLUMNS).alias("stored"))
-    rows = _overlay(rows, table.named_entries(RaceFacts(archive.replace(results=contested))), ENTRY, "full")
-    rows = _overlay(rows, table.driver_history(of_drivers), ENTRY)
-    rows = _overlay(rows, table.driver_in_field(of_races), ENTRY)
-    rows = _overlay(rows, restrict(table.team_history(of_teams), teams), TEAM_ENTRY)
-    rows = _overlay(rows, table.team_in_field(of_races), TEAM_ENTRY)
+    before = stored.read(keys=reached).select(*ENTRY, F.struct(*table.COLUMNS).alias("stored"))
+    rows = table.build(RaceFacts(in_scope, restrict(facts.lap_totals, drivers))).join(before, list(ENTRY), "left")
+    for (key, features), keys in zip(_FAMILIES.items(), touched):
+        rows = lookup(rows, keys.withColumn("is_fresh", F.lit(True)), [key], facts.hot("results", key), "result_id")
+        chosen = {name: F.when(F.col("is_fresh"), F.col(name)).otherwise(F.col("stored")[name]) for name in features}
+        rows = rows.withColumns(chosen).drop("is_fresh")
 
     types = dict(rows.dtypes)
     differs = reduce(or_, (_differs(name, types[name]) for name in table.COLUMNS))
@@ -68,18 +67,6 @@ def changed_rows(stored: KeyedTable, archive: Archive, new_results: DataFrame, n
     return rows.select(*table.COLUMNS, kind.alias("change_kind")).dropna(subset="change_kind")
 
 
-def _stage_all(*scopes: DataFrame) -> list[DataFrame]:
-    return run_concurrently(scopes[0].sparkSession, lambda rows: stage(rows, "refresh-scope"), scopes)
-
-
-def _overlay(rows: DataFrame, fresh: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Take the values of ``fresh``, nulls included, wherever it has the key."""
-    names = [name for name in fresh.columns if name in table.COLUMNS and name not in key]
-    joined = rows.join(fresh.select(*key, F.struct(*names).alias("fresh")), list(key), how)
-    values = {name: F.when(F.isnull("fresh"), F.col(name)).otherwise(F.col("fresh")[name]) for name in names}
-    return joined.withColumns(values).drop("fresh")
-
-
 def _differs(name: str, data_type: str) -> Column:
     new, old = F.col(name), F.col("stored")[name]
     unequal = ~new.eqNullSafe(old)

@@ -6,8 +6,9 @@ Describe a history with a :class:`Timeline`, pick statistics from it and add the
     add_history(rows, {"form": career.mean("points", previous(5))})
 
 Ordinary groups go through plain windows and share one shuffle. Hot groups are cut into
-consecutive slices that run in parallel. Each slice is handed what it needs from the others:
-their totals for open-ended spans, and the few rows just before it for bounded ones.
+consecutive slices that run in parallel, once for all timelines of one order. Each slice is handed
+what it needs from the others: their totals for open-ended spans, and the few rows just before it
+for bounded ones.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from pitwall.sources.storage import stage
 
 _AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 _SLICE = "_slice"
-_BORROWED = "_borrowed"
+
+# Rows that one slice hands to another name the timeline they are for. Some hold totals instead of values.
+_HANDED_FOR = "_handed_for"
+_HOLDS_TOTALS = "_holds_totals"
 
 
 @dataclass(frozen=True)
@@ -116,6 +120,7 @@ class Measure:
     span: Span
     min_values: int = 1
     default: float | None = None
+    mark: str | None = None
 
     def at_least(self, min_values: int) -> Measure:
         """Undefined unless the span holds this many values."""
@@ -125,6 +130,10 @@ class Measure:
         """``default`` where the statistic is undefined."""
         return replace(self, default=default)
 
+    def among(self, mark: str) -> Measure:
+        """Over only the rows where the boolean column ``mark`` is true; null on all others."""
+        return replace(self, timeline=replace(self.timeline, key=(*self.timeline.key, mark)), mark=mark)
+
 
 def input_columns(measures: Iterable[Measure], *others: str) -> list[str]:
     """The columns that the measures read, after ``others`` and without repeats."""
@@ -144,8 +153,7 @@ def add_history(
     ``then`` is for further work within each group. It is applied before ordinary and hot groups
     are put together again, so the ordinary ones need no second shuffle for it.
     """
-    keys = list(dict.fromkeys(measure.timeline.key for measure in measures.values()))
-    shared_key = [name for name in keys[0] if all(name in key for key in keys)]
+    shared_key = _shared_key(measures.values())
     if not shared_key:
         raise ValueError("The timelines have no key column in common; see add_sliced_history")
     if hot is None:
@@ -153,7 +161,7 @@ def add_history(
     hot.require_within(shared_key)
 
     ordinary = rows.where(~hot.holds_row()) if hot else rows
-    if len(keys) > 1:
+    if any(len(measure.timeline.key) > len(shared_key) for measure in measures.values()):
         ordinary = ordinary.repartition(*shared_key)
     ordinary = then(ordinary.withColumns({name: _evaluate(m, _over_group) for name, m in measures.items()}))
     if not hot:
@@ -163,11 +171,27 @@ def add_history(
 
 def add_sliced_history(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """Like :func:`add_history`, for rows that form only large groups, or a single one (no key)."""
-    for timeline in dict.fromkeys(measure.timeline for measure in measures.values()):
-        rows = _add_by_slice(rows, timeline, {n: m for n, m in measures.items() if m.timeline == timeline})
+    by_order: dict[Timeline, dict[str, Measure]] = {}
+    for name, measure in measures.items():
+        by_order.setdefault(_slicing_order(measure, measures.values()), {})[name] = measure
+    for order, sharing in by_order.items():
+        rows = _add_by_slice(rows, order, sharing)
     return rows
 
 
+def _shared_key(measures: Iterable[Measure]) -> list[str]:
+    first, *others = ([name for name in m.timeline.key if name != m.mark] for m in measures)
+    return [name for name in first if all(name in key for key in others)]
+
+
+def _slicing_order(measure: Measure, measures: Iterable[Measure]) -> Timeline:
+    """The finest order that continues the measure's own. Where ties matter, tied rows must stay together."""
+    own = measure.timeline
+    orders = (other.timeline.order for other in measures if other.timeline.descending == own.descending)
+    finest = max((order for order in orders if order[: len(own.order)] == own.order), key=len)
+    return Timeline((), own.order if measure.statistic == "rank" or measure.span.by_value else finest, own.descending)
+
+
 def _parts(measure: Measure) -> dict[str, Measure]:
     """The statistics behind a measure that can be merged across slices."""
     statistics = ["sum", "count"] if measure.statistic == "mean" else [measure.statistic]
@@ -184,7 +208,9 @@ def _evaluate(measure: Measure, compute: Callable[[Measure], Column]) -> Column:
         value = parts[measure.statistic]
     if measure.min_values > 1:
         value = F.when(parts["count"] >= measure.min_values, value)
-    return value if measure.default is None else F.coalesce(value, F.lit(measure.default))
+    if measure.default is not None:
+        value = F.coalesce(value, F.lit(measure.default))
+    return value if measure.mark is None else F.when(F.col(measure.mark), value)
 
 
 def _over_group(part: Measure) -> Column:
@@ -194,38 +220,48 @@ def _over_group(part: Measure) -> Column:
     return _AGGREGATES[part.statistic](part.column).over(part.span.frame(window))
 
 
-def _over_slice(part: Measure) -> Column:
-    """A statistic within one slice. Borrowed rows count only in bounded spans."""
-    window = Window.partitionBy(*part.timeline.key, _SLICE).orderBy(*part.timeline.sort_keys())
-    if part.statistic == "rank":
-        return F.rank().over(window) - F.count_if(_BORROWED).over(part.span.frame(window))
-    value = F.when(~F.col(_BORROWED), F.col(part.column)) if part.span.first is None else F.col(part.column)
-    return _AGGREGATES[part.statistic](value).over(part.span.frame(window))
-
-
-def _add_by_slice(rows: DataFrame, timeline: Timeline, measures: Mapping[str, Measure]) -> DataFrame:
+def _add_by_slice(rows: DataFrame, order: Timeline, measures: Mapping[str, Measure]) -> DataFrame:
     # Range boundaries come from a sample, so the slice numbers are pinned by writing them down.
-    ranged = rows.repartitionByRange(*timeline.key, *timeline.sort_keys())
+    ranged = rows.repartitionByRange(*_shared_key(measures.values()), *order.sort_keys())
     sliced = stage(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
     parts = list(dict.fromkeys(part for measure in measures.values() for part in _parts(measure).values()))
-    bounded = [part for part in parts if part.span.first is not None]
+    timelines = list(dict.fromkeys(part.timeline for part in parts))
     carried = {part: f"_carried_{index}" for index, part in enumerate(parts) if part.span.first is None}
-
-    work = sliced.withColumn(_BORROWED, F.lit(False))
-    if bounded:
-        work = work.unionByName(_borrowed_rows(sliced, timeline, bounded), allowMissingColumns=True)
+    work = sliced.withColumns({_HANDED_FOR: F.lit(None).cast("int"), _HOLDS_TOTALS: F.lit(False)})
+    for number, timeline in enumerate(timelines):
+        bounded = [part for part in parts if part.timeline == timeline and part not in carried]
+        totals = {part: name for part, name in carried.items() if part.timeline == timeline}
+        handed = [_borrowed_rows(sliced, timeline, bounded)] if bounded else []
+        handed += [_totals_of_other_slices(sliced, timeline, totals)] if totals else []
+        for more in handed:
+            work = work.unionByName(more.withColumn(_HANDED_FOR, F.lit(number)), allowMissingColumns=True)
     # Placing slices by number gives each its own task, where hashing would pile some up.
     work = work.repartitionById(len(sliced.inputFiles()), _SLICE)
-    if carried:
-        work = _with_other_slices(work, sliced, timeline, carried)
+    takes_part = {timeline: f"_takes_part_{number}" for number, timeline in enumerate(timelines)}
+    marks = {name: F.coalesce(_HANDED_FOR, F.lit(number)) == number for number, name in enumerate(takes_part.values())}
+    work = work.withColumns(marks)
 
     def across_slices(part: Measure) -> Column:
-        local = _over_slice(part)
-        return _merge(part.statistic, F.col(carried[part]), local) if part in carried else local
+        return _over_slices(part, takes_part[part.timeline], carried.get(part))
 
     work = work.withColumns({name: _evaluate(measure, across_slices) for name, measure in measures.items()})
-    return work.where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED, *carried.values())
+    return work.where(F.isnull(_HANDED_FOR)).drop(_SLICE, _HANDED_FOR, _HOLDS_TOTALS, *marks, *carried.values())
+
+
+def _over_slices(part: Measure, takes_part: str, carried: str | None) -> Column:
+    """A statistic from one slice and the rows handed to it. Borrowed rows count only in bounded spans."""
+    is_own = F.isnull(_HANDED_FOR)
+    # The row of totals comes last, where it takes no place in a span of rows.
+    order = part.timeline.sort_keys() if part.span.by_value else [F.col(_HOLDS_TOTALS), *part.timeline.sort_keys()]
+    window = Window.partitionBy(*part.timeline.key, _SLICE, takes_part).orderBy(*order)
+    if carried is None:
+        return _AGGREGATES[part.statistic](part.column).over(part.span.frame(window))
+    if part.statistic == "rank":
+        local = F.rank().over(window) - F.count_if(~is_own).over(part.span.frame(window))
+    else:
+        local = _AGGREGATES[part.statistic](F.when(is_own, F.col(part.column))).over(part.span.frame(window))
+    return _merge(part.statistic, F.max(carried).over(WHOLE_GROUP.frame(window)), local)
 
 
 def _borrowed_rows(sliced: DataFrame, timeline: Timeline, parts: list[Measure]) -> DataFrame:
@@ -244,15 +280,13 @@ def _borrowed_rows(sliced: DataFrame, timeline: Timeline, parts: list[Measure])
     nearest = F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(slices_before))), 1, reach)
     return (
         tails.withColumn("_nearest", nearest)
-        .select(*timeline.key, _SLICE, F.lit(True).alias(_BORROWED), F.inline("_nearest"))
+        .select(*timeline.key, _SLICE, F.lit(False).alias(_HOLDS_TOTALS), F.inline("_nearest"))
         .drop("_from_end")
     )
 
 
-def _with_other_slices(
-    work: DataFrame, sliced: DataFrame, timeline: Timeline, carried: Mapping[Measure, str]
-) -> DataFrame:
-    """Attach to each row what the group's other slices contribute to open-ended spans."""
+def _totals_of_other_slices(sliced: DataFrame, timeline: Timeline, carried: Mapping[Measure, str]) -> DataFrame:
+    """For each slice of a group, one row with what the group's other slices contribute to open-ended spans."""
     slices = Window.partitionBy(*timeline.key).orderBy(_SLICE)
     totals, others = [], []
     for part, name in carried.items():
@@ -263,17 +297,8 @@ def _with_other_slices(
             contribution = _merge(part.statistic, contribution, combined.over(Span(1, None).frame(slices)))
         totals.append(total.alias(name))
         others.append(contribution.alias(name))
-
-    # Each boundary between slices cuts at most one group, so this has at most two rows per
-    # shuffle partition, whatever the size of the data. Struct keys match on nulls too.
-    place = F.struct(*timeline.key, _SLICE).alias("_place")
-    cut_groups = (
-        sliced.groupBy(*timeline.key, _SLICE)
-        .agg(*totals)
-        .select(place, *others, F.count("*").over(WHOLE_GROUP.frame(slices)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
-    return work.select("*", place).join(F.broadcast(cut_groups), "_place", "left").drop("_place", "_slices")
+    own_totals = sliced.groupBy(*timeline.key, _SLICE).agg(*totals)
+    return own_totals.select(*timeline.key, _SLICE, F.lit(True).alias(_HOLDS_TOTALS), *others)
 
 
 def _merge(statistic: str, left: Column, right: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Single history features of drivers, one row per race and driver, for use on their own."""
+"""Single history features of drivers, one row per race and driver, for use on their own.
+
+Where a job takes ``fill``, that is the value without history; none leaves it null.
+"""
 
 from __future__ import annotations
 
@@ -39,17 +42,22 @@ def prior_grid_average(spark: SparkSession, data_dir: str, races: int = FORM_RAC
     return driver_form.grid_form(RaceFacts.read(spark, data_dir), races, min_races)
 
 
-def prior_laps_led(spark: SparkSession, data_dir: str, races: int = FORM_RACES, min_races: int = 1) -> DataFrame:
+def prior_laps_led(
+    spark: SparkSession, data_dir: str, races: int = FORM_RACES, min_races: int = 1, fill: int | None = 0
+) -> DataFrame:
     """The laps that each driver led over the races before each race."""
-    history = RaceFacts.read(spark, data_dir).entry_history({"prior_laps_led": driver_form.laps_led(races, min_races)})
-    return history.select(*ENTRY, "prior_laps_led")
+    measures = {"prior_laps_led": driver_form.laps_led(races, min_races, fill)}
+    return RaceFacts.read(spark, data_dir).entry_history(measures).select(*ENTRY, *measures)
 
 
-def prior_points(spark: SparkSession, data_dir: str, races: int = FORM_RACES, min_races: int = 1) -> DataFrame:
+def prior_points(
+    spark: SparkSession, data_dir: str, races: int = FORM_RACES, min_races: int = 1, fill: int | None = 0
+) -> DataFrame:
     """Each driver's recent points before each race: as the training table has them, and plainly summed."""
     facts = RaceFacts.read(spark, data_dir)
-    plain = {"prior_points_plain": driver_form.points(races, min_races)}
-    history = add_history(driver_form.result_form(facts, races), plain, facts.long_careers("results", "driver_id"))
+    plain = {"prior_points_plain": driver_form.points(races, min_races, fill)}
+    form = driver_form.result_form(facts, races, fill=fill)
+    history = add_history(form, plain, facts.long_careers("results", "driver_id"))
     return history.select(*ENTRY, "prior_points", *plain)
 
 
@@ -61,10 +69,15 @@ def prior_qualifying_average(
 
 
 def prior_dnf_rate(
-    spark: SparkSession, data_dir: str, races: int = FORM_RACES, min_races: int = 1, finished: str = FINISHED
+    spark: SparkSession,
+    data_dir: str,
+    races: int = FORM_RACES,
+    min_races: int = 1,
+    finished: str = FINISHED,
+    fill: int | None = 0,
 ) -> DataFrame:
     """Each driver's DNF rate before each race, over the whole career and over the last results."""
-    form = driver_form.result_form(RaceFacts.read(spark, data_dir), races, min_races, finished)
+    form = driver_form.result_form(RaceFacts.read(spark, data_dir), races, min_races, finished, fill)
     return form.select(*ENTRY, "prior_dnf_rate", F.col("recent_dnf_rate").alias(f"last{races}_dnf_rate"))
 
 
@@ -97,41 +110,42 @@ def circuit_prior_best_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     return circuit_records.best_lap(RaceFacts.read(spark, data_dir))
 
 
-def circuit_prior_driver_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def circuit_prior_driver_record(spark: SparkSession, data_dir: str, fill: int | None = 0) -> DataFrame:
     """Each driver's wins and starts at a circuit before each race there."""
-    measures = circuit_records.driver_record()
+    measures = circuit_records.driver_record(fill)
     return RaceFacts.read(spark, data_dir).entry_history(measures).select(*ENTRY, "circuit_id", *measures)
 
 
 def circuit_laps_led_prior_years(
-    spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1
+    spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1, fill: int | None = 0
 ) -> DataFrame:
     """The laps that each driver led at a circuit in the previous years with lap data there."""
     facts = RaceFacts.read(spark, data_dir)
-    rows = circuit_records.with_recent_laps_led(facts.entries, facts, years, min_years)
+    rows = circuit_records.with_recent_years(facts.entries, facts.car_laps, facts, years, min_years, fill)
     return rows.select(*ENTRY, "circuit_laps_led_3y")
 
 
 def circuit_points_prior_years(
-    spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1
+    spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1, fill: int | None = 0
 ) -> DataFrame:
     """The points that each driver scored at a circuit in the previous years raced there."""
     facts = RaceFacts.read(spark, data_dir)
-    rows = circuit_records.with_recent_points(facts.entries, facts, years, min_years)
+    rows = circuit_records.with_recent_years(facts.entries, facts.results, facts, years, min_years, fill)
     return rows.select(*ENTRY, "circuit_points_3y")
 
 
 def circuit_history_before_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's wins, starts, laps and laps led at a race's circuit in all earlier years."""
     facts = RaceFacts.read(spark, data_dir)
-    return circuit_records.with_totals_before_year(facts.entries, facts).select(*ENTRY, *CIRCUIT_TOTALS)
+    history = facts.results.unionByName(facts.car_laps, allowMissingColumns=True)
+    return circuit_records.with_totals_before_year(facts.entries, history, facts).select(*ENTRY, *CIRCUIT_TOTALS)
 
 
-def official_standings_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def official_standings_features(spark: SparkSession, data_dir: str, fill: int | None = 0) -> DataFrame:
     """For each entry, the driver's and team's previous official position and top-three count."""
     facts = RaceFacts.read(spark, data_dir)
-    entries = championship.with_official_standing(facts.entries, facts, championship.DRIVERS)
-    return championship.with_official_standing(entries, facts, championship.TEAMS).select(
+    entries = championship.with_official_standing(facts.entries, facts, championship.DRIVERS, fill)
+    return championship.with_official_standing(entries, facts, championship.TEAMS, fill).select(
         *ENTRY,
         "constructor_id",
         "driver_top_three_standings",

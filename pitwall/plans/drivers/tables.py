@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pitwall.features import career_totals, driver_race_table, table_refresh
 from pitwall.features import driver_season_table as season_table
 from pitwall.features.driver_form import FORM_RACES
-from pitwall.features.facts import BY_ROUND, ENTRY, RaceFacts
+from pitwall.features.facts import BY_ROUND, ENTRY, RaceFacts, lap_totals
+from pitwall.functions.clock import utc_midnight
 from pitwall.operators.keyed import require_unique
 from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import save_csv, save_csv_by_year
@@ -22,45 +23,72 @@ __all__ = [
     "driver_full_history_table",
     "driver_race_feature_table",
     "driver_season_table",
+    "history_fill_audit",
     "race_weather_lookup",
     "refresh_feature_table",
 ]
 
+_DAILY_LAPS_SCHEMA = """
+    race_id bigint, driver_id bigint, loaded_on timestamp, lap_count bigint, laps_led bigint, best_lap_ms bigint"""
 
-def driver_race_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def driver_race_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fill: int | None = 0
+) -> DataFrame:
     """Save the driver-race training table as CSV: names, 21 history features and the final position.
 
     Rows are written in calendar order. Nothing is replaced unless there is exactly one row per
-    race and driver.
+    race and driver. Counts and sums without any history take ``fill``, or stay null without one.
     """
-    table = stage(driver_race_table.build(RaceFacts.read(spark, data_dir)), "driver-race-table")
+    table = stage(driver_race_table.build(RaceFacts.read(spark, data_dir), fill), "driver-race-table")
     require_unique(table, ENTRY)
     ordered = table.orderBy(*map(F.asc_nulls_last, (*BY_ROUND, "driver_id")))
     return save_and_describe(ordered, f"{output_folder(spark, output_dir)}/driver_race_table", save_csv)
 
 
+def history_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and zero-filled feature of the driver-race table: fills against true zeros, and the mean's shift."""
+    table = driver_race_table.build(RaceFacts.read(spark, data_dir), fill=None).dropna(subset="race_year")
+    values = table.unpivot("race_year", list(driver_race_table.FILLED_FEATURES), "feature", "value")
+    return values.groupBy("race_year", "feature").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("filled_rows"),
+        F.count_if(F.col("value") == 0).alias("true_zero_rows"),
+        F.avg(F.coalesce("value", F.lit(0))).alias("mean_with_fills"),
+        F.avg("value").alias("mean_without_fills"),
+    )
+
+
 def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str, since: str) -> DataFrame:
     """Bring the stored driver-race table up to date with results and laps loaded ``since`` an instant.
 
     The first run builds the whole table. An earlier ``since`` than needed costs only time.
     """
-    archive = Archive(spark, data_dir)
-    is_new = F.col("loaded_at") >= F.lit(since).cast("timestamp")
-    return merge_arrivals(archive, archive["results"].where(is_new), archive["lap_times"].where(is_new), output_dir)
+    return merge_arrivals(Archive(spark, data_dir), since, output_dir)
 
 
-def merge_arrivals(archive: Archive, new_results: DataFrame, new_laps: DataFrame, output_dir: str) -> DataFrame:
-    """Upsert all that the new rows change, and return the stored table.
+def merge_arrivals(archive: Archive, since: str, output_dir: str) -> DataFrame:
+    """Upsert all that the rows loaded ``since`` an instant change, and return the stored table.
 
     ``change_kind`` tells whether this run ``inserted`` or ``updated`` a row or left it ``unchanged``.
+    Lap totals are stored per entry and day of loading, so laps from before that day are never read again.
     """
     schema = f"{driver_race_table.SCHEMA}, change_kind string, changed_in int"
     table = KeyedTable(archive.spark, f"{output_dir}/driver_race_table_current", ENTRY, schema)
     latest = table.latest_version()
-    if latest is None:
-        version, changes = 0, driver_race_table.build(RaceFacts(archive)).withColumn("change_kind", F.lit("inserted"))
+    version, instant = 0 if latest is None else latest + 1, F.lit(since).cast("timestamp")
+
+    daily_laps = KeyedTable(archive.spark, f"{output_dir}/lap_totals", (*ENTRY, "loaded_on"), _DAILY_LAPS_SCHEMA)
+    laps = archive["lap_times"].where(F.col("loaded_at") >= utc_midnight(instant)) if version else archive["lap_times"]
+    daily_laps.upsert(version, lap_totals(laps, utc_midnight(F.col("loaded_at")).alias("loaded_on")))
+    sums = (F.sum(name).alias(name) for name in ("lap_count", "laps_led"))
+    facts = RaceFacts(archive, daily_laps.read().groupBy(*ENTRY).agg(*sums, F.min("best_lap_ms").alias("best_lap_ms")))
+
+    if version:
+        new_results = archive["results"].where(F.col("loaded_at") >= instant)
+        changes = table_refresh.changed_rows(table, facts, new_results, daily_laps.written_in(version))
     else:
-        version, changes = latest + 1, table_refresh.changed_rows(table, archive, new_results, new_laps)
+        changes = driver_race_table.build(facts).withColumn("change_kind", F.lit("inserted"))
     table.upsert(version, changes.withColumn("changed_in", F.lit(version)))
     change_kind = F.when(F.col("changed_in") == version, F.col("change_kind")).otherwise("unchanged")
     return table.read().withColumn("change_kind", change_kind).drop("changed_in")
@@ -76,10 +104,11 @@ def driver_season_table(
 ) -> DataFrame:
     """Save the driver table as CSV: weather, circuit history, form and standings before each race.
 
-    The years that are built replace their earlier rows. Other years stay, and are returned too.
+    Every year in the range replaces its earlier rows, even if it now has none. Other years stay, and
+    are returned too.
     """
     table = season_table.build(Archive(spark, data_dir), first_year, last_year, races)
-    save = partial(save_csv_by_year, year="race_year", keep_other_years=True)
+    save = partial(save_csv_by_year, year="race_year", first_year=first_year, last_year=last_year)
     return save_and_describe(table, f"{output_folder(spark, output_dir)}/driver_season_table", save)
 
 

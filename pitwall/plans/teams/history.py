@@ -23,9 +23,9 @@ def team_rank_before_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return championship.team_ranks(RaceFacts.read(spark, data_dir))
 
 
-def circuit_prior_team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def circuit_prior_team_wins(spark: SparkSession, data_dir: str, fill: int | None = 0) -> DataFrame:
     """Each constructor's wins at a circuit before each race there."""
-    return circuit_records.team_wins(RaceFacts.read(spark, data_dir)).drop("race_year")
+    return circuit_records.team_wins(RaceFacts.read(spark, data_dir), fill).drop("race_year")
 
 
 def circuit_prior_team_wins_by_car(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def circuit_prior_team_wins_by_car(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def circuit_team_wins_prior_years(
-    spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1
+    spark: SparkSession, data_dir: str, years: int = RECENT_YEARS, min_years: int = 1, fill: int | None = 0
 ) -> DataFrame:
     """Each constructor's wins at a circuit in its previous winning years and previous years raced."""
     facts = RaceFacts.read(spark, data_dir)
     teams = facts.entries.select(*TEAM_ENTRY, "circuit_id", "race_year").distinct()
-    rows = circuit_records.with_recent_team_wins(teams, facts, years, min_years)
+    rows = circuit_records.with_recent_team_wins(teams, facts.entries, facts, years, min_years, fill)
     return rows.select(*TEAM_ENTRY, "team_circuit_wins_3y", "raced_years_wins")
 
 

@@ -107,7 +107,7 @@ def cleaned_rows(archive: Archive, tables_dir: str | None) -> DataFrame:
     """The cleaned table as saved in ``tables_dir``, or else freshly built."""
     if tables_dir:
         return archive.spark.read.schema(CLEAN_SCHEMA).parquet(f"{tables_dir}/{CLEAN_TABLE}")
-    return constructor_tables.clean_table(merged_rows(archive, None))
+    return stage(constructor_tables.clean_table(merged_rows(archive, None)), CLEAN_TABLE)
 
 
 def saved_tables(spark: SparkSession, data_dir: str, tables_dir: str | None) -> str:

@@ -43,7 +43,8 @@ def next_race_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     # Past and upcoming entries get their state in one pass; only past ones have a label.
     past = facts.results.select("result_id", *ENTRY, driver_season_table.label().alias(label))
     entries = past.unionByName(season_state.upcoming_entries(facts), allowMissingColumns=True)
-    rows = stage(season_state.with_state_before_race(entries, facts).fillna(0, STATE_COLUMNS), "season-state")
+    state = season_state.state_before_race(season_state.season_rows(facts), facts)
+    rows = stage(season_state.with_state(entries, state, facts).fillna(0, STATE_COLUMNS), "season-state")
     inputs = Inputs(dict.fromkeys(STATE_COLUMNS, 0))
     model = fit_model(FORECASTER, inputs, rows.where(F.isnotnull(label)), ["result_id"], label)
     forecast = _predicted_order(model, rows.where(F.isnull(label)), STATE_COLUMNS)

@@ -5,12 +5,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.features import championship, circuit_records, driver_form, driver_race_table, season_state
+from pitwall.features import driver_season_table as season_table
 from pitwall.features.facts import ENTRY, RaceFacts
+from pitwall.operators import history
 from pitwall.plain_sql import plain_sql
-from pitwall.plans.drivers.tables import driver_race_feature_table, driver_season_table, refresh_feature_table
+from pitwall.plans.drivers.tables import (
+    driver_race_feature_table,
+    driver_season_table,
+    history_fill_audit,
+    refresh_feature_table,
+)
+from pitwall.sources.archive import Archive
 from pitwall.sources.keyed_table import KeyedTable
+from pitwall.sources.schemas import TABLES
+from pitwall.sources.storage import stage
 from tests.messy_archive import messy_tables
-from tests.support import archive_of, assert_same_rows, run_sql, values, write_archive
+from tests.support import (
+    archive_of,
+    assert_same_rows,
+    data_dir,
+    run_sql,
+    settings,
+    splitting_groups_over,
+    values,
+    write_archive,
+)
 
 
 def one_career(spark, *results, years=None):
@@ -45,7 +64,7 @@ def test_a_team_does_not_see_its_other_cars_win_in_the_same_race(spark):
 
 def test_previous_years_need_not_be_consecutive(spark):
     facts = one_career(spark, *({"position_order": place} for place in (1, 2, 2, 1)), years=[2001, 2003, 2004, 2009])
-    wins = circuit_records.with_recent_team_wins(facts.team_entries, facts, years=2)
+    wins = circuit_records.with_recent_team_wins(facts.team_entries, facts.entries, facts, years=2)
     assert values(wins, "team_circuit_wins_3y", "race_id") == [0, 0, 0, 1]
     assert values(wins, "raced_years_wins", "race_id") == [0, 1, 1, 0]
 
@@ -93,6 +112,52 @@ def test_the_training_table_is_written_in_calendar_order_and_replaced_by_a_rerun
     assert order == sorted(order) and len(set(map(tuple, order))) == len(order)
 
 
+def test_fills_are_told_from_true_zeros(spark, tmp_path):
+    archive = one_career(spark, {"position_order": 1}, {}, {"position_order": 1}, years=[2020, 2020, 2021]).archive
+    tables = {name: [row.asDict() for row in archive[name].collect()] for name in TABLES}
+    standing = {"driver_id": 1, "standings_points": 0.0, "standings_position": 4}
+    tables["driver_standings"] = [{"race_id": race, **standing} for race in (1, 2)]
+    folder = write_archive(spark, tmp_path, **tables)
+    audit = {(year, feature): tuple(rest) for year, feature, *rest in history_fill_audit(spark, folder).collect()}
+    assert len(audit) == 24
+    assert audit[2020, "prior_laps_led"] == audit[2020, "driver_top_three_standings"] == (2, 1, 1, 0, 0)
+    assert audit[2020, "circuit_wins"] == audit[2020, "team_circuit_wins"] == (2, 1, 0, 0.5, 1)
+    assert audit[2020, "driver_previous_standing"] == (2, 1, 0, 2, 4)
+    assert (audit[2021, "circuit_points_3y"], audit[2021, "team_circuit_wins_3y"]) == ((1, 0, 1, 0, 0), (1, 0, 0, 1, 1))
+    for feature in ("prior_points", "circuit_laps_led_3y", "team_previous_standing", "driver_top_three_standings"):
+        assert audit[2021, feature] == (1, 1, 0, 0, None)
+
+
+@pytest.mark.parametrize(("module", "most_shuffles"), [(driver_race_table, 28), (season_table, 14)])
+def test_the_tables_share_their_shuffles_and_read_laps_and_results_once(spark, monkeypatch, module, most_shuffles):
+    parts, archive = [], Archive(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(module, "stage", lambda rows, label: parts.append(rows) or stage(rows, label))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        parts.append(module.build(archive if module is season_table else RaceFacts(archive)))
+        plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in parts)
+    assert plans.count("Exchange ") <= most_shuffles
+    scans = [line for line in plans.splitlines() if "FileScan" in line]
+    assert [sum(f"/{name}.parquet" in scan for scan in scans) for name in ("lap_times", "results")] == [1, 1]
+
+
+def test_hot_histories_are_sliced_once_per_order(spark, monkeypatch):
+    sliced = []
+    monkeypatch.setattr(history, "stage", lambda rows, label: sliced.append(label) or stage(rows, label))
+    with splitting_groups_over(spark, 100):
+        table = driver_race_table.build(RaceFacts.read(spark, data_dir("sf0.01")))
+        assert_same_rows(table, run_sql(plain_sql("driver_race_feature_table"), data_dir("sf0.01")))
+    assert len(sliced) == 4
+
+
+def test_a_year_whose_results_are_withdrawn_loses_its_rows(spark, messy_dir, tmp_path):
+    before = driver_season_table(spark, messy_dir, str(tmp_path)).groupBy("race_year").count().collect()
+    tables = messy_tables()
+    withdrawn = {race["race_id"] for race in tables["races"] if race["race_year"] == 2024}
+    tables["results"] = [row for row in tables["results"] if row["race_id"] not in withdrawn]
+    after = driver_season_table(spark, write_archive(spark, tmp_path / "archive", **tables), str(tmp_path), 2024, 2024)
+    assert [year for year, _ in set(before) ^ set(after.groupBy("race_year").count().collect())] == [2024]
+
+
 def test_years_built_apart_and_again_equal_one_run(spark, messy_dir, tmp_path):
     assert driver_season_table(spark, messy_dir, str(tmp_path), 1990, 1991).isEmpty()
     for first, last in ((2023, None), (None, 2022), (2022, 2023)):
@@ -116,7 +181,9 @@ def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monk
     before = rows_by_entry(folder)
     assert refresh_feature_table(spark, folder, output, since.isoformat()).count() == len(before)
 
-    write_archive(spark, folder, **fed)
+    # The laps of the first build are taken away, to show that a refresh doesn't read them.
+    new_laps = [row for row in fed["lap_times"] if row["loaded_at"] >= since]
+    write_archive(spark, folder, results=fed["results"], lap_times=new_laps)
     upsert = KeyedTable.upsert
 
     def fail_while_writing(table, version, _):
@@ -127,6 +194,7 @@ def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monk
         refresh_feature_table(spark, folder, output, since.isoformat())
 
     refreshed = refresh_feature_table(spark, folder, output, since.isoformat()).toArrow()
+    write_archive(spark, folder, **fed)
     assert_same_rows(refreshed.drop("change_kind"), run_sql(plain_sql("driver_race_feature_table"), folder))
     kinds = {(row["race_id"], row["driver_id"]): row["change_kind"] for row in refreshed.to_pylist()}
     assert set(kinds.values()) == {"inserted", "updated", "unchanged"}
