@@ -46,9 +46,9 @@ def weather_request(meeting_key: str) -> Column:
     return F.concat(F.lit("meeting_key="), F.col(meeting_key).cast("string"))
 
 
-def weather_records(meeting_records: DataFrame, counting_weather: DataFrame) -> DataFrame:
-    """The weather records of all listed meetings, each with its meeting and its ``response_id``."""
-    meetings = latest_records(meeting_records, ["meeting_key"]).select(
+def listed_meetings(meeting_records: DataFrame) -> DataFrame:
+    """One row per meeting, with the ``params`` of its weather request."""
+    return latest_records(meeting_records, ["meeting_key"]).select(
         weather_request("meeting_key").alias("params"),
         "meeting_key",
         F.col("year").alias("meeting_year"),
@@ -56,6 +56,10 @@ def weather_records(meeting_records: DataFrame, counting_weather: DataFrame) ->
         "country_name",
         "location",
     )
+
+
+def weather_records(meetings: DataFrame, counting_weather: DataFrame) -> DataFrame:
+    """The weather records of the :func:`listed_meetings`, each with its meeting and its ``response_id``."""
     # Responses are joined while still packed. The hint rules out a broadcast, because Spark's
     # size estimates know nothing of how many records a body unpacks into.
     listed = counting_weather.join(meetings.hint("merge"), "params")

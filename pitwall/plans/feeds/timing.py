@@ -10,20 +10,21 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.features import timing_feed
+from pitwall.features import race_dynamics, timing_feed
 from pitwall.features.timing_feed import WEATHER_ENDPOINTS, WEATHER_SCHEMA
 from pitwall.functions.numeric import within
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import read_saved_csv, save_csv_by_year, write_csv
 from pitwall.sources.reports import log, save_and_describe, save_report, small_table
-from pitwall.sources.responses import counting_records, counting_responses, skipped_responses, text_records
-from pitwall.sources.storage import exists, list_names, output_folder, stage, touch
+from pitwall.sources.responses import counting_records, counting_responses, has_records, skipped_responses, text_records
+from pitwall.sources.storage import exists, list_names, output_folder, save_table, stage, touch
 
 __all__ = [
     "session_calendar",
     "session_feed_export",
     "session_laps_table",
+    "session_race_dynamics",
     "skipped_response_report",
     "weather_archive_backfill",
 ]
@@ -45,6 +46,12 @@ def session_laps_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     return save_and_describe(laps, f"{output_folder(spark, output_dir)}/session_laps")
 
 
+def session_race_dynamics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every lap record with its tyres, track conditions, gap to the leader and passes."""
+    laps = race_dynamics.lap_dynamics(Archive(spark, data_dir)["api_responses"])
+    return save_and_describe(laps, f"{output_folder(spark, output_dir)}/session_race_dynamics")
+
+
 def weather_archive_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -54,36 +61,40 @@ def weather_archive_backfill(
 ) -> DataFrame:
     """Save all weather records with their meetings as CSV, year by year, and return the archive.
 
-    A finished year is marked with a fingerprint of its records. A later run skips the years whose
-    records are still the same, so it resumes after a stop and also picks up corrections.
+    A finished year is marked with a fingerprint of its meetings and of the ids of their responses. A
+    later run opens only the bodies of years whose fingerprint is new, so it resumes after a stop and
+    also picks up corrections. Responses without records are listed under ``weather_skipped``.
     """
     folder = output_folder(spark, output_dir)
-    path = f"{folder}/weather_archive"
-    responses = Archive(spark, data_dir)["api_responses"].where(F.col("endpoint").isin(*WEATHER_ENDPOINTS))
-    log.info("Skipped responses: %s", dict(skipped_responses(responses).groupBy("reason").count().collect()))
-
+    path, responses = f"{folder}/weather_archive", Archive(spark, data_dir)["api_responses"]
+    listings, weather = (responses.where(F.col("endpoint") == endpoint) for endpoint in WEATHER_ENDPOINTS)
     in_range = within("meeting_year", first_year, last_year)
-    meetings, weather = counting_records(responses, "meetings"), counting_responses(responses, "weather")
-    records = timing_feed.weather_records(meetings, weather).drop("response_id")
-    records = stage(records.where(in_range).sortWithinPartitions("meeting_year"), "weather")
+    meetings = stage(timing_feed.listed_meetings(counting_records(listings, "meetings")).where(in_range), "meetings")
+    answered = meetings.join(weather, "params")
 
     # Saved years take part too, so that one whose meetings were all withdrawn ends up empty.
     saved = small_table(spark, zip(list_names(spark, path)), "name string").where(F.col("name").startswith("year="))
     saved_years = saved.select(F.substring_index("name", "=", -1).try_cast("int").alias("meeting_year"))
-    hashes = records.select("meeting_year", F.xxhash64(F.to_json(F.struct("*"))).alias("hash"))
-    years = hashes.unionByName(saved_years.where(in_range), allowMissingColumns=True)
-    fingerprints = dict(years.groupBy("meeting_year").agg(F.hex(F.bit_xor("hash"))).collect())
+    hashes = answered.withColumn("hash", F.xxhash64(F.to_json(F.struct(*meetings.columns, "response_id"))))
+    years = hashes.select("meeting_year", "hash").unionByName(saved_years.where(in_range), allowMissingColumns=True)
+    fingerprints = years.groupBy("meeting_year").agg(F.hex(F.bit_xor("hash"))).collect()
+    markers = {year: f"{path}/{_year_folder(year)}/_complete-{mark or 'empty'}" for year, mark in fingerprints}
 
     def save_year(year: int | None) -> None:
-        year_folder = f"{path}/year={'unknown' if year is None else year}"
-        marker = f"{year_folder}/_complete-{fingerprints[year] or 'empty'}"
-        if not exists(spark, marker):
-            write_csv(records.where(F.col("meeting_year").eqNullSafe(year)), year_folder)
-            touch(spark, marker)
+        own = stage(answered.where(F.col("meeting_year").eqNullSafe(year)).select(*weather.columns), "weather")
+        save_table(skipped_responses(own), f"{folder}/weather_skipped/{_year_folder(year)}")
+        counting, year_folder = counting_responses(own, "weather"), f"{path}/{_year_folder(year)}"
+        if exists(spark, year_folder) or not counting.where(has_records()).isEmpty():
+            write_csv(timing_feed.weather_records(meetings, counting).drop("response_id"), year_folder)
+            touch(spark, markers[year])
             log.info("Saved %s", year_folder)
 
-    run_concurrently(spark, save_year, fingerprints)
-    return read_saved_csv(spark, path, WEATHER_SCHEMA) if fingerprints else records
+    steps = [partial(save_year, year) for year, marker in markers.items() if not exists(spark, marker)]
+    steps.append(partial(save_table, skipped_responses(listings), f"{folder}/weather_skipped/year=all"))
+    run_concurrently(spark, lambda step: step(), steps)
+    if not exists(spark, path):
+        return small_table(spark, [], WEATHER_SCHEMA)
+    return read_saved_csv(spark, path, WEATHER_SCHEMA)
 
 
 def session_feed_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,6 +127,10 @@ def skipped_response_report(spark: SparkSession, data_dir: str, output_dir: str
     return save_report(skipped, output_folder(spark, output_dir), "skipped_responses")
 
 
+def _year_folder(year: int | None) -> str:
+    return f"year={'unknown' if year is None else year}"
+
+
 def _fields_by_endpoint(parsed: DataFrame) -> dict[str, list[str]]:
     found = parsed.select("endpoint", F.explode("fields")).distinct().take(MAX_EXPORTED_FIELDS + 1)
     if len(found) > MAX_EXPORTED_FIELDS:

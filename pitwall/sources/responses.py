@@ -39,6 +39,11 @@ RECORD_SCHEMAS = {
         duration_sector_2 double, duration_sector_3 double, st_speed double,
         is_pit_out_lap boolean, segments_sector_1 array<int>""",
     "drivers": "session_key bigint, driver_number int, full_name string, team_name string",
+    "stints": """
+        session_key bigint, driver_number int, lap_start int, lap_end int, compound string,
+        tyre_age_at_start int""",
+    "intervals": "session_key bigint, driver_number int, date timestamp, gap_to_leader double",
+    "overtakes": "session_key bigint, date timestamp, overtaking_driver_number int, overtaken_driver_number int",
 }
 
 
@@ -47,6 +52,11 @@ def is_usable() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK) & is_array_of_objects("body")
 
 
+def has_records() -> Column:
+    """Whether a usable response's array holds anything."""
+    return F.col("body").contains("{")
+
+
 def counting_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
     """The latest usable response of each request. Naming an endpoint spares parsing the others."""
     key = REQUEST
@@ -61,7 +71,7 @@ def skipped_responses(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed")
         .when(~is_array_of_objects("body"), "malformed")
-        .when(~F.col("body").contains("{"), "empty")
+        .when(~has_records(), "empty")
     )
     return responses.select("response_id", *REQUEST, "http_status", reason.alias("reason")).dropna(subset="reason")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.features.timing_feed import WEATHER_ENDPOINTS, WEATHER_SCHEMA, weather_records, weather_request
+from pitwall.features import timing_feed
+from pitwall.features.timing_feed import WEATHER_ENDPOINTS, WEATHER_SCHEMA, weather_request
 from pitwall.operators.keyed import restrict
 from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.responses import RECORD_SCHEMAS, REQUEST, counting_responses, skipped_responses, typed_records
@@ -53,8 +54,8 @@ def stream_weather_archive(
             .distinct()
         )
         requests = touched.select(F.lit("weather").alias("endpoint"), weather_request("meeting_key").alias("params"))
-        records = weather_records(restrict(listings.read(), touched), counting.read(keys=requests))
-        archive.upsert(version, records, replacing=touched)
+        meetings = timing_feed.listed_meetings(restrict(listings.read(), touched))
+        archive.upsert(version, timing_feed.weather_records(meetings, counting.read(keys=requests)), replacing=touched)
 
     responses = read_landed(spark, landing_dir, TABLES["api_responses"], files_per_batch)
     run_batches(responses.where(F.col("endpoint").isin(*WEATHER_ENDPOINTS)), store, folder, interval)

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from pitwall.plans.feeds import timing
-from tests.support import write_archive
+from tests.support import splitting_groups_over, write_archive
 
 
 def land(spark, folder, *answers):
@@ -50,8 +50,11 @@ def test_a_stopped_backfill_resumes_without_redoing_finished_years(spark, tmp_pa
         patch.setattr(timing, "touch", stop_in_2024)
         backfill(spark, tmp_path, TWO_YEARS)
     finished = list(tmp_path.glob("weather_archive/year=2023/part-*"))
+    opened, parse = [], timing.counting_responses
+    monkeypatch.setattr(timing, "counting_responses", lambda rows, name: opened.append(rows) or parse(rows, name))
     assert backfill(spark, tmp_path, TWO_YEARS) == [(2023, 1, 0, 10), (2023, 1, 1, 10), (2024, 2, 0, None)]
     assert finished and all(part.exists() for part in finished)
+    assert [row.params for rows in opened for row in rows.collect()] == ["meeting_key=2"]
 
 
 def test_a_later_backfill_follows_corrections_within_its_years(spark, tmp_path):
@@ -64,7 +67,36 @@ def test_a_later_backfill_follows_corrections_within_its_years(spark, tmp_path):
 
 def test_without_records_no_archive_is_written(spark, tmp_path):
     assert backfill(spark, tmp_path, TWO_YEARS[:2]) == []
+    assert backfill(spark, tmp_path, [*TWO_YEARS[:2], ("weather", "meeting_key=1", []), ("meetings", "", {})]) == []
     assert not (tmp_path / "weather_archive").exists()
+    skipped = spark.read.parquet(f"{tmp_path}/weather_skipped").select("response_id", "reason")
+    assert sorted(skipped.collect()) == [(2, "empty"), (3, "malformed")]
+
+
+@pytest.mark.parametrize("hot_rows", [500_000, 1])
+def test_each_lap_gets_its_tyres_conditions_gap_and_passes(spark, tmp_path, hot_rows):
+    def feed(endpoint, names, *rows):
+        records = [{"session_key": 1, "driver_number": 7, **dict(zip(names.split(), row))} for row in rows]
+        return endpoint, "", records
+
+    first, second, third = (f"2024-05-05T12:0{minute}:00Z" for minute in range(3))
+    timed = [(1, first, 60), (2, second, 60.5), (3, third, None), (4, None, 9)]
+    passes = [(second, 7, 8), (second, 7, 8), (third, 9, 7)]
+    answers = [
+        feed("laps", "lap_number date_start lap_duration", *timed),
+        feed("stints", "lap_start lap_end compound tyre_age_at_start", (1, 2, "SOFT", 3), (2, 3, "HARD", 0)),
+        feed("weather", "date track_temperature rainfall", (second, 30, 1), (second, 31, None), (None, 99, 1)),
+        feed("intervals", "date gap_to_leader driver_number", (first, 1.5), (third, "+1 LAP"), (second, 9.0, 8)),
+        feed("overtakes", "date overtaking_driver_number overtaken_driver_number", *passes),
+    ]
+    with splitting_groups_over(spark, hot_rows):
+        laps = timing.session_race_dynamics(spark, land(spark, tmp_path, *answers)).orderBy("lap_number").collect()
+    assert [lap[-7:] for lap in laps] == [
+        ("SOFT", 3, None, None, 1.5, 0, 0),
+        ("HARD", 0, 31, None, 1.5, 1, 1),
+        ("HARD", 1, 31, None, None, None, None),
+        (None,) * 7,
+    ]
 
 
 def test_exported_values_survive_as_text(spark, tmp_path):
