@@ -81,9 +81,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "output")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return what was stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -105,13 +105,13 @@ def replace_partitions(
             rows.drop(column).limit(0).write.save(folder, mode="overwrite", **options)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
+def stage(rows: DataFrame, label: str, **options: object) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with any ``options`` for the Parquet writer.
 
     Unlike a cache, the table outlives lost executors, has a known size for join planning and
     lets each reader scan only the columns it needs.
     """
-    return save_table(rows, scratch_path(rows.sparkSession, label))
+    return save_table(rows, scratch_path(rows.sparkSession, label), **options)
 
 
 def save_document(spark: SparkSession, document: dict, path: str) -> None:
