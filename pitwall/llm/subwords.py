@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pitwall.llm.batches import Words, bytes_of, hash_strings, offsets_of, owners_of, window_hashes
+from pitwall.llm.batches import Words, bytes_of, hash_strings, offsets_of, window_hashes
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
