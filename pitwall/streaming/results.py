@@ -13,6 +13,7 @@ from pitwall.operators.keyed import first_per_group, top_per_group
 from pitwall.sources.archive import Archive
 from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.schemas import TABLES
+from pitwall.sources.storage import save_table
 from pitwall.streaming.landing import read_landed, run_batches
 
 __all__ = ["stream_driver_form", "stream_driver_race_base", "stream_season_dnf_rate"]
@@ -47,11 +48,9 @@ def stream_driver_race_base(
 
     def store(version: int, entries: DataFrame) -> None:
         """Each batch tells by its own rows which drivers and teams are hot, and meets the names as they are now."""
-        facts = RaceFacts(Archive(spark, data_dir, results=entries.persist()))
-        try:
-            table.upsert(version, driver_race_table.with_names(entries, facts))
-        finally:
-            entries.unpersist()
+        arrived = save_table(entries, f"{folder}/latest_batch")
+        facts = RaceFacts(Archive(arrived.sparkSession, data_dir, results=arrived))
+        table.upsert(version, driver_race_table.with_names(arrived, facts))
 
     run_batches(first_entered, store, folder, interval)
     return table.read()
