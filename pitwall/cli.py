@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pitwall import plans, streaming
 from pitwall.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _OPTION_TYPES = {
     "int": {"type": int},
     "int | None": {"type": lambda text: None if text == "none" else int(text), "metavar": "NUMBER|none"},
@@ -29,7 +31,7 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """All jobs by name: the functions that the job modules list in ``__all__``."""
     found = {}
     for package in (plans, streaming):
@@ -39,10 +41,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pitwall", description="Features, checks and models for racing archives.")
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pitwall", description="Run a job, and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -61,8 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    """Run one of the ``available`` jobs, by default those of the racing archive."""
+    options = vars(build_parser(available).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pitwall").setLevel(logging.INFO)
