@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +35,13 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         if not exists(spark, f"{folder}/layout/_SUCCESS"):
             save_document(spark, {"buckets": buckets or shuffle_partitions(spark)}, f"{folder}/layout")
-        self._spark, self._table = spark, f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+        self._spark, self._location = spark, make_folder(spark, f"{folder}/digests")
         self._buckets = load_document(spark, f"{folder}/layout")["buckets"]
-        # Only a catalog can know about buckets, so a session declares the table over the files that are there.
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table} ({DIGEST} string, keep_id bigint, delivery string)
-            USING parquet CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self._buckets} BUCKETS
-            LOCATION {{location}}""",
-            location=make_folder(spark, f"{folder}/digests"),
-        )
 
     def entries(self) -> DataFrame:
         """The index as it is now: ``text_sha256``, ``keep_id`` and ``delivery``."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``text_sha256`` is not in the index."""
@@ -76,7 +71,8 @@ class DigestIndex:
         texts = stage(copies.totals(best=F.min(preference), group_size=F.count("*")), "texts")
 
         new = self.unseen(texts.select(DIGEST, "best.doc_id", F.lit(delivery)))
-        new.repartition(self._buckets, DIGEST).write.insertInto(self._table)
+        with self._as_table() as table:
+            new.repartition(self._buckets, DIGEST).write.insertInto(table)
 
         owners = texts.join(self.entries().hint("merge"), DIGEST)
         is_owner = (F.col("delivery") == delivery) & F.col("keep_id").eqNullSafe(F.col("doc_id"))
@@ -86,3 +82,18 @@ class DigestIndex:
     def deduplicate(self, documents: DataFrame, delivery: str) -> DataFrame:
         """Enter a delivery as :meth:`add` does, and return its kept documents unchanged."""
         return keep_once(documents, self.add(documents, delivery))
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Only a catalog can know about buckets, so the files are declared as an external table while needed."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"""CREATE TABLE {table} ({DIGEST} string, keep_id bigint, delivery string)
+            USING parquet CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self._buckets} BUCKETS
+            LOCATION {{location}}""",
+            location=self._location,
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")

@@ -41,9 +41,7 @@ def test_later_deliveries_meet_the_stored_index_and_can_be_repeated(spark, tmp_p
     first = documents_of(spark, [(n, f"text {n}") for n in range(100, 200)])
     DigestIndex(spark, str(tmp_path), buckets=4).add(first, "first")
     stored = {path: path.stat().st_mtime_ns for path in tmp_path.glob("digests/*.parquet")}
-    # A new application starts with an empty catalog.
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert spark.catalog.listTables() == []
 
     index, second = DigestIndex(spark, str(tmp_path)), documents_of(spark, [(1, "text  150"), (2, "new"), (3, "n e w")])
     for _ in range(2):
