@@ -41,10 +41,10 @@ class ToxicityLearner:
     buckets: int = 1 << 20
     dimensions: int = 8
     steps: int = 60
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.08
     output_rate: float = 0.005
     bias_rate: float = 0.3
-    sparsity: float = 0.15
+    sparsity: float = 0.03
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1.
@@ -75,7 +75,7 @@ class ToxicityLearner:
         for _ in range(self.steps):
             errors = (model.probabilities(subwords, shares) - toxic) / len(toxic)
             # With two classes, an embedding's gradient is one number times the difference of the outputs.
-            pulls, contrast = subwords.bucket_sums(errors), output[:, 1] - output[:, 0]
+            pulls, contrast = subwords.bucket_sums(errors * shares), output[:, 1] - output[:, 0]
             output = output - for_output.step(np.outer(pulls[model.used_buckets] @ model.embeddings, [-1, 1]))
             bias = bias - for_bias.step(errors.sum() * np.array([-1, 1]))
 
