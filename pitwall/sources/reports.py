@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitwall.sources.storage import save_table
+from pitwall.sources.storage import save_table, write_file
 
 log = logging.getLogger("pitwall")
 
@@ -28,14 +29,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def save_and_describe(
     rows: DataFrame, path: str, save: Callable[[DataFrame, str], DataFrame] = save_table
 ) -> DataFrame:
-    """Save a table and log its shape and null counts, which are gathered during the write."""
+    """Save a table with a ``_description.json`` of its shape and null counts, gathered during the write."""
     observation = Observation()
     counts = (F.count(f"`{name.replace('`', '``')}`").alias(name) for name in rows.columns)
     stored = save(rows.observe(observation, F.count("*").alias("*"), *counts), path)
     filled = observation.get
     total = filled.pop("*", 0)
+    nulls = {name: total - count for name, count in filled.items()}
+    description = {"rows": total, "columns": len(rows.columns), "nulls": nulls}
+    write_file(rows.sparkSession, f"{path}/_description.json", json.dumps(description).encode())
     log.info("Saved %d rows and %d columns to %s", total, len(rows.columns), path)
-    log.info("Nulls per column: %s", {name: total - count for name, count in filled.items()})
+    log.info("Nulls per column: %s", nulls)
     return stored
 
 

@@ -72,7 +72,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for source in _LIBRARY.rglob("*.py"):
                 archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-        context.addPyFile(_write_file(spark, f"{scratch_path(spark, 'library')}.zip", packed.getvalue()))
+        context.addPyFile(write_file(spark, f"{scratch_path(spark, 'library')}.zip", packed.getvalue()))
         _supplied_applications.add(context.applicationId)
 
 
@@ -191,7 +191,8 @@ def first_line(spark: SparkSession, location: str) -> str | None:
         reader.close()
 
 
-def _write_file(spark: SparkSession, location: str, content: bytes) -> str:
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write a small file without running a job, and return its full path."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path)
     stream.write(content)

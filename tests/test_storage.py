@@ -1,3 +1,4 @@
+import json
 import logging
 from types import SimpleNamespace
 
@@ -33,6 +34,8 @@ def test_saving_reports_shape_and_nulls(spark, tmp_path, caplog, rows):
         save_and_describe(small_table(spark, rows, SCHEMA).orderBy("key"), f"{tmp_path}/table")
     assert f"Saved {len(rows)} rows and 2 columns" in caplog.text
     assert f"'value': {len(rows) // 2}" in caplog.text
+    description = json.loads((tmp_path / "table" / "_description.json").read_text())
+    assert description == {"rows": len(rows), "columns": 2, "nulls": {"key": 0, "value": len(rows) // 2}}
 
 
 @pytest.mark.parametrize("buckets", [1, 50])
