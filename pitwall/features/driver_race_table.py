@@ -140,6 +140,7 @@ def _driver_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
         "prior_quali_mean": driver_form.qualifying_mean().among("has_qualified"),
         "circuit_best_lap_ms": circuit_records.lap_record().among("is_timed"),
     }
+    # Races that the calendar lacks take no place in any history.
     inputs = inputs.withColumns({m.mark: F.col(m.mark) & F.isnotnull("race_year") for m in measures.values()})
 
     def one_row_per_entry(history: DataFrame) -> DataFrame:
@@ -183,11 +184,8 @@ def _team_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
 
 def _field_pass(entries: DataFrame, teams: DataFrame, facts: RaceFacts) -> DataFrame:
     """The entries with their team's features, and with those that compare them to the rest of their race."""
-    hot = facts.hot("results", "race_id")
-    measures = {
-        "driver_rank_before": championship.place_in_race("score"),
-        "race_laps": championship.place_in_race("score").timeline.max("laps", WHOLE_GROUP),
-    }
+    hot, place = facts.hot("results", "race_id"), championship.place_in_race("score")
+    measures = {"driver_rank_before": place, "race_laps": place.timeline.max("laps", WHOLE_GROUP)}
     drivers = add_history(entries.withColumn("score", championship.comparable("points_before")), measures, hot)
     ranked_teams = add_history(teams, {"team_rank_before": championship.place_in_race("team_score")}, hot)
     return drivers.join(ranked_teams, list(TEAM_ENTRY), "left").withColumns(

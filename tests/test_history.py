@@ -20,6 +20,7 @@ from tests.support import splitting_groups_over, values
 
 SCHEMA = "id int, team int, track int, day int, value double"
 TEAM = Timeline(("team",), ("day", "id"))
+TEAM_AT_TRACK = Timeline(("team", "track"), ("day", "id"))
 TEAM_AT_TRACK_BACKWARDS = Timeline(("team", "track"), ("day", "id"), descending=True)
 MEASURES = {
     "recent_mean": TEAM.mean("value", previous(3)),
@@ -34,6 +35,8 @@ MEASURES = {
     "number": TEAM.rank(),
     "next_at_track": TEAM_AT_TRACK_BACKWARDS.lag("value"),
     "later_at_track": TEAM_AT_TRACK_BACKWARDS.sum("value", previous()),
+    "recent_at_track": TEAM_AT_TRACK.sum("value", previous(2)),
+    "best_at_track": TEAM_AT_TRACK.max("value", previous()),
     "value_rank": Timeline(("team",), ("value",), descending=True).rank(),
     "lower_tracks": Timeline(("team",), ("track",)).sum("value", LOWER_VALUES),
 }
@@ -94,6 +97,18 @@ def test_hot_groups_in_slices_shorter_than_the_spans(spark, rows):
     assert result.dtypes == add_history(rows, MEASURES).dtypes
 
 
+@pytest.mark.parametrize("hot_rows", [30, 500_000])
+def test_measures_among_marked_rows_ignore_all_others(spark, rows, hot_rows):
+    plain = {name: MEASURES[name] for name in ("recent_sum", "career_mean", "recent_at_track")}
+    among = {name: measure.among("is_marked") for name, measure in plain.items()}
+    others = rows.withColumns({"id": -1 - F.col("id"), "is_marked": F.when(F.col("track") > 6, False)})
+    mixed = rows.withColumn("is_marked", F.lit(True)).unionByName(others)
+    with splitting_groups_over(spark, hot_rows):
+        result = add_history(mixed, {**among, "last": MEASURES["last"]})
+        assert_matches_brute_force(result.where("is_marked"), plain, rows.count())
+        assert result.where("is_marked IS NOT TRUE").select(*plain).distinct().collect() == [(None, None, None)]
+
+
 def test_one_history_over_all_rows(spark, rows):
     everything = Timeline((), ("day", "id"))
     measures = {"sum": everything.sum("value", trailing()), "last": everything.lag("value"), "rank": everything.rank()}
