@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.models.model import Inputs
 from pitwall.operators import encoding, sampling
 from pitwall.plans.quality.profiles import result_row_sample
 from pitwall.plans.training.preparation import holdout_split, stratified_splits
@@ -54,7 +55,7 @@ def test_every_label_is_divided_to_the_row(spark, shares):
 def test_a_key_is_no_label_and_no_small_category(spark):
     with pytest.raises(ValueError, match="too many"):
         sampling.stratified(spark.range(500), ["id"], "id", sampling.EVEN_SHARES)
-    with pytest.raises(ValueError, match="with_label_rate"):
+    with pytest.raises(ValueError, match="label rates"):
         encoding.levels_of(spark.range(encoding.MAX_LEVELS + 1), "id")
 
 
@@ -62,5 +63,6 @@ def test_label_rates_come_from_training_rows_only(spark):
     schema = "id int, team int, won int"
     training = small_table(spark, [(0, 1, 1)] * 20 + [(0, 2, 0)] * 60, schema)
     later = small_table(spark, [(1, 1, 0), (2, 2, 1), (3, 3, 1)], schema)
-    rates = encoding.with_label_rate(later, training, "team", "won", "rate", spread_by="id")
+    inputs = Inputs({}).and_rate_of(training, "team", "won")
+    rates = inputs.for_scoring(later).withColumn("rate", *inputs.values(later))
     assert dict(rates.select("team", "rate").collect()) == {1: 25 / 40, 2: 5 / 80, 3: 0.25}
