@@ -59,11 +59,11 @@ class Words(NamedTuple):
     def of(cls, texts: pa.Array) -> Words:
         """Split at ASCII white space."""
         parts = pc.ascii_split_whitespace(texts)
-        flat = parts.flatten()
-        filled = pc.greater(pc.binary_length(flat), 0)
-        counts = np.bincount(pc.list_parent_indices(parts).filter(filled).to_numpy(), minlength=len(texts))
-        encoded = flat.filter(filled).dictionary_encode()
-        return cls(counts, encoded.indices.to_numpy(), encoded.dictionary)
+        encoded = parts.flatten().dictionary_encode()
+        codes, bounds = encoded.indices.to_numpy(), parts.offsets.to_numpy()
+        # White space at either end of a text leaves an empty part.
+        empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
+        return cls(np.diff(bounds - empty.searchsorted(bounds)), np.delete(codes, empty), encoded.dictionary)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, in order."""

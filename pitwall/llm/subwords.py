@@ -14,6 +14,9 @@ from pitwall.llm.batches import Words, bytes_of, hash_strings, offsets_of, windo
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
+# Hashing takes some forty bytes per character, so a large vocabulary is taken in blocks.
+_WORDS_AT_ONCE = 20_000
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -23,13 +26,21 @@ class Bags:
     items: np.ndarray
     columns: int
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Bags]) -> Bags:
+        """The rows of all parts, one below the other."""
+        sizes, items = zip(*((part.sizes, part.items) for part in parts))
+        return cls(np.concatenate(sizes), np.concatenate(items), parts[0].columns)
+
     def row_sums(self, column_values: np.ndarray) -> np.ndarray:
         sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
-        sums[filled] = np.add.reduceat(column_values.take(self.items), offsets_of(self.sizes)[:-1][filled])
+        sums[filled] = np.add.reduceat(column_values[self.items], offsets_of(self.sizes)[:-1][filled])
         return sums
 
     def column_sums(self, row_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.items, np.repeat(row_values, self.sizes), self.columns)
+        sums = np.zeros(self.columns, row_values.dtype)
+        np.add.at(sums, self.items, np.repeat(row_values, self.sizes))
+        return sums
 
 
 @dataclass(frozen=True)
@@ -48,15 +59,10 @@ class Subwords:
         counts, codes, spellings = Words.of(texts)
         cleaned = pc.utf8_trim(pc.utf8_lower(spellings.cast(pa.string())), _PUNCTUATION).dictionary_encode()
         words = cleaned.dictionary
-        framed = pc.binary_join_element_wise(" ", words, " ", "")
-        characters = np.frombuffer(bytes_of(framed)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(framed).to_numpy()
-        hashed = [(hash_strings(words), np.ones(len(words), int))]
-        hashed += [window_hashes(characters, lengths, size) for size in sizes]
-        return cls(
-            Bags(counts, cleaned.indices.to_numpy().astype(np.intp)[codes], len(words)),
-            [Bags(found, ((hashes >> 32) * buckets >> 32).view(np.int64), buckets) for hashes, found in hashed],
-        )
+        pa.default_memory_pool().release_unused()
+        blocks = [words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words) + 1, _WORDS_AT_ONCE)]
+        by_size = zip(*(_subword_bags(block, sizes, buckets) for block in blocks))
+        return cls(Bags(counts, cleaned.indices.to_numpy()[codes], len(words)), list(map(Bags.stacked, by_size)))
 
     def text_sums(self, bucket_values: np.ndarray) -> np.ndarray:
         """For each text, the sum of the values of all its subwords."""
@@ -70,3 +76,12 @@ class Subwords:
     def counts(self) -> np.ndarray:
         """The number of subwords in each text."""
         return self.words.row_sums(sum(bags.sizes for bags in self.ngrams))
+
+
+def _subword_bags(words: pa.Array, sizes: Sequence[int], buckets: int) -> list[Bags]:
+    """The buckets of the words themselves, and of their n-grams of each size with a space at both ends."""
+    framed = pc.binary_join_element_wise(" ", words, " ", "")
+    characters = np.frombuffer(bytes_of(framed)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    hashed = [(hash_strings(words), np.ones(len(words), np.int32))]
+    hashed += [window_hashes(characters, pc.utf8_length(framed).to_numpy(), size) for size in sizes]
+    return [Bags(found, ((hashes >> 32) * buckets >> 32).astype(np.int32), buckets) for hashes, found in hashed]

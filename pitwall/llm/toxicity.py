@@ -68,18 +68,18 @@ class ToxicityLearner:
         subwords = Subwords.of(texts, self.ngram_sizes, self.buckets)
         shares = _shares(subwords)
         # Chance moves the gradient of a common subword more than that of a rare one.
-        commonness = subwords.bucket_sums(shares) / len(toxic)
+        commonness = subwords.bucket_sums(shares.astype(np.float32)) / len(toxic)
         penalty = self.sparsity * np.sqrt((1 + commonness / _COMMON_PER_MILLE) / len(toxic))
         for_embeddings = Adam(self.embedding_rate, self.steps, penalty)
         for_output, for_bias = Adam(self.output_rate, self.steps, 1e-6), Adam(self.bias_rate, self.steps, 1e-6)
         for _ in range(self.steps):
             errors = (model.probabilities(subwords, shares) - toxic) / len(toxic)
             # With two classes, an embedding's gradient is one number times the difference of the outputs.
-            pulls, contrast = subwords.bucket_sums(errors * shares), output[:, 1] - output[:, 0]
+            pulls, contrast = subwords.bucket_sums((errors * shares).astype(np.float32)), output[:, 1] - output[:, 0]
             output = output - for_output.step(np.outer(pulls[model.used_buckets] @ model.embeddings, [-1, 1]))
             bias = bias - for_bias.step(errors.sum() * np.array([-1, 1]))
 
-            strengths, rates = for_embeddings.observe(pulls * np.linalg.norm(contrast))
+            strengths, rates = for_embeddings.observe(pulls * np.float32(np.linalg.norm(contrast)))
             rows = np.flatnonzero(in_use | (np.abs(strengths) > penalty))
             moved = embeddings[rows] - np.outer(rates[rows] * strengths[rows], contrast / np.linalg.norm(contrast))
             embeddings[rows] = _shorten(moved, rates[rows] * penalty[rows])
