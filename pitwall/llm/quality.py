@@ -81,9 +81,10 @@ class QualityRules:
         normalised = F.regexp_replace(F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0"), _UNEVEN_SPACE, " ")
         line = F.trim("line")
         words = F.when(line != "", F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1).otherwise(0)
+        # For a plain explode Spark would normalise every text a second time, just to see that it has lines.
         lines = stage(
             documents.select(self._document().alias("document"), F.split(normalised, "\n").alias("lines"))
-            .select("document", F.posexplode("lines").alias("number", "line"))
+            .select("document", F.posexplode_outer("lines").alias("number", "line"))
             .select("document", "document.host", "number", F.xxhash64(line).alias("line"), words.alias("words")),
             "lines",
         )
