@@ -15,7 +15,7 @@ from pitwall.llm.backtracking import BacktrackingEncoder
 from pitwall.llm.batches import as_bytes, binary_array, bytes_of
 
 # The ids of short words are remembered in two generations of about this many words.
-_GENERATION_WORDS = 500_000
+_GENERATION_WORDS = 400_000
 _MAX_REMEMBERED_BYTES = 64
 
 # Byte-level vocabularies write printable bytes as themselves, and all others as the characters from U+0100 on.
@@ -74,6 +74,7 @@ class Vocabulary:
         plain = pc.match_substring_regex(spellings, f"^ ?{_PLAIN_LETTER}+$")
         simplified = pc.ascii_ltrim(spellings, " ") if self._drops_space else spellings
         keys = pc.if_else(plain, pc.utf8_lower(simplified) if self._lowers else simplified, spellings)
+        pa.default_memory_pool().release_unused()
 
         known = self._recent.get
         pairs = zip(as_bytes(keys), plain.to_numpy(zero_copy_only=False).tolist())
