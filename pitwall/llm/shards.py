@@ -24,11 +24,14 @@ from pitwall.llm.permutation import permute
 from pitwall.llm.results import spare_name
 from pitwall.operators.sampling import SEED
 from pitwall.sources.reports import small_table
-from pitwall.sources.storage import exists, load_document, qualified, save_document, ship_library
+from pitwall.sources.storage import exists, load_document, qualified, save_document, ship_library, stage
 
 # One row per part is collected, and a part is one task of the packer.
 MAX_PARTS = 2_000_000
 
+# Staged tokens lie on disk beside the shuffle and the shards, so they are worth compressing well.
+_TIGHT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 7, "parquet.page.size": 8 << 20}
+
 _MAX_TASKS = 200_000
 _RECORDS_PER_READ = 256
 
@@ -65,8 +68,8 @@ class Shards:
         """Give every sequence a slot by a keyed permutation, and write the shards, an index and a manifest.
 
         ``sequences`` is what :meth:`Packer.pack` returns: ``tokens``, and a ``number`` that counts from 0
-        within each ``part``. They are evaluated twice, to count and to write, so that tokens are shuffled
-        once and stored only in the shards; stage them first if disk is cheaper than tokenising.
+        within each ``part``. A slot depends on how many there are, so they are staged, counted, and then
+        shuffled once.
 
         Null or empty tokens give a record of padding, and equal sequences get a slot each. No sequences
         give no shards. Other columns go to the index, where ``slot`` and ``n_tokens`` replace any of those
@@ -77,7 +80,7 @@ class Shards:
         if exists(spark, f"{folder}/manifest/_SUCCESS"):
             raise FileExistsError(f"{folder} already holds shards that a training run may depend on")
         ship_library(spark)
-        start = spare_name(sequences)
+        sequences, start = stage(sequences, "sequences", **_TIGHT_PARQUET), spare_name(sequences)
         starts, slot_count = _part_starts(sequences)
         shards = cls(qualified(spark, folder), layout, slot_count, f"index-{uuid.uuid4().hex}")
 
