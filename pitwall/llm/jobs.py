@@ -41,13 +41,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and their decoding to compare tokenizers by."""
-    tokenizer = Tokenizer(spark, tokenizer_path)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    trip = Tokenizer(spark, tokenizer_path).round_trip("text").alias("trip")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -52,15 +52,26 @@ class Tokenizer:
         @F.arrow_udf("string")
         def over_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                for rows in slices(pc.list_value_length(lists).fill_null(0)):
-                    yield self.vocabulary().decode(lists[rows])
+                yield from self._decode_in_slices(lists)
 
         return over_ids(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and their ``decoded`` text. Doing both at once takes one Python worker instead of two."""
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.vocabulary().encode(texts)
+            return pa.StructArray.from_arrays([ids, pa.concat_arrays(self._decode_in_slices(ids))], ["ids", "decoded"])
+
+        return map_texts(text, both, "ids array<int>, decoded string", ENCODING_SLICE_BYTES)
+
     def vocabulary(self) -> Vocabulary:
         """The tables, for use inside a task."""
         return _tables_of(self._definition.value)
 
+    def _decode_in_slices(self, lists: pa.Array) -> Iterator[pa.Array]:
+        return (self.vocabulary().decode(lists[rows]) for rows in slices(pc.list_value_length(lists).fill_null(0)))
+
 
 @functools.lru_cache(maxsize=1)
 def _tables_of(definition: str) -> Vocabulary:
