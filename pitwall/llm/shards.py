@@ -142,7 +142,8 @@ class Shards:
                     yield pa.record_batch({"slot": slot + places[:-1], "record": records})
 
         shards = spark.range(first_slot // per_shard, self.shard_count, numPartitions=self._tasks)
-        return shards.mapInArrow(read_shards, "slot bigint, record binary")
+        # Spark takes the result to be as small as the list of shards, so the hint rules out a broadcast.
+        return shards.mapInArrow(read_shards, "slot bigint, record binary").hint("merge")
 
     @property
     def _shards_per_task(self) -> int:
