@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.corpus import fold_of, read_table
 from pitwall.llm.digest_index import DigestIndex
 from pitwall.llm.language_id import LanguageLearner
+from pitwall.llm.licenses import scan_licenses
 from pitwall.llm.near_duplicates import find_near_duplicates
 from pitwall.llm.packing import Packer
 from pitwall.llm.quality import QualityRules
@@ -18,6 +19,19 @@ from pitwall.llm.url_rules import ALLOW, BLOCK, judge_urls
 from pitwall.sources.reports import small_table
 from pitwall.sources.storage import output_folder
 
+__all__ = [
+    "document_languages",
+    "exact_duplicate_groups",
+    "file_licenses",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "quality_verdicts",
+    "token_digests",
+    "toxicity_scores",
+    "training_shards",
+    "url_verdicts",
+]
+
 # Host, path and verdict of the rules that apply unless others are given.
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -66,6 +80,11 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str |
     return index.add(read_table(spark, data_dir, "documents"), delivery=data_dir).drop("fingerprint")
 
 
+def file_licenses(spark: SparkSession, files_path: str) -> DataFrame:
+    """The licence of every file in a Parquet table of ``doc_id``, ``repository``, ``path`` and ``text``."""
+    return scan_licenses(spark.read.parquet(files_path))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 4,096 tokens."""
     return packing_list(read_table(spark, data_dir, "documents"), tokenizer_path)

@@ -1,10 +1,13 @@
 """The jobs on whole tables: against their plain SQL, on held-out rows, and on empty tables."""
 
+import runpy
+import sys
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
+from pitwall import cli
 from pitwall.llm import jobs
 from pitwall.llm.corpus import read_table
 from pitwall.plain_sql import plain_sql
@@ -76,3 +79,13 @@ def test_held_out_labels_never_reach_a_model(spark, corpus_dir, tmp_path):
         changed.repartition(3).write.parquet(table_path(tmp_path, name))
     for job in MODEL_JOBS:
         assert_same_rows(job(spark, str(tmp_path)), job(spark, corpus_dir))
+
+
+def test_jobs_run_from_the_command_line(spark, tmp_path, monkeypatch):
+    files = documents_of(spark, [(1, "MIT License", "repo", "LICENSE")], "repository string, path string")
+    files.write.parquet(f"{tmp_path}/files")
+    options = ["--files-path", f"{tmp_path}/files", "--save-to", f"{tmp_path}/found"]
+    monkeypatch.setattr(sys, "argv", ["pitwall.llm", "file_licenses", *options])
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    runpy.run_module("pitwall.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/found").first().license == "MIT"
