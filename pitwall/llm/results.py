@@ -30,9 +30,10 @@ def fingerprint() -> Column:
 def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict is ``kept``, unchanged. Of rows equal in id and text, one is returned."""
     key = spare_name(documents)
-    kept = verdicts.where("kept").select(F.struct("doc_id", "fingerprint").alias(key))
-    keyed = documents.withColumn(key, F.struct("doc_id", fingerprint()))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # The key is text because a struct would be cast for the join, and the texts shuffled again to drop repeats.
+    kept = verdicts.where("kept").select(F.concat_ws(" ", "fingerprint", "doc_id").alias(key))
+    keyed = documents.withColumn(key, F.concat_ws(" ", fingerprint(), F.col("doc_id").cast("bigint")))
+    return keyed.join(kept.distinct(), key).dropDuplicates([key]).drop(key)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
