@@ -89,8 +89,8 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each run of ``values`` between two offsets."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.ravel())]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values.ravel())])
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

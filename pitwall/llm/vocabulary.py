@@ -18,6 +18,9 @@ from pitwall.llm.batches import as_bytes, binary_array, bytes_of
 _GENERATION_WORDS = 400_000
 _MAX_REMEMBERED_BYTES = 64
 
+# Texts are searched for word bounds in blocks that fit the processor's cache.
+_SCAN_BYTES = 1 << 17
+
 # Byte-level vocabularies write printable bytes as themselves, and all others as the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _TO_BYTES = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), start=0x100))
@@ -96,7 +99,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in as_bytes(joined)], pa.string())
 
     def _learn(self, word: bytes, is_plain: bool) -> bytes:
-        ids = self._older.get(word)
+        ids = self._older.pop(word, None)
         if ids is None:
             ids = self._merge(word.decode("latin-1")) if is_plain else self._encode_in_full(word.decode())
         if len(word) <= _MAX_REMEMBERED_BYTES:
@@ -140,11 +143,14 @@ def _with_end_mark(symbols: str) -> str:
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans: where white space begins, and between a letter and a comma or full stop."""
-    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    maybe_wide_space = np.logical_or.reduce([data == byte for byte in _WITHIN_WIDE_SPACE])
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[2:-1] = space[2:] & ~space[1:-1] & ~maybe_wide_space[:-2]
-    cuts[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & letter[:-1]
     cuts[text_bounds] = True
+    for start in range(0, len(data), _SCAN_BYTES):
+        block = data[start : start + _SCAN_BYTES + 2]
+        space = (block == 0x20) | ((block >= 0x09) & (block <= 0x0D))
+        letter = ((block | 0x20) >= ord("a")) & ((block | 0x20) <= ord("z"))
+        stop = (block == ord(",")) | (block == ord("."))
+        maybe_wide_space = np.logical_or.reduce([block == byte for byte in _WITHIN_WIDE_SPACE])
+        space_begins = space[2:] & ~space[1:-1] & ~maybe_wide_space[:-2]
+        cuts[start + 2 : start + len(block)] |= space_begins | (stop[2:] & letter[1:-1])
     return np.flatnonzero(cuts)
