@@ -10,26 +10,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import ahocorasick
+import numpy as np
 
-# The table of all pairs would have billions of cells, so it is filled on demand up to this size.
-_MAX_KNOWN_PAIRS = 1 << 19
+from pitwall.llm.batches import offsets_of
+from pitwall.llm.token_matcher import GAP, NO_TOKEN, TokenMatcher
 
-_NO_TOKEN = -1
+# The table of all pairs would have billions of cells, so pairs are hashed into a prime number of them on demand.
+_PAIR_CELLS = 2_097_143
+
+# With no more words than this left, a step for all at once costs more than a step for each.
+_FEW_WORDS = 64
+
+_DEAD_END = -2
 
 
 class BacktrackingEncoder:
-    """Encodes single words.
+    """Encodes many words side by side.
 
     ``tokens`` maps each token's symbols to its id. ``merges`` lists ids as (left, right, merged), the
-    most eager first. Every single symbol that can occur in a word must be a token.
+    most eager first.
     """
 
     def __init__(self, tokens: Mapping[str, int], merges: Sequence[tuple[int, int, int]]) -> None:
-        self._size, self._longest, self._never = max(tokens.values()) + 1, max(map(len, tokens)), len(merges)
+        self._size, self._never = max(tokens.values()) + 1, len(merges)
         self._merge_ranks = {left * self._size + right: rank for rank, (left, right, _) in enumerate(merges)}
-        self._origins = [(-1, _NO_TOKEN, _NO_TOKEN)] * self._size
-        self._compatible: dict[int, bool] = {}
+        self._origins = [(-1, NO_TOKEN, NO_TOKEN)] * self._size
+        # A cell is a pair's number, followed by one bit that says whether the two are compatible.
+        self._pair_table = memoryview(np.full(_PAIR_CELLS, -1, np.int64))
 
         # A token whose own text encodes differently can never be part of an encoding.
         usable = {token for symbols, token in tokens.items() if len(symbols) == 1}
@@ -37,45 +44,74 @@ class BacktrackingEncoder:
             if left in usable and right in usable and self._stay_apart(left, right, until=rank):
                 self._origins[merged] = (rank, left, right)
                 usable.add(merged)
+        self._matcher = TokenMatcher({symbols: token for symbols, token in tokens.items() if token in usable})
 
-        # A match is a token's id, its length, and the match of its longest prefix that is a token too.
-        self._matcher = ahocorasick.Automaton()
-        for symbols in sorted(tokens, key=len):
-            if tokens[symbols] in usable:
-                prefixes = (self._matcher.get(symbols[:end], None) for end in range(len(symbols) - 1, 0, -1))
-                self._matcher.add_word(symbols, (tokens[symbols], len(symbols), next(filter(None, prefixes), None)))
-        self._matcher.make_automaton()
-
-    def encode(self, word: str) -> list[int]:
-        """The ids that merging the non-empty ``word`` pair by pair would give."""
-        longest_from, compatible, size = self._matcher.iter_long, self._compatible, self._size
-        path, dead_ends, position, previous = [], set(), 0, _NO_TOKEN
-        _, match = next(longest_from(word))
-        while True:
-            token, length, shorter = match
-            fits = position + length not in dead_ends
-            if fits and path:
-                fits = compatible.get(previous * size + token)
-                if fits is None:
-                    fits = self._learn_pair(previous, token)
-            if fits:
-                path.append(match)
-                position, previous = position + length, token
-                if position == len(word):
-                    return [step[0] for step in path]
-                _, match = next(longest_from(word[position : position + self._longest]))
-            elif shorter:
-                match = shorter
+    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that merging each word pair by pair would give, end to end, and the offsets between the words.
+
+        The words are runs of ``symbols`` with the given ``lengths``. A symbol that is no token is refused.
+        """
+        longest = self._matcher.longest(np.insert(symbols, lengths.cumsum(), GAP))
+        if np.count_nonzero(longest == NO_TOKEN) > len(lengths):
+            raise ValueError("The text has a symbol that the vocabulary lacks")
+        # For each position, the token by which its word's path arrives there.
+        arrivals, starts = np.full(len(longest), NO_TOKEN, np.int32), offsets_of(lengths + 1)
+        positions = starts[:-1][lengths > 0]
+        tokens = longest[positions]
+        while len(positions) > _FEW_WORDS:
+            positions, tokens = self._step_together(positions, tokens, longest, arrivals)
+        for position, token in zip(positions.tolist(), tokens.tolist()):
+            self._walk_alone(position, token, memoryview(longest), memoryview(arrivals))
+        ends = np.flatnonzero(arrivals >= 0)
+        return arrivals[ends], ends.searchsorted(starts)
+
+    def _step_together(
+        self, positions: np.ndarray, tokens: np.ndarray, longest: np.ndarray, arrivals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One step of :meth:`_walk_alone` in every word. Returns what the unfinished ones try next."""
+        lengths, shorter = self._matcher.lengths, self._matcher.shorter
+        previous, ends = arrivals[positions], positions + lengths.take(tokens)
+        fits = (arrivals[ends] != _DEAD_END) & self._compatible(previous, tokens)
+        taken = np.flatnonzero(fits)
+        arrivals[ends[taken]] = tokens[taken]
+        positions, tokens = np.where(fits, ends, positions), np.where(fits, longest[ends], shorter.take(tokens))
+
+        stuck = np.flatnonzero(~fits & (tokens == NO_TOKEN))
+        arrivals[positions[stuck]] = _DEAD_END
+        tokens[stuck] = previous[stuck]
+        positions[stuck] -= lengths[previous[stuck]]
+        going = np.flatnonzero(tokens != NO_TOKEN)
+        return positions[going], tokens[going]
+
+    def _walk_alone(self, position: int, token: int, longest: memoryview, arrivals: memoryview) -> None:
+        """Go on from trying ``token`` at ``position`` to the end of the word."""
+        lengths, shorter = memoryview(self._matcher.lengths), memoryview(self._matcher.shorter)
+        while token != NO_TOKEN:
+            previous, end = arrivals[position], position + lengths[token]
+            if arrivals[end] != _DEAD_END and self._cell((previous + 1) * self._size + token) & 1:
+                arrivals[end] = token
+                position, token = end, longest[end]
+            elif shorter[token] != NO_TOKEN:
+                token = shorter[token]
             else:
-                dead_ends.add(position)
-                match = path.pop()
-                position, previous = position - match[1], path[-1][0] if path else _NO_TOKEN
-
-    def _learn_pair(self, left: int, right: int) -> bool:
-        if len(self._compatible) >= _MAX_KNOWN_PAIRS:
-            self._compatible.clear()
-        fits = self._compatible[left * self._size + right] = self._stay_apart(left, right, until=self._never)
-        return fits
+                arrivals[position] = _DEAD_END
+                position, token = position - lengths[previous], previous
+
+    def _compatible(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        pairs = (previous + np.int64(1)) * self._size + tokens
+        cells = np.asarray(self._pair_table)[pairs % len(self._pair_table)]
+        unknown = np.flatnonzero(cells >> 1 != pairs)
+        distinct, places = np.unique(pairs[unknown], return_inverse=True)
+        cells[unknown] = np.fromiter(map(self._cell, distinct.tolist()), np.int64)[places]
+        return (cells & 1).astype(bool)
+
+    def _cell(self, pair: int) -> int:
+        """The pair's cell in the table, filled if it holds another pair. Any token may start a word."""
+        place = pair % len(self._pair_table)
+        if self._pair_table[place] >> 1 != pair:
+            left, right = pair // self._size - 1, pair % self._size
+            self._pair_table[place] = 2 * pair + (left == NO_TOKEN or self._stay_apart(left, right, until=self._never))
+        return self._pair_table[place]
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge of a rank below ``until`` crosses the border while the two tokens form.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import re
-from array import array
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,8 @@ import pyarrow.compute as pc
 import tokenizers
 
 from pitwall.llm.backtracking import BacktrackingEncoder
-from pitwall.llm.batches import as_bytes, binary_array, bytes_of
-
-# The ids of short words are remembered in two generations of about this many words.
-_GENERATION_WORDS = 400_000
-_MAX_REMEMBERED_BYTES = 64
+from pitwall.llm.batches import as_bytes, binary_array, bytes_of, offsets_of
+from pitwall.llm.token_matcher import symbols_of
 
 # Texts are searched for word bounds in blocks that fit the processor's cache.
 _SCAN_BYTES = 1 << 17
@@ -27,10 +25,17 @@ _TO_BYTES = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), start=0x100))
 
 # Letters that Unicode normalisation leaves alone and that have a one-letter lower case.
 _PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-я]"
+_PLAIN_LETTERS = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500)))))
 
 # The last byte but one of every white-space character beyond ASCII.
 _WITHIN_WIDE_SPACE = b"\x80\x81\x9a\xc2"
 
+# Punctuation that often follows a word directly.
+_STOPS = '.,!?;:")]*#$%&'
+
+# Beyond the 256 bytes, symbols stand for a word's last byte and then for the special tokens.
+_END_MARK, _FIRST_SPECIAL = 0x100, 0x200
+
 
 class Vocabulary:
     """The tables built from a ``tokenizer.json``.
@@ -44,47 +49,41 @@ class Vocabulary:
         parts = json.loads(definition)
         model = parts["model"]
         ids, self._suffix = model["vocab"], model["end_of_word_suffix"]
-        self._special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
+        special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        self._special_symbols = {token: chr(symbol) for symbol, token in enumerate(special, _FIRST_SPECIAL)}
+        longest_first = sorted(special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         steps = tokenizers.Tokenizer.from_str(json.dumps({**parts, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._drops_space, self._lowers = self._habits()
+        drops_all_space = self._pieces(f"{string.whitespace}a") == ["a"]
+        self._plain_word = f"^{'[[:space:]]*' if drops_all_space else ' ?'}{_PLAIN_LETTER}+$"
+        stops = (stop for stop in _STOPS if stop not in "".join(special) and self._pieces(f"a{stop}") == ["a", stop])
+        self._is_stop = _byte_flags("".join(stops).encode())
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merger = BacktrackingEncoder(
-            {self._token_symbols(token): number for token, number in ids.items()},
+            {self._token_symbols(token): number for token, number in ids.items()}
+            | {symbol: special[token] for token, symbol in self._special_symbols.items()},
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
         )
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
 
         # Without a decoder, the library shows the tokens as they are written, with spaces between them.
         self._separator = b"" if parts["decoder"] else b" "
         spellings = {
             number: token.translate(_TO_BYTES).encode("latin-1") if parts["decoder"] else token.encode()
             for token, number in ids.items()
-        } | {number: token.encode() for token, number in self._special.items()}
+        } | {number: token.encode() for token, number in special.items()}
         self._offset_table = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct word is encoded once, and the rest is gathering."""
         data, text_bounds = bytes_of(texts)
-        word_bounds = _word_bounds(data, text_bounds)
+        word_bounds = _word_bounds(data, text_bounds, self._is_stop)
         words = binary_array(data, word_bounds).dictionary_encode()
-        spellings = words.dictionary.cast(pa.string())
-        plain = pc.match_substring_regex(spellings, f"^ ?{_PLAIN_LETTER}+$")
-        simplified = pc.ascii_ltrim(spellings, " ") if self._drops_space else spellings
-        keys = pc.if_else(plain, pc.utf8_lower(simplified) if self._lowers else simplified, spellings)
+        ids, id_bounds = bytes_of(self._encode_words(words.dictionary.cast(pa.string())).take(words.indices))
         pa.default_memory_pool().release_unused()
-
-        known = self._recent.get
-        pairs = zip(as_bytes(keys), plain.to_numpy(zero_copy_only=False).tolist())
-        encoded = pa.array([known(key) or self._learn(key, is_plain) for key, is_plain in pairs], pa.large_binary())
-        if len(self._recent) > _GENERATION_WORDS:
-            self._recent, self._older = {}, self._recent
-        ids, id_bounds = bytes_of(encoded.take(words.indices))
         return pa.ListArray.from_arrays(id_bounds[word_bounds.searchsorted(text_bounds)] // 4, ids.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -98,29 +97,37 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), self._separator)
         return pa.array([text.decode(errors="replace") for text in as_bytes(joined)], pa.string())
 
-    def _learn(self, word: bytes, is_plain: bool) -> bytes:
-        ids = self._older.pop(word, None)
-        if ids is None:
-            ids = self._merge(word.decode("latin-1")) if is_plain else self._encode_in_full(word.decode())
-        if len(word) <= _MAX_REMEMBERED_BYTES:
-            self._recent[word] = ids
-        return ids
-
-    def _encode_in_full(self, word: str) -> bytes:
-        encoded = []
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The 32-bit ids of each word. A plain word is one piece as it stands; only the others need the splitter."""
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        plain = pc.ascii_ltrim_whitespace(plain) if self._drops_space else plain
+        plain = (pc.utf8_lower(plain) if self._lowers else plain).dictionary_encode()
+        letters, bounds = bytes_of(plain.dictionary)
+        letters = letters.astype(np.uint16)
+        if self._suffix:
+            letters[bounds[1:] - 1] += _END_MARK
+
+        others = [self._marked_pieces(word.decode()) for word in as_bytes(words.filter(~is_plain))]
+        symbols, lengths = symbols_of([piece for pieces in others for piece in pieces])
+        ids, offsets = self._merger.encode(np.append(letters, symbols), np.append(np.diff(bounds), lengths))
+        piece_counts = np.append(np.ones(len(plain.dictionary), np.int64), np.fromiter(map(len, others), np.int64))
+        places = np.empty(len(words), np.int64)
+        places[is_plain], places[~is_plain] = plain.indices.to_numpy(), len(plain.dictionary) + np.arange(len(others))
+        return binary_array(ids, offsets[offsets_of(piece_counts)]).cast(pa.large_binary()).take(places)
+
+    def _marked_pieces(self, word: str) -> list[str]:
+        pieces = []
         for part in self._around_special.split(word):
-            if part in self._special:
-                encoded.append(array("i", [self._special[part]]))
+            if part in self._special_symbols:
+                pieces.append(self._special_symbols[part])
             else:
-                encoded.extend(map(self._merge, self._pieces(part)))
-        return b"".join(encoded)
+                pieces.extend(map(_with_end_mark, self._pieces(part)) if self._suffix else self._pieces(part))
+        return pieces
 
     def _pieces(self, text: str) -> list[str]:
         return [piece.translate(_TO_BYTES) for piece, _ in self._split(self._normalise(text))]
 
-    def _merge(self, piece: str) -> bytes:
-        return array("i", self._merger.encode(_with_end_mark(piece) if self._suffix else piece)).tobytes()
-
     def _token_symbols(self, token: str) -> str:
         if self._suffix and token.endswith(self._suffix):
             return _with_end_mark(token.removesuffix(self._suffix).translate(_TO_BYTES))
@@ -128,7 +135,7 @@ class Vocabulary:
 
     def _habits(self) -> tuple[bool, bool]:
         """Whether a plain word loses the space before it, and whether it is lower-cased."""
-        letters = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500)))))
+        letters = _PLAIN_LETTERS
         found = [piece.encode("latin-1").decode() for piece in self._pieces(f"{letters}, {letters}.")]
         for space in (" ", ""):
             for word in (letters, letters.lower()):
@@ -138,19 +145,31 @@ class Vocabulary:
 
 
 def _with_end_mark(symbols: str) -> str:
-    return symbols[:-1] + chr(0x100 + ord(symbols[-1]))
+    return symbols[:-1] + chr(_END_MARK + ord(symbols[-1]))
+
+
+def _byte_flags(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+@functools.cache
+def _letter_endings() -> np.ndarray:
+    """For every two bytes, whether a plain letter ends with them."""
+    endings = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, _PLAIN_LETTERS):
+        endings[lead or slice(None), last] = True
+    return endings
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places that no token spans: where white space begins, and between a letter and a comma or full stop."""
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, is_stop: np.ndarray) -> np.ndarray:
+    """Places that no token spans: where white space begins, and between a plain letter and a stop."""
     cuts = np.zeros(len(data) + 1, bool)
     cuts[text_bounds] = True
     for start in range(0, len(data), _SCAN_BYTES):
         block = data[start : start + _SCAN_BYTES + 2]
         space = (block == 0x20) | ((block >= 0x09) & (block <= 0x0D))
-        letter = ((block | 0x20) >= ord("a")) & ((block | 0x20) <= ord("z"))
-        stop = (block == ord(",")) | (block == ord("."))
         maybe_wide_space = np.logical_or.reduce([block == byte for byte in _WITHIN_WIDE_SPACE])
-        space_begins = space[2:] & ~space[1:-1] & ~maybe_wide_space[:-2]
-        cuts[start + 2 : start + len(block)] |= space_begins | (stop[2:] & letter[1:-1])
+        cuts[start + 2 : start + len(block)] |= space[2:] & ~space[1:-1] & ~maybe_wide_space[:-2]
+        stops = np.flatnonzero(is_stop.take(block[2:]))
+        cuts[start + 2 + stops[_letter_endings()[block[stops], block[stops + 1]]]] = True
     return np.flatnonzero(cuts)

@@ -8,16 +8,18 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitwall.llm import jobs, vocabulary
+from pitwall.llm import backtracking, jobs
 from pitwall.llm.backtracking import BacktrackingEncoder
 from pitwall.llm.corpus import read_table
+from pitwall.llm.token_matcher import NO_TOKEN, TokenMatcher, symbols_of
 from pitwall.llm.tokenizer import DEFAULT_FILE, Tokenizer
+from pitwall.llm.vocabulary import Vocabulary
 from pitwall.sources.reports import small_table
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents_of, prose, with_clashing
 from tests.support import data_dir
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\u00a0\u3000\x85\x1c,.'sStTéÉßЯΣ1\u0301", "  ", "<|endoftext|>", "the", "'ll"]
+FRAGMENTS = [*" \n\t\u00a0\u3000\x85\x1c,.'sStTéÉßЯΣ1\u0301!#)|×ñ\x0b\r", "  ", "<|endoftext|>", "the", "'ll"]
 
 
 def path_of(name):
@@ -37,8 +39,27 @@ def merge_pair_by_pair(word, merges):
     return parts
 
 
+def test_longest_matches_equal_a_plain_search_across_lanes():
+    chance = random.Random(0)
+    spellings = {"".join(chance.choices("ab", k=chance.randint(1, 9))) for _ in range(300)}
+    tokens = {token: number for number, token in enumerate(sorted(spellings))}
+    text = "".join(chance.choices("abc", [20, 20, 1], k=2_000))
+    expected = [
+        tokens.get(max((token for token in tokens if text.startswith(token, at)), key=len, default=None), NO_TOKEN)
+        for at in range(len(text))
+    ]
+    assert TokenMatcher(tokens).longest(symbols_of([text])[0]).tolist() == expected
+
+
+def test_a_symbol_that_is_no_token_is_refused():
+    with pytest.raises(ValueError, match="lacks"):
+        BacktrackingEncoder({"a": 0}, []).encode(*symbols_of(["aba"]))
+
+
+@pytest.mark.parametrize("few_words", [0, 20, 100], ids=["together", "mixed", "alone"])
 @pytest.mark.parametrize("seed", range(5))
-def test_backtracking_equals_merging_on_random_vocabularies(seed):
+def test_backtracking_equals_merging_on_random_vocabularies(seed, few_words, monkeypatch):
+    monkeypatch.setattr(backtracking, "_FEW_WORDS", few_words)
     chance = random.Random(seed)
     for alphabet in ["a", "ab", "abc"] * 8:
         tokens, merges = list(alphabet), []
@@ -49,9 +70,10 @@ def test_backtracking_equals_merging_on_random_vocabularies(seed):
                 merges.append(pair)
         ids = {token: number for number, token in enumerate(tokens)}
         encoder = BacktrackingEncoder(ids, [(ids[left], ids[right], ids[left + right]) for left, right in merges])
-        for length in range(1, 40):
-            word = "".join(chance.choices(alphabet, k=length))
-            assert [tokens[number] for number in encoder.encode(word)] == merge_pair_by_pair(word, merges)
+        words = ["".join(chance.choices(alphabet, k=length)) for length in range(40)]
+        encoded, offsets = encoder.encode(*symbols_of(words))
+        for word, start, stop in zip(words, offsets, offsets[1:]):
+            assert [tokens[number] for number in encoded[start:stop]] == merge_pair_by_pair(word, merges)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -70,11 +92,13 @@ def test_any_ids_decode_as_in_the_library(both, id_lists):
     assert decoded == library.decode_batch(id_lists, skip_special_tokens=False)
 
 
-def test_forgetting_words_changes_nothing(both, monkeypatch):
-    tokenizer, library = both
-    monkeypatch.setattr(vocabulary, "_GENERATION_WORDS", 10)
-    for text in [prose(seed % 4, 50) for seed in range(9)]:
-        assert tokenizer.vocabulary().encode(pa.array([text]))[0].as_py() == library.encode(text).ids
+@pytest.mark.parametrize("name", [DEFAULT_FILE, BYTE_LEVEL_FILE])
+def test_a_crowded_pair_table_changes_nothing(name, monkeypatch):
+    monkeypatch.setattr(backtracking, "_PAIR_CELLS", 7)
+    library = tokenizers.Tokenizer.from_file(path_of(name))
+    crowded = Vocabulary(library.to_str())
+    for text in [prose(seed % 4, 500) for seed in range(9)]:
+        assert crowded.encode(pa.array([text]))[0].as_py() == library.encode(text).ids
 
 
 def test_odd_rows_in_spark(spark, both):
