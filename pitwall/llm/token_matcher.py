@@ -25,6 +25,10 @@ _EDGES_PER_STATE = GAP + 2
 _ROOT = 0
 _LANE_SYMBOLS = 192
 
+# For this many of the vocabulary's most common symbols, every state's move is worked out in advance.
+_COMMON_SYMBOLS = 63
+_RARE = -1
+
 
 def symbols_of(words: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of the words end to end as 16-bit symbols, and each word's length."""
@@ -56,9 +60,10 @@ class TokenMatcher:
         self._matches[states] = ids
         for level, edges in levels[1:]:
             parents, last = np.divmod(edges, _EDGES_PER_STATE)
-            self._fallbacks[level] = self._step(self._fallbacks[parents], last)
+            self._fallbacks[level] = self._follow_edges(self._fallbacks[parents], last)
             own = self._matches[level]
             self._matches[level] = np.where(own == NO_TOKEN, self._matches[self._fallbacks[level]], own)
+        self._columns, self._moves = self._tabulate(np.argsort(-np.bincount(symbols))[:_COMMON_SYMBOLS], levels)
 
         self.lengths, self.shorter = np.zeros(ids.max() + 1, np.int32), np.full(ids.max() + 1, NO_TOKEN, np.int32)
         self.lengths[ids], self.shorter[ids] = lengths, self._matches[self._fallbacks[states]]
@@ -69,16 +74,36 @@ class TokenMatcher:
         lanes = max(math.ceil(len(text) / width), 1)
         overlap = self._reach if lanes > 1 else 0
         padded = np.pad(text, (0, lanes * width + overlap - len(text)), constant_values=GAP)
-        columns = sliding_window_view(padded, width + overlap)[::width].T.copy()
-        states, found = np.full(lanes, _ROOT), np.empty(columns.shape, np.int32)
-        for symbols, matches in zip(columns[::-1], found[::-1]):
-            states = self._step(np.where(symbols == GAP, _ROOT, states), symbols)
+        abreast = sliding_window_view(padded, width + overlap)[::width].T.copy()
+        states, found = np.full(lanes, _ROOT), np.empty(abreast.shape, np.int32)
+        for symbols, matches in zip(abreast[::-1], found[::-1]):
+            states = self._step(states, symbols)
             matches[:] = self._matches[states]
         return found[:width].T.ravel()[: len(text)]
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        columns = self._columns.take(symbols)
+        reached = self._moves.take(states * self._moves.shape[1] + columns).astype(np.int64)
+        rare = np.flatnonzero(columns == _RARE)
+        if len(rare):
+            reached[rare] = self._follow_edges(states[rare], symbols[rare])
+        return reached
+
+    def _follow_edges(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         reached = self._edges.get_indexer(states * _EDGES_PER_STATE + symbols) + 1
         stuck = np.flatnonzero((reached == _ROOT) & (states != _ROOT))
         if len(stuck):
-            reached[stuck] = self._step(self._fallbacks[states[stuck]], symbols[stuck])
+            reached[stuck] = self._follow_edges(self._fallbacks[states[stuck]], symbols[stuck])
         return reached
+
+    def _tabulate(self, common: np.ndarray, levels: list[tuple[slice, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's column, and the state that follows for each state and column. A gap leads to the root."""
+        columns = np.full(GAP + 1, _RARE)
+        columns[[*common, GAP]] = np.arange(len(common) + 1)
+        moves = np.full((len(self._fallbacks), len(common) + 1), _ROOT, np.int32)
+        parents, last = np.divmod(self._edges.to_numpy(), _EDGES_PER_STATE)
+        listed = np.flatnonzero(columns[last] != _RARE)
+        moves[parents[listed], columns[last[listed]]] = listed + 1
+        for level, _ in levels:
+            moves[level] = np.where(moves[level] == _ROOT, moves[self._fallbacks[level]], moves[level])
+        return columns, moves
