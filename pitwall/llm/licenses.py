@@ -5,7 +5,7 @@ Everything here is built-in Spark functions and joins; no Python runs on the exe
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,18 +22,8 @@ MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 
-# A passage is compared with the templates if it has one of these, in lower case.
-CUES = (
-    "licens",
-    "licenc",
-    "copyright",
-    "rights reserved",
-    "public domain",
-    "permission",
-    "redistribut",
-    "warrant",
-)
-
+_DECIMALS = 9
+_GAP = "\0"
 _UNKNOWN_TERM_IDF = 0.5
 _WORD = r"[0-9]+(?:\.[0-9]+)?|\p{L}+"
 _WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*\n"
@@ -44,10 +34,14 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per row of ``files`` (doc_id, repository, path, text), with the licence that applies to it.
 
-    Notices are looked for in the whole text, as lines, as paragraphs and taken together; a licence file
-    is also compared as a whole. Each passage takes its most similar template, if the cosine reaches
-    ``min_similarity``, and the passage with the most matching terms speaks for the file. A file without
-    a match inherits from the nearest folder, its own included, that has a recognised licence file.
+    Notices are looked for in every line, every paragraph and the whole text. As a notice may span paragraphs,
+    those worded like the templates are also taken together: each run of them, and all of them. Each passage
+    takes its most similar template, if the cosine reaches ``min_similarity``, and the passage with the most
+    matching terms speaks for the file. A file without a match inherits from the nearest folder, its own
+    included, that has a recognised licence file.
+
+    Case matters only where an acronym is all that a passage shares with a template. Outside licence files
+    it must then be in capitals: "MIT" names a licence, but "Mit." is German prose.
 
     The result has ``doc_id``, ``repository``, ``path``, ``license``, ``similarity``, the path of the file
     that the licence was ``found_in``, and the ``basis``: "own", "inherited", or "none" with nulls for the
@@ -63,14 +57,16 @@ def scan_licenses(
         F.xxhash64("repository").alias("tree"),
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
         is_license_file.alias("is_license_file"),
-        F.lower(text_or_empty()).alias("text"),
+        F.replace(text_or_empty(), F.lit(_GAP), F.lit(" ")).alias("text"),
     )
-    passages = _passages(F.col("text"), F.col("is_license_file"))
+    template_terms = _template_terms(files.sparkSession, templates)
+    passages = _passages(F.col("text"), _within_reach(template_terms, min_similarity))
     located = located.withColumn("passages", passages).drop("text")
-    located = stage(located.withColumn("notice", F.md5(F.array_join("passages", "\0"))), "notices")
+    notice = F.md5(F.concat_ws(_GAP, F.col("is_license_file").cast("string"), "passages"))
+    located = stage(located.withColumn("notice", notice), "notices")
 
-    notices = located.where(F.size("passages") > 0).select("notice", "passages").dropDuplicates(["notice"])
-    matches = _best_matches(notices, _template_terms(files.sparkSession, templates), min_similarity)
+    notices = located.where(F.size("passages") > 0).select("notice", "is_license_file", "passages")
+    matches = _best_matches(notices.dropDuplicates(["notice"]), template_terms, min_similarity)
     own = stage(Groups(located.drop("passages"), ["notice"], "path").lookup(matches), "own-licenses")
 
     in_folders = Groups(own, ["tree", "folder"], "path")
@@ -90,25 +86,78 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    def has_cue(passage: Column) -> Column:
-        return F.greatest(*(passage.contains(cue) for cue in CUES))
+def _passages(text: Column, may_match: Callable[[Column], Column]) -> Column:
+    """The passages of a text that has no ``_GAP``, without those that cannot match."""
 
-    lines, paragraphs = (F.filter(F.split(text, gap), has_cue) for gap in ("\n", _WORDLESS_LINE))
-    together = F.when(is_license_file, text).otherwise(F.array_join(paragraphs, "\n"))
-    found = F.array_distinct(F.concat(lines, paragraphs, F.array(together)))
-    return F.when(is_license_file | has_cue(text), found).otherwise(F.array())
+    def alone_and_together(kept: Column) -> Column:
+        runs = F.split(F.array_join(kept, "\n", _GAP), _GAP)
+        return F.concat(F.array_compact(kept), runs, F.array(F.array_join(kept, "\n")))
 
+    paragraphs = F.split(text, _WORDLESS_LINE)
+    kept = F.transform(paragraphs, lambda paragraph: F.when(may_match(paragraph), paragraph))
+    others = F.array_except(F.array_append(F.split(text, "\n"), text), paragraphs)
+    found = F.array_union(F.filter(others, may_match), _once(kept, alone_and_together))
+    return F.filter(found, lambda passage: passage.rlike(_WORD))
 
-def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
-    """The damped frequency ``tf`` of each word and each pair of neighbouring words in a ``passage``."""
-    words = F.col("words")
+
+def _within_reach(template_terms: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test that needs no shuffle, and that every passage with a cosine of ``min_similarity`` passes.
+
+    By the Cauchy-Schwarz inequality, no cosine exceeds the length of the part of a passage's unit vector
+    that lies in the templates' terms. That length is only ever overstated here: the idf of those terms is
+    rounded up to tenths, and each other term counts as if it occurred once.
+    """
+    by_tenths = template_terms.groupBy(F.ceil(F.col("idf") * 10)).agg(F.sort_array(F.collect_list("term")))
+    levels = [(tenths / 10, [F.lit(term) for term in terms]) for tenths, terms in sorted(by_tenths.collect())]
+    vocabulary = [term for _, terms in levels for term in terms]
+
+    def idf(term: Column) -> Column:
+        return F.coalesce(*(F.when(term.isin(terms), level) for level, terms in levels))
+
+    def weights(ordered: Column) -> Column:
+        def from_last_places(ends: Column) -> Column:
+            def weight(end: Column, number: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return (1 + F.log(count)) * _once(F.get(ordered, end), idf)
+
+            return F.transform(ends, weight)
+
+        ends = F.transform(ordered, lambda term, place: F.when(~term.eqNullSafe(F.get(ordered, place + 1)), place))
+        return _once(F.array_compact(ends), from_last_places)
+
+    def reaches(terms: Column) -> Column:
+        def is_enough(known: Column) -> Column:
+            inside = F.aggregate(known, F.lit(0.0), lambda total, weight: total + weight * weight)
+            outside = (F.size(F.array_distinct(terms)) - F.size(known)) * _UNKNOWN_TERM_IDF**2
+            return F.sqrt(inside) >= (min_similarity - 10**-_DECIMALS) * F.sqrt(inside + outside)
+
+        ordered = F.sort_array(F.filter(terms, lambda term: term.isin(vocabulary)))
+        return _once(_once(ordered, weights), is_enough)
+
+    return lambda passage: _once(_once(F.transform(_words(passage), lambda word: F.lower(word)), _terms), reaches)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once. Inside array functions Spark would do so at every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words(passage: Column | str) -> Column:
+    return F.regexp_extract_all(passage, F.lit(_WORD), 0)
+
+
+def _terms(words: Column) -> Column:
     pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
+    """Each word and pair of neighbouring words in a ``passage``: its damped ``tf``, and if ever in ``capitals``."""
     return (
-        passages.select(*key, F.regexp_extract_all("passage", F.lit(_WORD), 0).alias("words"))
-        .select(*key, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
-        .groupBy(*key, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+        passages.select(*key, _words("passage").alias("words"))
+        .select(*key, F.explode(_terms(F.col("words"))).alias("written"))
+        .groupBy(*key, F.lower("written").alias("term"))
+        .agg((1 + F.log(F.count("*"))).alias("tf"), F.bool_or(F.upper("written") == F.col("written")).alias("capitals"))
     )
 
 
@@ -118,7 +167,7 @@ def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     wordings = tags + [(name, wording) for name in templates for wording in templates[name]]
     if not 0 < sum(len(wording) for _, wording in wordings) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Expected some templates, of at most {MAX_TEMPLATE_CHARACTERS} characters in all")
-    listed = F.array(*(F.struct(F.lit(name), F.lit(wording.lower())) for name, wording in wordings))
+    listed = F.array(*(F.struct(F.lit(name), F.lit(wording)) for name, wording in wordings))
     passages = spark.range(1, numPartitions=1).select(F.posexplode(listed)).select("pos", "col.*")
     counts = _term_counts(passages.toDF("template", "license", "passage").coalesce(1), "template", "license")
 
@@ -126,23 +175,27 @@ def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     weight = F.col("tf") * F.col("idf")
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     weighted = counts.withColumn("idf", idf).withColumn("unit_weight", unit_weight)
-    postings = F.collect_list(F.struct("template", "license", "unit_weight"))
+    postings = F.collect_list(F.struct("template", "license", "unit_weight", F.col("capitals").alias("acronym")))
     return weighted.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
 def _best_matches(notices: DataFrame, template_terms: DataFrame, min_similarity: float) -> DataFrame:
     """The ``match`` of each ``notice`` that has one. Only terms that both sides have are ever multiplied."""
-    passages = notices.select("notice", F.posexplode("passages").alias("number", "passage"))
+    passages = notices.select("notice", "is_license_file", F.posexplode("passages").alias("number", "passage"))
+    counts = _term_counts(passages, "notice", "number", "is_license_file")
     # Names and dates occur in no template. They count against a match, but only as much as an everyday term.
     weight = F.col("tf") * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
-    terms = _term_counts(passages, "notice", "number").join(F.broadcast(template_terms), "term", "left")
+    terms = counts.join(F.broadcast(template_terms), "term", "left")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "number")))
-    postings = terms.select("notice", "number", (weight / length).alias("weight"), "postings")
+    postings = terms.withColumn("weight", weight / length)
+    telling = F.bool_or(F.col("is_license_file") | F.col("capitals") | ~F.col("acronym"))
+    similarity = F.round(F.sum(F.col("weight") * F.col("unit_weight")), _DECIMALS)
     cosines = (
-        postings.select("notice", "number", "weight", F.inline("postings"))
+        postings.select("notice", "number", "is_license_file", "capitals", "weight", F.inline("postings"))
         .groupBy("notice", "number", "template", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("similarity"), F.count("*").alias("terms"))
+        .agg(similarity.alias("similarity"), F.count("*").alias("terms"), telling.alias("telling"))
         .where(F.col("similarity") >= min_similarity)
+        .where("terms > 1 OR telling")
     )
     match = F.max_by(F.struct("terms", "similarity", "license"), F.struct("similarity", "license", "terms"))
     closest = cosines.groupBy("notice", "number").agg(match.alias("match"))

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -24,6 +25,82 @@ GPL_HEADER = """/* Frobnicator, Copyright (C) 2029 Ada Example
 int main() { return 0; }"""
 
 
+def plain_matcher(min_similarity=0.6):
+    """A text's licence and similarity, from comparing every line, every paragraph and the whole with all templates."""
+
+    def counts(text):
+        words = re.findall(r"[0-9]+(?:\.[0-9]+)?|[^\W\d_]+", text.lower())
+        return Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
+
+    def unit_vector(text):
+        weights = {term: (1 + math.log(count)) * idf.get(term, 0.5) for term, count in counts(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def cosines(passage):
+        for name, template in vectors:
+            shared = passage.keys() & template.keys()
+            yield round(sum(passage[term] * template[term] for term in shared), 9), name, len(shared)
+
+    def match(text):
+        passages = {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text)}
+        closest = (max(cosines(unit_vector(passage))) for passage in passages)
+        matches = ((terms, cosine, name) for cosine, name, terms in closest if cosine >= min_similarity)
+        _, cosine, name = max(matches, default=(0, None, None))
+        return name, pytest.approx(cosine)
+
+    wordings = [(name, text) for name in TEMPLATES for text in (*TEMPLATES[name], f"SPDX-License-Identifier: {name}")]
+    spread = Counter(term for _, text in wordings for term in counts(text))
+    idf = {term: math.log1p(len(wordings) / count) / math.log1p(len(wordings)) for term, count in spread.items()}
+    vectors = [(name, unit_vector(text)) for name, text in wordings]
+    return match
+
+
+def matches_of(spark, texts, **settings):
+    files = small_table(spark, [(n, "repo", f"file{n}", text) for n, text in enumerate(texts)], FILES)
+    return [(row.license, row.similarity) for row in scan_licenses(files, **settings).orderBy("doc_id").collect()]
+
+
+def test_notices_need_no_particular_word(spark):
+    notices = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Text is available under CC BY-SA 4.0": "CC-BY-SA-4.0",
+    }
+    texts = [*notices, *(f"{prose(1, 80)}\n{notice}\n{prose(2, 80)}" for notice in notices)]
+    found = matches_of(spark, texts)
+    assert [name for name, _ in found] == [*notices.values()] * 2
+    assert found == list(map(plain_matcher(), texts))
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6, 0.9])
+def test_no_passage_that_reaches_the_threshold_is_skipped(spark, min_similarity):
+    # Pieces of the templates, deliberately garbled with words that are made up for the test.
+    chance, texts = random.Random(1), []
+    for seed in range(600):
+        words = chance.choice(chance.choice(list(TEMPLATES.values()))).split()
+        words = words[chance.randrange(len(words)) // 2 :] * chance.randint(1, 3)
+        for filler in prose(seed, chance.randint(0, len(words)) // 2).split():
+            words.insert(chance.randint(0, len(words)), filler)
+        words.insert(chance.randint(0, len(words)), "\n")
+        texts.append(" ".join(words))
+    found = matches_of(spark, texts, min_similarity=min_similarity)
+    assert found == list(map(plain_matcher(min_similarity), texts)) and any(name for name, _ in found)
+
+
+def test_a_notice_may_span_paragraphs_of_a_longer_text(spark):
+    notice = "Creative\n\nCommons\n\nAttribution\n\nShareAlike\n\n4.0\n\nInternational"
+    scattered = notice.replace("\n\n", f"\n\n{prose(3, 80)}\n\n")
+    with_similar_words = f"{notice}\n\n{prose(4, 80)}\n\nif one file was not written, use any other source code name"
+    assert matches_of(spark, [scattered, with_similar_words]) == [plain_matcher()(notice)] * 2
+
+
+def test_a_lone_acronym_is_told_from_an_everyday_word(spark):
+    cases = [("a", "MIT", "MIT"), ("b", "Mit.", None), ("c/LICENSE", "Mit.", "MIT"), ("d", "mit license", "MIT")]
+    files = small_table(spark, [(n, "repo", *case[:2]) for n, case in enumerate(cases)], FILES)
+    assert [row.license for row in scan_licenses(files).orderBy("doc_id").collect()] == [case[2] for case in cases]
+
+
 def test_notices_are_recognised_anywhere_in_a_text(spark):
     cases = [
         (MIT_FILE, "MIT"),
