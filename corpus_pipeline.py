@@ -33,7 +33,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, white space aside: the longest, then the smallest id. Null counts as empty."""
-    return DigestIndex(spark, scratch_path(spark, "digest-index")).deduplicate(docs, delivery=sf_dir)
+    return DigestIndex(spark, scratch_path(spark, "digest-index")).deduplicate(docs, delivery=sf_dir, parts=2)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ class DigestIndex:
         """The rows whose ``text_sha256`` is not in the index."""
         return digests.join(self.entries().hint("merge"), DIGEST, "left_anti")
 
-    def add(self, documents: DataFrame, delivery: str) -> DataFrame:
+    def add(self, documents: DataFrame, delivery: str, parts: int = 1) -> DataFrame:
         """Enter a delivery's new texts, and return one verdict for each of its rows.
 
         A verdict is ``doc_id``, ``keep_id``, ``group_size`` (the delivery's rows with that text), ``kept``,
@@ -56,6 +58,9 @@ class DigestIndex:
         equal texts exactly one row is kept, even among repeated rows: the one with the most code points,
         then the smallest id, null ids last.
 
+        The rows are entered in up to ``parts`` of about equal size, longest texts first. Each part meets the
+        index as the earlier ones left it, and stays if a later one fails. The verdicts don't depend on ``parts``.
+
         Adding a delivery again under the same name gives the same verdicts and appends only what is
         missing, so a failed run can be repeated.
         """
@@ -66,22 +71,25 @@ class DigestIndex:
             F.length(text_or_empty()).alias("length"),
             F.monotonically_increasing_id().alias("row"),
         )
-        copies = Groups(stage(digests, "digests"), [DIGEST], "row")
+        digests = stage(digests, "digests")
+        copies = Groups(digests, [DIGEST], "row")
         preference = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "row")
         texts = stage(copies.totals(best=F.min(preference), group_size=F.count("*")), "texts")
 
-        new = self.unseen(texts.select(DIGEST, "best.doc_id", F.lit(delivery)))
-        with self._as_table() as table:
-            new.repartition(self._buckets, DIGEST).write.insertInto(table)
+        for part in _longest_first(digests, parts):
+            offered = part.groupBy(DIGEST).agg(F.min(preference).alias("best")) if parts > 1 else texts
+            new = self.unseen(offered.select(DIGEST, "best.doc_id", F.lit(delivery)))
+            with self._as_table() as table:
+                new.repartition(self._buckets, DIGEST).write.insertInto(table)
 
         owners = texts.join(self.entries().hint("merge"), DIGEST)
         is_owner = (F.col("delivery") == delivery) & F.col("keep_id").eqNullSafe(F.col("doc_id"))
         kept = (is_owner & (F.col("row") == F.col("best.row"))).alias("kept")
         return copies.attach(owners).select("doc_id", "keep_id", "group_size", kept, DIGEST, "fingerprint")
 
-    def deduplicate(self, documents: DataFrame, delivery: str) -> DataFrame:
+    def deduplicate(self, documents: DataFrame, delivery: str, parts: int = 1) -> DataFrame:
         """Enter a delivery as :meth:`add` does, and return its kept documents unchanged."""
-        return keep_once(documents, self.add(documents, delivery))
+        return keep_once(documents, self.add(documents, delivery, parts))
 
     @contextmanager
     def _as_table(self) -> Iterator[str]:
@@ -97,3 +105,10 @@ class DigestIndex:
             yield table
         finally:
             self._spark.sql(f"DROP TABLE {table}")
+
+
+def _longest_first(digests: DataFrame, parts: int) -> list[DataFrame]:
+    """All rows, split by falling ``length``. Equal lengths stay together, so no copy precedes the row to keep."""
+    cuts = digests.approxQuantile("length", [n / parts for n in range(1, parts)], 0.01) if parts > 1 else []
+    bounds, length = [math.inf, *sorted(set(cuts), reverse=True), -math.inf], F.col("length")
+    return [digests.where((length <= upper) & (length > lower)) for upper, lower in pairwise(bounds)]

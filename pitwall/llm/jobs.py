@@ -74,10 +74,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Every document with the one that stays of those with its text, white space aside.
 
-    The folder is entered as one delivery into the index in ``index_dir``, by default a new one.
+    The folder is entered into the index in ``index_dir``, by default a new one: first the longer half of its
+    texts, then the shorter half against those.
     """
     index = DigestIndex(spark, output_folder(spark, index_dir))
-    return index.add(read_table(spark, data_dir, "documents"), delivery=data_dir).drop("fingerprint")
+    return index.add(read_table(spark, data_dir, "documents"), delivery=data_dir, parts=2).drop("fingerprint")
 
 
 def file_licenses(spark: SparkSession, files_path: str) -> DataFrame:

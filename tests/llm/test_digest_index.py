@@ -3,7 +3,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from corpus_pipeline import drop_exact_copies
 from pitwall.llm.digest_index import DIGEST, DigestIndex, text_digest
+from pitwall.llm.jobs import exact_duplicate_groups
+from pitwall.sources.archive import table_path
 from tests.llm.support import LONG_TEXT, documents_of, plan_of, with_clashing
 
 
@@ -37,6 +40,23 @@ def test_odd_rows_ties_and_repeats(spark, tmp_path):
     assert Counter(row[:2] for row in kept.collect()) == Counter(case[:2] for case in cases if case[-1])
 
 
+def test_shorter_texts_of_a_table_meet_the_index_of_its_longer_ones(spark, tmp_path, monkeypatch):
+    unseen, removed = DigestIndex.unseen, []
+
+    def counting_unseen(index, digests):
+        new = unseen(index, digests)
+        removed.append(digests.count() - new.count())
+        return new
+
+    monkeypatch.setattr(DigestIndex, "unseen", counting_unseen)
+    documents = documents_of(spark, [(1, "ab"), (2, "cd"), (3, "cd"), (4, "a  b"), (5, "ab  ")])
+    documents.write.parquet(table_path(tmp_path, "documents"))
+    expected = [(1, 4, 3, False), (2, 2, 2, True), (3, 2, 2, False), (4, 4, 3, True), (5, 4, 3, False)]
+    assert verdicts_of(exact_duplicate_groups(spark, str(tmp_path))) == Counter(expected)
+    assert sorted(row.doc_id for row in drop_exact_copies(spark, documents, str(tmp_path)).collect()) == [2, 4]
+    assert removed == [0, 1] * 2
+
+
 def test_later_deliveries_meet_the_stored_index_and_can_be_repeated(spark, tmp_path):
     first = documents_of(spark, [(n, f"text {n}") for n in range(100, 200)])
     DigestIndex(spark, str(tmp_path), buckets=4).add(first, "first")
