@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitwall.models.examples import FEATURES
 from pitwall.models.model import Model
-from pitwall.models.trees import saved_nodes
 from pitwall.sources.reports import small_table
 from pitwall.sources.storage import ship_library, stage
 
@@ -44,15 +45,15 @@ class Leaves(NamedTuple):
     shares: np.ndarray
 
 
-def with_contributions(rows: DataFrame, model: Model, path: str, max_nodes: int = MAX_NODES_AT_ONCE) -> DataFrame:
-    """Add a ``baseline`` and an array of ``contributions``, one per feature, for the model at ``path``.
+def with_contributions(rows: DataFrame, model: Model, max_nodes: int = MAX_NODES_AT_ONCE) -> DataFrame:
+    """Add a ``baseline`` and an array of ``contributions``, one per feature.
 
     Together they add up to the row's prediction, in log-odds for boosted classifiers. They also add up
     over trees, so a model of more than ``max_nodes`` nodes is explained a few trees at a time.
     """
-    spark, rows = rows.sparkSession, model.inputs.for_scoring(rows)
+    spark, rows = rows.sparkSession, model.inputs.with_features(rows)
     ship_library(spark)
-    nodes, vector, baseline = saved_nodes(spark, path), F.array(*model.inputs.values(rows)), 0.0
+    nodes, vector, baseline = model.predictor.nodes(spark), vector_to_array(F.col(FEATURES)), 0.0
     for turn, trees in enumerate(_tree_batches(nodes, max_nodes)):
         leaves = _leaves(nodes.where(F.col("tree").isin(trees)).collect())
         baseline += sum(float(group.values @ group.shares.prod(axis=1)) for group in leaves)
@@ -61,7 +62,7 @@ def with_contributions(rows: DataFrame, model: Model, path: str, max_nodes: int
             rows = stage(rows, "explained")
             contributions = F.zip_with("contributions", contributions, lambda earlier, more: earlier + more)
         rows = rows.withColumn("contributions", contributions)
-    return rows.withColumn("baseline", F.lit(baseline))
+    return rows.withColumn("baseline", F.lit(baseline)).drop(FEATURES)
 
 
 def rank_contributions(explained: DataFrame, model: Model) -> DataFrame:

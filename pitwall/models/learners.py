@@ -1,71 +1,50 @@
-"""The three kinds of learner, all fitted by MLlib on examples from :func:`lay_out`."""
+"""The three kinds of learner. Each has MLlib fit the parts of a model, and saves them as they finish."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
-from pitwall.models.trees import FEATURES, TreeEnsemble
-from pitwall.operators.sampling import SEED, random_draw
-from pitwall.sources.storage import shared_folder
+from pitwall.models.examples import FEATURES, MIN_TASK_ROWS, Examples
+from pitwall.models.predictor import PARTS_AT_ONCE, Part, fit_once
+from pitwall.operators.sampling import SEED
+from pitwall.session import run_concurrently
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
-# Every task sends split statistics for all open nodes, so tiny tasks cost more than they save. Tasks
-# are added up to a good number, then grow to their largest size, and then are added again.
-_MIN_TASK_ROWS = 10_000
-_GOOD_TASK_COUNT = 64
-_MAX_TASK_ROWS = 2_000_000
+# MLlib keeps growing trees on the driver, at about half a kilobyte a node. A grove has about this many
+# nodes, unless a single tree is larger.
+GROVE_NODES = 200_000
+MAX_TREE_NODES = 2**21
 
-# Without this, nodes that are already pure go on being split on rounding noise.
-_MIN_GAIN = 1e-9
-
-_LAYOUT_SEED = 0
-
-
-def lay_out(rows: DataFrame, key: Sequence[str], values: Sequence[Column | str], label: str) -> DataFrame:
-    """Checkpoint feature vectors and labels in a layout that depends only on the rows' unique ``key``.
+# The rows that each tree of a classifier draws at most, unless its job is told otherwise.
+CLASSIFIER_TREE_ROWS = 200_000
 
-    MLlib draws its random numbers by partition and position, so this is what makes a seed give
-    the same model in every run and session.
-    """
-    shared_folder(rows.sparkSession)
-    total = rows.count()
-    if total == 0:
-        raise ValueError("There are no rows to train on")
-    tasks = max(min(math.ceil(total / _MIN_TASK_ROWS), _GOOD_TASK_COUNT), math.ceil(total / _MAX_TASK_ROWS))
-    examples = rows.select(
-        array_to_vector(F.array(*values)).alias(FEATURES),
-        F.col(label).cast("double").alias("label"),
-        random_draw(key, _LAYOUT_SEED).alias("draw"),
-    )
-    return examples.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw").checkpoint()
+# The split statistics that a forest's task gathers in one pass.
+_STATISTICS_MB = 32
 
+# Without this, nodes that are already pure go on being split on rounding noise.
+_MIN_GAIN = 1e-9
 
-@dataclass(frozen=True)
-class LinearPredictor:
-    """A fitted least-squares model."""
+# A boosting task carries the trees since the last checkpoint.
+_TREES_PER_CHECKPOINT = 5
 
-    model: LinearRegressionModel
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        return self.model.transform(rows, {self.model.predictionCol: output})
+class ForestTooLargeError(ValueError):
+    """A single tree could outgrow the driver's memory."""
 
 
 @dataclass(frozen=True)
 class Linear:
     """Least squares with an intercept and no penalty."""
 
-    def fit(self, examples: DataFrame) -> LinearPredictor:
-        return LinearPredictor(LinearRegression(featuresCol=FEATURES, solver="normal").fit(examples))
+    def fit(self, examples: Examples, path: str) -> list[Part]:
+        return [fit_once(LinearRegression(featuresCol=FEATURES, solver="normal"), examples, examples.tasks(), path)]
 
 
 @dataclass(frozen=True)
@@ -73,8 +52,12 @@ class Forest:
     """A random forest. With ``binary`` it predicts the probability of label 1.
 
     On labels of 0 and 1, variance and Gini impurity choose the same splits and a leaf's mean is
-    its class share, so regression trees serve both uses. Trees are grown in full by default, so the
-    model grows with its training rows; on very many, set ``depth`` or ``min_leaf_rows``.
+    its class share, so regression trees serve both uses. Each tree draws, with replacement, as many
+    rows as there are, or ``tree_rows`` if those are fewer.
+
+    A fully grown tree has about one node per row. The forest is therefore grown in groves of about
+    ``grove_nodes``, a few at a time, and each leaves memory once it is saved. The rows remember which
+    node they have reached, in reliable checkpoints, so that no task has to carry the trees.
     """
 
     trees: int
@@ -82,19 +65,49 @@ class Forest:
     min_leaf_rows: int = 1
     binary: bool = False
     seed: int = SEED
+    tree_rows: int | None = None
+    grove_nodes: int = GROVE_NODES
 
-    def estimator(self) -> RandomForestRegressor:
+    def estimator(self, row_share: float = 1.0) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=FEATURES,
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt" if self.binary else "all",
+            subsamplingRate=row_share,
+            cacheNodeIds=True,
+            maxMemoryInMB=_STATISTICS_MB,
             seed=self.seed,
         )
 
-    def fit(self, examples: DataFrame) -> TreeEnsemble:
-        return TreeEnsemble(self.estimator().fit(examples))
+    def most_tree_nodes(self, rows: int) -> int:
+        """How large a tree on ``rows`` rows can get. Stops if that is more than the driver may be given."""
+        leaves = min(max(rows // self.min_leaf_rows, 1), 2**self.depth)
+        if 2 * leaves > MAX_TREE_NODES:
+            raise ForestTooLargeError(
+                f"A tree on {rows:,} rows can have {2 * leaves:,} nodes, and the limit is {MAX_TREE_NODES:,}; "
+                f"pass a forest_depth of at most {int(math.log2(MAX_TREE_NODES)) - 1}"
+            )
+        return 2 * leaves
+
+    def fit(self, examples: Examples, path: str) -> list[Part]:
+        """The first grove allows for the largest possible trees, and shows how large the others may be."""
+        drawn = min(self.tree_rows or examples.count, examples.count)
+        most_nodes = self.most_tree_nodes(drawn)
+        # A task with fewer rows than a tree has nodes would spend its time on empty statistics.
+        tasks = examples.tasks(max(most_nodes, MIN_TASK_ROWS))
+
+        def grow(trees: range) -> Part:
+            # MLlib adds the partition's number to the seed, so groves must not have neighbouring ones.
+            grove = replace(self, trees=len(trees), seed=self.seed + (trees.start << 32))
+            return fit_once(grove.estimator(drawn / examples.count), examples, tasks, path)
+
+        first = grow(range(self.trees)[: max(self.grove_nodes // most_nodes, 1)])
+        others = range(first.trees, self.trees)
+        groves = math.ceil(len(others) / max(self.grove_nodes * first.trees // first.nodes, 1))
+        shares = (others[number::groves] for number in range(groves))
+        return [first, *run_concurrently(examples.spark, grow, shares, PARTS_AT_ONCE)]
 
 
 @dataclass(frozen=True)
@@ -126,16 +139,20 @@ class Boosted:
             minInstancesPerNode=self.min_leaf_rows,
             minWeightFractionPerNode=self.min_leaf_share,
             minInfoGain=_MIN_GAIN,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
-    def fit(self, examples: DataFrame) -> TreeEnsemble:
-        return TreeEnsemble(self.estimator().fit(examples))
+    def fit(self, examples: Examples, path: str) -> list[Part]:
+        return [fit_once(self.estimator(), examples, examples.tasks(), path)]
 
 
 Learner = Linear | Forest | Boosted
 
 
-def with_forest_depth(learners: Mapping[str, Learner], depth: int) -> dict[str, Learner]:
-    """The learners, with the forests among them limited to ``depth``."""
-    return {name: replace(one, depth=depth) if isinstance(one, Forest) else one for name, one in learners.items()}
+def limit_forests(learners: Mapping[str, Learner], depth: int, tree_rows: int | None = None) -> dict[str, Learner]:
+    """The learners, with the forests among them limited in depth and in the rows that a tree draws."""
+    return {
+        name: replace(one, depth=depth, tree_rows=tree_rows) if isinstance(one, Forest) else one
+        for name, one in learners.items()
+    }

@@ -5,20 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import finite
-from pitwall.models.learners import Learner, LinearPredictor, lay_out
-from pitwall.models.trees import FEATURES, TreeEnsemble, saved_nodes
+from pitwall.models.examples import FEATURES, Examples
+from pitwall.models.learners import Learner
+from pitwall.models.predictor import Predictor
 from pitwall.operators import encoding
 from pitwall.operators.profiling import columns_of_type
 from pitwall.operators.quantiles import medians
-from pitwall.session import run_concurrently
+from pitwall.session import in_pool, run_concurrently
 from pitwall.sources.csv_files import require_columns
 from pitwall.sources.reports import small_table
-from pitwall.sources.storage import load_document, save_document, save_table, spread_out, stage
+from pitwall.sources.storage import load_document, save_document, save_table, scratch_path, spread_out, stage
 
 
 class LeakageError(ValueError):
@@ -37,14 +37,15 @@ class Inputs:
     """How rows become feature vectors: numbers with their fill values, then category levels.
 
     The same rules serve training and scoring. A number that is null or not finite takes its
-    fill value, a column that is absent altogether is 0, and other columns are ignored.
+    fill value, a column that is absent altogether is 0, and other columns are ignored. Each of the
+    ``levels`` is a 0/1 indicator in a sparse vector, and any other level has only zeros.
 
     A column with a table in ``rates`` is a category that enters as a number, its level's label rate.
     It must be present, and an unseen level takes the fill value, which is the overall rate.
     """
 
     fills: Mapping[str, float | None]
-    levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    levels: Mapping[str, Sequence[encoding.Level]] = field(default_factory=dict)
     rates: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -54,6 +55,11 @@ class Inputs:
         numbers = [name for name in columns if name not in categories]
         return cls(medians(training, numbers), {name: encoding.levels_of(training, name) for name in categories})
 
+    def and_indicators_of(self, rows: DataFrame, columns: Sequence[str]) -> Inputs:
+        """These inputs and an indicator for each level of some categories but the first, which the others imply."""
+        levels = {name: encoding.levels_of(rows, name)[1:] for name in columns}
+        return Inputs(self.fills, {**self.levels, **levels}, self.rates)
+
     def and_rate_of(self, training: DataFrame, column: str, label: str) -> Inputs:
         """These inputs and a category of any number of levels."""
         overall = training.agg(F.avg(label)).first()[0] or 0.0
@@ -66,15 +72,12 @@ class Inputs:
         return [*zip(self.fills, self.fills), *indicators]
 
     def values(self, rows: DataFrame) -> list[Column]:
-        """Each place of the vector as an expression over rows from :meth:`for_scoring` or :meth:`for_training`."""
+        """Each of the numbers as an expression over rows from :meth:`for_scoring` or :meth:`for_training`."""
         present, values = set(rows.columns), []
         for name, fill in self.fills.items():
             number = F.col(name).try_cast("double") if name in present else F.lit(0.0)
             value = F.col(encoding.rate_name(name)) if name in self.rates else finite(number)
             values.append(F.coalesce(value, F.lit(float(fill or 0))))
-        for name, levels in self.levels.items():
-            indicators = encoding.indicator_columns(name, levels).values()
-            values.extend(value.cast("double") if name in present else F.lit(0.0) for value in indicators)
         return values
 
     def for_scoring(self, rows: DataFrame) -> DataFrame:
@@ -92,15 +95,22 @@ class Inputs:
             training = encoding.with_out_of_fold_rate(training, key, column, label)
         return training
 
+    def assemble(self, rows: DataFrame, numbers: Sequence[Column], own_levels: Sequence[Column]) -> DataFrame:
+        """``rows`` with the feature vector of the given numbers and level names."""
+        indicators = [name for name, _ in self.features()[len(self.fills) :]]
+        return encoding.with_vector(rows, FEATURES, numbers, own_levels, indicators)
+
     def with_features(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready for scoring, with their feature vector."""
-        vector = array_to_vector(F.array(*self.values(rows)))
-        with_vector = spread_out(self.for_scoring(rows)).withColumn(FEATURES, vector)
-        return with_vector.drop(*map(encoding.rate_name, self.rates))
+        return self._encoded(spread_out(self.for_scoring(rows)))
 
-    def examples(self, training: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+    def examples(self, training: DataFrame, key: Sequence[str], label: str) -> Examples:
         """The training rows as a learner takes them."""
-        return lay_out(self.for_training(training, key, label), key, self.values(training), label)
+        return Examples(self._encoded(self.for_training(training, key, label)), key, label)
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        own_levels = [encoding.level_name(name) for name in self.levels if name in rows.columns]
+        return self.assemble(rows, self.values(rows), own_levels).drop(*map(encoding.rate_name, self.rates))
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_document(spark, {"fills": self.fills, "levels": self.levels, "rates": list(self.rates)}, f"{path}/inputs")
@@ -116,10 +126,10 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Model:
-    """Scores raw rows. Tree models can also be saved and asked which inputs matter."""
+    """Scores raw rows, in this session or a later one. Tree models can also tell which inputs matter."""
 
     inputs: Inputs
-    predictor: TreeEnsemble | LinearPredictor
+    predictor: Predictor
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows``, which may be a stream, unchanged and with the prediction appended."""
@@ -131,11 +141,12 @@ class Model:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        return cls(Inputs.load(spark, path), TreeEnsemble.load(spark, path))
+        predictor = Predictor.load(spark, path)
+        return cls(Inputs.load(spark, path), predictor)
 
-    def importances(self, spark: SparkSession, path: str) -> DataFrame:
-        """Every feature's share of the error reduction in the model as saved at ``path``, ranked."""
-        splits = saved_nodes(spark, path).where(F.col("left") >= 0)
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Every feature's share of the error reduction, ranked."""
+        splits = self.predictor.nodes(spark).where(F.col("left") >= 0)
         reductions = dict(splits.groupBy("input").agg(F.sum("error_reduction")).collect())
         total = sum(reductions.values()) or 1.0
         shares = [(*names, reductions.get(place, 0.0) / total) for place, names in enumerate(self.inputs.features())]
@@ -147,20 +158,30 @@ class Model:
         )
 
 
-def fit_model(learner: Learner, inputs: Inputs, training: DataFrame, key: Sequence[str], label: str) -> Model:
-    """Fit one learner on the training rows."""
-    return Model(inputs, learner.fit(inputs.examples(training, key, label)))
+def fit_saved(learner: Learner, inputs: Inputs, examples: Examples, path: str) -> Model:
+    """Fit a model and save it at ``path``. What an earlier run finished there is not fitted again.
+
+    A part is reused only for the same settings and examples. Each model has a scheduler pool of its own,
+    so that the many short jobs of boosting don't queue behind a forest's long ones.
+    """
+    with in_pool(examples.spark, f"fit-{path.rpartition('/')[2]}"):
+        model = Model(inputs, Predictor(path, tuple(learner.fit(examples, path))))
+        model.save(examples.spark, path)
+    return model
+
+
+def fit_model(
+    learner: Learner, inputs: Inputs, training: DataFrame, key: Sequence[str], label: str, path: str | None = None
+) -> Model:
+    """:func:`fit_saved` on training rows, by default in scratch space."""
+    path = path or f"{scratch_path(training.sparkSession, 'fit')}/model"
+    return fit_saved(learner, inputs, inputs.examples(training, key, label), path)
 
 
-def fit_models(learners: Mapping[str, Learner], inputs: Inputs, examples: DataFrame) -> dict[str, Model]:
-    """Fit several learners on the same examples at the same time."""
-    predictors = run_concurrently(examples.sparkSession, lambda learner: learner.fit(examples), learners.values())
-    return {name: Model(inputs, predictor) for name, predictor in zip(learners, predictors)}
+def fit_models(learners: Mapping[str, Learner], inputs: Inputs, examples: Examples, folder: str) -> dict[str, Model]:
+    """Fit several learners at the same time, each into ``folder/<name>``. If one fails, the others are still saved."""
 
+    def fit(name: str) -> Model:
+        return fit_saved(learners[name], inputs, examples, f"{folder}/{name}")
 
-def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """``rows`` with one more column per model of :func:`fit_models`, named after it."""
-    rows = next(iter(models.values())).inputs.with_features(rows)
-    for name, model in models.items():
-        rows = model.predictor.predict(rows, name)
-    return rows.drop(FEATURES)
+    return dict(zip(learners, run_concurrently(examples.spark, fit, learners)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +13,18 @@ from pitwall.operators.hot_groups import NONE_HOT, find_hot_groups
 from pitwall.operators.keyed import lookup
 from pitwall.operators.sampling import random_draw
 
-# Indicators make every row as wide as the level list, so they suit only small categories.
+# A level list is held on the driver, and trees gather statistics for every indicator.
 MAX_LEVELS = 10_000
 
 # A level's label rate is pulled toward the overall rate as if by this many extra rows.
 RATE_SMOOTHING_ROWS = 20
 RATE_FOLDS = 5
 
+Level = str | int
 
-def levels_of(rows: DataFrame, column: str) -> list[str]:
-    """A category's distinct non-null values in code point order."""
+
+def levels_of(rows: DataFrame, column: str) -> list[Level]:
+    """A category's distinct non-null values, ordered by number or by code point."""
     found = rows.select(column).dropna().distinct().take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{column} has over {MAX_LEVELS} levels; encode it by its label rates")
@@ -35,14 +38,33 @@ def indicator_array(column: str, levels: Sequence[str]) -> Column:
     return F.when(place > 0, with_own).otherwise(F.array_repeat(F.lit(0), len(levels)))
 
 
-def indicator_columns(column: str, levels: Sequence[str]) -> dict[str, Column]:
-    """The same indicators as separate columns, named ``<column>_<level>``."""
-    return {f"{column}_{level}": flag(F.col(column) == level) for level in levels}
+def level_name(column: str) -> Column:
+    """The row's level as ``<column>_<level>``, whether or not it has an indicator."""
+    return F.concat(F.lit(f"{column}_"), F.col(column).cast("string"))
 
 
-def indicator_name(column: str, levels: Sequence[str]) -> Column:
+def indicator_name(column: str, levels: Sequence[Level]) -> Column:
     """The name of the indicator that is 1 for a row; null if none is."""
-    return F.when(F.col(column).isin(*levels), F.concat(F.lit(f"{column}_"), column))
+    return F.when(F.col(column).isin(*levels), level_name(column))
+
+
+def with_vector(
+    rows: DataFrame, output: str, numbers: Sequence[Column], own_levels: Sequence[Column], indicators: Sequence[str]
+) -> DataFrame:
+    """Add an MLlib vector of the ``numbers``, followed by one place for each name in ``indicators``.
+
+    A place is 1 if its name is among the row's ``own_levels``, so null and unseen levels give only
+    zeros. The vector is sparse wherever that is smaller: a row costs the same however many levels
+    there are. ``rows`` may be a stream.
+    """
+    pieces = {f"{output}_{place}": number for place, number in enumerate(numbers)}
+    rows, names, own, block = rows.withColumns(pieces), list(pieces), f"{output}_levels", f"{output}_indicators"
+    if indicators:
+        encoder = CountVectorizerModel.from_vocabulary(list(indicators), own, block, binary=True)
+        levels = F.array_compact(F.array(*own_levels).cast("array<string>"))
+        rows = encoder.transform(rows.withColumn(own, levels))
+        names.append(block)
+    return VectorAssembler(inputCols=names, outputCol=output).transform(rows).withMetadata(output, {}).drop(own, *names)
 
 
 def rate_name(column: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.features.constructor_tables import SEASON_ROLLUP, STANDING, TARGET, TEAM_SEASON
 from pitwall.features.facts import SEASON
 from pitwall.models import attribution
-from pitwall.models.learners import MAX_DEPTH, Boosted, Forest, with_forest_depth
+from pitwall.models.learners import CLASSIFIER_TREE_ROWS, MAX_DEPTH, Boosted, Forest, limit_forests
 from pitwall.models.model import Inputs, Model, fit_model, fit_models
 from pitwall.models.selection import choose_classifier, publish_classifier, saved_reports
 from pitwall.operators import sampling
@@ -48,20 +48,24 @@ def season_top_three_model(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     forest_depth: int = MAX_DEPTH,
+    tree_rows: int | None = CLASSIFIER_TREE_ROWS,
 ) -> DataFrame:
     """Train three classifiers, refit the best one with the validation rows, and score every team season.
 
-    The test rows take no part in fitting or choosing. The model and all reports are saved.
+    The test rows take no part in fitting or choosing. All models and reports are saved, and a rerun
+    into the same folder fits only what is missing. Each tree of the forest draws at most ``tree_rows``
+    training rows, which bounds its size.
     """
     folder = f"{output_folder(spark, output_dir)}/{FOLDER}"
     tables_dir = saved_tables(spark, data_dir, tables_dir)
     seasons = save_table(constructor_season_table(spark, data_dir, tables_dir), f"{folder}/team_seasons")
     rows = seasons.withColumn("split", sampling.stratified(seasons, TEAM_SEASON, TARGET, sampling.EVEN_SHARES))
     training = rows.where(F.col("split") == "train")
-    inputs, learners = Inputs.learn(training, INPUTS), with_forest_depth(LEARNERS, forest_depth)
-    candidates = fit_models(learners, inputs, inputs.examples(training, TEAM_SEASON, TARGET))
+    inputs, learners = Inputs.learn(training, INPUTS), limit_forests(LEARNERS, forest_depth, tree_rows)
+    candidates = fit_models(learners, inputs, inputs.examples(training, TEAM_SEASON, TARGET), f"{folder}/candidates")
     chosen = choose_classifier(candidates, rows, TARGET, folder)
-    model = fit_model(learners[chosen], inputs, rows.where(F.col("split") != "test"), TEAM_SEASON, TARGET)
+    known = rows.where(F.col("split") != "test")
+    model = fit_model(learners[chosen], inputs, known, TEAM_SEASON, TARGET, f"{folder}/model")
     return publish_classifier(chosen, model, rows, TEAM_SEASON, TARGET, folder)
 
 
@@ -92,7 +96,7 @@ def season_top_three_attribution(spark: SparkSession, data_dir: str, trained_dir
     held_out = seasons.join(_test_scores(spark, folder), list(TEAM_SEASON), "left_semi")
     # Explaining a row costs far more than reading it, so spread the rows out first.
     spread = held_out.repartition(tasks_for(spark, held_out.count(), least_per_task=20), *TEAM_SEASON)
-    return attribution.rank_contributions(attribution.with_contributions(spread, model, f"{folder}/model"), model)
+    return attribution.rank_contributions(attribution.with_contributions(spread, model), model)
 
 
 def _trained(spark: SparkSession, data_dir: str, trained_dir: str | None) -> str:

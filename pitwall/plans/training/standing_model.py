@@ -44,12 +44,11 @@ def constructor_standing_model(
     rows = clean.dropna(subset=LABEL).withColumn("split", holdout(CAR))
     is_test = F.col("split") == "test"
     training = rows.where(~is_test)
-    model = fit_model(LEARNER, Inputs.learn(training, inputs), training, CAR, LABEL)
-    model.save(spark, f"{folder}/model")
+    model = fit_model(LEARNER, Inputs.learn(training, inputs), training, CAR, LABEL, f"{folder}/model")
 
     scores = save_table(model.score(rows, "prediction").select(*CAR, LABEL, "split", "prediction"), f"{folder}/scores")
     save_report(regression_errors(scores, LABEL, {"boosted": F.col("prediction")}, is_test), folder, "errors")
-    importance = model.importances(spark, f"{folder}/model").drop("source_column")
+    importance = model.importances(spark).drop("source_column")
     save_report(importance.where(F.col("importance_rank") <= REPORTED_INPUTS), folder, "top_inputs")
     return scores
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,6 +28,7 @@ DEFAULT_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+POOL_PROPERTY = "spark.scheduler.pool"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,12 +48,41 @@ def tasks_for(spark: SparkSession, work: int, least_per_task: int) -> int:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that short ones don't leave the cluster idle.
 
-    Results come in the order of ``items``. The jobs stay in the caller's job group.
+    Results come in the order of ``items``. The jobs stay in the caller's job group and scheduler pool.
+    If an action fails, the others still run to their end.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def in_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run this thread's jobs in a pool of the fair scheduler, which gives every pool an equal share of the cores."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(POOL_PROPERTY)
+    context.setLocalProperty(POOL_PROPERTY, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(POOL_PROPERTY, before)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the actions inside the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

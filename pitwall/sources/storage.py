@@ -169,6 +169,12 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a location that doesn't exist yet."""
+    file_util, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    file_util.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _resolve(spark, location)

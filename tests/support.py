@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.hot_groups import HOT_ROWS_SETTING
-from pitwall.session import run_concurrently
+from pitwall.session import changed_settings, run_concurrently
 from pitwall.sources.archive import Archive, table_path
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import TABLES, column_names
@@ -25,24 +24,9 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def splitting_groups_over(spark: SparkSession, rows: int):
     """Treat small groups as hot, and keep Spark from merging their slices or broadcasting joins."""
-    return settings(
+    return changed_settings(
         spark,
         {
             HOT_ROWS_SETTING: rows,

@@ -3,15 +3,16 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pitwall.models import attribution, least_squares
 from pitwall.models.learners import Boosted, Forest, Linear
 from pitwall.models.model import Inputs, LeakageError, Model, fit_model
-from pitwall.models.trees import saved_nodes
+from pitwall.session import changed_settings
 from pitwall.sources.csv_files import MissingColumnsError
 from pitwall.sources.reports import small_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 INPUTS = Inputs({"step": 0.5, "slope": 0.5, "noise": 0.5}, {"kind": ["high"]})
 
@@ -49,18 +50,19 @@ def test_trees_find_the_step_that_a_line_misses(rows):
     assert held_out_rmse(Boosted(20, 3, 0.2, share=0.8), rows) < 0.5
 
 
-def test_each_boosted_tree_corrects_the_ones_before_by_the_learning_rate(spark, rows, tmp_path):
+def test_each_boosted_tree_corrects_the_ones_before_by_the_learning_rate(spark, rows):
     shorter, longer = (fit(Boosted(trees, 2, 0.2), rows) for trees in (3, 4))
     scored = longer.score(shorter.score(rows, "before"), "after").toPandas()
     steps = (scored.after - scored.before).round(9)
     mean_residuals = (scored.y - scored.before).groupby(steps).transform("mean")
     assert steps.nunique() == 4 and list(steps) == pytest.approx(list(0.2 * mean_residuals))
-    longer.save(spark, str(tmp_path))
-    assert [node.weight for node in saved_nodes(spark, str(tmp_path)).where("node = 0").collect()] == [1_500] * 4
+    assert [node.weight for node in longer.predictor.nodes(spark).where("node = 0").collect()] == [1_500] * 4
 
 
 def test_forests_grow_until_their_leaves_are_pure(rows):
-    assert min(tree.depth for tree in fit(Forest(2), rows).predictor.trees.trees) > 12
+    predictor = fit(Forest(2), rows).predictor
+    (forest,) = PipelineModel.load(f"{predictor.path}/{predictor.parts[0].folder}").stages
+    assert min(tree.depth for tree in forest.trees) > 12
 
 
 @pytest.mark.parametrize("learner", [Boosted(20, 3, 0.2, binary=True), Forest(20, depth=6, binary=True)])
@@ -91,7 +93,7 @@ def test_a_model_does_not_depend_on_the_session_s_shuffle_size(spark):
     rows = spark.range(35_000).selectExpr("id", "hash(id) / 2e9 AS step", "step + hash(id, 1) / 2e9 AS y")
     models = []
     for tasks in (2, 13):
-        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
             models.append(fit(Forest(2, depth=3), rows))
     assert_same_rows(*(model.score(rows.where("id < 200"), "p") for model in models))
 
@@ -114,7 +116,7 @@ def test_label_rates_leave_out_a_row_s_own_label_and_are_saved_with_the_model(sp
 
 def test_inputs_are_aligned_to_training(spark):
     later = small_table(spark, [("new", "n/a", math.inf, 9)], "kind string, slope string, step double, extra int")
-    assert later.select(*INPUTS.values(later)).collect() == [(0.5, 0.5, 0, 0)]
+    assert list(INPUTS.with_features(later).first()[-1].toArray()) == [0.5, 0.5, 0, 0]
 
 
 def test_bad_training_requests_are_refused(rows):
@@ -127,15 +129,14 @@ def test_bad_training_requests_are_refused(rows):
 
 
 def test_importances_follow_the_true_effects(spark, saved):
-    model, path = saved
-    importances = model.importances(spark, path).collect()
+    importances = Model.load(spark, saved[1]).importances(spark).collect()
     assert [row.feature for row in importances] == ["step", "slope", "kind_high", "noise"]
     assert sum(row.importance for row in importances) == pytest.approx(1)
 
 
 def test_contributions_are_the_shapley_values(spark, rows, saved):
-    model, path = saved
-    nodes = {(node.tree, node.node): node for node in saved_nodes(spark, path).collect()}
+    model = Model.load(spark, saved[1])
+    nodes = {(node.tree, node.node): node for node in model.predictor.nodes(spark).collect()}
 
     def expected_value(node, vector, known):
         if node.left < 0:
@@ -148,7 +149,7 @@ def test_contributions_are_the_shapley_values(spark, rows, saved):
     def worth(vector, known):
         return sum(expected_value(node, vector, known) for node in nodes.values() if node.node == 0)
 
-    explained = model.score(attribution.with_contributions(rows.where("id < 4"), model, path), "predicted")
+    explained = model.score(attribution.with_contributions(rows.where("id < 4"), model), "predicted")
     for row in explained.collect():
         vector, shapley = [row.step, row.slope, row.noise, float(row.kind == "high")], np.zeros(4)
         for order in permutations(range(4)):
@@ -158,14 +159,13 @@ def test_contributions_are_the_shapley_values(spark, rows, saved):
 
 
 @pytest.mark.parametrize("learner", [Boosted(4, 3, 0.3, binary=True), Forest(4, depth=3, binary=True)])
-def test_a_large_model_is_explained_a_few_trees_at_a_time(spark, rows, tmp_path, learner):
+def test_a_large_model_is_explained_a_few_trees_at_a_time(rows, learner):
     model, few = fit(learner, rows.withColumn("y", (F.col("y") > 5.5).cast("int"))), rows.where("id < 30")
-    model.save(spark, str(tmp_path))
-    for row in model.score(attribution.with_contributions(few, model, str(tmp_path), max_nodes=30), "p").collect():
+    for row in model.score(attribution.with_contributions(few, model, max_nodes=30), "p").collect():
         explained = math.log(row.p / (1 - row.p)) if isinstance(learner, Boosted) else row.p
         assert row.baseline + sum(row.contributions) == pytest.approx(explained, abs=1e-9)
     with pytest.raises(ValueError, match="too large"):
-        attribution.with_contributions(few, model, str(tmp_path), max_nodes=2)
+        attribution.with_contributions(few, model, max_nodes=2)
 
 
 def test_least_squares_copes_with_constant_and_repeated_inputs(rows):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
-from pitwall.models.learners import with_forest_depth
+from pitwall.models.learners import limit_forests
 from pitwall.plans.training import finish_models, race_win_model, season_model, standing_model
 
 # The learner, then its kind, trees, depth, learning rate, share of rows and columns, and least rows per leaf.
@@ -35,5 +35,6 @@ def test_boosted_models(spark, learner, expected):
 def test_forests(spark, job, trees, leaf_rows):
     forest = job.LEARNERS["forest"].estimator()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (trees, 30, leaf_rows)
-    limited = with_forest_depth(job.LEARNERS, 9)
+    assert forest.getCacheNodeIds()
+    limited = limit_forests(job.LEARNERS, 9)
     assert limited["forest"].depth == 9 and limited["boosted"] == job.LEARNERS["boosted"]
