@@ -7,13 +7,15 @@ checked in ``test_model_settings``.
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from pitwall.features.driver_season_table import INPUTS, WEATHER
 from pitwall.features.season_state import STATE_COLUMNS
 from pitwall.models.learners import Linear
-from pitwall.models.model import LeakageError
+from pitwall.models.model import LeakageError, Model
 from pitwall.plain_sql import plain_sql
 from pitwall.plans.drivers.tables import driver_season_table
 from pitwall.plans.teams.tables import constructor_clean_table
@@ -104,7 +106,7 @@ def test_missing_values_are_reported_before_and_after_cleaning(spark, archive, d
     assert report["recent_points"][0] > 0
 
 
-def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, tmp_path):
+def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, tmp_path, monkeypatch):
     report = finish_models.driver_finish_model_comparison(spark, archive, str(tmp_path), driver_table).toPandas()
     assert sorted(report.model) == sorted(finish_models.LEARNERS)
     assert (report.test_r2 > 0.15).all() and (report.test_rows / report.total_rows).between(0.17, 0.23).all()
@@ -112,6 +114,10 @@ def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, tmp_p
     scored = finish_models.score_file(spark, f"{tmp_path}/finish_model", driver_table, str(tmp_path))
     assert scored.count() == report.total_rows[0]
 
+    monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("a finished model was fitted again"))
+    again = finish_models.driver_finish_model_comparison(spark, archive, str(tmp_path), driver_table)
+    assert dict(again.select("model", "test_rmse").collect()) == pytest.approx(dict(zip(report.model, report.test_rmse)))
+
 
 def test_a_saved_model_scores_files_and_streams_alike(spark, archive, driver_table, tmp_path):
     scored = finish_models.driver_finish_scoring(spark, archive, str(tmp_path), driver_table)
@@ -200,6 +206,32 @@ def test_the_race_win_classifier_and_its_inputs(spark, archive, tables, tmp_path
     assert sections["top_group"]["item"].iloc[0] == "base"
     assert sections["top_feature"].importance.is_monotonic_decreasing
     assert sections["bottom_feature"].importance.is_monotonic_increasing and (summary.importance > 0).all()
+    with pytest.raises(ValueError, match="indicators"):
+        race_win_model.race_win_team_importance(spark, archive, str(tmp_path))
+
+
+def test_every_team_and_nationality_can_be_an_input_of_its_own(spark, archive, tables, tmp_path):
+    scores = race_win_model.race_win_model(spark, archive, str(tmp_path), tables, teams="indicators").toPandas()
+    assert auc(scores.query("split == 'test'")) > 0.95
+    cars = run_sql(plain_sql("constructor_model_table"), archive).to_pandas().merge(scores)
+    report = race_win_model.race_win_team_importance(spark, archive, str(tmp_path)).toPandas()
+    model = Model.load(spark, f"{tmp_path}/race_win_model/model")
+    shares = dict(model.importances(spark).select("feature", "importance").collect())
+    assert len(shares) == 39 + len(report) - 2 and set(report.model) == set(scores.model)
+
+    for category, levels in report.groupby("category"):
+        expected = cars.groupby(category).agg({"split": "size", "target": "sum", "probability": "mean"})
+        found = levels.set_index("level").loc[expected.index.astype(str)]
+        np.testing.assert_allclose(found[["row_count", "win_count", "mean_probability"]], expected)
+        names = [f"{category}_{level}" for level in expected.index[1:]]
+        assert pd.isna(found.feature.iloc[0]) and list(found.feature[1:]) == names and len(found) == len(levels)
+        assert list(found.importance) == pytest.approx([0, *map(shares.get, names)])
+    teams = report.query("category == 'constructor_id'")
+    assert teams.mean_probability.corr(teams.win_count / teams.row_count) > 0.8
+
+    newcomers = {"constructor_id": F.lit(10**9), "nationality": F.lit("Atlantean")}
+    unseen = model.score(spark.read.parquet(f"{tmp_path}/race_win_model/cars").withColumns(newcomers), "probability")
+    assert auc(unseen.toPandas()) > 0.95
 
 
 def assert_ranked(forecast):
