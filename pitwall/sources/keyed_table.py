@@ -1,9 +1,10 @@
-"""A stored Parquet table that takes upserts at the cost of the change, not of the table."""
+"""A Parquet table of changes, partitioned by batch and bucket, in which each key's latest rows count."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,136 +13,95 @@ from pyspark.sql.types import StructType
 from pitwall.operators.keyed import restrict
 from pitwall.session import shuffle_partitions
 from pitwall.sources.reports import small_table
-from pitwall.sources.schemas import column_names
-from pitwall.sources.storage import exists, list_names, touch
-
-_FULL, _CHANGES = "full", "changes"
-_BUCKET = "bucket_number"
-_BUCKET_COUNT = "_buckets-"
-_MARKER = "_complete"
+from pitwall.sources.storage import exists, first_line, list_names, write_file
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered versions of changed rows, in which the latest version of each key counts.
-
-    A version is written without touching earlier ones and counts only once it is complete. So a
-    write can fail or be repeated at any point, and readers always see a whole version.
+    """Each numbered batch of changed rows is one partition, which counts once Spark has committed it.
 
-    Keys are hashed into ``buckets``, fixed at the first write and by default as many as the session's
-    shuffle partitions. Reading some keys opens only their buckets. To keep reads short, a bucket is
-    written out in full with its ``full_every``-th change, while buckets without changes stay as they
-    are. A bucket's folders before its last full one are never read again, and can be expired by the
-    storage's retention policy.
+    A batch can therefore fail or be repeated. Reading is a partition filter and a window. Within a batch, keys
+    are hashed into ``buckets``, fixed at the first write and by default as many as the session's shuffle
+    partitions, so reading some keys opens only their buckets. Every ``snapshot_every``-th batch also repeats
+    all current rows. Batches before it are never read again, and can be expired by a retention policy.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: str
-    full_every: int = 16
+    snapshot_every: int = 32
     buckets: int | None = None
 
-    def latest_version(self) -> int | None:
-        """The highest complete version, or ``None`` for a table that was never written."""
-        return next(iter(self._versions()), None)
+    def latest_batch(self) -> int | None:
+        """The highest committed batch, or ``None`` for a table that was never written."""
+        return max(self._batches_since_snapshot(), default=None)
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or only those with the given ``keys``, or those ``before`` a version."""
+        """The current rows, or only those with the given ``keys``, or as they were ``before`` a batch."""
+        rows = self._scan(self._batches_since_snapshot(before))
         if keys is not None:
             wanted = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-            folders = [folder for chain in self._chains(wanted, before).values() for folder in chain]
-            return _without_removals(self._latest(restrict(self._scan(folders), keys)))
-        chains = self._chains(range(self._bucket_count()), before).values()
-        oldest, later = self._scan([chain[-1] for chain in chains]), [part for chain in chains for part in chain[:-1]]
-        return _without_removals(self._applied(self._scan(later), oldest) if later else oldest)
+            rows = restrict(rows.where(F.col("bucket").isin(wanted)), keys)
+        return self._without_removals(self._latest(rows))
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one version brought."""
-        return _without_removals(self._scan(list(self._stored(version, _CHANGES).values())))
+    def written_in(self, batch: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._without_removals(self._scan([batch]).where(F.col("written_in") == batch))
 
-    def upsert(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``replacing`` lose all rows."""
-        if version < (self.latest_version() or 0):
-            raise ValueError(f"{self.path} is already past version {version}; was its stream's checkpoint lost?")
-        touch(self.spark, f"{self.path}/{_BUCKET_COUNT}{self._bucket_count()}")
-        changes = rows.select(*column_names(self.schema), F.lit(False).alias("_removed"))
+        if batch < (self.latest_batch() or 0):
+            raise ValueError(f"{self.path} is already past batch {batch}; was its stream's checkpoint lost?")
+        changes = rows.select(*self._fields.names, F.lit(False).alias("is_removal"))
         if replacing is not None:
-            removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
+            removals = replacing.select(*self.key, F.lit(True).alias("is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), version, _CHANGES)
-
-        changed = self._stored(version, _CHANGES)
-        chains = self._chains(changed, before=version).items()
-        due = [part for bucket, chain in chains if len(chain) >= self.full_every for part in (changed[bucket], *chain)]
-        # What an earlier attempt at this version wrote in full is replaced too.
-        if due or self._stored(version, _FULL):
-            merged = self._latest(self._scan(due))
-            # The newest removals stay, so that a bucket which loses all its rows still gets its folder.
-            self._write(merged.where(~F.col("_removed") | (F.col("_version") == version)), version, _FULL)
-        touch(self.spark, f"{self._folder(version, _CHANGES)}/{_MARKER}")
+        changes = changes.withColumn("written_in", F.lit(batch).cast("bigint"))
+
+        earlier = self._batches_since_snapshot(before=batch)
+        if not earlier:
+            write_file(self.spark, f"{self.path}/buckets.txt", str(self._bucket_count).encode())
+        elif earlier[-1] < batch - batch % self.snapshot_every:
+            changes = self._latest(changes.unionByName(self._scan(earlier).select(*changes.columns)))
+            changes = changes.where(~F.col("is_removal"))
+        bucketed = changes.repartition(self._bucket_count, *self._typed_key()).withColumn("bucket", self._bucket())
+        writer = bucketed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite", partitionBy="bucket")
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}-{kind}"
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
+    @cached_property
     def _bucket_count(self) -> int:
-        marks = (name for name in list_names(self.spark, self.path) if name.startswith(_BUCKET_COUNT))
-        return int(next(marks, "").removeprefix(_BUCKET_COUNT) or self.buckets or shuffle_partitions(self.spark))
+        return int(first_line(self.spark, f"{self.path}/buckets.txt") or self.buckets or shuffle_partitions(self.spark))
 
     def _typed_key(self) -> list[Column]:
-        fields = StructType.fromDDL(self.schema)
-        return [F.col(name).cast(fields[name].dataType) for name in self.key]
+        return [F.col(name).cast(self._fields[name].dataType) for name in self.key]
 
     def _bucket(self) -> Column:
         """The same number that ``repartition`` gives a key, so each task writes one bucket."""
-        return F.pmod(F.hash(*self._typed_key()), F.lit(self._bucket_count()))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        bucketed = rows.repartition(self._bucket_count(), *self._typed_key()).withColumn(_BUCKET, self._bucket())
-        writer = bucketed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(version, kind), mode="overwrite", partitionBy=_BUCKET)
-
-    def _versions(self, before: int | None = None) -> Iterable[int]:
-        """The complete versions, newest first."""
-        for name in reversed(list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            wanted = kind == _CHANGES and (before is None or int(number) < before)
-            if wanted and exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                yield int(number)
-
-    def _stored(self, version: int, kind: str) -> dict[int, str]:
-        """The folder of each bucket that a version changed, or wrote in full."""
-        folder = self._folder(version, kind)
-        names = (name for name in list_names(self.spark, folder) if name.startswith(f"{_BUCKET}="))
-        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
-
-    def _chains(self, buckets: Iterable[int], before: int | None) -> dict[int, list[str]]:
-        """For each of the buckets that has any, its folders back to the last full one, newest first."""
-        chains: dict[int, list[str]] = {}
-        unfinished = set(buckets)
-        for version in self._versions(before):
-            if not unfinished:
-                break
-            full = self._stored(version, _FULL)
-            for bucket, folder in (self._stored(version, _CHANGES) | full).items():
-                if bucket in unfinished:
-                    chains.setdefault(bucket, []).append(folder)
-            unfinished -= full.keys()
-        return chains
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        stored = f"{self.schema}, _removed boolean, _version bigint"
-        return self.spark.read.schema(stored).parquet(*folders) if folders else small_table(self.spark, [], stored)
-
-    def _applied(self, changes: DataFrame, full: DataFrame) -> DataFrame:
-        """While the changed keys are few, Spark broadcasts them and leaves the rest unshuffled."""
-        untouched = full.join(changes.select(*self.key), list(self.key), "left_anti")
-        return self._latest(changes).unionByName(untouched)
+        return F.pmod(F.hash(*self._typed_key()), F.lit(self._bucket_count))
+
+    def _batches_since_snapshot(self, before: int | None = None) -> list[int]:
+        folders = (name.partition("=") for name in list_names(self.spark, self.path))
+        numbers = sorted(int(number) for column, _, number in folders if column == "batch")
+        batches = [number for number in numbers if before is None or number < before]
+        while batches and not exists(self.spark, f"{self.path}/batch={batches[-1]}/_SUCCESS"):
+            batches.pop()
+        return [number for number in batches if number >= batches[-1] - batches[-1] % self.snapshot_every]
+
+    def _scan(self, batches: list[int]) -> DataFrame:
+        stored = f"{self.schema}, is_removal boolean, written_in bigint, batch bigint, bucket int"
+        if not batches:
+            return small_table(self.spark, [], stored)
+        folders = (f"{self.path}/batch={number}" for number in batches)
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-
-def _without_removals(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_removed")).drop("_removed", "_version")
+    def _without_removals(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_removal")).select(*self._fields.names)

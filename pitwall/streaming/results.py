@@ -46,11 +46,11 @@ def stream_driver_race_base(
         .agg(*(F.min_by(name, "result_id").alias(name) for name in driver_race_table.RESULT_COLUMNS))
     )
 
-    def store(version: int, entries: DataFrame) -> None:
+    def store(batch: int, entries: DataFrame) -> None:
         """Each batch tells by its own rows which drivers and teams are hot, and meets the names as they are now."""
         arrived = save_table(entries, f"{folder}/latest_batch")
         facts = RaceFacts(Archive(arrived.sparkSession, data_dir, results=arrived))
-        table.upsert(version, driver_race_table.with_names(arrived, facts))
+        table.upsert(batch, driver_race_table.with_names(arrived, facts))
 
     run_batches(first_entered, store, folder, interval)
     return table.read()
@@ -91,9 +91,9 @@ def stream_driver_form(
     results = RaceFacts.read(spark, data_dir).dated(read_landed(spark, landing_dir, TABLES["results"], files_per_batch))
     outcomes = results.withColumn("is_dnf", dnf_unless_finished("status_text")).select("driver_id", *_RACE_FIELDS)
 
-    def store(version: int, arrived: DataFrame) -> None:
-        known = table.read(keys=arrived.select("driver_id").distinct(), before=version)
-        table.upsert(version, _current_form(arrived.union(known.select("driver_id", F.inline("races"))), races))
+    def store(batch: int, arrived: DataFrame) -> None:
+        known = table.read(keys=arrived.select("driver_id").distinct(), before=batch)
+        table.upsert(batch, _current_form(arrived.union(known.select("driver_id", F.inline("races"))), races))
 
     run_batches(outcomes, store, folder, interval)
     return table.read().drop("races")

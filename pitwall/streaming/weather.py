@@ -38,24 +38,24 @@ def stream_weather_archive(
     listings = KeyedTable(spark, f"{folder}/listings", ["params"], _LISTING_SCHEMA)
     archive = KeyedTable(spark, f"{folder}/table", ["meeting_key"], f"{WEATHER_SCHEMA}, response_id bigint")
 
-    def store(version: int, landed: DataFrame) -> None:
-        save_table(skipped_responses(landed), f"{folder}/skipped/batch={version}")
-        stored = counting.read(keys=landed.select(*REQUEST), before=version)
-        counting.upsert(version, _newer_than(stored, counting_responses(landed)))
-        newer = counting.written_in(version)
+    def store(batch: int, landed: DataFrame) -> None:
+        save_table(skipped_responses(landed), f"{folder}/skipped/batch={batch}")
+        stored = counting.read(keys=landed.select(*REQUEST), before=batch)
+        counting.upsert(batch, _newer_than(stored, counting_responses(landed)))
+        newer = counting.written_in(batch)
 
         relisted = newer.where(F.col("endpoint") == "meetings").select("params")
-        listings.upsert(version, typed_records(newer, "meetings"), replacing=relisted)
+        listings.upsert(batch, typed_records(newer, "meetings"), replacing=relisted)
         touched = (
             newer.select(F.substring_index("params", "meeting_key=", -1).try_cast("bigint").alias("meeting_key"))
-            .union(listings.read(keys=relisted, before=version).select("meeting_key"))
-            .union(listings.written_in(version).select("meeting_key"))
+            .union(listings.read(keys=relisted, before=batch).select("meeting_key"))
+            .union(listings.written_in(batch).select("meeting_key"))
             .dropna()
             .distinct()
         )
         requests = touched.select(F.lit("weather").alias("endpoint"), weather_request("meeting_key").alias("params"))
         meetings = timing_feed.listed_meetings(restrict(listings.read(), touched))
-        archive.upsert(version, timing_feed.weather_records(meetings, counting.read(keys=requests)), replacing=touched)
+        archive.upsert(batch, timing_feed.weather_records(meetings, counting.read(keys=requests)), replacing=touched)
 
     responses = read_landed(spark, landing_dir, TABLES["api_responses"], files_per_batch)
     run_batches(responses.where(F.col("endpoint").isin(*WEATHER_ENDPOINTS)), store, folder, interval)

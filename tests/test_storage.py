@@ -40,8 +40,8 @@ def test_saving_reports_shape_and_nulls(spark, tmp_path, caplog, rows):
 
 @pytest.mark.parametrize("buckets", [1, 50])
 def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, buckets):
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, full_every=3 if buckets == 1 else 1, buckets=buckets)
-    assert table.latest_version() is None and table.read().isEmpty()
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=3 if buckets == 1 else 1, buckets=buckets)
+    assert table.latest_batch() is None and table.read().isEmpty()
     steps = [
         ([(1, "a"), (1, "b"), (2, "a")], [], [(1, "a"), (1, "b"), (2, "a")]),
         ([(1, "c"), (3, "c")], [], [(1, "c"), (2, "a"), (3, "c")]),
@@ -49,37 +49,37 @@ def test_upserts_replace_add_and_remove_whole_keys(spark, tmp_path, buckets):
         ([(4, "e")], [1], [(3, None), (4, "e")]),
         ([(2, "f")], [], [(2, "f"), (3, None), (4, "e")]),
     ]
-    for version, (rows, replaced, expected) in enumerate(steps):
-        table.upsert(version, small_table(spark, rows, SCHEMA), small_table(spark, zip(replaced), "key int"))
+    for batch, (rows, replaced, expected) in enumerate(steps):
+        table.upsert(batch, small_table(spark, rows, SCHEMA), small_table(spark, zip(replaced), "key int"))
         assert sorted(table.read().collect()) == expected
-        assert sorted(table.written_in(version).collect()) == rows
+        assert sorted(table.written_in(batch).collect()) == rows
     assert sorted(table.read(before=2).collect()) == steps[1][2]
     assert table.read(keys=small_table(spark, [(4,), (9,)], "key int")).collect() == [(4, "e")]
-    versions_read = {int(name.split("/")[-3][:12]) for name in table.read().inputFiles()}
-    assert versions_read == ({3, 4} if buckets == 1 else {2, 3, 4})
+    batches_read = {name.split("/")[-3] for name in table.read().inputFiles()}
+    assert batches_read == ({"batch=3", "batch=4"} if buckets == 1 else {"batch=4"})
 
 
 def test_small_batches_leave_other_buckets_unread_and_unwritten(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, full_every=2, buckets=8)
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, buckets=8)
     table.upsert(0, small_table(spark, [(key, "first") for key in range(200)], SCHEMA))
-    for version in (1, 2, 3):
-        table.upsert(version, small_table(spark, [(7, f"change {version}")], SCHEMA))
-    later = [folder for folder in tmp_path.glob("*/bucket*") if int(folder.parent.name[:12]) > 0]
-    assert len({folder.name for folder in later}) == 1
-    assert [path.name[11:] for path in tmp_path.glob("*-full")] == ["2-full"]
-    found = table.read(keys=small_table(spark, [(7,)], "key bigint"))
-    assert found.collect() == [(7, "change 3")] and len(found.inputFiles()) == 2
+    for batch in (1, 2, 3):
+        table.upsert(batch, small_table(spark, [(7, f"change {batch}")], SCHEMA))
+    (touched,) = {folder.name for folder in tmp_path.glob("batch=[123]/bucket=*")}
     assert table.read().where("value = 'first'").count() == 199
+    for file in tmp_path.glob("batch=0/*/*.parquet"):
+        if file.parent.name != touched:
+            file.write_text("a made-up broken file, which a read of other buckets would stumble over")
+    assert table.read(keys=small_table(spark, [(7,)], "key bigint")).collect() == [(7, "change 3")]
 
 
-def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp_path):
+def test_a_half_written_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     table.upsert(0, small_table(spark, [(1, "old")], SCHEMA))
-    (tmp_path / "000000000001-changes").mkdir()
-    (tmp_path / "000000000001-changes" / "part-0.parquet").write_text("a made-up broken file")
-    assert (table.latest_version(), table.read().collect()) == (0, [(1, "old")])
+    (tmp_path / "batch=1").mkdir()
+    (tmp_path / "batch=1" / "part-0.parquet").write_text("a made-up broken file")
+    assert (table.latest_batch(), table.read().collect()) == (0, [(1, "old")])
     for _ in range(2):
         table.upsert(1, small_table(spark, [(1, "new")], SCHEMA))
         assert table.read().collect() == [(1, "new")]
-    with pytest.raises(ValueError, match="already past version 0"):
+    with pytest.raises(ValueError, match="already past batch 0"):
         table.upsert(0, small_table(spark, [], SCHEMA))

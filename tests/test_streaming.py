@@ -34,9 +34,9 @@ def test_a_stream_survives_a_failure_after_its_write(spark, messy_dir, tmp_path,
     random.Random(8).shuffle(rows)
     upsert = KeyedTable.upsert
 
-    def fail_after_second_batch(stored, version, *changes, **options):
-        upsert(stored, version, *changes, **options)
-        if version == 1:
+    def fail_after_second_batch(stored, batch, *changes, **options):
+        upsert(stored, batch, *changes, **options)
+        if batch == 1:
             raise OSError("made-up outage")
 
     for part in range(3):
