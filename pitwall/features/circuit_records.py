@@ -102,16 +102,19 @@ def with_recent_team_wins(
     years: int = RECENT_YEARS,
     min_years: int = 1,
     fill: int | None = 0,
+    won: str | None = None,
 ) -> DataFrame:
     """Add the team's wins among ``entries`` at the circuit in previous years, in two forms.
 
     ``raced_years_wins`` covers the previous years raced there. ``team_circuit_wins_3y`` covers
     the previous winning years and is undefined unless the race's year is one too, so it gives away
-    the year's outcome and must not feed a forecast.
+    the year's outcome and must not feed a forecast. Rows that stand for several entries name the column
+    with their number of wins as ``won``.
     """
+    total = F.sum(won) if won else F.count_if(F.col("position_order") == 1)
     yearly = (
         entries.groupBy(*_TEAM_YEAR)
-        .agg(F.count_if(F.col("position_order") == 1).alias("wins"))
+        .agg(total.alias("wins"))
         .withColumn("is_winning_year", F.col("wins") > 0)
     )
     wins = Timeline(TEAM_AT_CIRCUIT, ("race_year",)).sum("wins", previous(years)).at_least(min_years)

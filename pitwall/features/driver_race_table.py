@@ -8,7 +8,10 @@ the same families to recompute only what new rows can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features import championship, circuit_records, driver_form
@@ -47,9 +50,10 @@ COLUMNS = column_names(SCHEMA)
 KNOWN_AFTER_RACE = ("completion_ratio", "team_circuit_wins_3y")
 KNOWN_BEFORE_RACE = tuple(name for name in FEATURES if name not in KNOWN_AFTER_RACE)
 
-# The families other than the driver's own history.
+# The three families.
 TEAM_FEATURES = ("team_circuit_wins", "team_top_three_standings", "team_previous_standing", "team_circuit_wins_3y")
 FIELD_FEATURES = ("completion_ratio", "team_rank_before", "driver_rank_before")
+DRIVER_FEATURES = tuple(name for name in FEATURES if name not in (*TEAM_FEATURES, *FIELD_FEATURES))
 
 # The features that take a fill value where there is no history. The others are null there, or cannot lack it.
 FILLED_FEATURES = (
@@ -68,54 +72,74 @@ FILLED_FEATURES = (
 RESULT_COLUMNS = ("result_id", "constructor_id", "car_number", "position_order")
 
 
+def _among(mark: str, measures: dict[str, Measure]) -> dict[str, Measure]:
+    return {name: measure.among(mark) for name, measure in measures.items()}
+
+
+# The histories over :func:`driver_inputs` and :func:`team_inputs`.
+MEASURES = {
+    DRIVERS: {
+        "prior_laps_led": driver_form.laps_led(fill=None).among(IS_ENTRY),
+        "prior_pit_stop_mean": driver_form.pit_stop_mean().among(IS_ENTRY),
+        "prior_places_gained": driver_form.places_gained().among(IS_ENTRY),
+        "points_before": championship.driver_points_before().among(IS_ENTRY),
+        **_among(IS_ENTRY, circuit_records.driver_record(fill=None)),
+        **_among(IS_RESULT, driver_form.result_measures(fill=None)),
+        **_among("has_standing", championship.standing_measures(DRIVERS)),
+        "grid_mean": driver_form.grid_mean().among(IS_START),
+        "prior_quali_mean": driver_form.qualifying_mean().among("has_qualified"),
+        "circuit_best_lap_ms": circuit_records.lap_record().among("is_timed"),
+    },
+    TEAMS: {
+        "team_circuit_wins": circuit_records.team_record(fill=None).among("has_raced"),
+        "team_points": championship.team_points_before().or_else(0),
+        **_among("has_standing", championship.standing_measures(TEAMS)),
+    },
+}
+
+
 def build(facts: RaceFacts, fill: int | None = 0) -> DataFrame:
     """One row per race and driver in the results, identifiers first and the label last.
 
     ``fill`` stands in the :data:`FILLED_FEATURES` where there is no history; ``None`` leaves them null.
     A race that the calendar lacks has no place in time, so it has no feature but its completion ratio.
     """
-    sources = (facts.lap_totals.drop("lap_count"), facts.car_stops, facts.qualifiers, _standings(facts, DRIVERS))
-    combined = entry_rows(facts, (*RESULT_COLUMNS, "points", "laps", "status_text"), sources)
-    rows = stage(_with_race(combined, facts), "entry-rows")
-    # A pass with hot groups runs jobs of its own while it is being planned.
-    drivers, teams = run_concurrently(rows.sparkSession, lambda make: make(rows, facts), (_driver_pass, _team_pass))
-    table = fill_nulls(_field_pass(drivers, teams, facts), dict.fromkeys(FILLED_FEATURES, fill))
-    in_time = {name: F.when(F.isnotnull("race_year"), F.col(name)) for name in FEATURES if name != "completion_ratio"}
-    return _with_competitors(table.withColumns(in_time), facts).select(*COLUMNS)
-
+    return from_career_rows(career_rows(facts), facts, fill)
 
-def with_names(results: DataFrame, facts: RaceFacts) -> DataFrame:
-    """The identifiers, race date and label for rows of the archive's results; null where unlisted."""
-    return _with_competitors(_with_race(results, facts), facts).select(*IDENTIFIERS, "race_date", LABEL)
 
+def career_rows(facts: RaceFacts) -> DataFrame:
+    """The results with all other sources about drivers and with their races, as a staged table."""
+    sources = (facts.lap_totals.drop("lap_count"), facts.car_stops, facts.qualifiers, _standings(facts, DRIVERS))
+    combined = entry_rows(facts, (*RESULT_COLUMNS, "points", "laps", "status_text"), sources)
+    return stage(_with_race(combined, facts), "entry-rows")
 
-def completion(facts: RaceFacts) -> DataFrame:
-    """``race_laps``, the most laps that anyone drove, and each driver's ``completion_ratio`` of it."""
-    entries = facts.archive["results"].groupBy(*ENTRY).agg(F.min_by("laps", "result_id").alias("laps"))
-    longest = Timeline(("race_id",), ("driver_id",)).max("laps", WHOLE_GROUP)
-    rows = add_history(entries, {"race_laps": longest}, facts.hot("results", "race_id"))
-    return rows.select(*ENTRY, "race_laps", F.try_divide("laps", "race_laps").alias("completion_ratio"))
 
+def from_career_rows(rows: DataFrame, facts: RaceFacts, fill: int | None = 0) -> DataFrame:
+    """The table, from :func:`career_rows` that hold whole careers."""
 
-def _with_race(rows: DataFrame, facts: RaceFacts) -> DataFrame:
-    races = facts.archive["races"].select("race_id", *CALENDAR, "circuit_name", "circuit_country")
-    return rows.join(races, "race_id", "left")
+    def driver_pass() -> DataFrame:
+        history = partial(add_history, driver_inputs(rows), MEASURES[DRIVERS], facts.hot("results", "driver_id"))
+        return driver_features(history, rows, facts)
 
+    def team_pass() -> DataFrame:
+        hot = facts.long_careers("results", "constructor_id")
+        wins = rows.where(F.col(IS_ENTRY) & F.isnotnull("race_year")).withColumn("entry_wins", _is_entry_win())
+        return team_features(add_history(team_inputs(rows, facts), MEASURES[TEAMS], hot), wins, facts)
 
-def _with_competitors(rows: DataFrame, facts: RaceFacts) -> DataFrame:
-    for table, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
-        rows = lookup(rows, facts.archive[table], [key], facts.hot("results", key), spread_by="result_id")
-    return rows.withColumnRenamed("position_order", LABEL)
+    # A pass with hot groups runs jobs of its own while it is being planned.
+    return assemble(*run_concurrently(rows.sparkSession, lambda make: make(), (driver_pass, team_pass)), facts, fill)
 
 
-def _standings(facts: RaceFacts, title: Title) -> DataFrame:
-    standings = championship.official_standings(facts, title)
-    return standings.select("race_id", title.competitor, "standings_position", F.lit(True).alias("has_standing"))
+def assemble(drivers: DataFrame, teams: DataFrame, facts: RaceFacts, fill: int | None = 0) -> DataFrame:
+    """The table, from the :func:`driver_features` and :func:`team_features`."""
+    table = fill_nulls(_field_pass(drivers, teams, facts), dict.fromkeys(FILLED_FEATURES, fill))
+    in_time = {name: F.when(F.isnotnull("race_year"), F.col(name)) for name in FEATURES if name != "completion_ratio"}
+    return _with_competitors(table.withColumns(in_time), facts).select(*COLUMNS)
 
 
-def _driver_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
-    """The entries with all features that depend on their driver's rows alone."""
-    inputs = rows.fillna(0, ["laps_led", "stop_count"]).withColumns(
+def driver_inputs(rows: DataFrame) -> DataFrame:
+    """The :func:`career_rows` with all that the drivers' measures read."""
+    inputs = rows.withColumns(
         {
             **entry_outcomes(),
             "grid_place": driver_form.grid_place(F.col("best_grid")),
@@ -123,65 +147,95 @@ def _driver_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
             "is_timed": F.isnotnull("best_lap_ms"),
             "is_top_three": championship.is_top_three(),
             "is_table_row": F.col(IS_ENTRY),
+            "known_laps_led": F.col("laps_led"),
         }
     )
-    over_races = {
-        "prior_laps_led": driver_form.laps_led(fill=None),
-        "prior_pit_stop_mean": driver_form.pit_stop_mean(),
-        "prior_places_gained": driver_form.places_gained(),
-        "points_before": championship.driver_points_before(),
-        **circuit_records.driver_record(fill=None),
-    }
-    measures = {
-        **_among(IS_ENTRY, over_races),
-        **_among(IS_RESULT, driver_form.result_measures(fill=None)),
-        **_among("has_standing", championship.standing_measures(DRIVERS)),
-        "grid_mean": driver_form.grid_mean().among(IS_START),
-        "prior_quali_mean": driver_form.qualifying_mean().among("has_qualified"),
-        "circuit_best_lap_ms": circuit_records.lap_record().among("is_timed"),
-    }
     # Races that the calendar lacks take no place in any history.
-    inputs = inputs.withColumns({m.mark: F.col(m.mark) & F.isnotnull("race_year") for m in measures.values()})
+    marks = {m.mark: F.col(m.mark) & F.isnotnull("race_year") for m in MEASURES[DRIVERS].values()}
+    return inputs.fillna(0, ["laps_led", "stop_count"]).withColumns(marks)
+
+
+def driver_features(history: Callable[..., DataFrame], amounts: DataFrame, facts: RaceFacts) -> DataFrame:
+    """The entries with all features that depend on their driver's rows alone.
+
+    ``history`` adds the measures to the inputs, and takes a ``then`` as :func:`add_history` does. ``amounts``
+    holds all ``points`` and ``laps_led`` by circuit and year, in rows of any grain.
+    """
 
-    def one_row_per_entry(history: DataFrame) -> DataFrame:
+    def one_row_per_entry(measured: DataFrame) -> DataFrame:
         """An entry's first start, that of the lowest team id, need not be its first-entered row."""
-        starts = history.withColumn("start", F.when(F.col(IS_START), F.struct("constructor_id", "grid_mean")))
+        starts = measured.withColumn("start", F.when(F.col(IS_START), F.struct("constructor_id", "grid_mean")))
         first = {"first_start": Timeline(ENTRY, ("result_id",)).min("start", WHOLE_GROUP)}
         return add_history(starts, first, facts.hot("results", *ENTRY)).where("is_table_row")
 
-    entries = add_history(inputs, measures, facts.hot("results", "driver_id"), then=one_row_per_entry).withColumns(
+    entries = history(then=one_row_per_entry).withColumns(
         {
             "prior_grid_mean": F.bround("first_start.grid_mean", driver_form.GRID_DECIMALS),
             "prior_points": driver_form.settled_points(fill=None),
         }
     )
-    return circuit_records.with_recent_years(entries, rows, facts, fill=None)
+    return circuit_records.with_recent_years(entries, amounts, facts, fill=None)
 
 
-def _team_pass(rows: DataFrame, facts: RaceFacts) -> DataFrame:
-    """Per race and constructor with a result, the features that depend on that team's rows alone."""
+def team_inputs(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    """One row per race and constructor with a result or a standing, with all that the teams' measures read."""
     results = rows.where(F.col(IS_RESULT) & F.isnotnull("race_year")).drop("standings_position", "has_standing")
-    weekends = (
+    return (
         results.unionByName(facts.dated(_standings(facts, TEAMS)), allowMissingColumns=True)
         .groupBy(*TEAM_ENTRY, *CALENDAR)
         .agg(
             F.max(IS_RESULT).alias("has_raced"),
             F.sum("points").alias("total_points"),
             F.max(flag(F.col("position_order") == 1)).alias("is_win"),
+            F.sum(_is_entry_win()).alias("entry_wins"),
             *(F.max(name).alias(name) for name in ("standings_position", "has_standing")),
         )
         .withColumn("is_top_three", championship.is_top_three())
     )
-    measures = {
-        "team_circuit_wins": circuit_records.team_record(fill=None).among("has_raced"),
-        "team_points": championship.team_points_before().or_else(0),
-        **_among("has_standing", championship.standing_measures(TEAMS)),
-    }
-    history = add_history(weekends, measures, facts.long_careers("results", "constructor_id")).where("has_raced")
-    teams = circuit_records.with_recent_team_wins(history, results.where(IS_ENTRY), facts, fill=None)
+
+
+def team_features(history: DataFrame, wins: DataFrame, facts: RaceFacts) -> DataFrame:
+    """Per race and constructor with a result, the features that depend on that team's rows alone.
+
+    ``history`` is the inputs with their measures. ``wins`` holds all ``entry_wins`` by circuit and year.
+    """
+    teams = circuit_records.with_recent_team_wins(history.where("has_raced"), wins, facts, fill=None, won="entry_wins")
     return teams.select(*TEAM_ENTRY, *TEAM_FEATURES, championship.comparable("team_points").alias("team_score"))
 
 
+def with_names(results: DataFrame, facts: RaceFacts) -> DataFrame:
+    """The identifiers, race date and label for rows of the archive's results; null where unlisted."""
+    return _with_competitors(_with_race(results, facts), facts).select(*IDENTIFIERS, "race_date", LABEL)
+
+
+def completion(facts: RaceFacts) -> DataFrame:
+    """``race_laps``, the most laps that anyone drove, and each driver's ``completion_ratio`` of it."""
+    entries = facts.archive["results"].groupBy(*ENTRY).agg(F.min_by("laps", "result_id").alias("laps"))
+    longest = Timeline(("race_id",), ("driver_id",)).max("laps", WHOLE_GROUP)
+    rows = add_history(entries, {"race_laps": longest}, facts.hot("results", "race_id"))
+    return rows.select(*ENTRY, "race_laps", F.try_divide("laps", "race_laps").alias("completion_ratio"))
+
+
+def _with_race(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    races = facts.archive["races"].select("race_id", *CALENDAR, "circuit_name", "circuit_country")
+    return rows.join(races, "race_id", "left")
+
+
+def _with_competitors(rows: DataFrame, facts: RaceFacts) -> DataFrame:
+    for table, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
+        rows = lookup(rows, facts.archive[table], [key], facts.hot("results", key), spread_by="result_id")
+    return rows.withColumnRenamed("position_order", LABEL)
+
+
+def _standings(facts: RaceFacts, title: Title) -> DataFrame:
+    standings = championship.official_standings(facts, title)
+    return standings.select("race_id", title.competitor, "standings_position", F.lit(True).alias("has_standing"))
+
+
+def _is_entry_win() -> Column:
+    return flag(F.col(IS_ENTRY) & (F.col("position_order") == 1))
+
+
 def _field_pass(entries: DataFrame, teams: DataFrame, facts: RaceFacts) -> DataFrame:
     """The entries with their team's features, and with those that compare them to the rest of their race."""
     hot, place = facts.hot("results", "race_id"), championship.place_in_race("score")
@@ -194,7 +248,3 @@ def _field_pass(entries: DataFrame, teams: DataFrame, facts: RaceFacts) -> DataF
             **{rank: F.col(rank).cast("int") for rank in ("driver_rank_before", "team_rank_before")},
         }
     )
-
-
-def _among(mark: str, measures: dict[str, Measure]) -> dict[str, Measure]:
-    return {name: measure.among(mark) for name, measure in measures.items()}

@@ -39,6 +39,12 @@ def lap_totals(laps: DataFrame, *also_by: Column) -> DataFrame:
     )
 
 
+def merged_lap_totals(totals: DataFrame) -> DataFrame:
+    """One row per race and driver, from :func:`lap_totals` of a finer grain."""
+    sums = (F.sum(name).alias(name) for name in ("lap_count", "laps_led"))
+    return totals.groupBy(*ENTRY).agg(*sums, F.min("best_lap_ms").alias("best_lap_ms"))
+
+
 def entry_outcomes() -> dict[str, Column]:
     """``is_win`` and ``places_gained``, from an entry's ``best_position``, ``grid`` and ``position_order``."""
     return {

@@ -1,70 +1,194 @@
-"""Which rows of the driver-race table new results and laps change, and how."""
+"""Which rows of the driver-race table new results and laps change, and how.
+
+Beside the table, every driver's and team's career is stored as yearly totals and tails. A refresh takes
+each career up again at the year of its own earliest changed race, and leaves all races before that alone.
+It cannot start later in the year, since ranks rest on the season's points, and a win at a circuit changes
+the yearly features of earlier races there too.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features import driver_race_table as table
-from pitwall.features.facts import ENTRY, SEASON, RaceFacts
-from pitwall.operators.keyed import lookup, restrict
+from pitwall.features.championship import DRIVERS, TEAMS, Title
+from pitwall.features.circuit_records import DRIVER_AT_CIRCUIT, TEAM_AT_CIRCUIT
+from pitwall.features.facts import BY_ROUND, ENTRY, SEASON, RaceFacts, merged_lap_totals
+from pitwall.operators.history import Timeline, previous
+from pitwall.operators.keyed import lookup_stored, restrict
+from pitwall.operators.ledger import FIRST_PERIOD, PERIOD, Ledger
 from pitwall.session import run_concurrently
+from pitwall.sources.archive import Archive
 from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.storage import stage
 
 # Doubles closer than this count as unchanged.
 TOLERANCE = 1e-9
 
-# Each family of features, under the key of the histories that it is made of.
-_FAMILIES = {
-    "driver_id": [name for name in table.FEATURES if name not in (*table.TEAM_FEATURES, *table.FIELD_FEATURES)],
-    "constructor_id": table.TEAM_FEATURES,
-    "race_id": table.FIELD_FEATURES,
-}
+# A race has a year in each order. By date, a race without one comes after all others.
+_YEARS = {"race_year": "race_year", "race_date": "date_year"}
+_UNDATED = 2**31 - 1
+
+# The amounts whose yearly totals at a circuit feed the three-year features.
+_YEARLY = {DRIVERS: (DRIVER_AT_CIRCUIT, ("points", "known_laps_led")), TEAMS: (TEAM_AT_CIRCUIT, ("entry_wins",))}
+
+# The tables other than results and laps that careers are made of.
+_SOURCES = {DRIVERS: ("qualifying", "pit_stops", "driver_standings"), TEAMS: ("constructor_standings",)}
+
+
+class Update(NamedTuple):
+    """The table's ``rows`` to upsert, with a ``change_kind``, and the whole summary of each career that changed."""
+
+    rows: DataFrame
+    careers: Mapping[Title, DataFrame]
+
+
+def first_build(archive: Archive, daily_laps: DataFrame) -> Update:
+    """All rows and all careers."""
+    facts = RaceFacts(archive, merged_lap_totals(daily_laps))
+    rows = table.career_rows(facts)
+    careers = {title: _Careers(title, rows, facts).summaries() for title in _SOURCES}
+    return Update(table.from_career_rows(rows, facts).withColumn("change_kind", F.lit("inserted")), careers)
 
 
-def changed_rows(stored: KeyedTable, facts: RaceFacts, new_results: DataFrame, new_laps: DataFrame) -> DataFrame:
-    """The rows to upsert, with a ``change_kind`` of ``inserted`` or ``updated``.
+def refresh(
+    stored: KeyedTable,
+    stored_careers: Callable[[Title, DataFrame, str], DataFrame],
+    archive: Archive,
+    daily_laps: DataFrame,
+    new_results: DataFrame,
+    new_laps: DataFrame,
+) -> Update:
+    """The rows that are ``inserted`` or ``updated``. ``stored_careers`` reads some competitors with a given schema.
 
-    ``facts`` already hold the new rows. They only point at what to recompute, so naming a row
-    again does no harm. The table is built once, from the entries of the drivers, teams and seasons
-    that the new rows touch. A family of features is taken from that build where its history was
-    whole in it, and keeps its stored values everywhere else.
+    The archive and ``daily_laps`` already hold the new rows. They only point at what to recompute, so naming
+    a row again does no harm. A feature is recomputed where a new row can reach it, and keeps its stored value
+    everywhere else.
     """
-    archive = facts.archive
-    results, calendar = archive["results"], archive["races"]
-    # A new row can take an entry away from the team of an earlier one, so both teams are touched.
-    contested = stage(restrict(results.select(*ENTRY, "constructor_id"), new_results.select(*ENTRY)), "contested")
-    raced = contested.select("race_id")
-    scopes = (
-        contested.select("driver_id").union(new_laps.select("driver_id")),
-        contested.select("constructor_id"),
-        restrict(calendar, restrict(calendar, raced).select(*SEASON)).select("race_id").union(raced),
-    )
-    touched = run_concurrently(archive.spark, lambda keys: stage(keys.distinct(), "touched"), scopes)
-    drivers, teams, _ = touched
-    entries = reduce(DataFrame.union, (restrict(results, keys).select(*ENTRY) for keys in touched))
-    reached = stage(entries.distinct(), "reached")
-
-    in_scope = archive.replace(
-        results=restrict(results, reached),
-        constructor_standings=restrict(archive["constructor_standings"], teams),
-        **{name: restrict(archive[name], drivers) for name in ("qualifying", "pit_stops", "driver_standings")},
-    )
-    before = stored.read(keys=reached).select(*ENTRY, F.struct(*table.COLUMNS).alias("stored"))
-    rows = table.build(RaceFacts(in_scope, restrict(facts.lap_totals, drivers))).join(before, list(ENTRY), "left")
-    for (key, features), keys in zip(_FAMILIES.items(), touched):
-        rows = lookup(rows, keys.withColumn("is_fresh", F.lit(True)), [key], facts.hot("results", key), "result_id")
-        chosen = {name: F.when(F.col("is_fresh"), F.col(name)).otherwise(F.col("stored")[name]) for name in features}
-        rows = rows.withColumns(chosen).drop("is_fresh")
-
-    types = dict(rows.dtypes)
+    reach = _Reach(archive, new_results, new_laps)
+    facts = reach.facts(daily_laps)
+    rows = table.career_rows(facts)
+
+    def take_up(title: Title) -> tuple[DataFrame, DataFrame]:
+        careers, starts = _Careers(title, rows, facts), reach.starts[title]
+        recent = _with_start(careers.summaries(), starts).where(F.col(PERIOD) >= F.col(FIRST_PERIOD)).drop(FIRST_PERIOD)
+        known = stored_careers(title, starts.select(title.competitor), recent.schema.toNullable().toDDL())
+        earlier = _with_start(known, starts).where(F.col(PERIOD) < F.col(FIRST_PERIOD)).drop(FIRST_PERIOD)
+        earlier = stage(earlier, "earlier-years")
+        return careers.features(starts, earlier), earlier.unionByName(recent)
+
+    (drivers, driver_careers), (teams, team_careers) = run_concurrently(archive.spark, take_up, (DRIVERS, TEAMS))
+    before = stored.read(keys=reach.entries).select(*ENTRY, F.struct(*table.COLUMNS).alias("stored"))
+    merged = reach.keep_unreached(table.assemble(drivers, teams, facts).join(before, list(ENTRY), "left"))
+
+    types = dict(merged.dtypes)
     differs = reduce(or_, (_differs(name, types[name]) for name in table.COLUMNS))
     kind = F.when(F.isnull("stored"), "inserted").when(differs, "updated")
-    return rows.select(*table.COLUMNS, kind.alias("change_kind")).dropna(subset="change_kind")
+    changed = merged.select(*table.COLUMNS, kind.alias("change_kind")).dropna(subset="change_kind")
+    return Update(changed, {DRIVERS: driver_careers, TEAMS: team_careers})
+
+
+class _Careers:
+    """The drivers' or the teams' side of some career rows."""
+
+    def __init__(self, title: Title, rows: DataFrame, facts: RaceFacts) -> None:
+        self._title, self._facts, self._ledger = title, facts, _ledger(title)
+        inputs = table.driver_inputs(rows) if title == DRIVERS else table.team_inputs(rows, facts)
+        self._inputs = inputs.withColumn("date_year", _date_year())
+        self._hot = facts.hot("results", title.competitor)
+
+    def summaries(self) -> DataFrame:
+        return self._ledger.summarise(self._inputs, self._hot)
+
+    def features(self, starts: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Their features from the ``starts`` on, given the summaries of the years before."""
+        key, amounts = _YEARLY[self._title]
+        inputs = _with_start(self._inputs, starts)
+        recent = inputs.where(F.col("race_year") >= F.col(FIRST_PERIOD)).select(*key, "race_year", *amounts)
+        yearly = recent.union(earlier.select(*key, PERIOD, *(f"yearly_{name}_sum" for name in amounts)))
+        history = partial(self._ledger.resume, earlier, inputs, self._hot)
+        if self._title == DRIVERS:
+            return table.driver_features(history, yearly.withColumnRenamed("known_laps_led", "laps_led"), self._facts)
+        return table.team_features(history(), yearly, self._facts)
+
+
+class _Reach:
+    """What new rows can change: the seasons of their ``races``, and careers from their ``starts`` on."""
+
+    def __init__(self, archive: Archive, new_results: DataFrame, new_laps: DataFrame) -> None:
+        results, calendar = archive["results"], archive["races"]
+        self._archive = archive
+        self._years = calendar.select("race_id", "race_year", _date_year().alias("date_year"))
+        # A new row can take an entry away from the team of an earlier one, so both teams are touched.
+        contested = stage(restrict(results.select(*ENTRY, "constructor_id"), new_results.select(*ENTRY)), "contested")
+        raced = contested.select("race_id")
+
+        def starts_of(title: Title, *others: DataFrame) -> DataFrame:
+            """A race's other tables may have come with its results, also for those who didn't start."""
+            changed = (contested, *others, *(restrict(archive[name], raced) for name in _SOURCES[title]))
+            in_races = reduce(DataFrame.union, (rows.select("race_id", title.competitor) for rows in changed))
+            first_year = F.min(F.least(*_YEARS.values())).alias(FIRST_PERIOD)
+            return in_races.join(self._years, "race_id").groupBy(title.competitor).agg(first_year)
+
+        seasons = restrict(calendar, restrict(calendar, raced).select(*SEASON))
+        scopes = (starts_of(DRIVERS, new_laps), starts_of(TEAMS), seasons.select("race_id").union(raced).distinct())
+        drivers, teams, self.races = run_concurrently(archive.spark, partial(stage, label="touched"), scopes)
+        self.starts = {DRIVERS: drivers, TEAMS: teams}
+
+        earliest = F.lit(drivers.union(teams).agg(F.min(FIRST_PERIOD)).first()[0])
+        last_year = F.greatest(*_YEARS.values())
+        self._recent_races = self._years.where(last_year >= earliest).select("race_id", last_year.alias("last_year"))
+        reached = (restrict(results, self.races), *(self._from_start(results, title) for title in self.starts))
+        self.entries = stage(reduce(DataFrame.union, (rows.select(*ENTRY) for rows in reached)).distinct(), "reached")
+
+    def facts(self, daily_laps: DataFrame) -> RaceFacts:
+        """The archive without any row that the refresh can do without."""
+        archive = self._archive
+        sources = {name: self._from_start(archive[name], title) for title, names in _SOURCES.items() for name in names}
+        results = stage(restrict(archive["results"], self.entries), "reached-results")
+        # Spark takes a semi-join down to the scan, ahead of the window that picks the latest lap totals.
+        laps = self._from_start(restrict(daily_laps, self._recent_races.select("race_id")), DRIVERS)
+        return RaceFacts(archive.replace(results=results, **sources), merged_lap_totals(laps))
+
+    def keep_unreached(self, rows: DataFrame) -> DataFrame:
+        """Put the ``stored`` value back into every feature that no new row can have changed."""
+        rows = rows.join(self._years.drop("race_year"), "race_id", "left")
+        rows = rows.join(self.races.withColumn("in_season", F.lit(True)), "race_id", "left")
+        is_fresh = dict.fromkeys(table.FIELD_FEATURES, F.col("in_season"))
+        for title, features in ((DRIVERS, table.DRIVER_FEATURES), (TEAMS, table.TEAM_FEATURES)):
+            start, ledger = f"{title.name}_start", _ledger(title)
+            rows = _with_start(rows, self.starts[title]).withColumnRenamed(FIRST_PERIOD, start)
+            for name in features:
+                year = ledger.period_of(name) if name in table.MEASURES[title] else "race_year"
+                is_fresh[name] = F.col(year) >= F.col(start)
+        stored = F.col("stored")
+        return rows.withColumns({name: F.when(is_fresh[name], rows[name]).otherwise(stored[name]) for name in is_fresh})
+
+    def _from_start(self, rows: DataFrame, title: Title) -> DataFrame:
+        """The rows of touched careers that, in either order, are not before the career's start."""
+        dated = _with_start(rows.join(self._recent_races, "race_id"), self.starts[title])
+        return dated.where(F.col("last_year") >= F.col(FIRST_PERIOD)).select(*rows.columns)
+
+
+def _ledger(title: Title) -> Ledger:
+    key, amounts = _YEARLY[title]
+    yearly = {f"yearly_{name}": Timeline(key, BY_ROUND).sum(name, previous()) for name in amounts}
+    return Ledger(table.MEASURES[title] | yearly, _YEARS)
+
+
+def _date_year() -> Column:
+    return F.when(F.isnotnull("race_year"), F.coalesce(F.year("race_date"), F.lit(_UNDATED)))
+
+
+def _with_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    spread_by = PERIOD if PERIOD in rows.columns else "race_id"
+    return lookup_stored(rows, starts, starts.drop(FIRST_PERIOD).columns, spread_by)
 
 
 def _differs(name: str, data_type: str) -> Column:

@@ -163,7 +163,7 @@ def add_history(
     ordinary = rows.where(~hot.holds_row()) if hot else rows
     if any(len(measure.timeline.key) > len(shared_key) for measure in measures.values()):
         ordinary = ordinary.repartition(*shared_key)
-    ordinary = then(ordinary.withColumns({name: _evaluate(m, _over_group) for name, m in measures.items()}))
+    ordinary = then(ordinary.withColumns({name: evaluate(m, _over_group) for name, m in measures.items()}))
     if not hot:
         return ordinary
     return ordinary.unionByName(then(add_sliced_history(rows.where(hot.holds_row()), measures)))
@@ -192,7 +192,7 @@ def _slicing_order(measure: Measure, measures: Iterable[Measure]) -> Timeline:
     return Timeline((), own.order if measure.statistic == "rank" or measure.span.by_value else finest, own.descending)
 
 
-def _parts(measure: Measure) -> dict[str, Measure]:
+def parts_of(measure: Measure) -> dict[str, Measure]:
     """The statistics behind a measure that can be merged across slices."""
     statistics = ["sum", "count"] if measure.statistic == "mean" else [measure.statistic]
     if measure.min_values > 1:
@@ -200,8 +200,9 @@ def _parts(measure: Measure) -> dict[str, Measure]:
     return {name: Measure(measure.timeline, name, measure.column, measure.span) for name in statistics}
 
 
-def _evaluate(measure: Measure, compute: Callable[[Measure], Column]) -> Column:
-    parts = {name: compute(part) for name, part in _parts(measure).items()}
+def evaluate(measure: Measure, compute: Callable[[Measure], Column]) -> Column:
+    """A measure's value, given a way to ``compute`` each of its parts."""
+    parts = {name: compute(part) for name, part in parts_of(measure).items()}
     if measure.statistic == "mean":
         value = F.try_divide(parts["sum"], parts["count"])
     else:
@@ -225,7 +226,7 @@ def _add_by_slice(rows: DataFrame, order: Timeline, measures: Mapping[str, Measu
     ranged = rows.repartitionByRange(*_shared_key(measures.values()), *order.sort_keys())
     sliced = stage(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
-    parts = list(dict.fromkeys(part for measure in measures.values() for part in _parts(measure).values()))
+    parts = list(dict.fromkeys(part for measure in measures.values() for part in parts_of(measure).values()))
     timelines = list(dict.fromkeys(part.timeline for part in parts))
     carried = {part: f"_carried_{index}" for index, part in enumerate(parts) if part.span.first is None}
     work = sliced.withColumns({_HANDED_FOR: F.lit(None).cast("int"), _HOLDS_TOTALS: F.lit(False)})
@@ -245,7 +246,7 @@ def _add_by_slice(rows: DataFrame, order: Timeline, measures: Mapping[str, Measu
     def across_slices(part: Measure) -> Column:
         return _over_slices(part, takes_part[part.timeline], carried.get(part))
 
-    work = work.withColumns({name: _evaluate(measure, across_slices) for name, measure in measures.items()})
+    work = work.withColumns({name: evaluate(measure, across_slices) for name, measure in measures.items()})
     return work.where(F.isnull(_HANDED_FOR)).drop(_SLICE, _HANDED_FOR, _HOLDS_TOTALS, *marks, *carried.values())
 
 

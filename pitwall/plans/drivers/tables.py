@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pitwall.features import career_totals, driver_race_table, table_refresh
 from pitwall.features import driver_season_table as season_table
+from pitwall.features.championship import Title
 from pitwall.features.driver_form import FORM_RACES
 from pitwall.features.facts import BY_ROUND, ENTRY, RaceFacts, lap_totals
 from pitwall.functions.clock import utc_midnight
 from pitwall.operators.keyed import require_unique
+from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import save_csv, save_csv_by_year
 from pitwall.sources.keyed_table import KeyedTable
@@ -72,25 +74,37 @@ def merge_arrivals(archive: Archive, since: str, output_dir: str) -> DataFrame:
 
     ``change_kind`` tells whether this run ``inserted`` or ``updated`` a row or left it ``unchanged``.
     Lap totals are stored per entry and day of loading, so laps from before that day are never read again.
+    Careers are stored as yearly totals and tails, so races of years before a change are not recomputed.
+    The table is written last, and until then a rerun starts from the same stored state.
     """
-    schema = f"{driver_race_table.SCHEMA}, change_kind string, changed_in int"
-    table = KeyedTable(archive.spark, f"{output_dir}/driver_race_table_current", ENTRY, schema)
-    latest = table.latest_version()
-    version, instant = 0 if latest is None else latest + 1, F.lit(since).cast("timestamp")
-
-    daily_laps = KeyedTable(archive.spark, f"{output_dir}/lap_totals", (*ENTRY, "loaded_on"), _DAILY_LAPS_SCHEMA)
-    laps = archive["lap_times"].where(F.col("loaded_at") >= utc_midnight(instant)) if version else archive["lap_times"]
-    daily_laps.upsert(version, lap_totals(laps, utc_midnight(F.col("loaded_at")).alias("loaded_on")))
-    sums = (F.sum(name).alias(name) for name in ("lap_count", "laps_led"))
-    facts = RaceFacts(archive, daily_laps.read().groupBy(*ENTRY).agg(*sums, F.min("best_lap_ms").alias("best_lap_ms")))
-
-    if version:
-        new_results = archive["results"].where(F.col("loaded_at") >= instant)
-        changes = table_refresh.changed_rows(table, facts, new_results, daily_laps.written_in(version))
+    spark, schema = archive.spark, f"{driver_race_table.SCHEMA}, change_kind string, changed_in int"
+    table = KeyedTable(spark, f"{output_dir}/driver_race_table_current", ENTRY, schema)
+    latest = table.latest_batch()
+    batch, instant = 0 if latest is None else latest + 1, F.lit(since).cast("timestamp")
+
+    daily_laps = KeyedTable(spark, f"{output_dir}/lap_totals", (*ENTRY, "loaded_on"), _DAILY_LAPS_SCHEMA)
+    laps = archive["lap_times"].where(F.col("loaded_at") >= utc_midnight(instant)) if batch else archive["lap_times"]
+    daily_laps.upsert(batch, lap_totals(laps, utc_midnight(F.col("loaded_at")).alias("loaded_on")))
+
+    def careers(title: Title, layout: str) -> KeyedTable:
+        return KeyedTable(spark, f"{output_dir}/{title.name}_careers", [title.competitor], layout)
+
+    def stored_careers(title: Title, competitors: DataFrame, layout: str) -> DataFrame:
+        return careers(title, layout).read(competitors, before=batch)
+
+    if batch:
+        new_rows = archive["results"].where(F.col("loaded_at") >= instant), daily_laps.written_in(batch)
+        update = table_refresh.refresh(table, stored_careers, archive, daily_laps.read(), *new_rows)
     else:
-        changes = driver_race_table.build(facts).withColumn("change_kind", F.lit("inserted"))
-    table.upsert(version, changes.withColumn("changed_in", F.lit(version)))
-    change_kind = F.when(F.col("changed_in") == version, F.col("change_kind")).otherwise("unchanged")
+        update = table_refresh.first_build(archive, daily_laps.written_in(batch))
+
+    def save_careers(title: Title) -> None:
+        summaries = update.careers[title]
+        careers(title, summaries.schema.toNullable().toDDL()).upsert(batch, summaries)
+
+    run_concurrently(spark, save_careers, update.careers)
+    table.upsert(batch, update.rows.withColumn("changed_in", F.lit(batch)))
+    change_kind = F.when(F.col("changed_in") == batch, F.col("change_kind")).otherwise("unchanged")
     return table.read().withColumn("change_kind", change_kind).drop("changed_in")
 
 

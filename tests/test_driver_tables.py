@@ -15,6 +15,7 @@ from pitwall.plans.drivers.tables import (
     history_fill_audit,
     refresh_feature_table,
 )
+from pitwall.session import changed_settings
 from pitwall.sources.archive import Archive
 from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.schemas import TABLES
@@ -25,7 +26,6 @@ from tests.support import (
     assert_same_rows,
     data_dir,
     run_sql,
-    settings,
     splitting_groups_over,
     values,
     write_archive,
@@ -132,7 +132,7 @@ def test_fills_are_told_from_true_zeros(spark, tmp_path):
 def test_the_tables_share_their_shuffles_and_read_laps_and_results_once(spark, monkeypatch, module, most_shuffles):
     parts, archive = [], Archive(spark, data_dir("sf0.001"))
     monkeypatch.setattr(module, "stage", lambda rows, label: parts.append(rows) or stage(rows, label))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         parts.append(module.build(archive if module is season_table else RaceFacts(archive)))
         plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in parts)
     assert plans.count("Exchange ") <= most_shuffles
@@ -186,8 +186,9 @@ def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monk
     write_archive(spark, folder, results=fed["results"], lap_times=new_laps)
     upsert = KeyedTable.upsert
 
-    def fail_while_writing(table, version, _):
-        upsert(table, version, table.read().withColumn("surname", F.raise_error("made-up outage").cast("string")))
+    def fail_while_writing(table, batch, rows):
+        outage = F.raise_error("made-up outage").cast("string")
+        upsert(table, batch, table.read().withColumn("surname", outage) if "surname" in rows.columns else rows)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(KeyedTable, "upsert", fail_while_writing)
@@ -206,3 +207,28 @@ def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monk
     repeated = refresh_feature_table(spark, folder, output, since.isoformat())
     assert repeated.where("change_kind != 'unchanged'").isEmpty()
     assert_same_rows(repeated.drop("change_kind"), refreshed.drop("change_kind"))
+
+
+def test_each_refresh_takes_careers_up_from_the_last_one_and_needs_no_earlier_race(spark, tmp_path):
+    tables, output = messy_tables(), f"{tmp_path}/output"
+    years = {r["race_id"]: {r["race_year"], r["race_date"].year if r["race_date"] else 9999} for r in tables["races"]}
+
+    def arrival(row):
+        """Each year's rows come at its end, and one driver's of the year before come with them."""
+        year = min(years.get(row["race_id"], {2023}))
+        return max(2025 if (year, row["driver_id"]) == (2024, 3) else year, 2023)
+
+    def archive(name, year, is_needed=lambda row: True):
+        fed = {
+            table: [row | {"loaded_at": datetime(arrival(row), 12, 30, tzinfo=timezone.utc)} for row in tables[table]]
+            for table in ("results", "lap_times")
+        }
+        known = tables | {table: [row for row in rows if arrival(row) <= year] for table, rows in fed.items()}
+        by_race = ("results", "lap_times", "qualifying", "pit_stops", "driver_standings", "constructor_standings")
+        return write_archive(spark, tmp_path / name, **known | {t: [*filter(is_needed, known[t])] for t in by_race})
+
+    refresh_feature_table(spark, archive("first", 2023), output, "2023-12-01")
+    for year in (2024, 2025):
+        folder = archive(f"recent{year}", year, lambda row: max(years.get(row["race_id"], {0})) >= 2024)
+        refreshed = refresh_feature_table(spark, folder, output, f"{year}-12-01").drop("change_kind")
+        assert_same_rows(refreshed, run_sql(plain_sql("driver_race_feature_table"), archive(f"whole{year}", year)))
