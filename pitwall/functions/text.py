@@ -15,6 +15,11 @@ def number(column: str) -> Column:
     return F.when(_is(column, _NUMERAL), F.col(column).try_cast("double"))
 
 
+def whole_number(column: str) -> Column:
+    """Digits with an optional sign and surrounding spaces, as a bigint if they fit one."""
+    return F.when(_is(column, r" *[+-]?\d+ *"), F.col(column).try_cast("bigint"))
+
+
 def plain_integer(column: str) -> Column:
     """One to nine digits and nothing else, as an int."""
     return F.when(_is(column, r"\d{1,9}"), F.col(column).try_cast("int"))

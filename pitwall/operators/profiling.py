@@ -10,7 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, TimestampType
+from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField, TimestampType
 
 from pitwall.functions.numeric import finite, flag
 from pitwall.operators.history import WHOLE_GROUP, Timeline, add_history
@@ -133,6 +133,25 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(summary), "column_name", "left").fillna(0, ["value_count", "outlier_count"])
 
 
+def describe(rows: DataFrame) -> DataFrame:
+    """Per column, whatever its name: its type and counts, its table's health and, for numbers, their statistics."""
+    plain = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    table = health(plain).first()
+    names = small_table(rows.sparkSession, zip(plain.columns, rows.columns), "column_name string, name string")
+    profile = column_counts(plain).join(F.broadcast(names), "column_name")
+    if numbers := [field.name for field in plain.schema if isinstance(field.dataType, NumericType)]:
+        profile = profile.join(F.broadcast(numeric_summary(plain, numbers)), "column_name", "left")
+    statistics = ("mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
+    return profile.select(
+        F.col("name").alias("column_name"),
+        "data_type",
+        *(F.lit(table[name]).cast("bigint").alias(name) for name in ("row_count", "rows_with_null", "duplicate_rows")),
+        "null_count",
+        "distinct_count",
+        *((F.col(name) if numbers else F.lit(None)).cast("double").alias(name) for name in statistics),
+    )
+
+
 def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group: ``value_count``, sketched quartiles, and the exact ``outlier_count`` they imply."""
     values = rows.select(*by, column).where(F.isnotnull(column))

@@ -1,9 +1,9 @@
-"""Loading delivered CSV files into an archive."""
+"""Loading delivered CSV files: into an archive, or as they come if they have no declared schema."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +13,12 @@ from pitwall.session import run_concurrently
 from pitwall.sources.archive import table_path
 from pitwall.sources.csv_files import read_delivered_csv
 from pitwall.sources.normalised_csv import SERIES, SHARED_TABLES, read_normalised
-from pitwall.sources.reports import small_table
+from pitwall.sources.reports import save_report, small_table
 from pitwall.sources.schemas import CSV_TABLES, table_schema
-from pitwall.sources.storage import replace_partitions, save_table
+from pitwall.sources.storage import list_names, replace_partitions, save_table
+from pitwall.sources.undeclared_csv import MISSING_TEXTS, read_undeclared_csv
 
-__all__ = ["load_csv_archive", "load_normalised_archive"]
+__all__ = ["load_csv_archive", "load_normalised_archive", "profile_csv", "profile_csv_folder"]
 
 
 def load_csv_archive(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:
@@ -58,6 +59,35 @@ def load_normalised_archive(spark: SparkSession, deliveries: Mapping[int, str],
     return report.select(SERIES, "table_name", "column_name", "row_count", "null_count", "distinct_count")
 
 
+def profile_csv(
+    spark: SparkSession, csv_path: str, output_dir: str, missing: Sequence[str] = MISSING_TEXTS
+) -> DataFrame:
+    """Store a CSV table that has a header but no schema with the types that its values show, and profile it.
+
+    ``csv_path`` is a file, or a folder of files, called ``<name>.csv``. The table is saved as ``<name>.parquet``,
+    and the profile of what was stored under ``profiles``. Fields that are exactly one of ``missing`` are null.
+    """
+    name = _table_name(csv_path)
+    stored = save_table(read_undeclared_csv(spark, csv_path, missing), table_path(output_dir, name))
+    profile = profiling.stack({name: profiling.describe(stored)}, "table_name")
+    return save_report(profile, f"{output_dir}/profiles", name)
+
+
+def profile_csv_folder(
+    spark: SparkSession, csv_dir: str, output_dir: str, missing: Sequence[str] = MISSING_TEXTS
+) -> DataFrame:
+    """Store and profile every ``<name>.csv`` in a folder as a table of its own, knowing nothing but the files."""
+    paths = [f"{csv_dir}/{name}" for name in list_names(spark, csv_dir) if name.endswith(".csv")]
+    if not paths:
+        raise FileNotFoundError(f"{csv_dir} holds no file or folder whose name ends in .csv")
+    profiles = run_concurrently(spark, lambda path: profile_csv(spark, path, output_dir, missing), paths)
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def read_csv_table(spark: SparkSession, csv_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One delivered table, the file or folder ``<name>.csv``, with all or some of its columns."""
     return read_delivered_csv(spark, f"{csv_dir}/{name}.csv", table_schema(name), columns)
+
+
+def _table_name(csv_path: str) -> str:
+    return csv_path.rstrip("/").rpartition("/")[2].removesuffix(".csv")

@@ -103,6 +103,25 @@ def read_delivered_csv(
     return reader.schema(layout).csv(path).select(*columns)
 
 
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that all have the same header. Spark numbers the names that are empty or repeated."""
+
+    def read(**options: object) -> DataFrame:
+        return spark.read.options(**_READING | options, nullValue=_UNUSED_MARKER, recursiveFileLookup=True).csv(path)
+
+    lines, named = read(header=False), read()
+    if not named.columns:
+        raise MissingColumnsError(f"{path} has no header")
+    if list(lines.first()) == named.columns:
+        return named
+    # Spark would hold the numbered names against the headers, so these are compared here instead.
+    header = F.min_by(F.struct(*lines.columns), "line").alias("header")
+    numbered = lines.withColumns({"file": F.input_file_name(), "line": F.monotonically_increasing_id()})
+    if numbered.groupBy("file").agg(header).select("header").distinct().count() > 1:
+        raise ValueError(f"The files in {path} have different headers")
+    return read(enforceSchema=True)
+
+
 def header_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
     """The columns in the files' header, with their declared types; undeclared ones are text."""
     header = spark.read.options(**_READING, recursiveFileLookup=True).csv(path).columns
