@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import ratio_or_zero
 from pitwall.operators.history import WHOLE_GROUP, Timeline, add_sliced_history, trailing
+from pitwall.sources.reports import small_table
 
 # A fit is suspect when its training error is below or above these multiples of its test error.
 OVERFIT_BELOW = 0.6
@@ -148,6 +149,25 @@ def accuracy_and_auc(counts: DataFrame, threshold: float = DEFAULT_THRESHOLD, by
     )
 
 
+def column_areas(rows: DataFrame, columns: Sequence[str], label: str, decimals: int = 6) -> DataFrame:
+    """The exact ``roc_auc`` of each column, as ``feature``, taken as a score on its own.
+
+    Values are rounded first, so that noise in their last bits breaks no tie. ``positive_count`` and
+    ``negative_count`` are the rows of each class that have a value; without both, the area is null.
+    """
+    rounded = (F.round(F.col(name).cast("double"), decimals).alias(name) for name in columns)
+    scored = rows.select(label, *rounded).unpivot(label, list(columns), "feature", "score").dropna()
+    counts = threshold_counts(scored.withColumnRenamed(label, "label"), ["feature"])
+    areas = accuracy_and_auc(counts, by=["feature"]).select(
+        "feature",
+        (F.col("true_positives") + F.col("false_negatives")).alias("positive_count"),
+        (F.col("true_negatives") + F.col("false_positives")).alias("negative_count"),
+        "roc_auc",
+    )
+    features = small_table(rows.sparkSession, zip(columns), "feature string")
+    return features.join(F.broadcast(areas), "feature", "left").fillna(0, ["positive_count", "negative_count"])
+
+
 def _confusion_counts(positives: Column, negatives: Column, threshold: float) -> list[Column]:
     predicted = F.col("score") > threshold
     cells = {

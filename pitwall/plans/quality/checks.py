@@ -5,14 +5,30 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.features import lap_pace
+from pitwall.features import constructor_form, constructor_tables, lap_pace
+from pitwall.features.constructor_tables import TARGET
 from pitwall.features.facts import ENTRY, TEAM_ENTRY
-from pitwall.operators import profiling
+from pitwall.operators import metrics, profiling
 from pitwall.plans.teams.tables import cleaned_rows
+from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
 
-__all__ = ["constructor_incomplete_rows", "join_coverage_audit", "lap_time_median_fill_approx", "table_health_report"]
+__all__ = [
+    "constructor_incomplete_rows",
+    "join_coverage_audit",
+    "label_leakage_audit",
+    "lap_time_median_fill_approx",
+    "table_health_report",
+]
+
+# The classifiers' tables, each with what makes it from the cleaned one.
+LABELLED_TABLES = {
+    "constructor_model_table": constructor_form.model_table,
+    "constructor_season_table": constructor_tables.season_table,
+}
+SUSPECT_AUC = 0.99
 
 KEYLESS_TABLES = ("lap_times", "pit_stops", "race_weather")
 
@@ -50,6 +66,25 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits).withColumnRenamed("unmatched_rows", "unmatched_results")
 
 
+def label_leakage_audit(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, threshold: float = SUSPECT_AUC
+) -> DataFrame:
+    """Which numbers in the race-win and season tables give the label away on their own.
+
+    A column ``is_suspect`` if it orders at least a ``threshold`` of all pairs of a winner and a loser the same way.
+    """
+    clean = cleaned_rows(Archive(spark, data_dir), tables_dir)
+
+    def audit(name: str) -> DataFrame:
+        table = LABELLED_TABLES[name](clean)
+        numbers = profiling.columns_of_type(table.drop(TARGET), "int", "bigint", "double")
+        return metrics.column_areas(table, [column for column in numbers if not column.endswith("_id")], TARGET)
+
+    areas = profiling.stack(dict(zip(LABELLED_TABLES, run_concurrently(spark, audit, LABELLED_TABLES))), "table_name")
+    either_way = F.greatest("roc_auc", 1 - F.col("roc_auc"))
+    return areas.withColumn("is_suspect", F.coalesce(either_way >= threshold, F.lit(False)))
+
+
 def lap_time_median_fill_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap, with missing times filled by an estimated median and implausible ones capped."""
     return lap_pace.clean_lap_times(Archive(spark, data_dir)["lap_times"])
