@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.features.timing_feed import session_laps
+from pitwall.features.timing_feed import lap_bounds, session_laps
 from pitwall.operators.as_of import with_latest
 from pitwall.operators.history import Timeline, add_history, trailing
 from pitwall.operators.hot_groups import HotGroups, find_hot_groups
@@ -22,9 +22,6 @@ _RECORD = ("response_id", "record_index")
 _LAP_COLUMNS = (*_RECORD, *_CAR, "full_name", "team_name", "lap_number", "date_start", "lap_duration")
 _ROLES = {"overtakes_made": "overtaking_driver_number", "overtakes_suffered": "overtaken_driver_number"}
 
-# Longer than any two dates lie apart, and short enough to count in microseconds.
-_FOREVER_SECONDS = 1e12
-
 
 def lap_dynamics(responses: DataFrame) -> DataFrame:
     """One row per lap record. Conditions and gap are the last known at its start; passes are those within it."""
@@ -63,9 +60,7 @@ def _with_passes(laps: DataFrame, passes: DataFrame, hot: HotGroups) -> DataFram
     )
     totals = add_history(moments, {role: Timeline(_CAR, ("moment",)).sum(role, trailing()) for role in _ROLES})
 
-    seconds = F.least(F.greatest("lap_duration", F.lit(0.0)), F.lit(_FOREVER_SECONDS))
-    start = F.unix_micros("date_start")
-    end = F.when(F.isnotnull("lap_duration"), start + F.round(seconds * 1e6).cast("bigint"))
+    start, end = lap_bounds()
     for name, bound in (("at_start", start), ("at_end", end)):
         laps = with_latest(laps, bound - 1, totals, _CAR, name, hot)
     gains = {role: F.zeroifnull(F.col("at_end")[role]) - F.zeroifnull(F.col("at_start")[role]) for role in _ROLES}

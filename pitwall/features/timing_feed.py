@@ -19,6 +19,9 @@ WEATHER_SCHEMA = """
     rainfall double, wind_direction double, wind_speed double, dew_point double,
     meeting_year int, meeting_name string, country_name string, location string"""
 
+# Longer than any two dates lie apart, and short enough to count in microseconds.
+_FOREVER_SECONDS = 1e12
+
 
 def session_calendar(responses: DataFrame) -> DataFrame:
     """One row per session, with its start and end both as instants and on the local clock."""
@@ -41,6 +44,13 @@ def session_laps(responses: DataFrame) -> DataFrame:
     return named.select(*laps.columns, "full_name", "team_name")
 
 
+def lap_bounds() -> tuple[Column, Column]:
+    """A lap record's first microsecond, and the first one after it; null where unknown."""
+    seconds = F.least(F.greatest("lap_duration", F.lit(0.0)), F.lit(_FOREVER_SECONDS))
+    start = F.unix_micros("date_start")
+    return start, F.when(F.isnotnull("lap_duration"), start + F.round(seconds * 1e6).cast("bigint"))
+
+
 def weather_request(meeting_key: str) -> Column:
     """The ``params`` under which a meeting's weather is requested."""
     return F.concat(F.lit("meeting_key="), F.col(meeting_key).cast("string"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.features import race_dynamics, timing_feed
+from pitwall.features.car_traces import car_traces
 from pitwall.features.timing_feed import WEATHER_ENDPOINTS, WEATHER_SCHEMA
 from pitwall.functions.numeric import within
 from pitwall.session import run_concurrently
@@ -22,6 +23,7 @@ from pitwall.sources.storage import exists, list_names, output_folder, save_tabl
 
 __all__ = [
     "session_calendar",
+    "session_car_traces",
     "session_feed_export",
     "session_laps_table",
     "session_race_dynamics",
@@ -52,6 +54,12 @@ def session_race_dynamics(spark: SparkSession, data_dir: str, output_dir: str |
     return save_and_describe(laps, f"{output_folder(spark, output_dir)}/session_race_dynamics")
 
 
+def session_car_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every car's positions with the distance covered, its speed and the lap that it was on."""
+    traces = car_traces(Archive(spark, data_dir)["api_responses"])
+    return save_and_describe(traces, f"{output_folder(spark, output_dir)}/session_car_traces")
+
+
 def weather_archive_backfill(
     spark: SparkSession,
     data_dir: str,

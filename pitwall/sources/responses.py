@@ -43,6 +43,7 @@ RECORD_SCHEMAS = {
         session_key bigint, driver_number int, lap_start int, lap_end int, compound string,
         tyre_age_at_start int""",
     "intervals": "session_key bigint, driver_number int, date timestamp, gap_to_leader double",
+    "location": "session_key bigint, driver_number int, date timestamp, x double, y double, z double",
     "overtakes": "session_key bigint, date timestamp, overtaking_driver_number int, overtaken_driver_number int",
 }
 

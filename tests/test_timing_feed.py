@@ -114,3 +114,33 @@ def test_an_export_stays_in_its_folder_and_replaces_the_last_one(spark, tmp_path
     timing.session_feed_export(spark, land(spark, tmp_path, *answers, ("laps", "", [])), str(tmp_path))
     assert [path.name for path in (tmp_path / "feed_export").iterdir() if path.is_dir()] == ["..%2Fup.csv"]
     assert sorted(row["outcome"] for row in read_csv(tmp_path / "feed_export")) == ["empty", "saved"]
+
+
+@pytest.mark.parametrize("hot_rows", [500_000, 2])
+def test_traces_follow_each_car_through_its_laps(spark, tmp_path, hot_rows):
+    car = {"session_key": 1, "driver_number": 44}
+
+    def at(second):
+        return f"2024-03-02T15:{second // 60:02}:{second % 60:02}Z"
+
+    def position(second, x, y, **more):
+        return {**car, "date": at(second), "x": x, "y": y, **more}
+
+    def lap(number, second, duration):
+        return {**car, "lap_number": number, "date_start": at(second), "lap_duration": duration}
+
+    first = [position(10, 9, 9), position(0, 0, 0, z=1), position(5, None, 0), position(7, 1, 1, driver_number=None)]
+    later = [position(100, 3, 4), position(10, 8, 8), position(10, 3, 4), position(20, 3, 4), position(2_000, 3, -15)]
+    laps = [lap(1, 0, 10), lap(2, 10, 1_990), lap(7, 20, 0.5), lap(9, 100, None), lap(None, 0, 3_000), lap(8, 100, -1)]
+    answers = [("location", "a", first), ("location", "b", [*later, position(0, 5, 5, session_key=2)])]
+    folder = land(spark, tmp_path, *answers, ("laps", "a", laps * 2), ("location", "b", {"error": "busy"}))
+    with splitting_groups_over(spark, hot_rows):
+        traces = timing.session_car_traces(spark, folder).orderBy("session_key", "measured_at")
+    assert [row[3:] for row in traces.collect()] == [
+        (0, 0, 1, None, None, 0, 1),
+        (3, 4, None, 5, 0.5, 5, 2),
+        (3, 4, None, 0, 0, 5, 7),
+        (3, 4, None, 0, 0, 5, 2),
+        (3, -15, None, 19, 0.01, 24, None),
+        (5, 5, None, None, None, 0, None),
+    ]
