@@ -12,7 +12,11 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and ``pages`` (page_id, url)."""
+    """One of a corpus folder's tables.
+
+    They are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url)
+    and ``embeddings`` (vec_id, embedding, label).
+    """
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import fold_of, read_table
 from pitwall.llm.digest_index import DigestIndex
+from pitwall.llm.divergence import DivergenceAudit
+from pitwall.llm.groups import Groups
 from pitwall.llm.language_id import LanguageLearner
 from pitwall.llm.licenses import scan_licenses
+from pitwall.llm.line_dedup import drop_frequent_lines
+from pitwall.llm.line_runs import LineRuns
 from pitwall.llm.near_duplicates import find_near_duplicates
 from pitwall.llm.packing import Packer
 from pitwall.llm.quality import QualityRules
@@ -16,16 +20,20 @@ from pitwall.llm.shards import Layout, Shards
 from pitwall.llm.tokenizer import Tokenizer
 from pitwall.llm.toxicity import THRESHOLD, ToxicityLearner, ToxicityModel
 from pitwall.llm.url_rules import ALLOW, BLOCK, judge_urls
+from pitwall.llm.vector_codes import ProductQuantiser
 from pitwall.sources.reports import small_table
-from pitwall.sources.storage import output_folder
+from pitwall.sources.storage import output_folder, stage
 
 __all__ = [
+    "cleaned_line_digests",
     "document_languages",
+    "embedding_codes",
     "exact_duplicate_groups",
     "file_licenses",
     "near_duplicate_groups",
     "packed_pieces",
     "quality_verdicts",
+    "source_divergences",
     "token_digests",
     "toxicity_scores",
     "training_shards",
@@ -145,5 +153,39 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = No
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language: the other sources by distance in wording, and its 200 most telling terms."""
+    return DivergenceAudit().report(read_table(spark, data_dir, "documents"))
+
+
+def cleaned_line_digests(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Every document's number of lines, how many of them ten or more documents share, and a digest of the rest.
+
+    The folder is counted into the runs in ``index_dir``, by default new ones.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = drop_frequent_lines(documents, LineRuns(spark, output_folder(spark, index_dir)), delivery=data_dir)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every finite embedding as a code of four bytes, with its squared error and the total error of its label.
+
+    The codebooks are saved in ``output_dir``. Null labels count as one, and a total beyond a bigint is null.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = ProductQuantiser().fit(embeddings)
+    codebooks.save(spark, f"{output_folder(spark, output_dir)}/codebooks")
+    codes = stage(codebooks.encode(embeddings).dropna(subset="code").drop("embedding"), "vector-codes")
+    labels = Groups(codes.withColumn("label", F.struct("label")), ["label"], spread_by="vec_id")
+    return labels.with_totals(label_error=F.try_sum("error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return fold_of("doc_id", of).eqNullSafe(fold)

@@ -16,8 +16,15 @@ from pitwall.sources.reports import small_table
 from tests.llm.support import ODD_TEXTS, documents_of
 from tests.support import assert_same_rows, data_dir, run_sql
 
-TABLES = ("documents", "labels", "pages")
-EXACT_JOBS = [jobs.near_duplicate_groups, jobs.quality_verdicts, jobs.exact_duplicate_groups, jobs.url_verdicts]
+TABLES = ("documents", "labels", "pages", "embeddings")
+EXACT_JOBS = [
+    jobs.near_duplicate_groups,
+    jobs.quality_verdicts,
+    jobs.exact_duplicate_groups,
+    jobs.url_verdicts,
+    jobs.source_divergences,
+    jobs.cleaned_line_digests,
+]
 TOKEN_JOBS = [jobs.token_digests, jobs.packed_pieces, jobs.training_shards]
 MODEL_JOBS = [jobs.document_languages, jobs.toxicity_scores]
 
@@ -43,7 +50,7 @@ def test_jobs_agree_with_their_sql(spark, corpus_dir, job):
     assert_same_rows(job(spark, corpus_dir), run_sql(plain_sql(job.__name__), corpus_dir, TABLES))
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS + TOKEN_JOBS + MODEL_JOBS)
+@pytest.mark.parametrize("job", [*EXACT_JOBS, *TOKEN_JOBS, *MODEL_JOBS, jobs.embedding_codes])
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     for name in TABLES:
         pq.write_table(pq.read_schema(table_path(data_dir("sf0.001"), name)).empty_table(), table_path(tmp_path, name))

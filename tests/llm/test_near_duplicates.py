@@ -11,9 +11,9 @@ from pitwall.llm.groups import Groups
 from pitwall.llm.near_duplicates import find_near_duplicates
 from pitwall.llm.results import keep_once
 from pitwall.llm.set_sketch import SetSketch
+from pitwall.session import changed_settings
 from pitwall.sources.reports import small_table
 from tests.llm.support import LONG_TEXT, documents_of, prose, with_clashing, words_of
-from tests.support import settings
 
 SKETCH = SetSketch(250)
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -71,14 +71,14 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     chance = random.Random(3)
     links = [(n, n + 1) for n in range(-60, 60)] + [(900, n) for n in range(500, 900)] + [(2**63 - 1, -(2**63))] * 2
     links += [tuple(chance.sample(range(1000, 1300), 2)) for _ in range(170)]
-    with settings(spark, SPREAD_OUT):
+    with changed_settings(spark, SPREAD_OUT):
         found = connected_components(small_table(spark, [*links, (7_000, 7_000)], "left long, right long")).collect()
     assert sorted(found) == sorted(smallest_reachable(set(itertools.chain(*links)), links).items())
 
 
 def test_a_hot_group_is_spread_over_tasks(spark):
     rows = spark.range(6_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
-    with settings(spark, SPREAD_OUT):
+    with changed_settings(spark, SPREAD_OUT):
         sized = Groups(rows, ["key"], "id").with_totals(size=F.count("*"))
         found = sized.select("key", "size", F.spark_partition_id().alias("task")).toPandas()
     assert len(found) == 6_000 and (found["size"] == np.where(found.key == -1, 3_000, 1)).all()
