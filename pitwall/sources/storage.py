@@ -175,6 +175,13 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     file_util.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(f"Cannot move {source} to {target}")
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _resolve(spark, location)
