@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import math
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.bucketed import Buckets
 from pitwall.llm.corpus import WHITE_SPACE, text_or_empty
 from pitwall.llm.groups import Groups
 from pitwall.llm.results import fingerprint, keep_once
 from pitwall.session import shuffle_partitions
-from pitwall.sources.storage import exists, load_document, make_folder, save_document, stage
+from pitwall.sources.storage import exists, load_document, save_document, stage
 
 DIGEST = "text_sha256"
 
+_ENTRY = f"{DIGEST} string, keep_id bigint, length int, delivery string"
+
 
 def text_digest(text: Column | str = "text") -> Column:
     """The SHA-256, in hex, of a text without its ASCII white space. Null counts as empty."""
@@ -26,28 +23,36 @@ def text_digest(text: Column | str = "text") -> Column:
 
 
 class DigestIndex:
-    """Every distinct text that has been seen, as its digest, the id that it was kept under and its delivery.
+    """Every distinct text that has been seen, as its digest, the row that it was kept as and its delivery.
 
-    The index is a Parquet table in ``folder``, bucketed and sorted by digest. A delivery is shuffled
-    to meet it in a sort-merge anti-join and what is new is appended, so the index itself is never
-    shuffled or rewritten. ``buckets`` is fixed when the index is created, by default at the session's
-    shuffle partitions; choose it for the size that the index will reach. One writer at a time.
+    The index is a Parquet table in ``folder``, bucketed and sorted by digest. New rows are reduced to one
+    per digest and shuffled to meet it in a sort-merge anti-join, and what passes is appended. So the index
+    itself is never shuffled or rewritten. ``buckets`` is fixed when the index is created, by default at the
+    session's shuffle partitions; choose it for the size that the index will reach. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         if not exists(spark, f"{folder}/layout/_SUCCESS"):
             save_document(spark, {"buckets": buckets or shuffle_partitions(spark)}, f"{folder}/layout")
-        self._spark, self._location = spark, make_folder(spark, f"{folder}/digests")
-        self._buckets = load_document(spark, f"{folder}/layout")["buckets"]
+        self.buckets = Buckets(spark, _ENTRY, DIGEST, load_document(spark, f"{folder}/layout")["buckets"])
+        self._folder = f"{folder}/digests"
 
     def entries(self) -> DataFrame:
-        """The index as it is now: ``text_sha256``, ``keep_id`` and ``delivery``."""
-        with self._as_table() as table:
-            return self._spark.table(table)
+        """Each ``text_sha256`` that is in the index now, with the ``keep_id`` and ``delivery`` of its kept row."""
+        best = F.min_by(F.struct("keep_id", "delivery"), _preference("length", "keep_id"))
+        return self.buckets.read(self._folder).groupBy(DIGEST).agg(best.alias("best")).select(DIGEST, "best.*")
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose ``text_sha256`` is not in the index."""
-        return digests.join(self.entries().hint("merge"), DIGEST, "left_anti")
+    def unseen(self, digests: DataFrame, delivery: str) -> DataFrame:
+        """What some of a delivery's rows (text_sha256, doc_id, length) add to the index.
+
+        That is the best row of each text, unless another delivery has the text or this one has a row as good.
+        """
+        best = F.min_by(F.struct("doc_id", "length"), _preference("length", "doc_id"))
+        offers = digests.groupBy(DIGEST).agg(best.alias("best"))
+        stored = self.buckets.read(self._folder).toDF("known", "keep_id", "length", "delivery")
+        as_good = _preference("length", "keep_id") <= _preference("best.length", "best.doc_id")
+        settles = (F.col(DIGEST) == F.col("known")) & ((F.col("delivery") != delivery) | as_good)
+        return offers.join(stored.hint("merge"), settles, "left_anti").select(DIGEST, "best.*", F.lit(delivery))
 
     def add(self, documents: DataFrame, delivery: str, parts: int = 1) -> DataFrame:
         """Enter a delivery's new texts, and return one verdict for each of its rows.
@@ -56,13 +61,12 @@ class DigestIndex:
         ``text_sha256`` and the raw text's ``fingerprint``. Texts are equal if they differ only in ASCII
         white space, so null, empty and blank ones are. A text from an earlier delivery stays there. Of new
         equal texts exactly one row is kept, even among repeated rows: the one with the most code points,
-        then the smallest id, null ids last.
-
-        The rows are entered in up to ``parts`` of about equal size, longest texts first. Each part meets the
-        index as the earlier ones left it, and stays if a later one fails. The verdicts don't depend on ``parts``.
+        then the smallest id, null ids last. An empty table gives no verdicts, and other columns are ignored.
+        A text needs a few times its size in memory.
 
-        Adding a delivery again under the same name gives the same verdicts and appends only what is
-        missing, so a failed run can be repeated.
+        The rows are entered in random ``parts``. Each meets the index as the earlier ones left it, and stays
+        if a later one fails. The verdicts don't depend on ``parts``. Adding a delivery again under the same
+        name gives the same verdicts and appends only what is missing, so a failed run can be repeated.
         """
         digests = documents.select(
             F.col("doc_id").cast("bigint"),
@@ -72,43 +76,23 @@ class DigestIndex:
             F.monotonically_increasing_id().alias("row"),
         )
         digests = stage(digests, "digests")
-        copies = Groups(digests, [DIGEST], "row")
-        preference = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "row")
-        texts = stage(copies.totals(best=F.min(preference), group_size=F.count("*")), "texts")
-
-        for part in _longest_first(digests, parts):
-            offered = part.groupBy(DIGEST).agg(F.min(preference).alias("best")) if parts > 1 else texts
-            new = self.unseen(offered.select(DIGEST, "best.doc_id", F.lit(delivery)))
-            with self._as_table() as table:
-                new.repartition(self._buckets, DIGEST).write.insertInto(table)
-
-        owners = texts.join(self.entries().hint("merge"), DIGEST)
+        copies, own_part = Groups(digests, [DIGEST], "row"), F.pmod(F.hash("doc_id", "fingerprint"), F.lit(parts))
+        # The index cannot tell repeated rows apart, so the first of them is found here.
+        first_row = F.min_by("row", F.struct(_preference("length", "doc_id"), "row"))
+        with self.buckets.merging():
+            for part in range(parts):
+                self.buckets.append(self.unseen(digests.where(own_part == part), delivery), self._folder)
+            texts = copies.totals(first_row=first_row, group_size=F.count("*"))
+            owners = stage(texts.join(self.entries(), DIGEST), "owners")
         is_owner = (F.col("delivery") == delivery) & F.col("keep_id").eqNullSafe(F.col("doc_id"))
-        kept = (is_owner & (F.col("row") == F.col("best.row"))).alias("kept")
+        kept = (is_owner & (F.col("row") == F.col("first_row"))).alias("kept")
         return copies.attach(owners).select("doc_id", "keep_id", "group_size", kept, DIGEST, "fingerprint")
 
     def deduplicate(self, documents: DataFrame, delivery: str, parts: int = 1) -> DataFrame:
         """Enter a delivery as :meth:`add` does, and return its kept documents unchanged."""
         return keep_once(documents, self.add(documents, delivery, parts))
 
-    @contextmanager
-    def _as_table(self) -> Iterator[str]:
-        """Only a catalog can know about buckets, so the files are declared as an external table while needed."""
-        table = f"digest_index_{uuid.uuid4().hex}"
-        self._spark.sql(
-            f"""CREATE TABLE {table} ({DIGEST} string, keep_id bigint, delivery string)
-            USING parquet CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self._buckets} BUCKETS
-            LOCATION {{location}}""",
-            location=self._location,
-        )
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE {table}")
-
 
-def _longest_first(digests: DataFrame, parts: int) -> list[DataFrame]:
-    """All rows, split by falling ``length``. Equal lengths stay together, so no copy precedes the row to keep."""
-    cuts = digests.approxQuantile("length", [n / parts for n in range(1, parts)], 0.01) if parts > 1 else []
-    bounds, length = [math.inf, *sorted(set(cuts), reverse=True), -math.inf], F.col("length")
-    return [digests.where((length <= upper) & (length > lower)) for upper, lower in pairwise(bounds)]
+def _preference(length: str, doc_id: str) -> Column:
+    """Of equal texts, the one to keep sorts first."""
+    return F.struct(F.negate(length).alias("shortness"), F.isnull(doc_id).alias("lacks_id"), F.col(doc_id).alias("id"))

@@ -1,13 +1,17 @@
 import hashlib
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_exact_copies
 from pitwall.llm.digest_index import DIGEST, DigestIndex, text_digest
 from pitwall.llm.jobs import exact_duplicate_groups
 from pitwall.sources.archive import table_path
-from tests.llm.support import LONG_TEXT, documents_of, plan_of, with_clashing
+from tests.llm.support import LONG_TEXT, documents_of, plan_of, prose, with_clashing
 
 
 def verdicts_of(rows):
@@ -40,21 +44,48 @@ def test_odd_rows_ties_and_repeats(spark, tmp_path):
     assert Counter(row[:2] for row in kept.collect()) == Counter(case[:2] for case in cases if case[-1])
 
 
-def test_shorter_texts_of_a_table_meet_the_index_of_its_longer_ones(spark, tmp_path, monkeypatch):
-    unseen, removed = DigestIndex.unseen, []
+def spaced_copies(count):
+    """Rows of few different texts, with white space in random places."""
+    chance = random.Random(count)
+    spaced = ("".join(f"{letter}{chance.choice(['', '', ' '])}" for letter in prose(n % 40, 2)) for n in range(count))
+    return list(zip(chance.sample(range(10 * count), count), spaced))
 
-    def counting_unseen(index, digests):
-        new = unseen(index, digests)
-        removed.append(digests.count() - new.count())
+
+def plain_verdicts(rows):
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups["".join(text.split())].append((-len(text), doc_id))
+    return Counter(
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1]) for group in groups.values() for _, doc_id in group
+    )
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_verdicts_equal_a_plain_grouping(spark, tmp_path, parts):
+    rows = spaced_copies(300)
+    verdicts = DigestIndex(spark, str(tmp_path)).add(documents_of(spark, rows), "first", parts)
+    assert verdicts_of(verdicts) == plain_verdicts(rows)
+
+
+def test_the_second_half_of_a_table_is_reduced_and_then_meets_the_index_of_the_first(spark, tmp_path, monkeypatch):
+    unseen, removed, plans = DigestIndex.unseen, [], []
+
+    def counting_unseen(index, digests, delivery):
+        new = unseen(index, digests, delivery)
+        removed.append(digests.select(DIGEST).distinct().count() - new.count())
+        plans.append(plan_of(new))
         return new
 
     monkeypatch.setattr(DigestIndex, "unseen", counting_unseen)
-    documents = documents_of(spark, [(1, "ab"), (2, "cd"), (3, "cd"), (4, "a  b"), (5, "ab  ")])
-    documents.write.parquet(table_path(tmp_path, "documents"))
-    expected = [(1, 4, 3, False), (2, 2, 2, True), (3, 2, 2, False), (4, 4, 3, True), (5, 4, 3, False)]
-    assert verdicts_of(exact_duplicate_groups(spark, str(tmp_path))) == Counter(expected)
-    assert sorted(row.doc_id for row in drop_exact_copies(spark, documents, str(tmp_path)).collect()) == [2, 4]
-    assert removed == [0, 1] * 2
+    rows, expected = spaced_copies(200), plain_verdicts(spaced_copies(200))
+    documents_of(spark, rows).write.parquet(table_path(tmp_path, "documents"))
+    assert verdicts_of(exact_duplicate_groups(spark, str(tmp_path))) == expected
+    kept = drop_exact_copies(spark, documents_of(spark, rows), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(verdict[0] for verdict in expected if verdict[-1])
+    assert removed[0] == 0 and removed[1] > 10 and removed[2:] == removed[:2]
+    # Read from the top: the join, the aggregate, the only shuffle, and the aggregate within each task.
+    assert re.search(r"SortMergeJoin.*LeftAnti.*min_by.*Exchange.*partial_min_by", plans[1], re.DOTALL)
+    assert plans[1].count("Exchange") == 1 and not re.search(r"Sort \[known", plans[1])
 
 
 def test_later_deliveries_meet_the_stored_index_and_can_be_repeated(spark, tmp_path):
@@ -74,5 +105,7 @@ def test_later_deliveries_meet_the_stored_index_and_can_be_repeated(spark, tmp_p
         digests = pq.read_table(path)[DIGEST].to_pylist()
         assert digests == sorted(digests)
 
-    plan = plan_of(index.unseen(second.select(text_digest().alias(DIGEST))))
+    digests = second.select(text_digest().alias(DIGEST), "doc_id", F.length("text").alias("length"))
+    with index.buckets.merging():
+        plan = plan_of(index.unseen(digests, "fourth"))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
