@@ -1,9 +1,9 @@
 """Allowing and blocking URLs by a sort-merge range join with a table of rules.
 
-With its labels reversed, ``www.example.net`` becomes the key ``net.example.www.``, and a host with all
-its subdomains becomes the interval of keys that start with its own. Such intervals nest but never
-overlap otherwise. So URLs and rules are sorted together by key, and one sweep keeps the rules that
-are open on a stack. Neither side is broadcast, so the rules may be as many as the URLs.
+Without user, port and trailing dot and with its labels reversed, ``www.example.net:80`` becomes the key
+``net.example.www.``, and a host with all its subdomains becomes the interval of keys that start with its
+own. Such intervals nest but never overlap otherwise. So URLs and rules are sorted together by key, and one
+sweep keeps the rules that are open on a stack. Neither side is broadcast, so the rules may be as many as the URLs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pitwall.sources.storage import ship_library
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PORT = r":[0-9]*\z"
 _SAMPLES_PER_RANGE = 20
 
 # URLs of one host are spread by a 32-bit hash, and the host's rules come before all of them.
@@ -39,16 +40,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the url's path
     starts with its own; a null path counts as empty and fits every url. The longest rule wins, then the
-    one with the longer host, then "block". Without a fitting rule, ``rule`` is null and the verdict is
-    ``default``. Rules without host or verdict are ignored. Every page comes back, repeated ones too.
+    one with the longer host, then "block". Rules without host or verdict are ignored.
+
+    If no rule fits the url as it is written, ``rule`` is null. The verdict is then that of the ``canonical_rule``,
+    which fits the host without user, port and trailing dot and takes an empty path as ``/``; or else ``default``.
+    Every page comes back, repeated ones too, and an empty table stays empty.
     """
     ship_library(pages.sparkSession)
     url = text_or_empty("url")
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     spread = F.hash("page_id", url).cast("bigint")
-    urls = pages.select(F.struct("*"), host, path, _key(host), spread).toDF("page", "host", "path", "key", "spread")
+    urls = pages.select(F.struct("*"), host, path, spread).toDF("page", "host", "path", "spread")
+    urls = urls.withColumn("key", _key(F.col("host")))
     rule_host = _lower_ascii(text_or_empty("host"))
-    intervals = rules.where((rule_host != "") & F.col("verdict").isNotNull()).select(
+    intervals = rules.where((_key(rule_host) != ".") & F.col("verdict").isNotNull()).select(
         rule_host.alias("host"),
         text_or_empty("path").alias("path"),
         _key(rule_host).alias("key"),
@@ -64,11 +69,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     ordered = (
         merged.repartitionById(shuffle_partitions(pages.sparkSession), "range")
-        .sortWithinPartitions("key", "spread")
+        .sortWithinPartitions("key", "spread", "host")
         .select("page", "host", "path", "key", "verdict")
     )
-    judged = ordered.mapInArrow(_sweep, ordered.withColumnRenamed("key", "rule").schema.toNullable())
-    results = F.struct("host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    schema = ordered.withColumnRenamed("key", "rule").schema.toNullable().add("canonical_rule", "string")
+    judged = ordered.mapInArrow(_sweep, schema)
+    results = F.struct("host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"), "canonical_rule")
     name = spare_name(pages)
     return with_fields(judged.select("page.*", results.alias(name)), F.col(name)).drop(name)
 
@@ -78,7 +84,8 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _key(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+    canonical = F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), _PORT, ""), F.lit("."))
+    return F.concat(F.array_join(F.reverse(F.split(canonical, r"\.")), "."), F.lit("."))
 
 
 def _range_finder(urls: DataFrame) -> Callable[[Column | str, Column | str], Column]:
@@ -113,10 +120,22 @@ class _OpenHost:
             self.verdicts[path] = verdict
         self.path_lengths.add(len(path))
 
-    def fitting(self, path: str) -> Iterator[tuple[str, str]]:
-        for prefix in (path[:length] for length in self.path_lengths):
-            if prefix in self.verdicts:
-                yield self.name + prefix, self.verdicts[prefix]
+    def fitting(self, host: str, path: str) -> Iterator[tuple[str, str]]:
+        if host == self.name or host.endswith(f".{self.name}"):
+            prefixes = (path[:length] for length in self.path_lengths)
+            yield from ((self.name + prefix, self.verdicts[prefix]) for prefix in prefixes if prefix in self.verdicts)
+
+
+def _decide(stack: list[_OpenHost], key: str, host: str, path: str) -> tuple[str | None, str | None, str | None]:
+    """The rule for a url as written, its verdict, and the rule for its canonical form."""
+
+    def longest(*place: str) -> tuple[str | None, str | None]:
+        fitting = (found for open_host in reversed(stack) for found in open_host.fitting(*place))
+        return max(fitting, key=lambda found: len(found[0]), default=(None, None))
+
+    canonical, (rule, verdict) = (".".join(key.split(".")[-2::-1]), path or "/"), longest(host, path)
+    canonical_rule, canonical_verdict = (rule, verdict) if canonical == (host, path) else longest(*canonical)
+    return rule, canonical_verdict if rule is None else verdict, canonical_rule
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +147,12 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while stack and not key.startswith(stack[-1].key):
                 stack.pop()
             if verdict is None:
-                fitting = (found for open_host in reversed(stack) for found in open_host.fitting(path))
-                decisions.append(max(fitting, key=lambda found: len(found[0]), default=(None, None)))
+                decisions.append(_decide(stack, key, host, path) if stack else (None, None, None))
                 continue
-            if not stack or stack[-1].key != key:
+            if not stack or stack[-1].name != host:
                 stack.append(_OpenHost(key, host))
             stack[-1].add(path, verdict)
         if decisions:
             urls = batch.filter(batch["verdict"].is_null()).select(["page", "host", "path"])
-            rules, verdicts = (pa.array(column, pa.string()) for column in zip(*decisions))
-            yield urls.append_column("rule", rules).append_column("verdict", verdicts)
+            decided = [pa.array(column, pa.string()) for column in zip(*decisions)]
+            yield pa.record_batch([*urls.columns, *decided], [*urls.column_names, "rule", "verdict", "canonical_rule"])

@@ -18,12 +18,17 @@ def test_the_sweep_equals_trying_every_rule(spark):
         return host, "".join(chance.choices(["/", "/x", "/xy", "/y/"], k=chance.randint(0, 3)))
 
     rules, urls = [(*place(), chance.choice(["allow", "block"])) for _ in range(300)], [place() for _ in range(3_000)]
-    expected = []
-    for host, path in urls:
-        on_host = [rule for rule in rules if rule[0] and f".{host}".endswith(f".{rule[0]}")]
+
+    def longest(host, path):
+        on_host = [rule for rule in rules if rule[0].strip(".") and f".{host}".endswith(f".{rule[0]}")]
         fitting = [rule for rule in on_host if path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
-        expected.append((host, path, best[0] + best[1], best[2]) if best else (host, path, None, "allow"))
+        return (best[0] + best[1], best[2]) if best else (None, None)
+
+    expected = []
+    for host, path in urls:
+        written, canonical = longest(host, path), longest(host.rstrip("."), path or "/")
+        expected.append((host, path, written[0], written[1] or canonical[1] or "allow", canonical[0]))
     pages = small_table(spark, [(n, f"https://{host}{path}") for n, (host, path) in enumerate(urls)], PAGES)
     assert [row[2:] for row in sorted(judge_urls(pages, small_table(spark, rules, RULES)).collect())] == expected
 
@@ -44,12 +49,30 @@ def test_odd_urls_and_rules(spark):
     pages = small_table(spark, [(None, case[0]) for case in cases], PAGES)
     pages = with_clashing(pages, "host", "key", "page", "range")
     judged = judge_urls(pages, with_clashing(small_table(spark, rules, RULES), "key", "url"), default="review")
-    assert judged.columns == [*pages.columns, "path", "rule", "verdict"]
+    assert judged.columns == [*pages.columns, "path", "rule", "verdict", "canonical_rule"]
     found = judged.select("url", "host", "path", "rule", "verdict", "key").collect()
     assert Counter(map(tuple, found)) == Counter((*case, "mine") for case in cases)
     assert {row.verdict for row in judge_urls(pages, small_table(spark, [], RULES)).collect()} == {"allow"}
 
 
+def test_a_port_a_user_or_a_trailing_dot_is_no_way_around_a_rule(spark):
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block")]
+    # The user names and passwords are made up for the test.
+    cases = [
+        ("http://a.net:8080/x", None, "block", "net/"),
+        ("http://a.net./x", None, "block", "net/"),
+        ("http://a.net", None, "block", "net/"),
+        ("http://me:secret@EXAMPLE.com.:80/de/", None, "block", "example.com/de/"),
+        ("http://example.net:443/en/", None, "allow", "example.net/en/"),
+        ("http://a.net@example.org/", None, "review", None),
+        ("http://me@example.net/en/", "net/", "block", "example.net/en/"),
+        ("http://[::1]:80/", None, "review", None),
+    ]
+    pages = small_table(spark, [(n, case[0]) for n, case in enumerate(cases)], PAGES)
+    judged = judge_urls(pages, small_table(spark, rules, RULES), default="review").orderBy("page_id")
+    assert judged.select("url", "rule", "verdict", "canonical_rule").collect() == cases
+
+
 def test_a_hot_host_is_split_and_every_part_gets_its_rules(spark):
     pages = spark.range(8_000).select("id", F.lit("http://big.example/")).toDF("page_id", "url")
     judged = judge_urls(pages, small_table(spark, [("example", "/", "block")], RULES))
