@@ -5,28 +5,38 @@ Everything here is built-in Spark functions and joins; no Python runs on the exe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import text_or_empty
 from pitwall.llm.groups import Groups
-from pitwall.llm.license_templates import TEMPLATES
+from pitwall.llm.license_matching import UNKNOWN, Matcher, once
+from pitwall.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from pitwall.sources.storage import stage
 
 MIN_SIMILARITY = 0.6
 
-# The templates' terms are broadcast, so their size is checked.
-MAX_TEMPLATE_CHARACTERS = 10_000_000
-
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
+SOURCE_CODE_FILE = r"\.(?!(txt|md|rst|html)$)[a-z]+$"
+
+# Licences mention other licences. Beyond its first paragraphs, a licence file needs a nearly literal notice.
+HEADER_PARAGRAPHS = 4
+NEARLY_LITERAL = 0.9
+
+# Outside licence files, a passage must share this many terms with a template. "MIT" alone may be a university.
+_LEAST_TERMS, _LEAST_TERMS_OF_UNKNOWN = 2, 5
+
+_TAG = "SPDX-License-Identifier:"
+_IDENTIFIER = r"\(*[A-Za-z0-9](?:[\w.-]*[A-Za-z0-9])?\+?\)*"
+_TAGGED = rf"{_TAG}[ \t]*({_IDENTIFIER}(?: +(?:AND|OR|WITH) +{_IDENTIFIER}){{0,32}})"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+_SENTENCE_BREAK = r"\. "
 
-_DECIMALS = 9
-_GAP = "\0"
-_UNKNOWN_TERM_IDF = 0.5
-_WORD = r"[0-9]+(?:\.[0-9]+)?|\p{L}+"
-_WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+# A place in a text is the number of its paragraph times this, plus the number of its line there.
+_PARAGRAPH = 2**32
+_LAST_PLACE = 2**63 - 1
 
 
 def scan_licenses(
@@ -34,44 +44,32 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per row of ``files`` (doc_id, repository, path, text), with the licence that applies to it.
 
-    Notices are looked for in every line, every paragraph and the whole text. As a notice may span paragraphs,
-    those worded like the templates are also taken together: each run of them, and all of them. Each passage
-    takes its most similar template, if the cosine reaches ``min_similarity``, and the passage with the most
-    matching terms speaks for the file. A file without a match inherits from the nearest folder, its own
-    included, that has a recognised licence file.
+    Notices are looked for in every sentence, line and paragraph, and a licence file is also taken as a whole.
+    As a notice may span paragraphs, those worded like the templates are taken together too: each run of them,
+    and as a last resort all of them. A passage takes its most similar template, if the cosine reaches
+    ``min_similarity``; see :class:`Matcher`. An SPDX tag is a notice of the licence that it spells.
 
-    Case matters only where an acronym is all that a passage shares with a template. Outside licence files
-    it must then be in capitals: "MIT" names a licence, but "Mit." is German prose.
+    The first notice speaks for the file, so a header outranks the body, but "All rights reserved" does only
+    if nothing is granted. Among passages that overlap there, a tag wins, then a known licence, then the most
+    similar. A file without a notice inherits from the nearest folder, its own included, that has a licence
+    file. A licence file without a recognised notice is "unknown", and so is what inherits from it.
 
     The result has ``doc_id``, ``repository``, ``path``, ``license``, ``similarity``, the path of the file
     that the licence was ``found_in``, and the ``basis``: "own", "inherited", or "none" with nulls for the
-    rest. Ties go to the licence, then the path, that sorts last. A null text matches nothing, a null path
-    lies in the top folder, and null repositories form one. Repeated rows get the same result each.
+    rest. Ties go to the licence, then the path, that sorts last. A null text is an empty one, a null path
+    lies in the top folder, and null repositories form one. Repeated rows get the same result each, other
+    columns are ignored, and an empty table stays empty. A paragraph needs tens of times its size in memory.
     """
-    steps = F.array_remove(F.split(text_or_empty("path"), "/"), "")
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
-    located = files.select(
-        "doc_id",
-        "repository",
-        "path",
-        F.xxhash64("repository").alias("tree"),
-        F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
-        is_license_file.alias("is_license_file"),
-        F.replace(text_or_empty(), F.lit(_GAP), F.lit(" ")).alias("text"),
-    )
-    template_terms = _template_terms(files.sparkSession, templates)
-    passages = _passages(F.col("text"), _within_reach(template_terms, min_similarity))
-    located = located.withColumn("passages", passages).drop("text")
-    notice = F.md5(F.concat_ws(_GAP, F.col("is_license_file").cast("string"), "passages"))
-    located = stage(located.withColumn("notice", notice), "notices")
-
-    notices = located.where(F.size("passages") > 0).select("notice", "is_license_file", "passages")
-    matches = _best_matches(notices.dropDuplicates(["notice"]), template_terms, min_similarity)
-    own = stage(Groups(located.drop("passages"), ["notice"], "path").lookup(matches), "own-licenses")
-
-    in_folders = Groups(own, ["tree", "folder"], "path")
-    found = F.when(F.col("match").isNotNull(), F.struct("match", "path"))
-    declared = own.where("is_license_file AND match IS NOT NULL").groupBy("tree", "folder").agg(F.max(found))
+    matcher = Matcher(files.sparkSession, templates, min_similarity)
+    located = stage(_with_candidates(_located(files), matcher), "license-candidates")
+    own = located.drop("tag", "paragraphs", "passages").join(_first_notices(_notices(located, matcher)), "row", "left")
+    unrecognised = F.when(F.col("is_license_file"), UNKNOWN)
+    own = stage(own.withColumn("license", F.coalesce("license", unrecognised)), "own-licenses")
+
+    in_folders = Groups(own, ["tree", "folder"], "row")
+    is_known = (F.col("license") != UNKNOWN).alias("is_known")
+    found = F.when(F.col("license").isNotNull(), F.struct(is_known, "similarity", "license", "path"))
+    declared = own.where("is_license_file").groupBy("tree", "folder").agg(F.max(found))
     inherited = _nearest_above(own.select("tree", "folder").distinct(), declared.toDF("tree", "ancestor", "inherited"))
     applying = F.coalesce(found, "inherited")
     basis = F.when(found.isNotNull(), "own").when(applying.isNotNull(), "inherited").otherwise("none")
@@ -79,127 +77,110 @@ def scan_licenses(
         "doc_id",
         "repository",
         "path",
-        applying["match"]["license"].alias("license"),
-        applying["match"]["similarity"].alias("similarity"),
+        applying["license"].alias("license"),
+        applying["similarity"].alias("similarity"),
         applying["path"].alias("found_in"),
         basis.alias("basis"),
     )
 
 
-def _passages(text: Column, may_match: Callable[[Column], Column]) -> Column:
-    """The passages of a text that has no ``_GAP``, without those that cannot match."""
-
-    def alone_and_together(kept: Column) -> Column:
-        runs = F.split(F.array_join(kept, "\n", _GAP), _GAP)
-        return F.concat(F.array_compact(kept), runs, F.array(F.array_join(kept, "\n")))
-
-    paragraphs = F.split(text, _WORDLESS_LINE)
-    kept = F.transform(paragraphs, lambda paragraph: F.when(may_match(paragraph), paragraph))
-    others = F.array_except(F.array_append(F.split(text, "\n"), text), paragraphs)
-    found = F.array_union(F.filter(others, may_match), _once(kept, alone_and_together))
-    return F.filter(found, lambda passage: passage.rlike(_WORD))
-
-
-def _within_reach(template_terms: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
-    """A test that needs no shuffle, and that every passage with a cosine of ``min_similarity`` passes.
-
-    By the Cauchy-Schwarz inequality, no cosine exceeds the length of the part of a passage's unit vector
-    that lies in the templates' terms. That length is only ever overstated here: the idf of those terms is
-    rounded up to tenths, and each other term counts as if it occurred once.
-    """
-    by_tenths = template_terms.groupBy(F.ceil(F.col("idf") * 10)).agg(F.sort_array(F.collect_list("term")))
-    levels = [(tenths / 10, [F.lit(term) for term in terms]) for tenths, terms in sorted(by_tenths.collect())]
-    vocabulary = [term for _, terms in levels for term in terms]
-
-    def idf(term: Column) -> Column:
-        return F.coalesce(*(F.when(term.isin(terms), level) for level, terms in levels))
+def _located(files: DataFrame) -> DataFrame:
+    steps = F.array_remove(F.split(text_or_empty("path"), "/"), "")
+    name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
+    return files.select(
+        "doc_id",
+        "repository",
+        "path",
+        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("repository").alias("tree"),
+        F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
+        (name.rlike(LICENSE_FILE) & ~name.rlike(SOURCE_CODE_FILE)).alias("is_license_file"),
+        text_or_empty().alias("text"),
+    )
 
-    def weights(ordered: Column) -> Column:
-        def from_last_places(ends: Column) -> Column:
-            def weight(end: Column, number: Column) -> Column:
-                count = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
-                return (1 + F.log(count)) * _once(F.get(ordered, end), idf)
 
-            return F.transform(ends, weight)
+def _with_candidates(located: DataFrame, matcher: Matcher) -> DataFrame:
+    """In place of each text: its first ``tag``, and the ``paragraphs`` and other ``passages`` that could match."""
+    text, lowered, is_license_file = F.col("text"), F.col("lowered"), F.col("is_license_file")
 
-        ends = F.transform(ordered, lambda term, place: F.when(~term.eqNullSafe(F.get(ordered, place + 1)), place))
-        return _once(F.array_compact(ends), from_last_places)
+    def is_worth_a_look(passage: Column) -> Column:
+        return is_license_file | matcher.has_telling_term(passage)
 
-    def reaches(terms: Column) -> Column:
-        def is_enough(known: Column) -> Column:
-            inside = F.aggregate(known, F.lit(0.0), lambda total, weight: total + weight * weight)
-            outside = (F.size(F.array_distinct(terms)) - F.size(known)) * _UNKNOWN_TERM_IDF**2
-            return F.sqrt(inside) >= (min_similarity - 10**-_DECIMALS) * F.sqrt(inside + outside)
+    def within_reach(passages: Column) -> Column:
+        return F.filter(passages, lambda one: matcher.is_within_reach(one["passage"]))
 
-        ordered = F.sort_array(F.filter(terms, lambda term: term.isin(vocabulary)))
-        return _once(_once(ordered, weights), is_enough)
+    def lines_of(paragraph: Column) -> Column:
+        first, lines = paragraph["first"], F.split(paragraph["passage"], "\n")
+        return F.transform(lines, lambda line, number: _passage(line, first + number, first + number))
 
-    return lambda passage: _once(_once(F.transform(_words(passage), lambda word: F.lower(word)), _terms), reaches)
+    def and_sentences(line: Column) -> Column:
+        texts = F.array_union(F.array(line["passage"]), F.split(line["passage"], _SENTENCE_BREAK))
+        return F.transform(F.filter(texts, is_worth_a_look), lambda one: _passage(one, line["first"], line["last"]))
 
+    def candidates(paragraphs: Column) -> Column:
+        lines = F.filter(F.flatten(F.transform(paragraphs, lines_of)), lambda line: is_worth_a_look(line["passage"]))
+        whole = F.array_compact(F.array(F.when(is_license_file, _passage(lowered, F.lit(0), F.lit(_LAST_PLACE)))))
+        others = F.concat(F.flatten(F.transform(lines, and_sentences)), whole)
+        return F.transform(F.array(paragraphs, others), within_reach)
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Inside array functions Spark would do so at every mention."""
-    return F.transform(F.array(value), use)[0]
+    paragraphs = F.transform(F.split(lowered, _PARAGRAPH_BREAK), _paragraph)
+    tag_number = F.regexp_count(F.substring_index(text, _TAG, 1), F.lit(_PARAGRAPH_BREAK))
+    tag = F.when(text.contains(_TAG), _paragraph(F.regexp_extract(text, _TAGGED, 1), tag_number))
+    found = located.withColumn("lowered", F.lower(text)).withColumns(
+        {"tag": tag, "found": F.when(is_worth_a_look(lowered), once(paragraphs, candidates))}
+    )
+    lists = {"paragraphs": F.col("found")[0], "passages": F.col("found")[1]}
+    return found.withColumns(lists).drop("text", "lowered", "found")
 
 
-def _words(passage: Column | str) -> Column:
-    return F.regexp_extract_all(passage, F.lit(_WORD), 0)
+def _passage(text: Column, first: Column, last: Column) -> Column:
+    return F.struct(first.cast("bigint").alias("first"), last.cast("bigint").alias("last"), text.alias("passage"))
 
 
-def _terms(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-    return F.concat(words, F.array_compact(pairs))
+def _paragraph(text: Column, number: Column) -> Column:
+    return _passage(text, number * _PARAGRAPH, (number + 1) * _PARAGRAPH - 1)
 
 
-def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
-    """Each word and pair of neighbouring words in a ``passage``: its damped ``tf``, and if ever in ``capitals``."""
-    return (
-        passages.select(*key, _words("passage").alias("words"))
-        .select(*key, F.explode(_terms(F.col("words"))).alias("written"))
-        .groupBy(*key, F.lower("written").alias("term"))
-        .agg((1 + F.log(F.count("*"))).alias("tf"), F.bool_or(F.upper("written") == F.col("written")).alias("capitals"))
+def _notices(located: DataFrame, matcher: Matcher) -> DataFrame:
+    """Every tag and every match that counts, with its places. A passage that many files share is compared once."""
+    file = ("row", "is_license_file")
+    paragraphs = located.select(*file, F.posexplode("paragraphs")).select(*file, "pos", "col.*")
+    # Within a run of neighbouring paragraphs, the number in the text and the place in the list rise together.
+    runs = F.array(F.floor(F.col("first") / _PARAGRAPH) - F.col("pos"), F.lit(None))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("first", "passage")))["passage"], "\n")
+    together = (
+        paragraphs.withColumn("run", F.explode(runs))
+        .groupBy(*file, "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), joined.alias("passage"))
+        .where(F.col("last") - F.col("first") > _PARAGRAPH)
+        .select(*file, "first", "last", "passage", F.isnull("run").alias("is_scattered"))
     )
-
-
-def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf`` among them, and its ``postings`` in their unit vectors."""
-    tags = [(name, f"SPDX-License-Identifier: {name}") for name in templates]
-    wordings = tags + [(name, wording) for name in templates for wording in templates[name]]
-    if not 0 < sum(len(wording) for _, wording in wordings) <= MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"Expected some templates, of at most {MAX_TEMPLATE_CHARACTERS} characters in all")
-    listed = F.array(*(F.struct(F.lit(name), F.lit(wording)) for name, wording in wordings))
-    passages = spark.range(1, numPartitions=1).select(F.posexplode(listed)).select("pos", "col.*")
-    counts = _term_counts(passages.toDF("template", "license", "passage").coalesce(1), "template", "license")
-
-    idf = F.log1p(len(wordings) / F.count("*").over(Window.partitionBy("term"))) / F.log1p(F.lit(len(wordings)))
-    weight = F.col("tf") * F.col("idf")
-    unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    weighted = counts.withColumn("idf", idf).withColumn("unit_weight", unit_weight)
-    postings = F.collect_list(F.struct("template", "license", "unit_weight", F.col("capitals").alias("acronym")))
-    return weighted.groupBy("term", "idf").agg(postings.alias("postings"))
-
-
-def _best_matches(notices: DataFrame, template_terms: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``match`` of each ``notice`` that has one. Only terms that both sides have are ever multiplied."""
-    passages = notices.select("notice", "is_license_file", F.posexplode("passages").alias("number", "passage"))
-    counts = _term_counts(passages, "notice", "number", "is_license_file")
-    # Names and dates occur in no template. They count against a match, but only as much as an everyday term.
-    weight = F.col("tf") * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
-    terms = counts.join(F.broadcast(template_terms), "term", "left")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "number")))
-    postings = terms.withColumn("weight", weight / length)
-    telling = F.bool_or(F.col("is_license_file") | F.col("capitals") | ~F.col("acronym"))
-    similarity = F.round(F.sum(F.col("weight") * F.col("unit_weight")), _DECIMALS)
-    cosines = (
-        postings.select("notice", "number", "is_license_file", "capitals", "weight", F.inline("postings"))
-        .groupBy("notice", "number", "template", "license")
-        .agg(similarity.alias("similarity"), F.count("*").alias("terms"), telling.alias("telling"))
-        .where(F.col("similarity") >= min_similarity)
-        .where("terms > 1 OR telling")
+    alone = located.select(*file, F.inline(F.concat("paragraphs", "passages")), F.lit(False))
+    passages = stage(together.union(alone).withColumn("key", F.md5("passage")), "license-passages")
+    matches = matcher.best_matches(passages.select("key", "passage").distinct())
+    matched = Groups(passages.drop("passage"), ["key"], "row").lookup(matches, "inner")
+
+    is_prominent = (F.col("first") < HEADER_PARAGRAPHS * _PARAGRAPH) | (F.col("similarity") >= NEARLY_LITERAL)
+    least_terms = F.when(F.col("license") == UNKNOWN, _LEAST_TERMS_OF_UNKNOWN).otherwise(_LEAST_TERMS)
+    counted = matched.where(F.when(F.col("is_license_file"), is_prominent).otherwise(F.col("terms") >= least_terms))
+    tags = located.where(F.col("tag.passage") != "").select("row", "tag.*").withColumnRenamed("passage", "license")
+    tags = tags.withColumns({"similarity": F.lit(1.0), "is_scattered": F.lit(False), "is_tag": F.lit(True)})
+    return tags.unionByName(counted.withColumn("is_tag", F.lit(False)).select(tags.columns))
+
+
+def _first_notices(notices: DataFrame) -> DataFrame:
+    """The ``license`` and ``similarity`` of each ``row``: the best notice that reaches over the end of its first."""
+    tier = F.when(F.col("license") == ALL_RIGHTS_RESERVED, 2).otherwise(F.col("is_scattered").cast("int"))
+    earliest = F.min(F.struct("tier", "last")).over(Window.partitionBy("row"))
+    best = F.max(F.struct("is_tag", (F.col("license") != UNKNOWN).alias("is_known"), "similarity", "license"))
+    return (
+        notices.withColumn("tier", tier)
+        .withColumn("earliest", earliest)
+        .where((F.col("tier") == F.col("earliest.tier")) & (F.col("first") <= F.col("earliest.last")))
+        .groupBy("row")
+        .agg(best.alias("best"))
+        .select("row", "best.license", "best.similarity")
     )
-    match = F.max_by(F.struct("terms", "similarity", "license"), F.struct("similarity", "license", "terms"))
-    closest = cosines.groupBy("notice", "number").agg(match.alias("match"))
-    return closest.groupBy("notice").agg(F.max("match").alias("match"))
 
 
 def _nearest_above(folders: DataFrame, declared: DataFrame) -> DataFrame:

@@ -2,18 +2,24 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.llm.license_templates import TEMPLATES
+from pitwall.llm.license_matching import Matcher
+from pitwall.llm.license_templates import TEMPLATES, with_full_texts
 from pitwall.llm.licenses import scan_licenses
 from pitwall.sources.reports import small_table
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, prose, with_clashing
 
 FILES = "doc_id bigint, repository string, path string, text string"
 
-# The authors and programs in these notices are made up for the test.
-MIT_FILE = f"MIT License\n\nCopyright (c) 2031 Ada Example\n\n{TEMPLATES['MIT'][-1]}\n\nTHE SOFTWARE IS PROVIDED AS IS."
+# Where Debian and its relatives keep the full texts of common licences.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+
+# The authors and programs in these notices, and the Example licence, are made up for the test.
+MIT_FILE = f"MIT License\n\nCopyright (c) 2031 Ada Example\n\n{TEMPLATES['MIT'][-1]}"
 BSD_FILE = f"Copyright 2030 Example Works\nAll rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][-1]}"
 GPL_HEADER = """/* Frobnicator, Copyright (C) 2029 Ada Example
  *
@@ -23,10 +29,13 @@ GPL_HEADER = """/* Frobnicator, Copyright (C) 2029 Ada Example
  * (at your option) any later version.
  */
 int main() { return 0; }"""
+CODE = "\n".join(f"x{n} = f({n})" for n in range(400))
+APACHE_REMARK = "# The parser is licensed under the Apache License, Version 2.0; you may not use this file except so."
+EXAMPLE_LICENSE = "\n\n".join(["Example Licence 1.2", *(prose(n, 40) for n in range(6)), APACHE_REMARK[:66]])
 
 
-def plain_matcher(min_similarity=0.6):
-    """A text's licence and similarity, from comparing every line, every paragraph and the whole with all templates."""
+def plain_cosines(templates):
+    """A function from a passage to its cosine and number of shared terms with every wording."""
 
     def counts(text):
         words = re.findall(r"[0-9]+(?:\.[0-9]+)?|[^\W\d_]+", text.lower())
@@ -37,74 +46,66 @@ def plain_matcher(min_similarity=0.6):
         length = math.hypot(*weights.values())
         return {term: weight / length for term, weight in weights.items()}
 
-    def cosines(passage):
-        for name, template in vectors:
+    def cosines(text):
+        passage = unit_vector(text)
+        for template in vectors:
             shared = passage.keys() & template.keys()
-            yield round(sum(passage[term] * template[term] for term in shared), 9), name, len(shared)
-
-    def match(text):
-        passages = {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text)}
-        closest = (max(cosines(unit_vector(passage))) for passage in passages)
-        matches = ((terms, cosine, name) for cosine, name, terms in closest if cosine >= min_similarity)
-        _, cosine, name = max(matches, default=(0, None, None))
-        return name, pytest.approx(cosine)
+            yield round(sum(passage[term] * template[term] for term in shared), 9), len(shared)
 
-    wordings = [(name, text) for name in TEMPLATES for text in (*TEMPLATES[name], f"SPDX-License-Identifier: {name}")]
-    spread = Counter(term for _, text in wordings for term in counts(text))
+    wordings = [text for name in templates for text in templates[name]]
+    spread = Counter(term for text in wordings for term in counts(text))
     idf = {term: math.log1p(len(wordings) / count) / math.log1p(len(wordings)) for term, count in spread.items()}
-    vectors = [(name, unit_vector(text)) for name, text in wordings]
-    return match
+    vectors = list(map(unit_vector, wordings))
+    return cosines
 
 
-def matches_of(spark, texts, **settings):
-    files = small_table(spark, [(n, "repo", f"file{n}", text) for n, text in enumerate(texts)], FILES)
-    return [(row.license, row.similarity) for row in scan_licenses(files, **settings).orderBy("doc_id").collect()]
-
-
-def test_notices_need_no_particular_word(spark):
-    notices = {
-        "CC BY-NC 4.0": "CC-BY-NC-4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
-        "Text is available under CC BY-SA 4.0": "CC-BY-SA-4.0",
-    }
-    texts = [*notices, *(f"{prose(1, 80)}\n{notice}\n{prose(2, 80)}" for notice in notices)]
-    found = matches_of(spark, texts)
-    assert [name for name, _ in found] == [*notices.values()] * 2
-    assert found == list(map(plain_matcher(), texts))
+def licenses_of(spark, files, **settings):
+    """The licences of files that are given as path and text, each in a repository of its own."""
+    rows = small_table(spark, [(n, f"repo{n}", *file) for n, file in enumerate(files)], FILES)
+    return [row.license for row in scan_licenses(rows, **settings).orderBy("doc_id").collect()]
 
 
 @pytest.mark.parametrize("min_similarity", [0.3, 0.6, 0.9])
 def test_no_passage_that_reaches_the_threshold_is_skipped(spark, min_similarity):
     # Pieces of the templates, deliberately garbled with words that are made up for the test.
     chance, texts = random.Random(1), []
+    templates = {name: [re.sub(r"\[\[|\]\]", "", text) for text in TEMPLATES[name]] for name in TEMPLATES}
     for seed in range(600):
-        words = chance.choice(chance.choice(list(TEMPLATES.values()))).split()
+        words = chance.choice(chance.choice(list(templates.values()))).lower().split()
         words = words[chance.randrange(len(words)) // 2 :] * chance.randint(1, 3)
         for filler in prose(seed, chance.randint(0, len(words)) // 2).split():
             words.insert(chance.randint(0, len(words)), filler)
         words.insert(chance.randint(0, len(words)), "\n")
         texts.append(" ".join(words))
-    found = matches_of(spark, texts, min_similarity=min_similarity)
-    assert found == list(map(plain_matcher(min_similarity), texts)) and any(name for name, _ in found)
+    cosines = [list(found) for found in map(plain_cosines(templates), texts)]
+    expected = {n: max(found)[0] for n, found in enumerate(cosines) if max(found)[0] >= min_similarity}
 
-
-def test_a_notice_may_span_paragraphs_of_a_longer_text(spark):
-    notice = "Creative\n\nCommons\n\nAttribution\n\nShareAlike\n\n4.0\n\nInternational"
-    scattered = notice.replace("\n\n", f"\n\n{prose(3, 80)}\n\n")
-    with_similar_words = f"{notice}\n\n{prose(4, 80)}\n\nif one file was not written, use any other source code name"
-    assert matches_of(spark, [scattered, with_similar_words]) == [plain_matcher()(notice)] * 2
-
-
-def test_a_lone_acronym_is_told_from_an_everyday_word(spark):
-    cases = [("a", "MIT", "MIT"), ("b", "Mit.", None), ("c/LICENSE", "Mit.", "MIT"), ("d", "mit license", "MIT")]
-    files = small_table(spark, [(n, "repo", *case[:2]) for n, case in enumerate(cases)], FILES)
-    assert [row.license for row in scan_licenses(files).orderBy("doc_id").collect()] == [case[2] for case in cases]
+    matcher = Matcher(spark, templates, min_similarity)
+    passages = small_table(spark, enumerate(texts), "key int, passage string").repartition(4)
+    assert dict(matcher.best_matches(passages).select("key", "similarity").collect()) == pytest.approx(expected)
+    within_reach, telling = (
+        {row.key for row in passages.where(test(F.col("passage"))).collect()}
+        for test in (matcher.is_within_reach, matcher.has_telling_term)
+    )
+    assert len(expected) > 10 and expected.keys() <= within_reach
+    assert {n for n in expected for cosine, terms in cosines[n] if cosine >= min_similarity and terms > 1} <= telling
 
 
 def test_notices_are_recognised_anywhere_in_a_text(spark):
+    without_the_word_license = [
+        ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("Text is available under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ]
+    spanning = "Creative\n\nCommons\n\nAttribution\n\nShareAlike\n\n4.0\n\nInternational"
     cases = [
+        *without_the_word_license,
+        *((f"{prose(1, 80)}\n{notice}\n{prose(2, 80)}", name) for notice, name in without_the_word_license),
+        (spanning.replace("\n\n", f"\n\n{prose(3, 80)}\n\n"), "CC-BY-SA-4.0"),
+        (f"{spanning}\n\n{prose(4, 80)}\n\nif one file was not written, use any other source code", "CC-BY-SA-4.0"),
         (MIT_FILE, "MIT"),
         (BSD_FILE, "BSD-3-Clause"),
+        (BSD_FILE.replace(". ", ".\n\n"), "BSD-3-Clause"),
         (TEMPLATES["BSD-2-Clause"][-1], "BSD-2-Clause"),
         (GPL_HEADER, "GPL-2.0"),
         (GPL_HEADER.replace("version 2", "version 3").replace("GNU", "GNU Affero"), "AGPL-3.0"),
@@ -114,19 +115,67 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
         ("They lost their driving license under the bridge, without permission to look for it.", None),
         *((text, None) for text in ODD_TEXTS),
     ]
-    files = small_table(spark, [(n, "repo", f"file{n}", text) for n, (text, _) in enumerate(cases)], FILES)
-    assert [row.license for row in scan_licenses(files).orderBy("doc_id").collect()] == [name for _, name in cases]
+    assert licenses_of(spark, [("file", text) for text, _ in cases]) == [name for _, name in cases]
+
+
+def test_the_first_grant_speaks_for_a_file_and_what_is_not_known_is_not_guessed(spark):
+    cases = [
+        ("a.py", "# Copyright 2031 Example Works. All rights reserved.\n# SPDX-License-Identifier: MIT", "MIT"),
+        ("b.cs", "// (c) Example Works. All rights reserved. Licensed under the MIT License. See the root.", "MIT"),
+        ("c.py", f"# SPDX-License-Identifier: GPL-3.0\n{CODE}\n{APACHE_REMARK}", "GPL-3.0"),
+        ("d.py", f"# Released under the MIT License.\n\n{CODE}\n\n{TEMPLATES['Apache-2.0'][-1]}", "MIT"),
+        ("e.c", f"{GPL_HEADER}\n\n{CODE}\n\n# SPDX-License-Identifier: MIT", "GPL-2.0"),
+        ("f.js", "// SPDX-License-Identifier: SSPL-1.0", "SSPL-1.0"),
+        ("g.html", "<!--SPDX-License-Identifier: (MIT OR GPL-2.0+)-->", "(MIT OR GPL-2.0+)"),
+        ("h.java", "Licensed under the Apache License, Version 1.1.", "unknown"),
+        ("i.md", "Licensed under CC BY-NC 3.0", "unknown"),
+        ("cv.txt", "Ada Example\nEducation\nMIT\n2027 to 2031", None),
+        ("brief.txt", "Mit.", None),
+        ("note.txt", "mit license", "MIT"),
+        ("LICENSE", "Mit.", "MIT"),
+        ("LICENSE", "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions.", "unknown"),
+        ("LICENSE", EXAMPLE_LICENSE, "unknown"),
+        ("LICENSE", None, "unknown"),
+        ("license.py", CODE, None),
+    ]
+    assert licenses_of(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system has no licence texts")
+def test_whole_licence_files(spark, tmp_path):
+    expected = {
+        "Apache-2.0": "Apache-2.0",
+        "Artistic": "unknown",
+        "BSD": "BSD-3-Clause",
+        "CC0-1.0": "CC0-1.0",
+        "GFDL-1.3": "unknown",
+        "GPL-2": "GPL-2.0",
+        "GPL-3": "GPL-3.0",
+        "LGPL-2": "LGPL-2.0",
+        "LGPL-2.1": "LGPL-2.1",
+        "LGPL-3": "LGPL-3.0",
+        "MPL-1.1": "unknown",
+        "MPL-2.0": "MPL-2.0",
+    }
+    files = [("COPYING", (SYSTEM_TEXTS / name).read_text()) for name in expected]
+    assert dict(zip(expected, licenses_of(spark, files))) == expected
+    (tmp_path / "Artistic-1.0-Perl.txt").write_text((SYSTEM_TEXTS / "Artistic").read_text())
+    found = licenses_of(spark, files, templates=with_full_texts(spark, str(tmp_path)))
+    assert dict(zip(expected, found)) == expected | {"Artistic": "Artistic-1.0-Perl"}
 
 
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
     cases = [
         ("a", "LICENSE", MIT_FILE, "MIT", "LICENSE", "own"),
+        ("a", "LICENSE-THIRD-PARTY", "see below", "unknown", "LICENSE-THIRD-PARTY", "own"),
         ("a", "main.c", "", "MIT", "LICENSE", "inherited"),
         ("a", None, None, "MIT", "LICENSE", "inherited"),
+        ("a", "db.js", "// SPDX-License-Identifier: SSPL-1.0", "SSPL-1.0", "db.js", "own"),
         ("a", "lib/COPYING.txt", BSD_FILE, "BSD-3-Clause", "lib/COPYING.txt", "own"),
         *[("a", "/lib//deep/er/x.c", "x", "BSD-3-Clause", "lib/COPYING.txt", "inherited")] * 2,
         ("a", "lib/deep/own.c", GPL_HEADER, "GPL-2.0", "lib/deep/own.c", "own"),
-        ("a", "lib/deep/LICENSE", "ask me", "BSD-3-Clause", "lib/COPYING.txt", "inherited"),
+        ("a", "doc/COPYING", EXAMPLE_LICENSE, "unknown", "doc/COPYING", "own"),
+        ("a", "doc/manual.txt", "z", "unknown", "doc/COPYING", "inherited"),
         ("a", "library/y.c", "y", "MIT", "LICENSE", "inherited"),
         ("b", "lib/x.c", "x", None, None, "none"),
         (None, "t/LICENSE-A", MIT_FILE, "MIT", "t/LICENSE-A", "own"),
@@ -135,26 +184,14 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark):
         (None, "z.c", "z", None, None, "none"),
     ]
     files = small_table(spark, [(None, *case[:3]) for case in cases], FILES)
-    files = with_clashing(files, "license", "folder", "match")
+    files = with_clashing(files, "license", "folder", "row", "tag")
     found = scan_licenses(files).select("repository", "path", "license", "found_in", "basis").collect()
     assert Counter(map(tuple, found)) == Counter((*case[:2], *case[3:]) for case in cases)
     assert scan_licenses(files.limit(0)).collect() == []
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    def counts(text):
-        words = re.findall("[a-z]+", text.lower())
-        return Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
-
-    def unit_vector(text):
-        weights = {term: (1 + math.log(count)) * idf.get(term, 0.5) for term, count in counts(text).items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
     templates = {"Red": ["license to paint it red red"], "Blue": ["license to dye it blue"]}
-    wordings = [text for name in templates for text in (*templates[name], f"SPDX-License-Identifier: {name}")]
-    spread = Counter(term for text in wordings for term in counts(text))
-    idf = {term: math.log1p(4 / count) / math.log1p(4) for term, count in spread.items()}
-    text, red = "A license to paint it red", unit_vector(templates["Red"][0])
-    cosine = sum(weight * red.get(term, 0) for term, weight in unit_vector(text).items())
+    text = "A license to paint it red"
     found = scan_licenses(small_table(spark, [(1, "r", "f", text)], FILES), templates).first()
-    assert (found.license, found.similarity) == ("Red", pytest.approx(cosine))
+    assert (found.license, found.similarity) == ("Red", pytest.approx(max(plain_cosines(templates)(text))[0]))
