@@ -10,6 +10,7 @@ from pitwall.llm.digest_index import DigestIndex
 from pitwall.llm.divergence import DivergenceAudit
 from pitwall.llm.groups import Groups
 from pitwall.llm.language_id import LanguageLearner
+from pitwall.llm.license_templates import TEMPLATES, with_full_texts
 from pitwall.llm.licenses import scan_licenses
 from pitwall.llm.line_dedup import drop_frequent_lines
 from pitwall.llm.line_runs import LineRuns
@@ -82,42 +83,49 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Every document with the one that stays of those with its text, white space aside.
 
-    The folder is entered into the index in ``index_dir``, by default a new one: first the longer half of its
-    texts, then the shorter half against those.
+    The folder is entered into the index in ``index_dir``, by default a new one: first one half of its rows,
+    then the other half against those.
     """
     index = DigestIndex(spark, output_folder(spark, index_dir))
     return index.add(read_table(spark, data_dir, "documents"), delivery=data_dir, parts=2).drop("fingerprint")
 
 
-def file_licenses(spark: SparkSession, files_path: str) -> DataFrame:
-    """The licence of every file in a Parquet table of ``doc_id``, ``repository``, ``path`` and ``text``."""
-    return scan_licenses(spark.read.parquet(files_path))
+def file_licenses(spark: SparkSession, files_path: str, texts_dir: str | None = None) -> DataFrame:
+    """The licence of every file in a Parquet table of ``doc_id``, ``repository``, ``path`` and ``text``.
+
+    ``texts_dir`` holds more licences to know, as files ``<identifier>.txt``.
+    """
+    return scan_licenses(spark.read.parquet(files_path), with_full_texts(spark, texts_dir) if texts_dir else TEMPLATES)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 4,096 tokens."""
-    return packing_list(read_table(spark, data_dir, "documents"), tokenizer_path)
+    return packing_list(read_table(spark, data_dir, "documents"), tokenizer_path).drop("tokens")
 
 
 def packing_list(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack documents, and list every piece with a checksum of the ids that are at its place."""
+    """Pack documents, and list every piece with the 32-bit ``tokens`` that are at its place and their checksum."""
     packer = Packer(Tokenizer(documents.sparkSession, tokenizer_path))
     return packer.placements(packer.pack(documents)).select(
-        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset", "tokens"
     )
 
 
 def training_shards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
-    """Pack all documents and write them as shuffled binary shards.
+    """Pack all documents, in a number of ``parts`` that the manifest records, and write them as shuffled shards.
 
     Returns every slot with its place in the files, its documents, and a checksum of the record as read back.
     """
-    layout = Layout()
-    packer = Packer(Tokenizer(spark, tokenizer_path), layout.record_ids, id_bytes=layout.id_bytes)
-    sequences = packer.pack(read_table(spark, data_dir, "documents"))
-    shards = Shards.write(sequences, f"{output_folder(spark, output_dir)}/shards", layout)
+    layout, documents = Layout(), read_table(spark, data_dir, "documents")
+    packer = Packer(Tokenizer(spark, tokenizer_path), layout.record_ids, id_bytes=layout.id_bytes, parts=parts)
+    packer, folder = packer.sized_for(documents), f"{output_folder(spark, output_dir)}/shards"
+    shards = Shards.write(packer.pack(documents), folder, layout, packer.settings())
     stored = shards.read(spark).select("slot", F.crc32("record").alias("record_crc32"))
     return stored.join(shards.index(spark), "slot").select(
         "slot",

@@ -5,22 +5,21 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitwall.llm.batches import slices
+from pitwall.llm.batches import as_bytes, binary_array, offsets_of, owners_of, ranges, slices
 from pitwall.llm.corpus import text_or_empty
 from pitwall.llm.tokenizer import ENCODING_SLICE_BYTES, Tokenizer
-from pitwall.sources.storage import input_bytes
+from pitwall.sources.storage import spread_out
 
 Item = TypeVar("Item")
 
@@ -28,9 +27,13 @@ SEQUENCES = """
     part int, number bigint, tokens binary,
     pieces array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint, offset: bigint>>"""
 
-# Every task ends on one partly filled sequence, so it should have enough text to make that negligible.
-_LEAST_TASK_BYTES = 4 << 20
-_MAX_TASKS = 2**31 - 1
+# Every part ends on a partly filled sequence, so it should have enough documents to make that negligible.
+# Parts are added up to a good number, then grow to their largest size, and then are added again.
+_LEAST_PART_DOCUMENTS = 8192
+_GOOD_PART_COUNT = 4096
+_MOST_PART_DOCUMENTS = 131_072
+
+_NUMBER_BITS = 32
 _SEQUENCES_PER_BATCH = 128
 
 
@@ -79,18 +82,20 @@ class OpenBins(Generic[Item]):
 
 
 class _Piece(NamedTuple):
+    part: int
     doc_id: int | None
     start: int
-    ids: np.ndarray
+    tokens: bytes
 
 
 @dataclass(frozen=True)
 class Packer:
-    """Packs documents into sequences of at most ``capacity`` ids, with ``open_bins`` of them open per task.
+    """Packs documents into sequences of at most ``capacity`` ids.
 
     A document is its ids and then ``end_id``. Only a longer one is cut, into pieces of ``capacity`` and
-    a rest. Pieces arrive ``lookahead`` at a time, the longest first, which leaves the short ones to fill
-    gaps. Ids are stored as little-endian unsigned numbers of ``id_bytes`` bytes, 2 or 4.
+    a rest. Documents are hashed into ``parts``, each of which is packed with ``open_bins`` sequences open.
+    Pieces arrive ``lookahead`` at a time, the longest first, which leaves the short ones to fill gaps. Ids
+    are stored as little-endian unsigned numbers of ``id_bytes`` bytes, 2 or 4.
     """
 
     tokenizer: Tokenizer
@@ -99,64 +104,116 @@ class Packer:
     open_bins: int = 512
     lookahead: int = 2048
     id_bytes: int = 4
+    parts: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.open_bins, self.lookahead) < 1:
-            raise ValueError("capacity, open_bins and lookahead must be at least 1")
-        if self.id_bytes not in (2, 4) or max(self.tokenizer.id_count - 1, self.end_id) >= 256**self.id_bytes:
+        if min(self.capacity, self.open_bins, self.lookahead, 1 if self.parts is None else self.parts) < 1:
+            raise ValueError("capacity, open_bins, lookahead and parts must be at least 1")
+        if self.id_bytes not in (2, 4) or self.id_bytes < self._least_id_bytes:
             raise ValueError(f"The ids cannot be stored in {self.id_bytes} bytes")
 
+    def sized_for(self, documents: DataFrame) -> Packer:
+        """This packer with a number of ``parts``: its own, or else one that follows from the number of rows alone."""
+        if self.parts is not None:
+            return self
+        count = documents.count()
+        wanted = min(math.ceil(count / _LEAST_PART_DOCUMENTS), _GOOD_PART_COUNT)
+        return replace(self, parts=max(wanted, math.ceil(count / _MOST_PART_DOCUMENTS), 1))
+
+    def settings(self) -> dict[str, object]:
+        """All that decides the sequences besides the documents, to be stored with them."""
+        return vars(self) | {"tokenizer": self.tokenizer.sha256}
+
     def pack(self, documents: DataFrame) -> DataFrame:
-        """One row per sequence: its task as ``part``, its ``number`` there from 0, its ``tokens`` and ``pieces``.
+        """One row per sequence: its ``part``, its ``number`` there from 0, its ``tokens`` and ``pieces``.
 
-        Documents stream through the task that reads them, so there is no shuffle and memory is bounded.
-        They are taken in a fixed order, so a task that is run again makes the same sequences.
+        Texts are encoded where they are read, and the pieces are shuffled once. A document's part and its turn
+        there come from a hash of its id and text. The same documents therefore give the same sequences however
+        they are split into files or tasks, also in a task that is run again.
 
         A null or empty text is just ``end_id``. Every row is packed, also if it is repeated or has no id.
-        Other columns are ignored, and no documents give no sequences.
+        Other columns are ignored, and no documents give no sequences. Encoding a text needs about ten times
+        its size in memory; packing holds only the open sequences and the lookahead.
         """
-        texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        tasks = min(max(math.ceil(input_bytes(documents) / _LEAST_TASK_BYTES), 1), _MAX_TASKS)
-        ordered = texts.coalesce(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text")
+        parts = self.sized_for(documents).parts
+        texts = spread_out(documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")))
+        pieces = texts.withColumn("turn", F.xxhash64("doc_id", "text")).mapInArrow(
+            self._cut, "turn bigint, doc_id bigint, start bigint, tokens binary"
+        )
+        dealt = pieces.withColumn("part", F.pmod("turn", F.lit(parts)).cast("int")).repartitionById(parts, "part")
         schema = StructType.fromDDL(SEQUENCES)
         arrow_schema = to_arrow_schema(schema)
 
-        def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = TaskContext.get().partitionId()
-            bins = OpenBins(self.capacity, self.open_bins).pack(self._longest_first(self._pieces(batches)))
-            sequences = (self._sequence(part, number, pieces) for number, pieces in enumerate(bins))
+        def pack_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sequences = self._sequences(batches)
             while rows := list(itertools.islice(sequences, _SEQUENCES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-            pa.default_memory_pool().release_unused()
 
-        return ordered.mapInArrow(pack_task, schema)
+        return dealt.sortWithinPartitions("part", "turn", "doc_id", "start", "tokens").mapInArrow(pack_parts, schema)
 
     def placements(self, sequences: DataFrame) -> DataFrame:
         """One row per piece of packed sequences: where it comes from, where it went, and its ``tokens``."""
-        sequence_id = F.shiftleft(F.col("part").cast("bigint"), 32) + F.col("number")
+        sequence_id = F.shiftleft(F.col("part").cast("bigint"), _NUMBER_BITS) + F.col("number")
         pieces = sequences.select(F.inline("pieces"), sequence_id.alias("sequence_id"), "tokens")
         first_byte, size = F.col("offset") * self.id_bytes + 1, F.col("length") * self.id_bytes
         return pieces.withColumn("tokens", F.substring("tokens", first_byte.cast("int"), size.cast("int")))
 
-    def _pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-        id_type = np.dtype(f"<u{self.id_bytes}")
+    @property
+    def _least_id_bytes(self) -> int:
+        """Ids are shuffled in this width, whatever they are stored in."""
+        return 2 if max(self.tokenizer.id_count - 1, self.end_id) < 256**2 else 4
+
+    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]), ENCODING_SLICE_BYTES):
                 encoded = self.tokenizer.vocabulary().encode(batch["text"][rows])
-                id_lists = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-                for doc_id, text_ids in zip(batch["doc_id"][rows].to_pylist(), id_lists):
-                    ids = np.append(text_ids, self.end_id).astype(id_type)
-                    for start in range(0, len(ids), self.capacity):
-                        yield _Piece(doc_id, start, ids[start : start + self.capacity])
+                bounds = encoded.offsets.to_numpy()
+                ids = np.insert(encoded.values.to_numpy().astype(f"<u{self._least_id_bytes}"), bounds[1:], self.end_id)
+                lengths = np.diff(bounds) + 1
+                counts = -(-lengths // self.capacity)
+                owners, starts = owners_of(counts), ranges(np.zeros_like(counts), counts) * self.capacity
+                tokens = binary_array(ids, np.append(offsets_of(lengths)[owners] + starts, len(ids)))
+                documents = batch.select(["turn", "doc_id"])[rows].take(owners)
+                yield documents.append_column("start", pa.array(starts)).append_column("tokens", tokens)
+        pa.default_memory_pool().release_unused()
+
+    def _sequences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        def pieces_of(batch: pa.RecordBatch) -> Iterator[_Piece]:
+            return map(_Piece, *(batch[name].to_pylist() for name in _Piece._fields[:-1]), as_bytes(batch["tokens"]))
+
+        sliced = (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["tokens"])))
+        for part, own in itertools.groupby(itertools.chain.from_iterable(map(pieces_of, sliced)), lambda one: one.part):
+            bins = OpenBins(self.capacity, self.open_bins).pack(self._longest_first(own))
+            yield from (self._sequence(part, number, pieces) for number, pieces in enumerate(bins))
+
+    def _length(self, piece: _Piece) -> int:
+        return len(piece.tokens) // self._least_id_bytes
 
     def _longest_first(self, pieces: Iterator[_Piece]) -> Iterator[tuple[int, _Piece]]:
-        while waiting := [(len(piece.ids), piece) for piece in itertools.islice(pieces, self.lookahead)]:
+        while waiting := [(self._length(piece), piece) for piece in itertools.islice(pieces, self.lookahead)]:
             yield from sorted(waiting, key=lambda sized: -sized[0])
 
     def _sequence(self, part: int, number: int, pieces: list[_Piece]) -> dict:
-        offsets = itertools.accumulate((len(piece.ids) for piece in pieces), initial=0)
+        offsets = itertools.accumulate(map(self._length, pieces), initial=0)
         places = [
-            (piece.doc_id, piece.start // self.capacity, piece.start, len(piece.ids), offset)
+            (piece.doc_id, piece.start // self.capacity, piece.start, self._length(piece), offset)
             for piece, offset in zip(pieces, offsets)
         ]
-        return {"part": part, "number": number, "tokens": b"".join(piece.ids for piece in pieces), "pieces": places}
+        ids = np.frombuffer(b"".join(piece.tokens for piece in pieces), f"<u{self._least_id_bytes}")
+        return {"part": part, "number": number, "tokens": ids.astype(f"<u{self.id_bytes}").tobytes(), "pieces": places}
+
+
+def sequences_of(placements: DataFrame) -> DataFrame:
+    """The sequences that :meth:`Packer.placements` took apart. A group is one sequence, so its size is bounded."""
+    piece = F.struct("doc_id", "piece", "start", "length", "offset").alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", piece, "tokens"))).alias("in_order")
+    return (
+        placements.groupBy("sequence_id")
+        .agg(in_order)
+        .select(
+            F.shiftright("sequence_id", _NUMBER_BITS).cast("int").alias("part"),
+            (F.col("sequence_id") % 2**_NUMBER_BITS).alias("number"),
+            F.aggregate("in_order.tokens", F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("tokens"),
+            F.col("in_order.piece").alias("pieces"),
+        )
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -23,15 +23,19 @@ from pitwall.llm.batches import as_bytes, binary_array
 from pitwall.llm.permutation import permute
 from pitwall.llm.results import spare_name
 from pitwall.operators.sampling import SEED
+from pitwall.session import changed_settings
 from pitwall.sources.reports import small_table
 from pitwall.sources.storage import exists, load_document, qualified, save_document, ship_library, stage
 
-# One row per part is collected, and a part is one task of the packer.
+# One row per part of the packer is collected.
 MAX_PARTS = 2_000_000
 
 # Staged tokens lie on disk beside the shuffle and the shards, so they are worth compressing well.
 _TIGHT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 7, "parquet.page.size": 8 << 20}
 
+# Once the sequences are staged, the shuffle that made them only takes up disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 _MAX_TASKS = 200_000
 _RECORDS_PER_READ = 256
 
@@ -56,15 +60,21 @@ class Layout:
 
 @dataclass(frozen=True)
 class Shards:
-    """``slot_count`` records in ``folder``, which must be on storage that PyArrow can reach from every executor."""
+    """``slot_count`` records in ``folder``, which must be on storage that PyArrow can reach from every executor.
+
+    With the same documents, the ``layout`` and the settings of the ``packing`` rebuild them byte for byte.
+    """
 
     folder: str
     layout: Layout
     slot_count: int
     index_name: str
+    packing: Mapping[str, object] | None = None
 
     @classmethod
-    def write(cls, sequences: DataFrame, folder: str, layout: Layout = Layout()) -> Shards:
+    def write(
+        cls, sequences: DataFrame, folder: str, layout: Layout = Layout(), packing: Mapping[str, object] | None = None
+    ) -> Shards:
         """Give every sequence a slot by a keyed permutation, and write the shards, an index and a manifest.
 
         ``sequences`` is what :meth:`Packer.pack` returns: ``tokens``, and a ``number`` that counts from 0
@@ -77,12 +87,13 @@ class Shards:
         is already complete. The manifest comes last, so a write that was stopped can just be run again.
         """
         spark = sequences.sparkSession
-        if exists(spark, f"{folder}/manifest/_SUCCESS"):
+        if cls.are_complete(spark, folder):
             raise FileExistsError(f"{folder} already holds shards that a training run may depend on")
         ship_library(spark)
-        sequences, start = stage(sequences, "sequences", **_TIGHT_PARQUET), spare_name(sequences)
+        with changed_settings(spark, _FREE_SHUFFLES):
+            sequences, start = stage(sequences, "sequences", **_TIGHT_PARQUET), spare_name(sequences)
         starts, slot_count = _part_starts(sequences)
-        shards = cls(qualified(spark, folder), layout, slot_count, f"index-{uuid.uuid4().hex}")
+        shards = cls(qualified(spark, folder), layout, slot_count, f"index-{uuid.uuid4().hex}", packing)
 
         tokens = F.coalesce("tokens", F.lit(b""))
         slotted = sequences.join(F.broadcast(starts.toDF("part", start)), "part").withColumns(
@@ -97,10 +108,15 @@ class Shards:
         ranges = entries.toDF("slot", "tokens", "entry").repartitionById(shards._tasks, task)
         index = ranges.sortWithinPartitions("slot").mapInArrow(shards._write_range, ranges.select("entry").schema)
         index.select("entry.*").write.parquet(f"{folder}/{shards.index_name}")
-        manifest = {"layout": asdict(layout), "slot_count": slot_count, "index_name": shards.index_name}
+        manifest = {name: value for name, value in asdict(shards).items() if name != "folder"}
         save_document(spark, manifest, f"{folder}/manifest")
         return shards
 
+    @staticmethod
+    def are_complete(spark: SparkSession, folder: str) -> bool:
+        """Whether :meth:`write` has finished in ``folder``."""
+        return exists(spark, f"{folder}/manifest/_SUCCESS")
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Shards:
         """The shards that :meth:`write` completed in ``folder``."""
@@ -193,7 +209,7 @@ def _part_starts(sequences: DataFrame) -> tuple[DataFrame, int]:
     numbering = sequences.groupBy("part").agg(F.count("*"), F.count("number"), F.min("number"), F.max("number"))
     parts = numbering.orderBy("part").limit(MAX_PARTS + 1).collect()
     if len(parts) > MAX_PARTS:
-        raise ValueError(f"Expected at most {MAX_PARTS} parts; give the packer larger tasks")
+        raise ValueError(f"Expected at most {MAX_PARTS} parts; give the packer fewer")
     starts, total = [], 0
     for part, count, numbered, first, last in parts:
         if part is None or (numbered, first, last) != (count, 0, count - 1):

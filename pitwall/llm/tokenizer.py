@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import os
 import re
@@ -37,12 +38,14 @@ class Tokenizer:
         _require_supported(parts)
         ship_library(spark)
         self.id_count = max(*parts["model"]["vocab"].values(), *(token["id"] for token in parts["added_tokens"])) + 1
+        self.sha256 = hashlib.sha256(definition.encode()).hexdigest()
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, as an array. A null, empty or wordless text gives an empty array.
 
-        A special token that is spelled out in the text becomes its id.
+        A special token that is spelled out in the text becomes its id. A text needs about ten times its size
+        in memory.
         """
         return map_texts(text, lambda texts: self.vocabulary().encode(texts), "array<int>", ENCODING_SLICE_BYTES)
 

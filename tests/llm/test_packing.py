@@ -10,7 +10,7 @@ import tokenizers
 
 from pitwall.llm import jobs
 from pitwall.llm.corpus import read_table
-from pitwall.llm.packing import OpenBins, Packer
+from pitwall.llm.packing import OpenBins, Packer, sequences_of
 from pitwall.llm.tokenizer import DEFAULT_FILE, Tokenizer
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents_of, prose, with_clashing
 from tests.support import data_dir
@@ -65,9 +65,12 @@ def test_odd_rows_and_lengths_around_the_capacity(spark):
     assert_is_a_packing(jobs.packing_list(documents), documents)
 
 
-def test_the_order_of_a_task_s_rows_does_not_matter(spark):
+def test_neither_the_order_nor_the_partitions_of_the_rows_matter(spark):
     rows = [(n % 50, prose(n, 1 + n % 30)) for n in range(300)]
-    packer = Packer(Tokenizer(spark), capacity=64, open_bins=3, lookahead=10, id_bytes=2)
-    assert packer.pack(documents_of(spark, rows)).collect() == packer.pack(documents_of(spark, rows[::-1])).collect()
+    packer = Packer(Tokenizer(spark), capacity=64, open_bins=3, lookahead=10, id_bytes=2, parts=3)
+    sequences = packer.pack(documents_of(spark, rows)).collect()
+    scattered = packer.pack(documents_of(spark, rows[::-1]).repartition(5))
+    assert scattered.collect() == sequences and {row.part for row in sequences} == {0, 1, 2}
+    assert sorted(sequences_of(packer.placements(scattered)).collect()) == sequences
     with pytest.raises(ValueError, match="2 bytes"):
         Packer(packer.tokenizer, end_id=70_000, id_bytes=2)

@@ -1,8 +1,11 @@
+import math
+import struct
 import zlib
 from dataclasses import replace
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pitwall.llm import jobs
@@ -10,6 +13,7 @@ from pitwall.llm.corpus import read_table
 from pitwall.llm.permutation import permute
 from pitwall.llm.shards import Layout, Shards
 from pitwall.llm.tokenizer import Tokenizer
+from pitwall.sources.archive import table_path
 from pitwall.sources.reports import small_table
 from tests.llm.support import with_clashing
 from tests.support import data_dir
@@ -26,9 +30,25 @@ def order_of(spark, size, key, indexes=None):
     return [slot for (slot,) in spark.range(indexes or size).select(permute(F.col("id"), size, key)).collect()]
 
 
+def plain_slot(index, size, key):
+    """Eight Feistel steps, again and again until the result is small enough. Spark's hash chains its fields."""
+    base = math.ceil(math.sqrt(size))
+    left, right = divmod(index, base)
+    while True:
+        for step in range(8):
+            hashed = 42
+            for field in (struct.pack("<q", key), struct.pack("<i", step), struct.pack("<q", right)):
+                hashed = xxhash.xxh64_intdigest(field, hashed)
+            left, right = right, (left + hashed - (hashed >> 63 << 64)) % base
+        if left * base + right < size:
+            return left * base + right
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 64, 65, 1025, 10_001])
 def test_every_index_gets_a_slot_of_its_own(spark, size):
-    assert sorted(order_of(spark, size, key=7)) == list(range(size))
+    order = order_of(spark, size, key=7)
+    assert sorted(order) == list(range(size))
+    assert order == [plain_slot(index, size, 7) for index in range(size)]
 
 
 def test_the_order_is_well_mixed_and_depends_on_the_key(spark):
@@ -88,3 +108,14 @@ def test_every_document_can_be_put_together_again_from_the_shards(spark, tmp_pat
         found.setdefault(piece.doc_id, []).extend(records[piece.slot, piece.offset :][: piece.length].tolist())
     documents = read_table(spark, data_dir("sf0.001"), "documents")
     assert found == dict(documents.select("doc_id", F.array_append(Tokenizer(spark).encode("text"), 1)).collect())
+
+
+def test_the_same_documents_in_one_file_or_seven_give_the_same_bytes(spark, tmp_path):
+    documents, written = read_table(spark, data_dir("sf0.001"), "documents"), []
+    for files in (1, 7):
+        folder = tmp_path / str(files)
+        documents.repartition(files).write.parquet(table_path(folder, "documents"))
+        jobs.training_shards(spark, str(folder), str(folder), parts=3)
+        written.append([path.read_bytes() for path in sorted(folder.glob("shards/*.bin"))])
+        assert Shards.open(spark, f"{folder}/shards").packing["parts"] == 3
+    assert written[0] == written[1] != []
