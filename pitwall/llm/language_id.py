@@ -83,6 +83,7 @@ class LanguageModel:
 
         Every row is judged by its whole text alone, without a shuffle. A text that is null or has no
         letter is "und", with score 0, no runner-up, and ambiguous. Ties go to the first language by name.
+        A text needs about ten times its size in memory.
         """
         result = "lang_pred string, score double, runner_up string, ambiguous boolean"
         return with_fields(documents, map_texts("text", self.predict_texts, result))

@@ -36,7 +36,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest id reachable over links between near copies, and the document of
     that id is ``kept``. A null or wordless text is linked with nothing. So is a row without id: it has
     no component and is kept. Rows that share an id are one document with the links of all their texts.
-    A tile is two blocks of about ``block_bytes``, which affects only how the work is spread.
+    A tile is two blocks of about ``block_bytes``, which affects only how the work is spread. A text needs
+    about fifteen times its size in memory.
     """
     summaries = documents.select(F.col("doc_id").cast("bigint"), fingerprint(), similarity.summary("text").alias("set"))
     sketches = stage(summaries.select("doc_id", "fingerprint", "set.*"), "sketches")

@@ -31,6 +31,7 @@ class QualityRules:
 
     A null text has no words and fails. Documents without host form one host. Rows equal in id, host and
     text count as one document and get the same result; ids may be null. Lines without a word always stay.
+    A text needs about twenty times its size in memory.
     """
 
     host: str = "source"

@@ -102,7 +102,8 @@ class ToxicityModel:
         """Add ``toxicity``, the probability from 0 to 1 that the whole text is toxic.
 
         Every row is scored by its text alone, without a shuffle. A null or empty text averages to the
-        zero vector, and scores like any text that has no telling subword.
+        zero vector, and scores like any text that has no telling subword. A text needs about ten times
+        its size in memory.
         """
         return documents.withColumn("toxicity", map_texts("text", self.score_texts, "double"))
 

@@ -1,9 +1,13 @@
 import itertools
+import math
+import string
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from pitwall.llm.examples import SampleLimits, draw_examples
 from pitwall.llm.language_id import LanguageLearner, codewords_for
@@ -39,6 +43,53 @@ def toxicity(spark):
     return ToxicityLearner().fit(documents_of(spark, enumerate(texts)), small_table(spark, labels, LABELS))
 
 
+def plain_buckets(text, learner):
+    """The hash bucket of every word and character n-gram, one at a time."""
+    for spelling in text.split():
+        word = spelling.lower().strip(string.punctuation)
+        hashes, framed = [xxhash.xxh3_64_intdigest(word.encode())], f" {word} "
+        for size in learner.ngram_sizes:
+            for start in range(len(framed) - size + 1):
+                value = size
+                for character in framed[start : start + size]:
+                    value = (value * 0x9E3779B97F4A7C15 + ord(character)) % 2**64
+                for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                    value = (value ^ value >> shift) * factor % 2**64
+                hashes.append(value)
+        yield from (value * learner.buckets // 2**64 for value in hashes)
+
+
+def test_language_scores_equal_plain_loops(spark, languages):
+    texts = ["Ka, ein!", "eau ment ka lo", "(Привет) zhi", "q", prose(1, 6, SYLLABLES["bb"] + SYLLABLES["dd"])]
+    for row in languages.predict(documents_of(spark, enumerate(texts))).collect():
+        buckets, odds = list(plain_buckets(row.text, languages.learner)), {}
+        margins = [sum(float(bit[bucket]) for bucket in buckets) / math.sqrt(len(buckets)) for bit in languages.weights]
+        for name, codeword, reliability in zip(languages.languages, languages.codewords, languages.reliability):
+            losses = [math.log(1 + math.exp(-sign * margin)) for sign, margin in zip(codeword, margins)]
+            odds[name] = math.exp(-sum(reliability * losses) * len(codeword) / sum(reliability))
+        best, second = sorted(odds, key=odds.get, reverse=True)[:2]
+        assert (row.lang_pred, row.runner_up) == (best, second)
+        assert row.score == pytest.approx(odds[best] / sum(odds.values()), rel=1e-4)
+        assert row.ambiguous == ((odds[best] - odds[second]) / sum(odds.values()) < 0.5)
+
+
+def test_equally_near_languages_go_by_name(spark):
+    rows = [(1, "ka lo", "zz"), (2, "mi nu", "aa")]
+    fitted = LanguageLearner().fit(documents_of(spark, rows, "lang string"))
+    undecided = replace(fitted, weights=np.zeros_like(fitted.weights))
+    assert undecided.predict(documents_of(spark, [(3, "ka lo")])).first()[2:] == ("aa", 0.5, "zz", True)
+
+
+def test_toxicity_equals_plain_loops(spark, toxicity):
+    vectors = dict(zip(toxicity.used_buckets, toxicity.embeddings))
+    texts = ["", f"{prose(1, 200)} Grobble!", f"{prose(2, 300)} z1ntwaffler", prose(3, 20), INSULTS[2]]
+    for row in toxicity.score(documents_of(spark, enumerate(texts))).collect():
+        buckets, zero = list(plain_buckets(row.text, toxicity.learner)), np.zeros(toxicity.learner.dimensions)
+        average = 1000 * sum((vectors.get(bucket, zero) for bucket in buckets), zero) / (len(buckets) + 500)
+        clean, toxic = np.exp(average @ toxicity.output + toxicity.bias)
+        assert row.toxicity == pytest.approx(toxic / (clean + toxic), rel=1e-4)
+
+
 def test_subwords_are_the_ngrams_of_framed_words_and_the_words_themselves():
     subwords = Subwords.of(pa.array(["Abc, (abc) é", "", "abcd"]), (2, 4), 1 << 20)
     assert subwords.counts().tolist() == [2 * (1 + 4 + 2) + (1 + 2), 0, 1 + 5 + 3]

@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -51,6 +53,29 @@ def test_lines_are_counted_by_distinct_documents_of_one_host(spark):
     assert Counter(map(tuple, cleaned.select("doc_id", "text", "kept").collect())) == expected
 
 
+def test_removed_lines_equal_counting_by_hand(spark):
+    chance = random.Random(4)
+
+    def line():
+        text = f"{prose(int(chance.expovariate(0.05)), 3)} {chance.randint(0, 99)}"
+        return chance.choice([text, text.upper(), f" {text}\r".replace(" ", "\t "), ""])
+
+    def key(line):
+        return tuple(words_of(re.sub("[0-9]+", "0", line.lower())))
+
+    hosts = chance.choices(["large", "small", None], [10, 2, 1], k=300)
+    rows = [(n, "\n".join(line() for _ in range(chance.randint(1, 9))), host) for n, host in enumerate(hosts)]
+    holders = Counter((host, own) for _, text, host in rows for own in set(map(key, text.split("\n"))) if own)
+    expected = []
+    for doc_id, text, host in rows:
+        staying = [one for one in text.split("\n") if holders[host, key(one)] <= max(2, 0.05 * hosts.count(host))]
+        removed_words = len(words_of(text)) - sum(len(words_of(one)) for one in staying)
+        expected.append((doc_id, "\n".join(staying), text.count("\n") + 1 - len(staying), removed_words))
+    judged = replace(RULES, max_share=0.05).judge(documents_of(spark, rows, "source string"))
+    assert sorted(judged.select("doc_id", "clean_text", "n_removed_lines", "n_removed_words").collect()) == expected
+    assert 100 < sum(row[2] > 0 for row in expected) < 300
+
+
 def test_a_line_must_pass_both_limits_and_thin_remains_are_rejected(spark):
     notice = prose("notice", 30)
     rows = [(n, f"{prose(n, 9 + n)}\n{notice}", "small") for n in range(3)]
