@@ -8,15 +8,21 @@ empty table on. Run it with ``spark-submit corpus_pipeline.py <corpus folder> <o
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import build_session
+from pitwall.llm.corpus import read_table
 from pitwall.llm.digest_index import DigestIndex
 from pitwall.llm.jobs import packing_list, toxicity_model
 from pitwall.llm.near_duplicates import drop_near_duplicates
+from pitwall.llm.packing import Packer, sequences_of
 from pitwall.llm.quality import QualityRules
+from pitwall.llm.resuming import ResumableFolder
+from pitwall.llm.shards import Layout, Shards
+from pitwall.sources.archive import table_path
 from pitwall.sources.storage import output_folder, scratch_path
 
 
@@ -42,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 tokens, and list the pieces. A null text is just the end token."""
+    """Pack every row into sequences of 4,096 tokens, and list the pieces with theirs. Null is just the end token."""
     return packing_list(docs)
 
 
@@ -56,12 +62,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each writes a new table in ``output_dir`` for the next to read."""
-    folder = output_folder(spark, output_dir)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the folder's documents, and write the sequences as ``shards`` in training order.
+
+    Each stage writes a table in ``output_dir`` for the next to read, and the last one's is returned. A run that
+    stopped can be started again with the same arguments, and goes on after the last table that it finished.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    output = ResumableFolder(spark, output_folder(spark, output_dir), inputs)
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = output.table(name, partial(stage, spark, docs, sf_dir))
+    if not Shards.are_complete(spark, f"{output.folder}/shards"):
+        Shards.write(sequences_of(docs), f"{output.folder}/shards", Layout(Packer.capacity, Packer.id_bytes))
     return docs
 
 
