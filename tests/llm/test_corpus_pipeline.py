@@ -1,10 +1,15 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitwall.llm.corpus import read_table
+from pitwall.llm.shards import Shards
+from pitwall.llm.tokenizer import Tokenizer
 from pitwall.sources.archive import table_path
 from pitwall.sources.reports import small_table
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents_of, prose, with_clashing
+from tests.support import data_dir
 
 MORE_COLUMNS = "lang string, source string, n_chars bigint"
 
@@ -42,6 +47,29 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_one_kept(spark, corpu
     assert sorted(row.doc_id for row in pieces.collect()) == clean
 
 
+def test_a_run_that_failed_goes_on_where_it_stopped_and_its_tokens_are_kept(spark, corpus_dir, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.when(F.col("doc_id") == 50, F.raise_error("disk full")).otherwise(docs.text))
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("near_dedup", fail_while_writing), stages[4]])
+    with pytest.raises(Exception, match="disk full"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    finished = [(name, fail_while_writing) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, *stages[3:]])
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == 100
+
+    shards = Shards.open(spark, f"{tmp_path}/shards")
+    records = np.concatenate([block for _, block in shards.records()])
+    pieces = shards.index(spark).select("slot", F.inline("pieces")).collect()
+    texts = documents_of(spark, [(n, prose(n, 60)) for n in range(100)])
+    expected = dict(texts.select("doc_id", F.array_append(Tokenizer(spark).encode("text"), 1)).collect())
+    assert {row.doc_id: records[row.slot, row.offset :][: row.length].tolist() for row in pieces} == expected
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, data_dir("sf0.001"), str(tmp_path))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     rows = [*enumerate([*ODD_TEXTS, LONG_TEXT]), (50, prose(50, 30)), (50, prose(50, 30)), (None, prose(51, 30))]
