@@ -24,12 +24,18 @@ _LAYOUT_SEED = 0
 
 
 class Examples:
-    """Stored feature vectors and labels, with their ``count`` and a ``digest`` that ignores their order."""
+    """Stored feature vectors and labels, with their ``count`` and a ``digest`` that ignores their order.
+
+    The digest takes features in single precision. Their last digits follow the order in which sums and means
+    were added up, which differs from run to run on a cluster, and must not make a rerun start over.
+    """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], label: str) -> None:
         draw = random_draw(key, _LAYOUT_SEED).alias("draw")
         self._rows = stage(rows.select(FEATURES, F.col(label).cast("double").alias("label"), draw), "examples")
-        self.count, hashes = self._rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+        vector = F.unwrap_udt(FEATURES)
+        own_hash = F.xxhash64(vector["size"], vector["indices"], vector["values"].cast("array<float>"), "label", "draw")
+        self.count, hashes = self._rows.agg(F.count("*"), F.sum(own_hash.cast("decimal(38)"))).first()
         if self.count == 0:
             raise ValueError("There are no rows to train on")
         self.spark, self.digest = rows.sparkSession, f"{self.count}:{hashes}"

@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 from pitwall.models.examples import FEATURES, MIN_TASK_ROWS, Examples
-from pitwall.models.predictor import PARTS_AT_ONCE, Part, fit_once
+from pitwall.models.predictor import Part, fit_once, groves_at_once
 from pitwall.operators.sampling import SEED
 from pitwall.session import run_concurrently
 
@@ -41,10 +41,10 @@ class ForestTooLargeError(ValueError):
 
 @dataclass(frozen=True)
 class Linear:
-    """Least squares with an intercept and no penalty."""
+    """Least squares with an intercept and no penalty. MLlib solves it directly, or by descent if inputs are many."""
 
     def fit(self, examples: Examples, path: str) -> list[Part]:
-        return [fit_once(LinearRegression(featuresCol=FEATURES, solver="normal"), examples, examples.tasks(), path)]
+        return [fit_once(LinearRegression(featuresCol=FEATURES), examples, examples.tasks(), path)]
 
 
 @dataclass(frozen=True)
@@ -82,12 +82,14 @@ class Forest:
         )
 
     def most_tree_nodes(self, rows: int) -> int:
-        """How large a tree on ``rows`` rows can get. Stops if that is more than the driver may be given."""
+        """How large a tree can get with ``rows`` to draw from. Stops if that is more than the driver may be given."""
+        rows = min(self.tree_rows or rows, rows)
         leaves = min(max(rows // self.min_leaf_rows, 1), 2**self.depth)
         if 2 * leaves > MAX_TREE_NODES:
             raise ForestTooLargeError(
                 f"A tree on {rows:,} rows can have {2 * leaves:,} nodes, and the limit is {MAX_TREE_NODES:,}; "
-                f"pass a forest_depth of at most {int(math.log2(MAX_TREE_NODES)) - 1}"
+                f"pass a forest_depth of at most {int(math.log2(MAX_TREE_NODES)) - 1}, "
+                f"or tree_rows of at most {MAX_TREE_NODES // 2 * self.min_leaf_rows}"
             )
         return 2 * leaves
 
@@ -107,7 +109,7 @@ class Forest:
         others = range(first.trees, self.trees)
         groves = math.ceil(len(others) / max(self.grove_nodes * first.trees // first.nodes, 1))
         shares = (others[number::groves] for number in range(groves))
-        return [first, *run_concurrently(examples.spark, grow, shares, PARTS_AT_ONCE)]
+        return [first, *run_concurrently(examples.spark, grow, shares, groves_at_once(examples.spark))]
 
 
 @dataclass(frozen=True)

@@ -158,6 +158,13 @@ class Model:
         )
 
 
+def score_with_each(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
+    """``rows`` with one prediction per model appended, in columns named by the keys."""
+    for output, model in models.items():
+        rows = model.score(rows, output)
+    return rows
+
+
 def fit_saved(learner: Learner, inputs: Inputs, examples: Examples, path: str) -> Model:
     """Fit a model and save it at ``path``. What an earlier run finished there is not fitted again.
 

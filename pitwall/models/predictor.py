@@ -5,24 +5,37 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
+from operator import add
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, PredictionModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.models.examples import FEATURES, Examples
 from pitwall.session import run_concurrently
 from pitwall.sources.reports import log
-from pitwall.sources.storage import copy_folder, first_line, list_names, stage, write_file
-
-# The driver holds at most this many parts of one model at a time, while fitting and while scoring.
-PARTS_AT_ONCE = 4
+from pitwall.sources.storage import (
+    copy_folder,
+    exists,
+    first_line,
+    list_names,
+    make_folder,
+    scratch_folder,
+    stage,
+    write_file,
+)
+
+FITS_SETTING = "spark.pitwall.fitsDir"
+GROVES_SETTING = "spark.pitwall.grovesAtOnce"
+DEFAULT_GROVES_AT_ONCE = 4
 
 
 class Part(NamedTuple):
@@ -34,22 +47,39 @@ class Part(NamedTuple):
     nodes: int
 
 
+def groves_at_once(spark: SparkSession) -> int:
+    """How many groves of one forest the driver holds at a time, while fitting and while scoring."""
+    return int(spark.conf.get(GROVES_SETTING, str(DEFAULT_GROVES_AT_ONCE)))
+
+
 def fit_once(estimator: Estimator, examples: Examples, tasks: int, path: str) -> Part:
-    """Fit a part and save it below ``path``, unless the same settings and examples have led to one there.
+    """Fit a part and save it below ``path``, unless the same settings and examples have led to one before.
 
-    Each attempt writes a folder of its own and then a receipt, so a half-saved part is never used.
+    Each attempt writes a folder of its own and then a receipt, so a half-saved part is never used. A second
+    receipt lets jobs with other paths copy the part. It goes to the folder that ``spark.pitwall.fitsDir`` names,
+    by default one that lasts as long as the application.
     """
+    spark = examples.spark
     settings = sorted((param.name, value) for param, value in estimator.extractParamMap().items())
     request = json.dumps([type(estimator).__name__, settings, examples.digest, tasks])
-    receipt = f"{path}/receipts/{hashlib.sha256(request.encode()).hexdigest()}.json"
-    if (saved := first_line(examples.spark, receipt)) is not None:
+    receipt = f"receipts/{hashlib.sha256(request.encode()).hexdigest()}.json"
+    if (part := _read_receipt(spark, f"{path}/{receipt}")) is not None:
         log.info("Reusing a finished fit in %s", path)
-        return Part(**json.loads(saved))
-    fitted = estimator.fit(examples.laid_out(tasks))
-    size = (0, 0) if isinstance(fitted, LinearRegressionModel) else (fitted.getNumTrees, fitted.totalNumNodes)
-    part = Part(_new_folder(), type(fitted).__name__, *size)
-    PipelineModel([fitted]).save(f"{path}/{part.folder}")
-    write_file(examples.spark, receipt, json.dumps(part._asdict()).encode())
+        return part
+
+    shared_receipt = f"{spark.conf.get(FITS_SETTING, None) or scratch_folder(spark)}/{receipt}"
+    elsewhere = _read_receipt(spark, shared_receipt)
+    if elsewhere is not None and exists(spark, elsewhere.folder):
+        log.info("Copying the finished fit in %s", elsewhere.folder)
+        part = elsewhere._replace(folder=_new_folder())
+        copy_folder(spark, elsewhere.folder, f"{path}/{part.folder}")
+    else:
+        fitted = estimator.fit(examples.laid_out(tasks))
+        size = (0, 0) if isinstance(fitted, LinearRegressionModel) else (fitted.getNumTrees, fitted.totalNumNodes)
+        part = Part(_new_folder(), type(fitted).__name__, *size)
+        PipelineModel([fitted]).save(f"{path}/{part.folder}")
+    _write_receipt(spark, f"{path}/{receipt}", part)
+    _write_receipt(spark, shared_receipt, part._replace(folder=f"{make_folder(spark, path)}/{part.folder}"))
     return part
 
 
@@ -63,23 +93,31 @@ class Predictor:
     path: str
     parts: tuple[Part, ...]
 
+    @property
+    def takes_streams(self) -> bool:
+        """Several groves take turns over stored rows, so they can score a stream only batch by batch."""
+        return len(self.parts) == 1
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction for each row's feature vector. With a single part, ``rows`` may be a stream."""
-        if len(self.parts) == 1:
-            return self._apply(self.parts[0], rows, output)
-        if rows.isStreaming:
-            raise ValueError("A forest of several groves cannot score a stream; score each batch in foreachBatch")
-        numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()), "rows-to-score")
+        """Add the prediction for each row's feature vector."""
+        if self.takes_streams:
+            return _apply(self._load(self.parts[0]), rows, output)
+        voted = self._vote(rows.withColumn(output, F.lit(0.0)), output, add)
+        return voted.withColumn(output, F.col(output) / self.tree_counts()[-1])
+
+    def predict_grove_by_grove(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add an array of a forest's predictions: that of its first grove, of its first two, and so on."""
 
-        def votes_of(part: Part) -> DataFrame:
-            scored = self._apply(part, numbered.select("_row", FEATURES), "mean")
-            return stage(scored.select("_row", (F.col("mean") * part.trees).alias("votes")), "votes")
+        def append_total(totals: Column, votes: Column) -> Column:
+            return F.array_append(totals, F.zeroifnull(F.try_element_at(totals, F.lit(-1))) + votes)
 
-        votes = reduce(DataFrame.union, run_concurrently(rows.sparkSession, votes_of, self.parts, PARTS_AT_ONCE))
-        # Adding in a fixed order gives equal rows exactly equal predictions.
-        total = F.aggregate(F.sort_array(F.collect_list("votes")), F.lit(0.0), lambda so_far, more: so_far + more)
-        means = votes.groupBy("_row").agg((total / self._trees()).alias(output))
-        return numbered.join(means, "_row").drop("_row")
+        voted = self._vote(rows.withColumn(output, F.array().cast("array<double>")), output, append_total)
+        means = F.zip_with(output, F.lit(self.tree_counts()), lambda votes, trees: votes / trees)
+        return voted.withColumn(output, means)
+
+    def tree_counts(self) -> list[int]:
+        """The number of trees in the first part, in the first two, and so on."""
+        return list(accumulate(part.trees for part in self.parts))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the predictor that :meth:`load` finds at ``path``. Parts that lie elsewhere are copied first."""
@@ -103,33 +141,58 @@ class Predictor:
         The ``value`` of a row's leaves adds up to its prediction, in log-odds for a boosted classifier.
         ``error_reduction`` is what a split takes off the training error, up to a factor that all share.
         """
-        if not self._trees():
+        *first_trees, trees = [0, *self.tree_counts()]
+        if not trees:
             raise ValueError(f"The model at {self.path} has no trees")
         # A forest averages its trees, and those of MLlib's classifier add up to half the log-odds.
-        scales = {RandomForestRegressionModel.__name__: 1 / self._trees(), GBTClassificationModel.__name__: 2}
-        tables, first_tree = [], 0
-        for part in self.parts:
+        scales = {RandomForestRegressionModel.__name__: 1 / trees, GBTClassificationModel.__name__: 2}
+        tables = []
+        for part, first_tree in zip(self.parts, first_trees):
             stages = f"{self.path}/{part.folder}/stages"
             (name,) = list_names(spark, stages)
             tables.append(_node_table(spark, f"{stages}/{name}", first_tree, scales.get(part.kind, 1)))
-            first_tree += part.trees
         return reduce(DataFrame.union, tables)
 
-    def _trees(self) -> int:
-        return sum(part.trees for part in self.parts)
+    def _vote(self, rows: DataFrame, tally: str, count_in: Callable[[Column, Column], Column]) -> DataFrame:
+        """Let every grove add to the column ``tally``, in a fixed order and without a shuffle.
 
-    def _apply(self, part: Part, rows: DataFrame, output: str) -> DataFrame:
+        A few groves are broadcast at a time. The rows are stored between such turns, which frees those groves.
+        """
+        if rows.isStreaming:
+            raise ValueError("A forest of several groves cannot score a stream; score each batch in foreachBatch")
+        spark, at_once = rows.sparkSession, groves_at_once(rows.sparkSession)
+        for first in range(0, len(self.parts), at_once):
+            rows, turn = stage(rows, "votes") if first else rows, self.parts[first : first + at_once]
+            for part, grove in zip(turn, run_concurrently(spark, self._load, turn)):
+                counted = count_in(F.col(tally), F.col("_mean") * part.trees)
+                rows = _apply(grove, rows, "_mean").withColumn(tally, counted).drop("_mean")
+        return rows
+
+    def _load(self, part: Part) -> PredictionModel:
         (model,) = PipelineModel.load(f"{self.path}/{part.folder}").stages
-        if not isinstance(model, GBTClassificationModel):
-            return model.setPredictionCol(output).transform(rows)
-        scored = model.setProbabilityCol(output).setPredictionCol("").setRawPredictionCol("").transform(rows)
-        return scored.withColumn(output, vector_to_array(F.col(output))[1])
+        return model
+
+
+def _apply(model: PredictionModel, rows: DataFrame, output: str) -> DataFrame:
+    if not isinstance(model, GBTClassificationModel):
+        return model.setPredictionCol(output).transform(rows)
+    scored = model.setProbabilityCol(output).setPredictionCol("").setRawPredictionCol("").transform(rows)
+    return scored.withColumn(output, vector_to_array(F.col(output))[1])
 
 
 def _new_folder() -> str:
     return f"parts/{uuid.uuid4().hex}"
 
 
+def _read_receipt(spark: SparkSession, location: str) -> Part | None:
+    saved = first_line(spark, location)
+    return None if saved is None else Part(**json.loads(saved))
+
+
+def _write_receipt(spark: SparkSession, location: str, part: Part) -> None:
+    write_file(spark, location, json.dumps(part._asdict()).encode())
+
+
 def _node_table(spark: SparkSession, folder: str, first_tree: int, scale: float) -> DataFrame:
     trees = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "settings", "tree_weight")
     node, tree_weight = F.col("nodeData"), F.col("tree_weight") * scale

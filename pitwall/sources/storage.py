@@ -47,8 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the application's own scratch folder, which goes away when it ends."""
+def scratch_folder(spark: SparkSession) -> str:
+    """The application's own scratch folder, which goes away when it ends."""
     with _scratch_lock:
         parent = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, parent)
@@ -58,7 +58,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             file_system.mkdirs(path)
             file_system.deleteOnExit(path)
             _scratch_folders[owner] = folder
-        return f"{_scratch_folders[owner]}/{label}-{uuid.uuid4().hex}"
+        return _scratch_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the :func:`scratch_folder`."""
+    return f"{scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def ship_library(spark: SparkSession) -> None:

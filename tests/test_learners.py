@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from pitwall.models import attribution, least_squares
 from pitwall.models.learners import Boosted, Forest, Linear
 from pitwall.models.model import Inputs, LeakageError, Model, fit_model
+from pitwall.models.predictor import FITS_SETTING
 from pitwall.session import changed_settings
 from pitwall.sources.csv_files import MissingColumnsError
 from pitwall.sources.reports import small_table
+from pitwall.sources.storage import scratch_path
 from tests.support import assert_same_rows
 
 INPUTS = Inputs({"step": 0.5, "slope": 0.5, "noise": 0.5}, {"kind": ["high"]})
 
 
 def fit(learner, training):
-    return fit_model(learner, INPUTS, training, ["id"], "y")
+    """Always a new fit, never the copy of an earlier one."""
+    with changed_settings(training.sparkSession, {FITS_SETTING: scratch_path(training.sparkSession, "fits")}):
+        return fit_model(learner, INPUTS, training, ["id"], "y")
 
 
 @pytest.fixture(scope="module")

@@ -16,8 +16,9 @@ import pitwall
 from pitwall.models.examples import FEATURES
 from pitwall.models.learners import Boosted, Forest, ForestTooLargeError, Linear
 from pitwall.models.model import Inputs, Model, fit_model, fit_models
+from pitwall.models.predictor import FITS_SETTING, GROVES_SETTING
 from pitwall.plans.training import finish_models
-from pitwall.session import POOL_PROPERTY
+from pitwall.session import POOL_PROPERTY, changed_settings
 from pitwall.sources.reports import small_table
 from tests.support import assert_same_rows, values
 
@@ -36,8 +37,8 @@ print(json.dumps([[row.p for row in own.collect()] for own in scored]))
 
 
 @pytest.fixture
-def fits(spark, monkeypatch):
-    """The scheduler pool of every fit that MLlib is asked for."""
+def fits(spark, monkeypatch, tmp_path):
+    """The scheduler pool of every fit that MLlib is asked for. Fits of other tests are out of reach."""
     pools, fit = [], Estimator.fit
 
     def noted(estimator, *arguments):
@@ -45,7 +46,8 @@ def fits(spark, monkeypatch):
         return fit(estimator, *arguments)
 
     monkeypatch.setattr(Estimator, "fit", noted)
-    return pools
+    with changed_settings(spark, {FITS_SETTING: f"{tmp_path}/shared-fits"}):
+        yield pools
 
 
 def test_a_forest_is_the_mean_of_all_trees_of_its_bounded_groves(spark):
@@ -63,17 +65,21 @@ def test_a_forest_is_the_mean_of_all_trees_of_its_bounded_groves(spark):
         return node.value
 
     repeated = rows.limit(30).union(rows.limit(30))
-    scored = model.score(repeated, "p")
+    with changed_settings(spark, {GROVES_SETTING: 2}):
+        scored = model.score(repeated, "p")
     assert_same_rows(scored.drop("p"), repeated)
-    for row in scored.collect():
-        assert row.p == pytest.approx(sum(leaf_value(root, (row.x, row.z)) for root in roots))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    for row in model.predictor.predict_grove_by_grove(INPUTS.with_features(scored), "so_far").collect():
+        shares = [leaf_value(root, (row.x, row.z)) for root in roots]
+        assert row.p == pytest.approx(sum(shares)) and row.p == row.so_far[-1]
+        assert row.so_far == pytest.approx([sum(shares[:trees]) * 8 / trees for trees in (2, 5, 8)])
     assert model.importances(spark).first().feature == "x"
 
 
 def test_no_tree_can_outgrow_the_driver(spark):
     with pytest.raises(ForestTooLargeError, match="forest_depth of at most 20"):
         Forest(200).most_tree_nodes(5_000_000)
-    assert Forest(200, depth=20).most_tree_nodes(10**12) == 2**21
+    assert {Forest(200, **limit).most_tree_nodes(10**12) for limit in ({"depth": 20}, {"tree_rows": 2**20})} == {2**21}
     model = fit_model(Forest(6, tree_rows=40), INPUTS, spark.sql(ROWS), ["id"], "y")
     drawn = values(model.predictor.nodes(spark).where("node = 0"), "weight", "tree")
     assert np.mean(drawn) == pytest.approx(40, rel=0.25)
@@ -102,7 +108,9 @@ def test_a_rerun_fits_only_what_is_missing_or_changed(spark, tmp_path, monkeypat
 
     resumed = fit_all(learners, rows.repartition(3))
     assert sorted(fits) == ["fit-boosted", "fit-forest"]
-    unbroken = fit_all({"forest": learners["forest"]}, rows, tmp_path / "unbroken")
+    with changed_settings(spark, {FITS_SETTING: f"{tmp_path}/no-fits"}):
+        unbroken = fit_all({"forest": learners["forest"]}, rows, tmp_path / "unbroken")
+    assert len(fits) == 3
     assert_same_rows(resumed["forest"].score(rows, "p"), unbroken["forest"].score(rows, "p"))
 
     fit_all(learners | {"boosted": Boosted(3, 2, 0.2)}, rows)
@@ -111,6 +119,21 @@ def test_a_rerun_fits_only_what_is_missing_or_changed(spark, tmp_path, monkeypat
     assert fits == ["fit-line"] and spark.sparkContext.getLocalProperty(POOL_PROPERTY) is None
 
 
+def test_another_job_copies_a_fit_whose_inputs_differ_only_by_rounding(spark, tmp_path, fits):
+    rows = spark.sql(ROWS)
+    first = fit_model(Linear(), INPUTS, rows, ["id"], "y", f"{tmp_path}/first").score(rows, "p").toArrow()
+    rounded = rows.withColumn("x", F.col("x") * (1 + 1e-15))
+    fit_model(Linear(), INPUTS, rounded, ["id"], "y", f"{tmp_path}/second")
+    assert fits == ["fit-first"]
+
+    (tmp_path / "second").rename(tmp_path / "moved")
+    assert_same_rows(Model.load(spark, f"{tmp_path}/moved").score(rows, "p"), first)
+    fit_model(Linear(), INPUTS, rows, ["id"], "y", f"{tmp_path}/third")
+    amended = rows.withColumn("x", F.expr("if(id = 7, x + 1e-4, x)"))
+    fit_model(Linear(), INPUTS, amended, ["id"], "y", f"{tmp_path}/last")
+    assert fits == ["fit-first", "fit-third", "fit-last"]
+
+
 def test_all_six_regressors_score_alike_in_a_new_session(spark, tmp_path):
     rows = spark.sql(ROWS)
     learners = {name: one if one == Linear() else replace(one, trees=2) for name, one in finish_models.LEARNERS.items()}
