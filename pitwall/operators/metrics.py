@@ -7,6 +7,8 @@ computed for several models or splits in one pass.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ OVERFIT_BELOW = 0.6
 UNDERFIT_ABOVE = 1.5
 
 DEFAULT_THRESHOLD = 0.5
+FALSE_ALARM_CHANCE = 0.05
 
 
 def regression_errors(
@@ -56,6 +59,40 @@ def regression_errors(
     return rows.agg(F.array(*models).alias("models")).select(F.inline("models")).withColumn("verdict", verdict)
 
 
+def paired_differences(
+    rows: DataFrame, actual: str, predictions: Mapping[str, Column], false_alarm_chance: float = FALSE_ALARM_CHANCE
+) -> DataFrame:
+    """For every two named predictions, whether the ``model`` is ``better`` or ``worse`` than the ``other``.
+
+    Both are measured on the same rows, so what makes a row hard for all models cancels out. ``mae_difference`` is
+    the mean of the model's absolute error minus the other's, and ``closer_share`` the share of rows where that is
+    negative. The ``verdict`` is ``alike`` unless the difference is so many ``standard_error`` from 0 that models of
+    equal quality would get there in any of the pairs with at most ``false_alarm_chance``. A row with a null takes no
+    part in that pair. One scan serves all pairs.
+    """
+    pairs = list(combinations(predictions, 2))
+    if not pairs:
+        raise ValueError("A comparison needs at least two models")
+    errors = {name: F.abs(predicted - F.col(actual)) for name, predicted in predictions.items()}
+
+    def compare(model: str, other: str) -> Column:
+        excess = errors[model] - errors[other]
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.lit(other).alias("other"),
+            F.count(excess).alias("row_count"),
+            F.avg(excess).alias("mae_difference"),
+            F.sqrt(F.try_divide(F.var_samp(excess), F.count(excess))).alias("standard_error"),
+            F.avg((excess < 0).cast("int")).alias("closer_share"),
+        )
+
+    margin = NormalDist().inv_cdf(1 - false_alarm_chance / (2 * len(pairs))) * F.col("standard_error")
+    difference = F.col("mae_difference")
+    verdict = F.when(difference < -margin, "better").when(difference > margin, "worse").otherwise("alike")
+    compared = rows.agg(F.array(*(compare(*pair) for pair in pairs)).alias("pairs"))
+    return compared.select(F.inline("pairs")).withColumn("verdict", verdict)
+
+
 def confusion(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix as four counts, predicting 1 for scores above ``threshold``."""
     positives = F.col("label").cast("bigint")

@@ -8,7 +8,8 @@ from pitwall.features import driver_season_table
 from pitwall.features.facts import ENTRY
 from pitwall.models.model import Model
 from pitwall.plans.training.finish_models import PREDICTION
-from pitwall.streaming.landing import read_landed, run
+from pitwall.sources.storage import make_folder, save_table
+from pitwall.streaming.landing import read_landed, run, run_batches
 
 __all__ = ["stream_finish_scoring"]
 
@@ -23,10 +24,20 @@ def stream_finish_scoring(
 ) -> DataFrame:
     """Append a predicted finishing position for each landed row of the driver table, exactly once.
 
-    Missing inputs take the fill values saved with the model, so batches don't affect each other.
+    Any of the saved regressors will do. Missing inputs take the fill values saved with it, so batches don't
+    affect each other. A forest of several groves writes each batch as a partition of its own.
     """
-    folder = f"{output_dir}/finish_scores"
+    folder, model = f"{output_dir}/finish_scores", Model.load(spark, model_path)
     rows = read_landed(spark, landing_dir, driver_season_table.SCHEMA, files_per_batch)
-    scored = Model.load(spark, model_path).score(rows, PREDICTION).select("result_id", *ENTRY, "grid", PREDICTION)
-    run(scored.writeStream.format("parquet").option("path", f"{folder}/table"), folder, interval)
-    return spark.read.schema(scored.schema).parquet(f"{folder}/table")
+    kept = ("result_id", *ENTRY, "grid")
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return model.score(batch, PREDICTION).select(*kept, PREDICTION)
+
+    table = make_folder(spark, f"{folder}/table")
+    if model.predictor.takes_streams:
+        run(scored(rows).writeStream.format("parquet").option("path", table), folder, interval)
+    else:
+        run_batches(rows, lambda number, batch: save_table(scored(batch), f"{table}/batch={number}"), folder, interval)
+    schema = rows.select(*kept).schema.add(PREDICTION, "double")
+    return spark.read.schema(schema).parquet(table).select(schema.names)

@@ -14,21 +14,31 @@ from pyspark.sql import functions as F
 
 from pitwall.features.driver_season_table import INPUTS, WEATHER
 from pitwall.features.season_state import STATE_COLUMNS
-from pitwall.models.learners import Linear
+from pitwall.models.learners import Forest, Linear
 from pitwall.models.model import LeakageError, Model
 from pitwall.plain_sql import plain_sql
 from pitwall.plans.drivers.tables import driver_season_table
 from pitwall.plans.teams.tables import constructor_clean_table
-from pitwall.plans.training import finish_models, forecasts, race_win_model, season_model, standing_model
+from pitwall.plans.training import (
+    finish_models,
+    finish_reports,
+    forecasts,
+    race_win_model,
+    season_model,
+    standing_model,
+)
 from pitwall.plans.training.finish_models import PREDICTION
+from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import MissingColumnsError, write_csv
 from pitwall.streaming.scoring import stream_finish_scoring
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import assert_same_rows, data_dir, run_sql, values
 
 
 @pytest.fixture(scope="module", autouse=True)
 def small_ensembles():
     def smaller(learner):
+        if isinstance(learner, Forest):
+            learner = replace(learner, grove_nodes=learner.grove_nodes // 4)
         return learner if isinstance(learner, Linear) else replace(learner, trees=learner.trees // 10)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -106,17 +116,83 @@ def test_missing_values_are_reported_before_and_after_cleaning(spark, archive, d
     assert report["recent_points"][0] > 0
 
 
-def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, tmp_path, monkeypatch):
-    report = finish_models.driver_finish_model_comparison(spark, archive, str(tmp_path), driver_table).toPandas()
+@pytest.fixture(scope="module")
+def comparison(spark, archive, driver_table, tmp_path_factory):
+    """The folder of a finished comparison, and its report."""
+    folder = str(tmp_path_factory.mktemp("comparison"))
+    return folder, finish_models.driver_finish_model_comparison(spark, archive, folder, driver_table).toPandas()
+
+
+@pytest.fixture
+def no_more_fits(comparison, monkeypatch):
+    monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("a finished model was fitted again"))
+
+
+def test_all_six_finish_models_beat_the_mean(spark, archive, driver_table, comparison, no_more_fits, tmp_path):
+    folder, report = comparison
     assert sorted(report.model) == sorted(finish_models.LEARNERS)
     assert (report.test_r2 > 0.15).all() and (report.test_rows / report.total_rows).between(0.17, 0.23).all()
     assert list(report.model[report.verdict == "overfit"]) == ["forest"]
-    scored = finish_models.score_file(spark, f"{tmp_path}/finish_model", driver_table, str(tmp_path))
+    scored = finish_models.score_file(spark, f"{folder}/finish_model", driver_table, str(tmp_path))
     assert scored.count() == report.total_rows[0]
 
-    monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("a finished model was fitted again"))
-    again = finish_models.driver_finish_model_comparison(spark, archive, str(tmp_path), driver_table)
-    assert dict(again.select("model", "test_rmse").collect()) == pytest.approx(dict(zip(report.model, report.test_rmse)))
+    again = finish_models.driver_finish_model_comparison(spark, archive, folder, driver_table).toPandas()
+    assert dict(zip(again.model, again.test_rmse)) == pytest.approx(dict(zip(report.model, report.test_rmse)))
+
+
+def test_the_forest_s_growth_ends_at_the_compared_forest(spark, archive, driver_table, comparison, no_more_fits):
+    growth = finish_reports.driver_finish_forest_growth(spark, archive, None, driver_table).orderBy("groves").toPandas()
+    forest, errors = comparison[1].query("model == 'forest'").iloc[0], growth.columns[3:]
+    assert list(growth.groves) == [1, 2, 3] and growth.trees.iloc[-1] == 20 and growth.nodes.is_monotonic_increasing
+    assert list(growth.iloc[-1][errors]) == pytest.approx(list(forest[errors]))
+    assert growth.test_rmse.is_monotonic_decreasing
+
+
+def test_model_differences_agree_with_their_sql_and_the_report(spark, archive, driver_table, comparison, no_more_fits):
+    (folder, report), table = comparison, "finish_test_predictions"
+    differences = finish_reports.driver_finish_model_differences(spark, archive, folder, driver_table)
+    assert_same_rows(differences, run_sql(plain_sql("paired_error_differences"), folder, [table]))
+    pairs, errors = differences.toPandas(), dict(zip(report.model, report.test_mae))
+    assert len(pairs) == 15 and set(pairs.row_count) == set(report.test_rows)
+    assert list(pairs.mae_difference) == pytest.approx(list(pairs.model.map(errors) - pairs.other.map(errors)))
+
+
+def test_every_compared_model_scores_files_and_the_forest_a_stream(spark, driver_table, comparison, tmp_path):
+    folder, report = comparison
+    scored = finish_models.score_file_with_compared_models(spark, folder, driver_table, str(tmp_path)).toPandas()
+    actual = np.trunc(pd.to_numeric(scored.finish_position, errors="coerce")).fillna(20)
+    for model in report.itertuples():
+        share = model.test_rows / model.total_rows
+        overall = share * model.test_mae + (1 - share) * model.train_mae
+        assert (scored[f"predicted_{model.model}"] - actual).abs().mean() == pytest.approx(overall)
+
+    landed, forest = finish_models.driver_rows(Archive(spark), driver_table), f"{folder}/compared_finish_models/forest"
+    for half in ("grid < 10", "grid >= 10 OR grid IS NULL"):
+        landed.where(half).write.mode("append").parquet(f"{tmp_path}/landing")
+        streamed = stream_finish_scoring(spark, forest, f"{tmp_path}/landing", str(tmp_path))
+    assert streamed.columns == ["result_id", "race_id", "driver_id", "grid", PREDICTION]
+    expected = sorted(zip(scored.result_id.astype(int), scored.predicted_forest))
+    assert sorted(streamed.select("result_id", PREDICTION).collect()) == expected
+
+
+@pytest.mark.parametrize("categories", [[], ["constructor_id", "circuit_id"]])
+def test_the_saved_linear_model_scores_like_numpy(spark, archive, driver_table, categories):
+    if categories:
+        scored = finish_models.driver_finish_scoring(spark, archive, None, driver_table, "linear", categories)
+    else:
+        scored = finish_models.driver_finish_linear_scoring(spark, archive, None, driver_table)
+    raw, clean = (
+        run_sql(plain_sql(name), archive).to_pandas().set_index("result_id").sort_index()
+        for name in ("driver_season_table", "driver_model_input")
+    )
+    train = raw.race_year < raw.race_year.max()
+    numbers = design(clean.assign(**{name: raw[name].fillna(raw[name][train].mean()) for name in WEATHER}))
+    indicators = (raw[name] == level for name in categories for level in sorted(set(raw[name][train]))[1:])
+    inputs = np.column_stack([numbers, *indicators])
+    expected = inputs[~train] @ np.linalg.lstsq(inputs[train], clean.finish_position[train])[0]
+    assert values(scored, PREDICTION, "result_id") == pytest.approx(expected, abs=1e-5)
+    with pytest.raises(ValueError, match="one of linear, forest"):
+        finish_models.driver_finish_scoring(spark, archive, None, driver_table, "neural")
 
 
 def test_a_saved_model_scores_files_and_streams_alike(spark, archive, driver_table, tmp_path):
