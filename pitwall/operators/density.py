@@ -1,4 +1,4 @@
-"""Gaussian kernel density curves for any number of columns, in two scans and with built-in functions alone.
+"""Gaussian kernel density curves for any number of columns or groups, in two scans and with built-in functions.
 
 Values are gathered into bins of a 64th of the bandwidth, and a bin counts as its mean. Within nine
 bandwidths that changes a value's kernel by less than 0.3 %. A bin is added only to the points that it is
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import finite
-from pitwall.sources.reports import small_table
+from pitwall.operators.keyed import lookup_stored
+from pitwall.sources.storage import stage
 
 CURVE_POINTS = 200
 
@@ -26,52 +27,58 @@ _NEGLECTED_SHARE = 0.001
 def density_curves(
     rows: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, smoothness: float = 1.0
 ) -> DataFrame:
-    """Each column's ``density`` at ``points`` evenly spaced places from its lowest value to its highest.
+    """The curve of :func:`density_by_group` for each of some columns, by ``column_name``."""
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    cells = numbers.unpivot([], list(columns), "column_name", "value")
+    return density_by_group(cells, "value", ["column_name"], points, smoothness)
+
+
+def density_by_group(
+    rows: DataFrame, column: str, by: Sequence[str], points: int = CURVE_POINTS, smoothness: float = 1.0
+) -> DataFrame:
+    """Each group's ``density`` at ``points`` evenly spaced places from its lowest value to its highest.
 
     The ``bandwidth`` is Scott's, the sample deviation over the fifth root of the ``value_count``, times
-    ``smoothness``. Null and non-finite values are skipped. A column without any spread gets no curve.
+    ``smoothness``. Null keys, null values and non-finite ones are skipped. A group without any spread gets no
+    curve. There may be any number of groups, of any size: a task sends on only one row per bin.
     """
     if points < 2 or smoothness <= 0:
         raise ValueError("A curve needs at least two points and a positive smoothness")
-    numbers = rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
-    curves = _curves(numbers, smoothness)
+    values = rows.select(*by, finite(F.col(column).cast("double")).alias("value")).dropna()
+    curves = values.groupBy(*by).agg(
+        F.count("*").alias("value_count"),
+        F.min("value").alias("lowest"),
+        (F.max("value") - F.min("value")).alias("span"),
+        finite(smoothness * F.stddev_samp("value") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
+    )
+    curves = stage(curves.where("span > 0 AND bandwidth > 0"), "curves")
     lowest, bandwidth, value_count = F.col("lowest"), F.col("bandwidth"), F.col("value_count")
 
     # From here on, places are measured in bandwidths from the lowest value.
-    values = numbers.unpivot([], list(columns), "column_name", "value").dropna().join(F.broadcast(curves), "column_name")
     place = (F.col("value") - lowest) / bandwidth
-    bins = values.groupBy("column_name", F.floor(place * _BINS_PER_BANDWIDTH)).agg(
-        F.count("*").alias("weight"), F.avg(place).alias("mean")
+    bins = (
+        lookup_stored(values, curves, by, spread_by="value")
+        .dropna(subset="bandwidth")
+        .groupBy(*curves.columns, F.floor(place * _BINS_PER_BANDWIDTH))
+        .agg(F.count("*").alias("weight"), F.avg(place).alias("mean"))
     )
     mean, step = F.col("mean"), F.col("span") / bandwidth / (points - 1)
     reach = F.sqrt(2 * F.log(value_count / _NEGLECTED_SHARE))
     first = F.greatest(F.floor((mean - reach) / step), F.lit(0))
     last = F.least(F.ceil((mean + reach) / step), F.lit(points - 1))
     kernel = F.exp(-F.pow(F.col("point_index") * step - mean, 2) / 2) / math.sqrt(2 * math.pi)
-    sums = (
-        bins.join(F.broadcast(curves), "column_name")
-        .withColumn("point_index", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .groupBy("column_name", "point_index")
+    near = bins.withColumn("point_index", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    every_point = curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return (
+        near.unionByName(every_point, allowMissingColumns=True)
+        .groupBy(*every_point.columns)
         .agg(F.sum(F.col("weight") * kernel).alias("kernels"))
+        .select(
+            *by,
+            "point_index",
+            (lowest + F.col("point_index") * F.col("span") / (points - 1)).alias("x_value"),
+            value_count,
+            bandwidth,
+            (F.zeroifnull("kernels") / value_count / bandwidth).alias("density"),
+        )
     )
-    grid = curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    return grid.join(F.broadcast(sums), ["column_name", "point_index"], "left").select(
-        "column_name",
-        "point_index",
-        (lowest + F.col("point_index") * F.col("span") / (points - 1)).alias("x_value"),
-        value_count,
-        bandwidth,
-        (F.zeroifnull("kernels") / value_count / bandwidth).alias("density"),
-    )
-
-
-def _curves(numbers: DataFrame, smoothness: float) -> DataFrame:
-    """One row per column that gets a curve."""
-    figures = (F.struct(F.count(name), F.min(name), F.max(name), F.stddev_samp(name)) for name in numbers.columns)
-    curves = (
-        (name, count, lowest, highest - lowest, smoothness * deviation * count**-0.2)
-        for name, (count, lowest, highest, deviation) in zip(numbers.columns, numbers.agg(*figures).first())
-        if lowest != highest and 0 < deviation < math.inf
-    )
-    schema = "column_name string, value_count bigint, lowest double, span double, bandwidth double"
-    return small_table(numbers.sparkSession, curves, schema)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.features.constructor_tables import TARGET
 from pitwall.features.facts import RaceFacts
+from pitwall.features.lap_pace import SLOWEST_LAP_MS
+from pitwall.functions.numeric import cap
 from pitwall.operators import profiling
-from pitwall.operators.density import CURVE_POINTS, density_curves
+from pitwall.operators.density import CURVE_POINTS, density_by_group, density_curves
 from pitwall.operators.sampling import SEED, sample_rows
 from pitwall.plans.teams.tables import merged_rows
 from pitwall.session import run_concurrently
@@ -22,6 +25,7 @@ __all__ = [
     "constructor_numeric_summary",
     "constructor_value_counts",
     "distinct_counts_approx",
+    "lap_time_density_curves",
     "lap_time_quartiles_approx",
     "result_row_sample",
     "timing_histograms",
@@ -85,6 +89,15 @@ def lap_time_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartiles.select(*by, *names, "outlier_count").withColumnsRenamed(names)
 
 
+def lap_time_density_curves(
+    spark: SparkSession, data_dir: str, points: int = CURVE_POINTS, smoothness: float = 1.0
+) -> DataFrame:
+    """The smooth distribution of each circuit's lap times in seconds, with implausibly long laps capped."""
+    facts = RaceFacts.read(spark, data_dir)
+    laps = facts.dated(facts.archive["lap_times"]).withColumn("seconds", cap(F.col("lap_ms"), SLOWEST_LAP_MS) / 1000)
+    return density_by_group(laps, "seconds", ["circuit_id"], points, smoothness)
+
+
 def timing_histograms(spark: SparkSession, data_dir: str, bins: int = profiling.HISTOGRAM_BINS) -> DataFrame:
     """The counts behind distribution plots of lap times, positions, stop times, grids and laps."""
     archive = Archive(spark, data_dir)
