@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,16 @@ from pitwall.features.facts import ENTRY, TEAM_ENTRY
 from pitwall.operators import metrics, profiling
 from pitwall.plans.teams.tables import cleaned_rows
 from pitwall.session import run_concurrently
-from pitwall.sources.archive import Archive
+from pitwall.sources.archive import Archive, table_path
+from pitwall.sources.schemas import CSV_TABLES
+from pitwall.sources.undeclared_csv import MISSING_TEXTS, stray_values
 
 __all__ = [
     "constructor_incomplete_rows",
     "join_coverage_audit",
     "label_leakage_audit",
     "lap_time_median_fill_approx",
+    "stray_value_report",
     "table_health_report",
 ]
 
@@ -85,6 +89,20 @@ def label_leakage_audit(
     return areas.withColumn("is_suspect", F.coalesce(either_way >= threshold, F.lit(False)))
 
 
+def stray_value_report(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CSV_TABLES, missing: Sequence[str] = MISSING_TEXTS
+) -> DataFrame:
+    """The values that keep mostly numeric text columns from being numbers: candidates for ``missing``, or for repair.
+
+    The ``tables`` are any in the folder, also those that ``profile_csv`` has stored there.
+    """
+
+    def strays_of(name: str) -> DataFrame:
+        return stray_values(spark.read.parquet(table_path(data_dir, name)), missing)
+
+    return profiling.stack(dict(zip(tables, run_concurrently(spark, strays_of, tables))), "table_name")
+
+
 def lap_time_median_fill_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap, with missing times filled by an estimated median and implausible ones capped."""
     return lap_pace.clean_lap_times(Archive(spark, data_dir)["lap_times"])

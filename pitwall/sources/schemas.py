@@ -1,4 +1,4 @@
-"""Declared schemas of the archive's tables. No reader in the library infers a schema."""
+"""Declared schemas of the archive's tables."""
 
 from __future__ import annotations
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pitwall.functions.numeric import finite
 from pitwall.functions.text import number, whole_number
 from pitwall.sources.csv_files import MISSING_MARKER, read_csv_as_text
+from pitwall.sources.reports import small_table
 from pitwall.sources.storage import stage
 
 MISSING_TEXTS = ("", MISSING_MARKER, "NaN", "n/a")
+MOSTLY_NUMERIC = 0.5
 
 
 class _Kind(IntEnum):
@@ -36,9 +38,7 @@ def read_undeclared_csv(spark: SparkSession, path: str, missing: Sequence[str] =
     a column without values is a double. The files are parsed once, into scratch space.
     """
     fields = read_csv_as_text(spark, path)
-    places = [f"field_{place}" for place in range(len(fields.columns))]
-    present = (F.when(~F.col(name).isin(*missing), F.col(name)).alias(name) for name in places)
-    texts = stage(fields.toDF(*places).select(*present), "csv-texts")
+    texts = stage(_present_texts(fields, missing), "csv-texts")
     typed = (F.col(name).cast(data_type) for name, data_type in infer_types(texts).items())
     return texts.select(*typed).toDF(*fields.columns)
 
@@ -49,6 +49,41 @@ def infer_types(texts: DataFrame) -> dict[str, str]:
     return {name: _TYPES[kind or _Kind.MISSING] for name, kind in zip(texts.columns, kinds)}
 
 
+def stray_values(
+    rows: DataFrame, missing: Sequence[str] = MISSING_TEXTS, least_share: float = MOSTLY_NUMERIC
+) -> DataFrame:
+    """Every value that keeps a mostly numeric text column from being typed as a number, with its ``row_count``.
+
+    Beside it stand the column's ``numeric_share`` among the fields that are not ``missing``, which is at least
+    ``least_share``, and the ``type_without`` such values. One scan counts the kinds of field, and a second
+    reads only the columns in question.
+    """
+    texts, found = _present_texts(rows, missing), []
+    kinds = texts.select(*(_kind(field).alias(field) for field in texts.columns))
+    tallies = (F.array(*(F.count_if(F.col(field) == kind.value) for kind in _Kind)) for field in texts.columns)
+    names = (name for name, data_type in rows.dtypes if data_type == "string")
+    for field, name, (_, whole, decimal, text) in zip(texts.columns, names, kinds.agg(F.array(*tallies)).first()[0]):
+        if text and whole + decimal and (share := (whole + decimal) / (whole + decimal + text)) >= least_share:
+            found.append((field, name, share, _TYPES[_Kind.DECIMAL if decimal else _Kind.WHOLE]))
+    schema = "field string, column_name string, numeric_share double, type_without string"
+    cells = F.array(*(F.struct(F.lit(field), F.col(field).alias("text")) for field, *_ in found))
+    return (
+        texts.select(F.inline(cells.cast("array<struct<field: string, value_text: string>>")))
+        .where(_kind("value_text") == _Kind.TEXT.value)
+        .groupBy("field", "value_text")
+        .agg(F.count("*").alias("row_count"))
+        .join(F.broadcast(small_table(rows.sparkSession, found, schema)), "field")
+        .select("column_name", "value_text", "row_count", "numeric_share", "type_without")
+    )
+
+
+def _present_texts(rows: DataFrame, missing: Sequence[str]) -> DataFrame:
+    """The text columns under plain names, with null for all that is missing."""
+    plain = rows.toDF(*(f"field_{place}" for place in range(len(rows.columns))))
+    fields = (name for name, data_type in plain.dtypes if data_type == "string")
+    return plain.select(*(F.when(~F.col(name).isin(*missing), F.col(name)).alias(name) for name in fields))
+
+
 def _kind(column: str) -> Column:
     return (
         F.when(F.isnull(column), _Kind.MISSING.value)

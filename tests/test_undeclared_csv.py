@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pitwall.plans.feeds.deliveries import profile_csv, profile_csv_folder
+from pitwall.plans.quality.checks import stray_value_report
 from pitwall.sources.undeclared_csv import read_undeclared_csv
 from tests.support import assert_same_rows
 
@@ -74,3 +75,13 @@ def test_any_header_will_do_if_all_files_have_it(spark, tmp_path, header, names)
     write(tmp_path / "3.csv", header[::-1], ["z", 2.5, 1])
     with pytest.raises(Exception, match="header"):
         read_undeclared_csv(spark, str(tmp_path))
+
+
+def test_the_reported_strays_are_all_that_keeps_a_column_from_its_type(spark, tmp_path):
+    columns = {"place": "1 2 R 4 R \\N", "km/h.top": "198.4 201 2e2 - 7 9", "name": "a b c d 1 2", "lap": "1 2 3 4 5 6"}
+    path = write(tmp_path / "cars.csv", columns, *zip(*map(str.split, columns.values())))
+    profile_csv(spark, path, str(tmp_path))
+    report = stray_value_report(spark, str(tmp_path), ["cars"]).collect()
+    assert sorted(report) == [("cars", "km/h.top", "-", 1, 5 / 6, "double"), ("cars", "place", "R", 2, 0.6, "bigint")]
+    retyped = read_undeclared_csv(spark, path, ["\\N", *(row.value_text for row in report)])
+    assert {(row.column_name, row.type_without) for row in report} < set(retyped.dtypes)
