@@ -7,9 +7,8 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +22,9 @@ UNKNOWN = "unknown"
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 _DECIMALS = 9
+_SAMPLED_TEXTS = 400
 _UNKNOWN_TERM_IDF = 0.5
 _WORD = r"[0-9]+(?:\.[0-9]+)?|\p{L}+"
-_BETWEEN_WORDS = r"[^\p{L}0-9]*+"
-_NOT_INSIDE_A_WORD = r"(?!(?<=[a-z])[a-z])"
 _NAME = r"\[\[(.*?)\]\]"
 
 
@@ -35,20 +33,35 @@ class Matcher:
 
     Related licences differ in little but a word or a version number, which hardly moves a cosine. A wording
     therefore marks its *name* in double square brackets, and only a passage with that name can be that licence.
+
+    A sample of the ``texts`` shows which terms are too common to be telling. That affects only the speed.
     """
 
-    def __init__(self, spark: SparkSession, templates: Mapping[str, Sequence[str]], min_similarity: float) -> None:
-        self._terms = stage(_template_terms(spark, templates), "template-terms")
+    def __init__(self, templates: Mapping[str, Sequence[str]], min_similarity: float, texts: DataFrame) -> None:
+        self._terms = stage(_template_terms(texts.sparkSession, templates), "template-terms")
         self._min_similarity, self._floor = min_similarity, min_similarity - 10**-_DECIMALS
-        listed = self._terms.collect()
-        self._telling = _any_of(sorted(_telling_terms(listed, self._floor)))
-        self._by_idf: dict[float, list[str]] = defaultdict(list)
-        for row in listed:
-            self._by_idf[math.ceil(row.idf * 10) / 10].append(row.term)
+        listed = sorted(self._terms.collect())
+        known = F.array_intersect(_terms("text"), F.lit([row.term for row in listed]))
+        sample = texts.toDF("text").select(known).take(_SAMPLED_TEXTS)
+        frequencies = Counter(term for (terms,) in sample for term in terms)
+        telling = sorted(_telling_terms(listed, frequencies, self._floor))
+        self._telling = [F.lit(term) for term in telling]
+        self._openers = [F.lit(word) for word in dict.fromkeys(term.split()[0] for term in telling)]
+        self._by_idf: dict[float, list[Column]] = defaultdict(list)
+        for term, idf, _ in listed:
+            self._by_idf[math.ceil(idf * 10) / 10].append(F.lit(term))
 
     def has_telling_term(self, text: Column) -> Column:
-        """One pass of a pattern, which is true of every text that has a match on more than a single term."""
-        return text.rlike(f"{_NOT_INSIDE_A_WORD}{self._telling}{_NOT_INSIDE_A_WORD}")
+        """A test of one look-up per word, which is true of every text that has a match on more than a single term."""
+
+        def is_among(words: Column) -> Column:
+            def opens_one(word: Column, place: Column) -> Column:
+                pair = F.concat(word, F.lit(" "), F.get(words, place + 1))
+                return word.isin(self._openers) & (word.isin(self._telling) | pair.isin(self._telling))
+
+            return F.size(F.filter(words, opens_one)) > 0
+
+        return once(_words(text), is_among)
 
     def is_within_reach(self, passage: Column) -> Column:
         """A closer test, which also needs no shuffle and is also true of every passage that matches.
@@ -57,7 +70,7 @@ class Matcher:
         that lies in the templates' terms. That length is only ever overstated here: the idf of those terms is
         rounded up to tenths, and each other term counts as if it occurred once.
         """
-        levels = [(level, [F.lit(term) for term in sorted(terms)]) for level, terms in sorted(self._by_idf.items())]
+        levels = self._by_idf.items()
         vocabulary = [term for _, terms in levels for term in terms]
 
         def idf(term: Column) -> Column:
@@ -114,12 +127,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _words(passage: Column | str) -> Column:
+    return F.regexp_extract_all(passage, F.lit(_WORD), 0)
+
+
 def _terms(passage: Column | str) -> Column:
     def and_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    return once(F.regexp_extract_all(passage, F.lit(_WORD), 0), and_pairs)
+    return once(_words(passage), and_pairs)
 
 
 def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
@@ -148,27 +165,18 @@ def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return weighted.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
-def _telling_terms(template_terms: Iterable[Row], floor: float) -> set[str]:
+def _telling_terms(template_terms: Sequence[Row], frequencies: Mapping[str, int], floor: float) -> set[str]:
     """So many terms of each template that the others are a single one, or together cannot give a cosine of ``floor``.
 
-    Any such choice is lossless. Long and heavy terms are taken first, since ordinary text seldom has them.
+    Any such choice is lossless. As in a prefix filter, the frequent terms are left out first, and then the short ones.
     """
     vectors: dict[int, dict[str, float]] = defaultdict(dict)
-    for row in template_terms:
-        for posting in row.postings:
-            vectors[posting.template][row.term] = posting.unit_weight**2
+    for term, _, postings in template_terms:
+        for posting in postings:
+            vectors[posting.template][term] = posting.unit_weight**2
     telling = set()
     for squares in vectors.values():
-        common_first = sorted(squares, key=lambda term: (len(term) + math.log2(squares[term]), term))
+        common_first = sorted(squares, key=lambda term: (-frequencies.get(term, 0) / squares[term], len(term)))
         too_light = sum(total < floor**2 for total in itertools.accumulate(map(squares.get, common_first)))
         telling.update(common_first[max(too_light, 1) :])
     return telling
-
-
-def _any_of(terms: list[str]) -> str:
-    """A pattern for any of some sorted terms, in which they share their common beginnings."""
-    branches = [
-        first and (_BETWEEN_WORDS if first == " " else re.escape(first)) + _any_of([term[1:] for term in own])
-        for first, own in itertools.groupby(terms, lambda term: term[:1])
-    ]
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"

@@ -60,7 +60,7 @@ def scan_licenses(
     lies in the top folder, and null repositories form one. Repeated rows get the same result each, other
     columns are ignored, and an empty table stays empty. A paragraph needs tens of times its size in memory.
     """
-    matcher = Matcher(files.sparkSession, templates, min_similarity)
+    matcher = Matcher(templates, min_similarity, files.select(F.lower(text_or_empty())))
     located = stage(_with_candidates(_located(files), matcher), "license-candidates")
     own = located.drop("tag", "paragraphs", "passages").join(_first_notices(_notices(located, matcher)), "row", "left")
     unrecognised = F.when(F.col("is_license_file"), UNKNOWN)

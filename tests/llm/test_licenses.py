@@ -80,8 +80,8 @@ def test_no_passage_that_reaches_the_threshold_is_skipped(spark, min_similarity)
     cosines = [list(found) for found in map(plain_cosines(templates), texts)]
     expected = {n: max(found)[0] for n, found in enumerate(cosines) if max(found)[0] >= min_similarity}
 
-    matcher = Matcher(spark, templates, min_similarity)
     passages = small_table(spark, enumerate(texts), "key int, passage string").repartition(4)
+    matcher = Matcher(templates, min_similarity, passages.select("passage"))
     assert dict(matcher.best_matches(passages).select("key", "similarity").collect()) == pytest.approx(expected)
     within_reach, telling = (
         {row.key for row in passages.where(test(F.col("passage"))).collect()}
