@@ -8,7 +8,6 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.numeric import flag
 from pitwall.operators.hot_groups import NONE_HOT, find_hot_groups
 from pitwall.operators.keyed import lookup
 from pitwall.operators.sampling import random_draw
