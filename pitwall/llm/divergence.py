@@ -8,11 +8,11 @@ are therefore gathered into *cells* of equal counts, which are far fewer, and on
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.pair_tiles import Tiling
 from pitwall.llm.results import broadcast_if_few
 from pitwall.llm.term_counts import GROUP, groups_of, term_counts
 from pitwall.operators.keyed import lookup_stored, top_per_group
@@ -22,7 +22,6 @@ from pitwall.sources.storage import stage
 SCALE = 1_000_000_000
 
 _CELL = (*GROUP, "count", "lang_count")
-_PAIR = (*GROUP, "other")
 
 
 @dataclass(frozen=True)
@@ -31,12 +30,13 @@ class DivergenceAudit:
 
     A language keeps the ``V`` terms that are in ``min_documents`` of its documents. Where these occur ``N``
     times in all, one with ``count`` occurrences has the share ``1 + SCALE * (count + smoothing) // (N + smoothing
-    * V)``. Its divergence from another share ``q`` is ``(p - q) ** 2 // q``.
+    * V)``. Its divergence from another share ``q`` is ``(p - q) ** 2 // q``. The ``tiling`` changes no result.
     """
 
     min_documents: int = 3
     smoothing: int = 1
     top_terms: int = 200
+    tiling: Tiling = Tiling()
 
     def report(self, documents: DataFrame) -> DataFrame:
         """Two rankings for each ``lang`` and ``source``, as ``part``, ``item``, ``value`` and ``rank``.
@@ -53,7 +53,7 @@ class DivergenceAudit:
         uses = vocabulary.select("lang", "term", "lang_count", F.inline("uses"))
         cells = stage(uses.groupBy(*_CELL).agg(F.count("*").alias("terms")), "count-cells")
         groups = stage(self._groups(documents, vocabulary, cells), "groups")
-        parts = {"pair": self._ranked_pairs(vocabulary, cells, groups), "term": self._ranked_terms(uses, cells, groups)}
+        parts = {"pair": self._ranked_pairs(uses, groups), "term": self._ranked_terms(uses, cells, groups)}
         return stack(parts, "part").select(*GROUP, "part", "item", "value", F.col("rank").cast("int"))
 
     def share(self, count: Column, mass: Column) -> Column:
@@ -78,9 +78,10 @@ class DivergenceAudit:
         )
 
     def _groups(self, documents: DataFrame, vocabulary: DataFrame, cells: DataFrame) -> DataFrame:
-        """Every group with its language's number of ``kept`` terms, and the divisors of its own and its language's."""
+        """Every group with its numbers of ``used`` and of ``kept`` terms, its own divisor and its language's."""
         languages = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_count").alias("lang_mass"))
-        own = cells.groupBy(*GROUP).agg(F.sum(F.col("count") * F.col("terms")).alias("mass"))
+        mass = F.sum(F.col("count") * F.col("terms")).alias("mass")
+        own = cells.groupBy(*GROUP).agg(F.sum("terms").alias("used"), mass)
         groups = groups_of(documents).join(own, list(GROUP), "left").join(languages, "lang", "left").fillna(0)
         added = self.smoothing * F.col("kept")
         return groups.withColumns({name: F.col(name) + added for name in ("mass", "lang_mass")})
@@ -105,51 +106,11 @@ class DivergenceAudit:
         rank = (F.col("ahead") + F.col("place")).alias("rank")
         return placed.select(*GROUP, F.col("term").alias("item"), "value", rank).where(F.col("rank") <= self.top_terms)
 
-    def _ranked_pairs(self, vocabulary: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
-        masses = broadcast_if_few(groups.select(*GROUP, "mass"))
-        own, other = self.share(F.col("count"), F.col("mass")), self.share(F.col("other_count"), F.col("other_mass"))
-        sums = (
-            _pair_cells(vocabulary, cells, groups)
-            .join(masses, list(GROUP))
-            .join(masses.toDF("lang", "other", "other_mass"), ["lang", "other"])
-            .groupBy(*_PAIR)
-            .agg(
-                F.sum(F.col("terms") * _divergence(own, other)).alias("there"),
-                F.sum(F.col("terms") * _divergence(other, own)).alias("back"),
-            )
-        )
-        directions = F.stack(F.lit(2), "source", "other", "there", "other", "source", "back")
-        both_ways = sums.select("lang", directions.alias("source", "item", "value"))
-        values = both_ways.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    def _ranked_pairs(self, uses: DataFrame, groups: DataFrame) -> DataFrame:
+        values = self.tiling.divergences(uses, groups, self.share)
         downwards = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
         return values.withColumn("rank", F.row_number().over(downwards))
 
 
 def _divergence(share: Column, base: Column) -> Column:
     return F.call_function("div", (share - base) * (share - base), base)
-
-
-def _pair_cells(vocabulary: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """For every two sources of a language, how many ``terms`` have each ``count`` and ``other_count``.
-
-    Terms that a source lacks are never listed. All kept terms start in the cell of two zeros, each source's
-    histogram moves its terms out of there, and the terms that both use are moved once more. So a cell may
-    have several rows, some negative and in either order of the sources, which add up.
-    """
-    others = broadcast_if_few(groups.select("lang", F.col("source").alias("other")))
-    histograms = cells.groupBy(*GROUP, "count").agg(F.sum("terms").alias("terms"))
-    later_uses = F.slice("uses", F.col("place") + 2, F.size("uses"))
-    shared = (
-        vocabulary.select("lang", "uses", F.posexplode("uses").alias("place", "use"))
-        .select("lang", "use.*", F.inline(later_uses).alias("other", "other_count"))
-        .groupBy(*_PAIR, "count", "other_count")
-        .agg(F.count("*").alias("terms"))
-    )
-    mine, theirs, none, terms = F.col("count"), F.col("other_count"), F.lit(0).cast("bigint"), F.col("terms")
-    moves = (
-        (groups.join(others, "lang").where("source < other"), [none, none, F.col("kept")]),
-        (histograms.join(others, "lang").where("source != other"), [mine, none, terms, none, none, -terms]),
-        (shared, [mine, theirs, terms, mine, none, -terms, none, theirs, -terms, none, none, terms]),
-    )
-    listed = (rows.select(*_PAIR, F.stack(F.lit(len(values) // 3), *values)) for rows, values in moves)
-    return reduce(DataFrame.union, listed).toDF(*_PAIR, "count", "other_count", "terms")

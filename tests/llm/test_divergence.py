@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.divergence import DivergenceAudit
+from pitwall.llm.pair_tiles import Tiling
 from pitwall.sources.reports import small_table
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents_of, plan_of, prose, with_clashing
 
@@ -47,11 +48,11 @@ def odd_corpus():
     return rows + [(2, "123", "en", "no terms"), (3, "rare", "xx", "a"), (4, None, "xx", "b"), (5, "", "alone", "a")]
 
 
-@pytest.mark.parametrize("settings", [(3, 1, 200), (1, 2, 7)])
-def test_the_report_equals_comparing_term_by_term(spark, settings):
+@pytest.mark.parametrize(("settings", "tiling"), [((3, 1, 200), Tiling()), ((1, 2, 7), Tiling(sources=2, uses=900))])
+def test_the_report_equals_comparing_term_by_term(spark, settings, tiling):
     rows = odd_corpus()
     documents = with_clashing(documents_of(spark, rows, LABELS), "term", "part", "item", "value", "rank", "other")
-    report = DivergenceAudit(*settings).report(documents.repartition(3))
+    report = DivergenceAudit(*settings, tiling).report(documents.repartition(3))
     assert sorted(map(tuple, report.collect())) == plain_report(rows, *settings)
     assert "Cartesian" not in plan_of(report) and "NestedLoop" not in plan_of(report)
 
@@ -67,6 +68,28 @@ def test_different_cells_of_equal_value_share_one_order(spark):
     assert sorted(map(tuple, report.collect())) == plain_report(rows, 1, 12 * 10**9, 3)
 
 
+def test_tiles_stay_small_beside_a_source_that_uses_every_term(spark):
+    uses = spark.sql(
+        """SELECT 'en' AS lang, if(id < 20000, 'hot', string(id % 400)) AS source,
+            string(if(id < 20000, id, id div 400)) AS term, 1L AS count FROM range(60000)"""
+    )
+    sizes = (F.count("*").alias(name) for name in ("used", "mass"))
+    groups = uses.groupBy("lang", "source").agg(*sizes, F.lit(20_000).alias("kept"))
+    tiles = Tiling(sources=100, uses=1_000).tiles(uses, groups, DivergenceAudit().share)
+    sides = tiles.groupBy("low_band", "high_band", "slice", "band").agg(F.count("term"), F.count_distinct("source"))
+    *_, terms, sources = zip(*sides.collect())
+    assert max(terms) < 1_750 and max(sources) < 125 and sum(terms) == 60_000 * 5
+
+
+def test_pair_sums_are_exact_when_many_are_as_large_as_can_be(spark):
+    count, names = 10**12, [str(number) for number in range(30)]
+    uses = small_table(spark, [("en", name, name, count) for name in names], f"{LABELS}, term string, count bigint")
+    groups = uses.selectExpr("lang", "source", "1L AS used", "30L AS kept", "count + 30 AS mass")
+    values = Tiling().divergences(uses, groups, DivergenceAudit().share).groupBy("value").count()
+    high = 1 + 10**9 * (count + 1) // (count + 30)
+    assert values.collect() == [((high - 1) ** 2 + (high - 1) ** 2 // high, 30 * 29)]
+
+
 def test_shares_stay_exact_for_counts_of_any_size(spark):
     cases = [(0, 7), (9_223_372_035, 10**10), (9_223_372_036, 10**10), (3 * 10**15, 7 * 10**15 + 1)]
     shares = small_table(spark, cases, "count bigint, mass bigint").select(
