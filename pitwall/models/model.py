@@ -60,6 +60,11 @@ class Inputs:
         levels = {name: encoding.levels_of(rows, name)[1:] for name in columns}
         return Inputs(self.fills, {**self.levels, **levels}, self.rates)
 
+    def and_telling_indicators_of(self, training: DataFrame, column: str, label: str, most: int) -> Inputs:
+        """These inputs and an indicator for each of the ``most`` levels that tell most, out of any number."""
+        chosen = encoding.telling_levels(training, column, label, most).select("level").collect()
+        return Inputs(self.fills, {**self.levels, column: sorted(level for (level,) in chosen)}, self.rates)
+
     def and_rate_of(self, training: DataFrame, column: str, label: str) -> Inputs:
         """These inputs and a category of any number of levels."""
         overall = training.agg(F.avg(label)).first()[0] or 0.0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.hot_groups import NONE_HOT, find_hot_groups
@@ -14,6 +14,7 @@ from pitwall.operators.sampling import random_draw
 
 # A level list is held on the driver, and trees gather statistics for every indicator.
 MAX_LEVELS = 10_000
+TELLING_LEVELS = 1_000
 
 # A level's label rate is pulled toward the overall rate as if by this many extra rows.
 RATE_SMOOTHING_ROWS = 20
@@ -26,10 +27,30 @@ def levels_of(rows: DataFrame, column: str) -> list[Level]:
     """A category's distinct non-null values, ordered by number or by code point."""
     found = rows.select(column).dropna().distinct().take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
-        raise ValueError(f"{column} has over {MAX_LEVELS} levels; encode it by its label rates")
+        raise ValueError(f"{column} has over {MAX_LEVELS} levels; encode it by its label rates or its telling levels")
     return sorted(level for (level,) in found)
 
 
+def telling_levels(rows: DataFrame, column: str, label: str, most: int = TELLING_LEVELS) -> DataFrame:
+    """Of any number of levels, the ``most`` whose indicators say most about the label, by ``gain_rank``.
+
+    A ``level`` has a ``row_count``, a ``label_sum``, and the ``excess`` of that sum over what the overall mean would
+    give. Its ``gain`` is the squared error that a tree removes by splitting on its indicator first; ties go to the
+    lower level. Rows without a label are left out, and those without a level count only toward the mean.
+    """
+    if not 0 <= most <= MAX_LEVELS:
+        raise ValueError(f"A category can have 0 to {MAX_LEVELS} indicators")
+    labelled = rows.select(column, F.col(label).cast("double")).toDF("level", "label").dropna(subset="label")
+    count, mean = labelled.agg(F.count("*").cast("double"), F.zeroifnull(F.avg("label"))).first()
+    levels = labelled.dropna().groupBy("level").agg(F.count("*").alias("row_count"), F.sum("label").alias("label_sum"))
+    own = F.col("row_count")
+    excess = F.col("label_sum") - own * mean
+    gain = F.zeroifnull(F.try_divide(excess * excess * count, own * (count - own)))
+    order = (F.desc("gain"), "level")
+    leading = levels.withColumns({"excess": excess, "gain": gain}).orderBy(*order).limit(most)
+    return leading.select(F.row_number().over(Window.orderBy(*order)).alias("gain_rank"), "*")
+
+
 def indicator_array(column: str, levels: Sequence[str]) -> Column:
     """One entry per level: 1 for the row's own and 0 for the others. An unseen level is all 0."""
     place = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(column)).cast("int")

@@ -310,6 +310,20 @@ def test_every_team_and_nationality_can_be_an_input_of_its_own(spark, archive, t
     assert auc(unseen.toPandas()) > 0.95
 
 
+def test_the_telling_teams_of_the_training_rows_get_indicators(spark, archive, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(race_win_model, "LEARNERS", {"forest": Forest(trees=10, depth=6, binary=True)})
+    scores = race_win_model.race_win_model(spark, archive, str(tmp_path), tables, teams="both", most_teams=5).toPandas()
+    assert auc(scores.query("split == 'test'")) > 0.95
+
+    training = scores.query("split == 'train'")
+    telling = pd.get_dummies(training.constructor_id, dtype=float).corrwith(training.target).abs().nlargest(5).index
+    report = race_win_model.race_win_team_importance(spark, archive, str(tmp_path)).toPandas()
+    teams = report.query("category == 'constructor_id'")
+    assert set(teams.feature.dropna()) == {f"constructor_id_{team}" for team in telling}
+    assert teams.row_count.sum() == len(scores) and not teams.importance[teams.feature.isna()].any()
+    assert list(Model.load(spark, f"{tmp_path}/race_win_model/model").inputs.rates) == ["constructor_id"]
+
+
 def assert_ranked(forecast):
     ordered = forecast.sort_values(["race_id", "predicted_position", "driver_id"])
     assert list(ordered.predicted_rank) == list(ordered.groupby("race_id").cumcount() + 1)
