@@ -3,6 +3,9 @@
 Both are RFC 4180 with a header. In delivered files an empty field and ``\\N`` mean null. Saved
 tables must come back exactly, so there an empty field is null, ``""`` is empty text and ``\\N``
 is ordinary text.
+
+A quoted field may hold line breaks, and then only a reader that starts at the top of the file can tell where records
+begin. Large delivered files are therefore scanned first, and split over many tasks if every line is a record.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pitwall.sources.storage import replace_partitions
+from pitwall.sources.storage import input_bytes, replace_partitions, split_bytes
 
 MISSING_MARKER = "\\N"
 
@@ -39,6 +42,10 @@ _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAIL
 # Spark reads "" as null unless the null marker is some other text. Noncharacters never occur.
 _UNUSED_MARKER = "\ufdd0null\ufdd0"
 
+# A line that is empty or a whole record. One of white space alone doesn't count, as a split read would skip it.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
@@ -99,15 +106,16 @@ def read_delivered_csv(
     require_columns(schema.names, columns, "The declared schema")
     layout = header_schema(spark, first, schema)
     require_columns(layout.names, columns, first)
-    reader = spark.read.options(**_READING, nullValue=MISSING_MARKER, emptyValue=MISSING_MARKER)
+    reader = spark.read.options(**_reading(spark, path), nullValue=MISSING_MARKER, emptyValue=MISSING_MARKER)
     return reader.schema(layout).csv(path).select(*columns)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read files that all have the same header. Spark numbers the names that are empty or repeated."""
+    usual = _reading(spark, path)
 
     def read(**options: object) -> DataFrame:
-        return spark.read.options(**_READING | options, nullValue=_UNUSED_MARKER, recursiveFileLookup=True).csv(path)
+        return spark.read.options(**usual | options, nullValue=_UNUSED_MARKER, recursiveFileLookup=True).csv(path)
 
     lines, named = read(header=False), read()
     if not named.columns:
@@ -127,3 +135,11 @@ def header_schema(spark: SparkSession, path: str, declared: StructType) -> Struc
     header = spark.read.options(**_READING, recursiveFileLookup=True).csv(path).columns
     types = {field.name: field.dataType for field in declared}
     return StructType([StructField(name, types.get(name, StringType())) for name in header])
+
+
+def _reading(spark: SparkSession, path: str | list[str]) -> dict[str, object]:
+    """The reader's options, which let Spark split the files if one is larger than a split and that is safe."""
+    lines, limit = spark.read.text(path, recursiveFileLookup=True), split_bytes(spark)
+    has_large_file = input_bytes(lines) > limit and not lines.where(F.col("_metadata.file_size") > limit).isEmpty()
+    can_split = has_large_file and lines.where(~F.col("value").rlike(_WHOLE_RECORD)).count() == 0
+    return _READING | {"multiLine": not can_split}

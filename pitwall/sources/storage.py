@@ -135,6 +135,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Spread a small input over more tasks, ahead of a step that costs far more than reading it.
 
