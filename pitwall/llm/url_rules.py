@@ -8,7 +8,6 @@ sweep keeps the rules that are open on a stack. Neither side is broadcast, so th
 
 from __future__ import annotations
 
-import bisect
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -26,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _PORT = r":[0-9]*\z"
+_PLACE = "struct<key: string, spread: bigint>"
 _SAMPLES_PER_RANGE = 20
 
 # URLs of one host are spread by a 32-bit hash, and the host's rules come before all of them.
@@ -97,11 +97,18 @@ def _range_finder(urls: DataFrame) -> Callable[[Column | str, Column | str], Col
     share = min(ranges * _SAMPLES_PER_RANGE / max(urls.count(), 1), 1.0)
     sample = sorted(map(tuple, urls.select("key", "spread").sample(share, seed=0).collect()))
     cuts = [sample[len(sample) * place // ranges] for place in range(1, ranges) if sample]
+    keys, spreads = (F.lit([cut[field] for cut in cuts]) for field in range(2))
+    table = F.arrays_zip(keys, spreads).cast(f"array<{_PLACE}>")
+    steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
 
-    @F.arrow_udf("int")
-    def range_of(keys: pa.Array, spreads: pa.Array) -> pa.Array:
-        places = zip(keys.to_pylist(), spreads.to_pylist())
-        return pa.array([bisect.bisect_right(cuts, place) for place in places], pa.int32())
+    def range_of(key: Column | str, spread: Column | str) -> Column:
+        """A binary search: every step is taken that doesn't pass a cut beyond the place."""
+        place = F.struct(key, spread).cast(_PLACE)
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(table, passed + step) <= place, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     return range_of
 
