@@ -39,3 +39,14 @@ def test_a_record_that_may_span_lines_keeps_its_file_whole(spark, tmp_path, reco
 def test_a_record_of_spaces_is_not_lost(spark, tmp_path):
     text = "\n".join(["note", *["plain"] * 3_000, "  ", "last"])
     assert ("  ",) in read_both_ways(spark, read_csv_as_text, tmp_path / "notes.csv", text)[0]
+
+
+def test_split_files_with_repeated_names_in_their_header(spark, tmp_path):
+    for name, rows in (("small.csv", 2), ("large.csv", 9_000)):
+        (tmp_path / name).write_text("\n".join(["x,x", *(f"{n},{name}" for n in range(rows))]))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        table = read_csv_as_text(spark, str(tmp_path))
+        assert table.columns == ["x0", "x1"] and table.distinct().count() == 9_002
+        (tmp_path / "other.csv").write_text("x,y\n1,2")
+        with pytest.raises(ValueError, match="different headers"):
+            read_csv_as_text(spark, str(tmp_path))
