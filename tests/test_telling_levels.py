@@ -46,5 +46,6 @@ def test_a_model_names_the_telling_ones_among_any_number_of_levels(spark, tmp_pa
     fit_model(Boosted(1, 2, 0.5), inputs, rows.where("y = 1 OR id < 300"), ["id"], "y", str(tmp_path))
 
     model = Model.load(spark, str(tmp_path))
-    assert {row.feature for row in model.importances(spark).where("importance > 0").collect()} == {"team_7", "team_11999"}
+    used = model.importances(spark).where("importance > 0").collect()
+    assert {row.feature for row in used} == {"team_7", "team_11999"}
     assert model.score(rows, "p").where(F.col("p") != F.col("y")).isEmpty()
