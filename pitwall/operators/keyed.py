@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pitwall.operators.hot_groups import HotGroups, find_hot_groups
 from pitwall.sources.storage import input_bytes
 
 MAX_BROADCAST_BYTES = 8 << 20
+MAX_LISTED_KEYS = 1_000
+
+SURPLUS = "surplus"
 
 
 class GrainError(ValueError):
@@ -83,6 +86,27 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
 
+def restriction(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`restrict` to one stored column of keys. A few become a filter, with which scans skip whole row groups."""
+    (column,) = keys.columns
+    listed = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return lambda rows: restrict(rows, keys)
+    is_wanted = F.col(column).isin(listed)
+    return lambda rows: rows.where(is_wanted)
+
+
+def differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each row that two tables don't hold equally often, with the ``surplus`` of the new one. Nulls are equal."""
+    signed = new.withColumn(SURPLUS, F.lit(1)).unionByName(old.withColumn(SURPLUS, F.lit(-1)))
+    return net_differences(signed, new.columns)
+
+
+def net_differences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What remains of :func:`differences` if only some ``columns`` are compared."""
+    return rows.groupBy(*columns).agg(F.sum(SURPLUS).alias(SURPLUS)).where(F.col(SURPLUS) != 0)
+
+
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Stop if any key has more than one row."""
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()

@@ -24,6 +24,7 @@ class KeyedTable:
     are hashed into ``buckets``, fixed at the first write and by default as many as the session's shuffle
     partitions, so reading some keys opens only their buckets. Every ``snapshot_every``-th batch also repeats
     all current rows. Batches before it are never read again, and can be expired by a retention policy.
+    A batch is further partitioned by ``period``, if that names a column of whole numbers such as years.
     """
 
     spark: SparkSession
@@ -32,18 +33,24 @@ class KeyedTable:
     schema: str
     snapshot_every: int = 32
     buckets: int | None = None
+    period: str | None = None
 
     def latest_batch(self) -> int | None:
         """The highest committed batch, or ``None`` for a table that was never written."""
         return max(self._batches_since_snapshot(), default=None)
 
-    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or only those with the given ``keys``, or as they were ``before`` a batch."""
+    def read(self, keys: DataFrame | None = None, before: int | None = None, since: int | None = None) -> DataFrame:
+        """The current rows, or only those with the given ``keys`` or parts of keys, or as they were ``before`` a batch.
+
+        With ``since``, the caller vouches that no wanted row has an earlier period, and those are not opened.
+        """
         rows = self._scan(self._batches_since_snapshot(before))
-        if keys is not None:
+        if since is not None:
+            rows = rows.where(F.isnull(self.period) | (F.col(self.period) >= since))
+        if keys is not None and set(keys.columns) == set(self.key):
             wanted = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-            rows = restrict(rows.where(F.col("bucket").isin(wanted)), keys)
-        return self._without_removals(self._latest(rows))
+            rows = rows.where(F.col("bucket").isin(wanted))
+        return self._without_removals(self._latest(rows if keys is None else restrict(rows, keys)))
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
@@ -67,7 +74,8 @@ class KeyedTable:
             changes = changes.where(~F.col("is_removal"))
         bucketed = changes.repartition(self._bucket_count, *self._typed_key()).withColumn("bucket", self._bucket())
         writer = bucketed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite", partitionBy="bucket")
+        folders = [self.period, "bucket"] if self.period else ["bucket"]
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite", partitionBy=folders)
 
     @cached_property
     def _fields(self) -> StructType:

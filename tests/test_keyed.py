@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import keyed
 from pitwall.operators.hot_groups import find_hot_groups
 from pitwall.operators.keyed import GrainError, attach, first_per_group, lookup, require_unique, top_per_group
 from pitwall.sources.reports import small_table
+from pitwall.sources.storage import stage
 from tests.support import assert_same_rows, splitting_groups_over
 
 
@@ -49,3 +51,20 @@ def test_repeated_keys_are_named(skewed):
     require_unique(skewed, ["id"])
     with pytest.raises(GrainError, match="one row per key"):
         require_unique(skewed, ["key"])
+
+
+@pytest.mark.parametrize(("count", "is_filter"), [(0, True), (3, True), (4, False)])
+def test_a_few_keys_are_pushed_into_the_scan_and_more_are_joined(spark, skewed, monkeypatch, count, is_filter):
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", 3)
+    rows = keyed.restriction(spark.range(count).toDF("key"))(stage(skewed, "rows"))
+    assert_same_rows(rows, skewed.where(F.col("key") < count))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert ("Join" not in plan) == is_filter and ("In(key" in plan) == (count == 3)
+
+
+def test_differences_count_repeated_rows_and_take_nulls_as_equal(spark):
+    new = small_table(spark, [(1, None), (2, "a"), (2, "a"), (3, "new")], "key int, value string")
+    old = small_table(spark, [(None, 1), ("a", 2), ("old", 3), ("gone", 4)], "value string, key int")
+    found = keyed.differences(new, old)
+    assert sorted(found.collect()) == [(2, "a", 1), (3, "new", 1), (3, "old", -1), (4, "gone", -1)]
+    assert sorted(keyed.net_differences(found, ["key"]).collect()) == [(2, 1), (4, -1)]

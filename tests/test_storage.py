@@ -83,3 +83,18 @@ def test_a_half_written_batch_is_invisible_and_can_be_written_again(spark, tmp_p
         assert table.read().collect() == [(1, "new")]
     with pytest.raises(ValueError, match="already past batch 0"):
         table.upsert(0, small_table(spark, [], SCHEMA))
+
+
+def test_earlier_periods_stay_unopened_while_keys_move_and_go(spark, tmp_path):
+    schema = "key int, part int, year int"
+    table = KeyedTable(spark, str(tmp_path), ["key", "part"], schema, buckets=2, period="year")
+    first = [(1, 1, 2020), (2, 1, 2020), (3, 1, 2024), (3, 2, 2024), (4, 1, None)]
+    table.upsert(0, small_table(spark, first, schema))
+    table.upsert(1, small_table(spark, [(2, 1, 2025)], schema), small_table(spark, [(3, 2)], "key int, part int"))
+    recent = [(2, 1, 2025), (3, 1, 2024), (4, 1, None)]
+    assert sorted(table.read().collect()) == [(1, 1, 2020), *recent]
+    for file in tmp_path.glob("batch=0/year=2020/*/*.parquet"):
+        file.write_text("a made-up broken file, which a read of earlier years would stumble over")
+    assert sorted(table.read(small_table(spark, zip([2, 3, 4]), "key int"), since=2024).collect()) == recent
+    with pytest.raises(Exception, match="year=2020"):
+        table.read().collect()
