@@ -26,6 +26,7 @@ _OPTION_TYPES = {
     "float": {"type": float},
     "str": {},
     "str | None": {},
+    "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
     "Mapping[int, str]": {"type": json.loads, "metavar": "JSON"},
 }

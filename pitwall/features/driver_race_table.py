@@ -68,8 +68,9 @@ FILLED_FEATURES = (
     *TEAM_FEATURES,
 )
 
-# What the table takes from the first-entered results row of a race and driver.
+# What the table takes from the first-entered results row of a race and driver, and from the calendar.
 RESULT_COLUMNS = ("result_id", "constructor_id", "car_number", "position_order")
+RACE_COLUMNS = (*CALENDAR, "circuit_name", "circuit_country")
 
 
 def _among(mark: str, measures: dict[str, Measure]) -> dict[str, Measure]:
@@ -217,7 +218,7 @@ def completion(facts: RaceFacts) -> DataFrame:
 
 
 def _with_race(rows: DataFrame, facts: RaceFacts) -> DataFrame:
-    races = facts.archive["races"].select("race_id", *CALENDAR, "circuit_name", "circuit_country")
+    races = facts.archive["races"].select("race_id", *RACE_COLUMNS)
     return rows.join(races, "race_id", "left")
 
 

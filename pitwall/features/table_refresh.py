@@ -1,17 +1,17 @@
-"""Which rows of the driver-race table new results and laps change, and how.
+"""Keeping the stored driver-race table equal to a rebuild, while reading only the changed races from the archive.
 
-Beside the table, every driver's and team's career is stored as yearly totals and tails. A refresh takes
-each career up again at the year of its own earliest changed race, and leaves all races before that alone.
-It cannot start later in the year, since ranks rest on the season's points, and a win at a circuit changes
-the yearly features of earlier races there too.
+Beside the table lie every race's *inputs*, reduced to what the features read, and every driver's and team's
+career as yearly totals and tails. A refresh makes the inputs of the changed races again and compares them with the
+stored ones, which shows whose careers they touch. Each such career is taken up from its totals before the year of
+its earliest change, and goes on over the stored inputs. The earlier races of that year are among them, since ranks
+rest on the season's points, and a win at a circuit changes the yearly features of earlier races there too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 from pitwall.features import driver_race_table as table
 from pitwall.features.championship import DRIVERS, TEAMS, Title
 from pitwall.features.circuit_records import DRIVER_AT_CIRCUIT, TEAM_AT_CIRCUIT
-from pitwall.features.facts import BY_ROUND, ENTRY, SEASON, RaceFacts, merged_lap_totals
+from pitwall.features.entry_rows import IS_ENTRY, IS_RESULT
+from pitwall.features.facts import BY_ROUND, CALENDAR, ENTRY, SEASON, RaceFacts, merged_lap_totals
+from pitwall.features.table_store import LAST_YEAR, TableStore, Upsert
 from pitwall.operators.history import Timeline, previous
-from pitwall.operators.keyed import lookup_stored, restrict
+from pitwall.operators.keyed import differences, lookup_stored, net_differences, restrict, restriction
 from pitwall.operators.ledger import FIRST_PERIOD, PERIOD, Ledger
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
-from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.storage import stage
 
 # Doubles closer than this count as unchanged.
 TOLERANCE = 1e-9
 
+_TITLES = (DRIVERS, TEAMS)
+
 # A race has a year in each order. By date, a race without one comes after all others.
 _YEARS = {"race_year": "race_year", "race_date": "date_year"}
 _UNDATED = 2**31 - 1
@@ -38,69 +41,159 @@ _UNDATED = 2**31 - 1
 # The amounts whose yearly totals at a circuit feed the three-year features.
 _YEARLY = {DRIVERS: (DRIVER_AT_CIRCUIT, ("points", "known_laps_led")), TEAMS: (TEAM_AT_CIRCUIT, ("entry_wins",))}
 
-# The tables other than results and laps that careers are made of.
-_SOURCES = {DRIVERS: ("qualifying", "pit_stops", "driver_standings"), TEAMS: ("constructor_standings",)}
+# The tables other than results and laps that inputs are made of.
+_SOURCES = ("qualifying", "pit_stops", "driver_standings", "constructor_standings")
 
+# What a result means for the rest of the field, or for its own row where that belongs to no career.
+_OUTCOME = (*ENTRY, *table.RESULT_COLUMNS, "points", "laps", IS_ENTRY, *CALENDAR, "date_year")
 
-class Update(NamedTuple):
-    """The table's ``rows`` to upsert, with a ``change_kind``, and the whole summary of each career that changed."""
 
-    rows: DataFrame
-    careers: Mapping[Title, DataFrame]
+def first_build(store: TableStore, archive: Archive) -> None:
+    """Store all rows, inputs and careers. The store already holds the lap totals."""
+    facts = RaceFacts(archive, merged_lap_totals(store.daily_laps.written_in(store.batch)))
+    calendar, inputs = _calendar(archive), _inputs(facts)
+    state = [Upsert(store.calendar(calendar), calendar)]
+    for title, rows in inputs.items():
+        summaries = _Careers(title, rows, facts).summaries()
+        state += [Upsert(store.inputs(title, rows), rows), Upsert(store.careers(title, summaries), summaries)]
+    built = table.from_career_rows(inputs[DRIVERS], facts).withColumn("change_kind", F.lit("inserted"))
+    store.commit(state, built.join(calendar.select("race_id", LAST_YEAR), "race_id", "left"))
 
 
-def first_build(archive: Archive, daily_laps: DataFrame) -> Update:
-    """All rows and all careers."""
-    facts = RaceFacts(archive, merged_lap_totals(daily_laps))
-    rows = table.career_rows(facts)
-    careers = {title: _Careers(title, rows, facts).summaries() for title in _SOURCES}
-    return Update(table.from_career_rows(rows, facts).withColumn("change_kind", F.lit("inserted")), careers)
-
-
-def refresh(
-    stored: KeyedTable,
-    stored_careers: Callable[[Title, DataFrame, str], DataFrame],
-    archive: Archive,
-    daily_laps: DataFrame,
-    new_results: DataFrame,
-    new_laps: DataFrame,
-) -> Update:
-    """The rows that are ``inserted`` or ``updated``. ``stored_careers`` reads some competitors with a given schema.
-
-    The archive and ``daily_laps`` already hold the new rows. They only point at what to recompute, so naming
-    a row again does no harm. A feature is recomputed where a new row can reach it, and keeps its stored value
-    everywhere else.
+def refresh(store: TableStore, archive: Archive, races: DataFrame) -> None:
+    """Insert, update and remove all rows that a change in some ``races``, or in the calendar, reaches.
+
+    The archive needs its whole calendar and names, but the other rows of those races alone; the store already
+    holds their lap totals. Naming a race in which nothing changed does no harm. A feature is recomputed where a
+    change can reach it, and keeps its stored value everywhere else.
     """
-    reach = _Reach(archive, new_results, new_laps)
-    facts = reach.facts(daily_laps)
-    rows = table.career_rows(facts)
+    changes = _Changes(store, archive, races)
+    reach = _Reach(changes)
+    inputs = dict(zip(_TITLES, run_concurrently(archive.spark, reach.inputs, _TITLES)))
+    facts = RaceFacts(archive.replace(results=inputs[DRIVERS].where(IS_RESULT)))
 
-    def take_up(title: Title) -> tuple[DataFrame, DataFrame]:
-        careers, starts = _Careers(title, rows, facts), reach.starts[title]
+    def take_up(title: Title) -> tuple[DataFrame, Upsert]:
+        careers, starts = _Careers(title, inputs[title], facts), reach.starts[title]
         recent = _with_start(careers.summaries(), starts).where(F.col(PERIOD) >= F.col(FIRST_PERIOD)).drop(FIRST_PERIOD)
-        known = stored_careers(title, starts.select(title.competitor), recent.schema.toNullable().toDDL())
-        earlier = _with_start(known, starts).where(F.col(PERIOD) < F.col(FIRST_PERIOD)).drop(FIRST_PERIOD)
-        earlier = stage(earlier, "earlier-years")
-        return careers.features(starts, earlier), earlier.unionByName(recent)
+        stored, touched = store.careers(title, recent), starts.select(title.competitor)
+        known = _with_start(stored.read(touched, before=store.batch), starts)
+        earlier = stage(known.where(F.col(PERIOD) < F.col(FIRST_PERIOD)).drop(FIRST_PERIOD), "earlier-years")
+        return careers.features(starts, earlier), Upsert(stored, earlier.unionByName(recent), touched)
 
-    (drivers, driver_careers), (teams, team_careers) = run_concurrently(archive.spark, take_up, (DRIVERS, TEAMS))
-    before = stored.read(keys=reach.entries).select(*ENTRY, F.struct(*table.COLUMNS).alias("stored"))
-    merged = reach.keep_unreached(table.assemble(drivers, teams, facts).join(before, list(ENTRY), "left"))
+    features, careers = zip(*run_concurrently(archive.spark, take_up, _TITLES))
+    before = store.table.read(inputs[DRIVERS].where(IS_ENTRY).select(*ENTRY), since=reach.first_year)
+    merged = reach.keep_unreached(_with_stored(table.assemble(*features, facts), before))
+    store.commit([*changes.upserts(), *careers], _rows_to_write(merged), changes.withdrawn_entries())
 
-    types = dict(merged.dtypes)
-    differs = reduce(or_, (_differs(name, types[name]) for name in table.COLUMNS))
-    kind = F.when(F.isnull("stored"), "inserted").when(differs, "updated")
-    changed = merged.select(*table.COLUMNS, kind.alias("change_kind")).dropna(subset="change_kind")
-    return Update(changed, {DRIVERS: driver_careers, TEAMS: team_careers})
+
+def revisions(store: TableStore, batch: int) -> DataFrame:
+    """Every feature and label that a batch altered in a stored row. Only those rows' buckets are read."""
+    updated = store.table.written_in(batch).where(F.col("change_kind") == "updated")
+    rows, types = _with_stored(updated, store.table.read(updated.select(*ENTRY), before=batch)), dict(updated.dtypes)
+
+    def revision(name: str) -> Column:
+        old, new = F.col("stored")[name].cast("double"), F.col(name).cast("double")
+        cell = F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(_differs(name, types[name]), cell)
+
+    cells = F.array_compact(F.array(*map(revision, (*table.FEATURES, table.LABEL))))
+    return rows.select(*ENTRY, "race_year", F.inline(cells))
+
+
+class _Changes:
+    """The inputs of the named races and of those that the calendar moved, and how they differ from the stored ones."""
+
+    def __init__(self, store: TableStore, archive: Archive, races: DataFrame) -> None:
+        self._store, self.calendar = store, _calendar(archive)
+        self._moves = stage(differences(self.calendar, store.calendar(self.calendar).read(before=store.batch)), "moves")
+        self._races = stage(races.union(self._moves.select("race_id")).distinct(), "changed-races")
+
+        in_races = restriction(self._races)
+        sources = {name: in_races(archive[name]) for name in _SOURCES}
+        changed = archive.replace(results=stage(in_races(archive["results"]), "changed-results"), **sources)
+        self._fresh = _inputs(RaceFacts(changed, merged_lap_totals(in_races(store.daily_laps.read()))))
+        self._stored = {title: store.inputs(title, rows) for title, rows in self._fresh.items()}
+        first_year = _earliest(in_races(self.calendar).select("race_year").union(self._moves.select("race_year")))
+
+        def compare(title: Title) -> DataFrame:
+            before = self._stored[title].read(self._races, store.batch, since=first_year)
+            return stage(differences(self._fresh[title], before), "changed-inputs")
+
+        self.differences = dict(zip(_TITLES, run_concurrently(archive.spark, compare, _TITLES)))
+
+    def inputs_since(self, title: Title, year: int) -> DataFrame:
+        """The current inputs of the changed races, and of all that are not before ``year`` in both orders."""
+        recent = self.calendar.where(F.col(LAST_YEAR) >= year)
+        others = recent.select("race_id").join(self._races, "race_id", "left_anti")
+        return self._fresh[title].unionByName(self._stored[title].read(others, self._store.batch, since=year))
+
+    def withdrawn_entries(self) -> DataFrame:
+        entries = self.differences[DRIVERS].where(IS_ENTRY).select(*ENTRY)
+        return entries.subtract(self._fresh[DRIVERS].where(IS_ENTRY).select(*ENTRY))
+
+    def upserts(self) -> list[Upsert]:
+        """What brings the stored calendar and inputs up to date."""
+        parts = [(self._store.calendar(self.calendar), self.calendar, self._moves)]
+        parts += [(self._stored[title], self._fresh[title], self.differences[title]) for title in _TITLES]
+        keyed = ((stored, rows, changed.select(*stored.key).distinct()) for stored, rows, changed in parts)
+        return [Upsert(stored, restrict(rows, keys), keys) for stored, rows, keys in keyed]
+
+
+class _Reach:
+    """What changes can alter: the seasons with other results, and careers from their ``starts`` on."""
+
+    def __init__(self, changes: _Changes) -> None:
+        self._changes, changed = changes, changes.differences
+        # A new entry takes its team's features even where it leaves the team's own inputs as they were.
+        outcomes = net_differences(changed[DRIVERS].where(IS_RESULT), _OUTCOME)
+
+        def starts_of(title: Title, *sources: DataFrame) -> DataFrame:
+            years = (rows.select(title.competitor, F.least(*_YEARS.values()).alias("year")) for rows in sources)
+            in_time = reduce(DataFrame.union, years).dropna()
+            return in_time.groupBy(title.competitor).agg(F.min("year").alias(FIRST_PERIOD))
+
+        seasons = restrict(changes.calendar, outcomes.select(*SEASON).distinct())
+        races = seasons.select("race_id").union(outcomes.select("race_id")).distinct()
+        scopes = (starts_of(DRIVERS, changed[DRIVERS]), starts_of(TEAMS, changed[TEAMS], outcomes), races)
+        drivers, teams, self._races = run_concurrently(races.sparkSession, partial(stage, label="touched"), scopes)
+        self.starts = {DRIVERS: drivers, TEAMS: teams}
+        self.first_year = _earliest(drivers.union(teams).select(FIRST_PERIOD))
+
+    def inputs(self, title: Title) -> DataFrame:
+        """The inputs that are in a touched season, or not before the start of their driver or team."""
+        rows = self._changes.inputs_since(title, self.first_year)
+        from_start = (F.col(LAST_YEAR) >= F.col(_start(one)) for one in _TITLES if one.competitor in rows.columns)
+        is_reached = reduce(or_, from_start, F.col("in_season"))
+        return stage(self._marked(rows).where(is_reached).select(*rows.columns), "reached-inputs")
+
+    def keep_unreached(self, rows: DataFrame) -> DataFrame:
+        """Put the ``stored`` value back into every feature that no change can have altered."""
+        years = self._changes.calendar.select("race_id", "date_year", LAST_YEAR)
+        rows = self._marked(rows.join(years, "race_id", "left"))
+        is_fresh = dict.fromkeys(table.FIELD_FEATURES, F.col("in_season"))
+        for title, features in ((DRIVERS, table.DRIVER_FEATURES), (TEAMS, table.TEAM_FEATURES)):
+            ledger = _ledger(title)
+            for name in features:
+                year = ledger.period_of(name) if name in table.MEASURES[title] else "race_year"
+                # A race that has left the calendar loses its features.
+                is_fresh[name] = F.isnull("race_year") | (F.col(year) >= F.col(_start(title)))
+        stored = F.col("stored")
+        return rows.withColumns({name: F.when(is_fresh[name], rows[name]).otherwise(stored[name]) for name in is_fresh})
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``in_season``, and the start of each kind of competitor that the rows name."""
+        rows = rows.join(self._races.withColumn("in_season", F.lit(True)), "race_id", "left")
+        for title in (one for one in _TITLES if one.competitor in rows.columns):
+            rows = _with_start(rows, self.starts[title]).withColumnRenamed(FIRST_PERIOD, _start(title))
+        return rows
 
 
 class _Careers:
-    """The drivers' or the teams' side of some career rows."""
+    """The drivers' or the teams' careers, as far as some inputs cover them."""
 
-    def __init__(self, title: Title, rows: DataFrame, facts: RaceFacts) -> None:
+    def __init__(self, title: Title, inputs: DataFrame, facts: RaceFacts) -> None:
         self._title, self._facts, self._ledger = title, facts, _ledger(title)
-        inputs = table.driver_inputs(rows) if title == DRIVERS else table.team_inputs(rows, facts)
-        self._inputs = inputs.withColumn("date_year", _date_year())
+        self._inputs = table.driver_inputs(inputs) if title == DRIVERS else inputs
         self._hot = facts.hot("results", title.competitor)
 
     def summaries(self) -> DataFrame:
@@ -118,62 +211,22 @@ class _Careers:
         return table.team_features(history(), yearly, self._facts)
 
 
-class _Reach:
-    """What new rows can change: the seasons of their ``races``, and careers from their ``starts`` on."""
-
-    def __init__(self, archive: Archive, new_results: DataFrame, new_laps: DataFrame) -> None:
-        results, calendar = archive["results"], archive["races"]
-        self._archive = archive
-        self._years = calendar.select("race_id", "race_year", _date_year().alias("date_year"))
-        # A new row can take an entry away from the team of an earlier one, so both teams are touched.
-        contested = stage(restrict(results.select(*ENTRY, "constructor_id"), new_results.select(*ENTRY)), "contested")
-        raced = contested.select("race_id")
-
-        def starts_of(title: Title, *others: DataFrame) -> DataFrame:
-            """A race's other tables may have come with its results, also for those who didn't start."""
-            changed = (contested, *others, *(restrict(archive[name], raced) for name in _SOURCES[title]))
-            in_races = reduce(DataFrame.union, (rows.select("race_id", title.competitor) for rows in changed))
-            first_year = F.min(F.least(*_YEARS.values())).alias(FIRST_PERIOD)
-            return in_races.join(self._years, "race_id").groupBy(title.competitor).agg(first_year)
-
-        seasons = restrict(calendar, restrict(calendar, raced).select(*SEASON))
-        scopes = (starts_of(DRIVERS, new_laps), starts_of(TEAMS), seasons.select("race_id").union(raced).distinct())
-        drivers, teams, self.races = run_concurrently(archive.spark, partial(stage, label="touched"), scopes)
-        self.starts = {DRIVERS: drivers, TEAMS: teams}
+def _calendar(archive: Archive) -> DataFrame:
+    return _with_years(archive["races"].select("race_id", *table.RACE_COLUMNS))
 
-        earliest = F.lit(drivers.union(teams).agg(F.min(FIRST_PERIOD)).first()[0])
-        last_year = F.greatest(*_YEARS.values())
-        self._recent_races = self._years.where(last_year >= earliest).select("race_id", last_year.alias("last_year"))
-        reached = (restrict(results, self.races), *(self._from_start(results, title) for title in self.starts))
-        self.entries = stage(reduce(DataFrame.union, (rows.select(*ENTRY) for rows in reached)).distinct(), "reached")
-
-    def facts(self, daily_laps: DataFrame) -> RaceFacts:
-        """The archive without any row that the refresh can do without."""
-        archive = self._archive
-        sources = {name: self._from_start(archive[name], title) for title, names in _SOURCES.items() for name in names}
-        results = stage(restrict(archive["results"], self.entries), "reached-results")
-        # Spark takes a semi-join down to the scan, ahead of the window that picks the latest lap totals.
-        laps = self._from_start(restrict(daily_laps, self._recent_races.select("race_id")), DRIVERS)
-        return RaceFacts(archive.replace(results=results, **sources), merged_lap_totals(laps))
 
-    def keep_unreached(self, rows: DataFrame) -> DataFrame:
-        """Put the ``stored`` value back into every feature that no new row can have changed."""
-        rows = rows.join(self._years.drop("race_year"), "race_id", "left")
-        rows = rows.join(self.races.withColumn("in_season", F.lit(True)), "race_id", "left")
-        is_fresh = dict.fromkeys(table.FIELD_FEATURES, F.col("in_season"))
-        for title, features in ((DRIVERS, table.DRIVER_FEATURES), (TEAMS, table.TEAM_FEATURES)):
-            start, ledger = f"{title.name}_start", _ledger(title)
-            rows = _with_start(rows, self.starts[title]).withColumnRenamed(FIRST_PERIOD, start)
-            for name in features:
-                year = ledger.period_of(name) if name in table.MEASURES[title] else "race_year"
-                is_fresh[name] = F.col(year) >= F.col(start)
-        stored = F.col("stored")
-        return rows.withColumns({name: F.when(is_fresh[name], rows[name]).otherwise(stored[name]) for name in is_fresh})
+def _inputs(facts: RaceFacts) -> Mapping[Title, DataFrame]:
+    rows = table.career_rows(facts)
+    return {DRIVERS: _with_years(rows), TEAMS: _with_years(stage(table.team_inputs(rows, facts), "team-inputs"))}
+
+
+def _with_years(rows: DataFrame) -> DataFrame:
+    date_year = F.when(F.isnotnull("race_year"), F.coalesce(F.year("race_date"), F.lit(_UNDATED)))
+    return rows.withColumns({"date_year": date_year, LAST_YEAR: F.greatest("race_year", date_year)})
+
 
-    def _from_start(self, rows: DataFrame, title: Title) -> DataFrame:
-        """The rows of touched careers that, in either order, are not before the career's start."""
-        dated = _with_start(rows.join(self._recent_races, "race_id"), self.starts[title])
-        return dated.where(F.col("last_year") >= F.col(FIRST_PERIOD)).select(*rows.columns)
+def _earliest(years: DataFrame) -> int:
+    return years.agg(F.coalesce(F.min(*years.columns), F.lit(_UNDATED))).first()[0]
 
 
 def _ledger(title: Title) -> Ledger:
@@ -182,8 +235,8 @@ def _ledger(title: Title) -> Ledger:
     return Ledger(table.MEASURES[title] | yearly, _YEARS)
 
 
-def _date_year() -> Column:
-    return F.when(F.isnotnull("race_year"), F.coalesce(F.year("race_date"), F.lit(_UNDATED)))
+def _start(title: Title) -> str:
+    return f"{title.name}_start"
 
 
 def _with_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
@@ -191,6 +244,18 @@ def _with_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
     return lookup_stored(rows, starts, starts.drop(FIRST_PERIOD).columns, spread_by)
 
 
+def _with_stored(rows: DataFrame, before: DataFrame) -> DataFrame:
+    return rows.join(before.select(*ENTRY, F.struct(*table.COLUMNS, LAST_YEAR).alias("stored")), list(ENTRY), "left")
+
+
+def _rows_to_write(merged: DataFrame) -> DataFrame:
+    """The rows that differ from their ``stored`` version, and unchanged ones that belong in another partition."""
+    types = dict(merged.dtypes)
+    differs = reduce(or_, (_differs(name, types[name]) for name in table.COLUMNS))
+    kind = F.when(F.isnull("stored"), "inserted").when(differs, "updated").when(_differs(LAST_YEAR, "int"), "unchanged")
+    return merged.select(*table.COLUMNS, LAST_YEAR, kind.alias("change_kind")).dropna(subset="change_kind")
+
+
 def _differs(name: str, data_type: str) -> Column:
     new, old = F.col(name), F.col("stored")[name]
     unequal = ~new.eqNullSafe(old)

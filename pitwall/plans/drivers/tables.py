@@ -2,37 +2,35 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.features import career_totals, driver_race_table, table_refresh
 from pitwall.features import driver_season_table as season_table
-from pitwall.features.championship import Title
 from pitwall.features.driver_form import FORM_RACES
 from pitwall.features.facts import BY_ROUND, ENTRY, RaceFacts, lap_totals
+from pitwall.features.table_store import TableStore
 from pitwall.functions.clock import utc_midnight
 from pitwall.operators.keyed import require_unique
 from pitwall.session import run_concurrently
 from pitwall.sources.archive import Archive
 from pitwall.sources.csv_files import save_csv, save_csv_by_year
-from pitwall.sources.keyed_table import KeyedTable
-from pitwall.sources.reports import save_and_describe
+from pitwall.sources.reports import save_and_describe, small_table
 from pitwall.sources.storage import output_folder, stage
 
 __all__ = [
     "driver_full_history_table",
     "driver_race_feature_table",
     "driver_season_table",
+    "feature_revisions",
     "history_fill_audit",
     "race_weather_lookup",
     "refresh_feature_table",
 ]
 
-_DAILY_LAPS_SCHEMA = """
-    race_id bigint, driver_id bigint, loaded_on timestamp, lap_count bigint, laps_led bigint, best_lap_ms bigint"""
-
 
 def driver_race_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fill: int | None = 0
@@ -61,51 +59,51 @@ def history_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str, since: str) -> DataFrame:
+def refresh_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str, since: str, corrected_races: Sequence[int] = ()
+) -> DataFrame:
     """Bring the stored driver-race table up to date with results and laps loaded ``since`` an instant.
 
-    The first run builds the whole table. An earlier ``since`` than needed costs only time.
+    The first run builds the whole table. An earlier ``since`` than needed costs only time. Races that the calendar
+    has gained, lost or moved are noticed by themselves. Name as ``corrected_races`` those whose results were amended
+    in place or withdrawn, or whose qualifying, pit stops or standings have changed.
     """
-    return merge_arrivals(Archive(spark, data_dir), since, output_dir)
+    corrected = small_table(spark, zip(corrected_races), "race_id bigint")
+    return merge_arrivals(Archive(spark, data_dir), since, output_dir, corrected)
 
 
-def merge_arrivals(archive: Archive, since: str, output_dir: str) -> DataFrame:
-    """Upsert all that the rows loaded ``since`` an instant change, and return the stored table.
+def merge_arrivals(archive: Archive, since: str, output_dir: str, corrected: DataFrame | None = None) -> DataFrame:
+    """Merge in the rows loaded ``since`` an instant and the ``corrected`` races, and return the stored table.
 
-    ``change_kind`` tells whether this run ``inserted`` or ``updated`` a row or left it ``unchanged``.
-    Lap totals are stored per entry and day of loading, so laps from before that day are never read again.
-    Careers are stored as yearly totals and tails, so races of years before a change are not recomputed.
+    ``change_kind`` tells whether this run ``inserted`` or ``updated`` a row or left it ``unchanged``; an entry
+    whose results were all withdrawn is gone. Lap totals are stored per entry and day of loading, so laps from
+    before that day are never read again. Of the other tables, only the rows of changed races are needed.
     The table is written last, and until then a rerun starts from the same stored state.
     """
-    spark, schema = archive.spark, f"{driver_race_table.SCHEMA}, change_kind string, changed_in int"
-    table = KeyedTable(spark, f"{output_dir}/driver_race_table_current", ENTRY, schema)
-    latest = table.latest_batch()
-    batch, instant = 0 if latest is None else latest + 1, F.lit(since).cast("timestamp")
-
-    daily_laps = KeyedTable(spark, f"{output_dir}/lap_totals", (*ENTRY, "loaded_on"), _DAILY_LAPS_SCHEMA)
-    laps = archive["lap_times"].where(F.col("loaded_at") >= utc_midnight(instant)) if batch else archive["lap_times"]
-    daily_laps.upsert(batch, lap_totals(laps, utc_midnight(F.col("loaded_at")).alias("loaded_on")))
-
-    def careers(title: Title, layout: str) -> KeyedTable:
-        return KeyedTable(spark, f"{output_dir}/{title.name}_careers", [title.competitor], layout)
-
-    def stored_careers(title: Title, competitors: DataFrame, layout: str) -> DataFrame:
-        return careers(title, layout).read(competitors, before=batch)
-
-    if batch:
-        new_rows = archive["results"].where(F.col("loaded_at") >= instant), daily_laps.written_in(batch)
-        update = table_refresh.refresh(table, stored_careers, archive, daily_laps.read(), *new_rows)
+    store, instant = TableStore(archive.spark, output_dir), F.lit(since).cast("timestamp")
+    loaded_at, laps = F.col("loaded_at"), archive["lap_times"]
+    new_laps = laps.where(loaded_at >= utc_midnight(instant)) if store.batch else laps
+    store.daily_laps.upsert(store.batch, lap_totals(new_laps, utc_midnight(loaded_at).alias("loaded_on")))
+    if store.batch:
+        arrivals = (archive["results"].where(loaded_at >= instant), store.daily_laps.written_in(store.batch), corrected)
+        races = (rows.select("race_id") for rows in arrivals if rows is not None)
+        table_refresh.refresh(store, archive, reduce(DataFrame.union, races))
     else:
-        update = table_refresh.first_build(archive, daily_laps.written_in(batch))
+        table_refresh.first_build(store, archive)
+    return store.current()
 
-    def save_careers(title: Title) -> None:
-        summaries = update.careers[title]
-        careers(title, summaries.schema.toNullable().toDDL()).upsert(batch, summaries)
 
-    run_concurrently(spark, save_careers, update.careers)
-    table.upsert(batch, update.rows.withColumn("changed_in", F.lit(batch)))
-    change_kind = F.when(F.col("changed_in") == batch, F.col("change_kind")).otherwise("unchanged")
-    return table.read().withColumn("change_kind", change_kind).drop("changed_in")
+def feature_revisions(spark: SparkSession, output_dir: str, batch: int | None = None) -> DataFrame:
+    """Every feature and label of the stored driver-race table that a refresh altered, with its old and new value.
+
+    These are the values that a model trained before the refresh saw differently. Refreshes are numbered from 1,
+    and ``batch`` is by default the latest. Inserted and withdrawn entries are no revisions.
+    """
+    store = TableStore(spark, output_dir)
+    batch = store.batch - 1 if batch is None else batch
+    if batch not in range(store.batch):
+        raise FileNotFoundError(f"{output_dir} holds no such refresh of the driver-race table")
+    return table_refresh.revisions(store, batch)
 
 
 def driver_season_table(

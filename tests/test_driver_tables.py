@@ -186,9 +186,10 @@ def test_a_refresh_equals_a_rebuild_and_tells_what_changed(spark, tmp_path, monk
     write_archive(spark, folder, results=fed["results"], lap_times=new_laps)
     upsert = KeyedTable.upsert
 
-    def fail_while_writing(table, batch, rows):
-        outage = F.raise_error("made-up outage").cast("string")
-        upsert(table, batch, table.read().withColumn("surname", outage) if "surname" in rows.columns else rows)
+    def fail_while_writing(table, batch, rows, replacing=None):
+        if "surname" in rows.columns:
+            rows = table.read().withColumn("surname", F.raise_error("made-up outage").cast("string"))
+        upsert(table, batch, rows, replacing)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(KeyedTable, "upsert", fail_while_writing)
