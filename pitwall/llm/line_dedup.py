@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import text_or_empty
-from pitwall.llm.groups import Groups
 from pitwall.llm.line_runs import HASH, LineRuns
 from pitwall.llm.results import fingerprint, spare_name, with_fields
+from pitwall.operators.keyed import lookup_stored
 from pitwall.sources.storage import scratch_path
 
 BATCHES = 3
@@ -48,10 +48,7 @@ def drop_frequent_lines(
     for batch in range(0 if delivery is None else batches):
         distinct_lines = F.explode(F.array_distinct(F.array_compact("hashes"))).alias(HASH)
         runs.add(hashed.where(F.col("batch") == batch).select(distinct_lines), f"{delivery} {batch + 1}/{batches}")
-
-    lines = hashed.select("row", F.posexplode("hashes").alias("place", HASH)).dropna(subset=HASH)
-    hits = Groups(lines, [HASH], F.struct("row", "place")).lookup(runs.frequent(), "inner")
-    return _without_lines(documents, hits.groupBy("row").agg(F.collect_set("place").alias("places")))
+    return _without_lines(documents, _places_of(runs.frequent(), hashed))
 
 
 def _lines() -> Column:
@@ -74,6 +71,17 @@ def _hashed(documents: DataFrame, batches: int, min_length: int) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _places_of(frequent: DataFrame, hashed: DataFrame) -> DataFrame:
+    """The ``places`` of the frequent lines in each ``row`` that has any.
+
+    A small table of frequent lines is broadcast. Otherwise all lines are shuffled once, and the hot ones salted.
+    """
+    lines = hashed.select("row", F.posexplode("hashes").alias("place", HASH)).dropna(subset=HASH)
+    lines = lines.withColumn("occurrence", F.xxhash64("row", "place"))
+    marked = lookup_stored(lines, frequent.withColumn("is_frequent", F.lit(True)), [HASH], spread_by="occurrence")
+    return marked.where("is_frequent").groupBy("row").agg(F.collect_set("place").alias("places"))
+
+
 def _without_lines(documents: DataFrame, drops: DataFrame) -> DataFrame:
     key, dropped, lines = (f"{spare_name(documents)}{name}" for name in ("key", "dropped", "lines"))
     joined = documents.withColumn(key, _row_key()).join(drops.toDF(key, dropped), key, "left")

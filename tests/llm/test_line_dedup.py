@@ -7,8 +7,10 @@ import pytest
 from pitwall.llm.bucketed import Buckets
 from pitwall.llm.line_dedup import drop_frequent_lines
 from pitwall.llm.line_runs import LineRuns
+from pitwall.operators import keyed
 from pitwall.sources.reports import small_table
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents_of, plan_of, prose, with_clashing
+from tests.support import splitting_groups_over
 
 
 def plain_cleaning(texts, min_documents):
@@ -39,6 +41,21 @@ def test_cleaning_equals_counting_all_lines_at_once(spark, tmp_path):
     assert {row.line_hash for row in found} == {"mine"}
 
 
+@pytest.mark.parametrize("too_many", [False, True], ids=["broadcast", "salted"])
+def test_lines_are_shuffled_at_most_once_to_meet_the_frequent_ones(spark, tmp_path, monkeypatch, too_many):
+    texts = [f"Menu\nown line {n}\nshared {n % 90}\nmenu" for n in range(300)] + list(ODD_TEXTS)
+    if too_many:
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", 0)
+    with splitting_groups_over(spark, 100):
+        runs = LineRuns(spark, str(tmp_path), min_documents=4, buckets=2)
+        cleaned = drop_frequent_lines(documents_of(spark, enumerate(texts)), runs, "all", batches=1)
+        plan, found = plan_of(cleaned), cleaned.orderBy("doc_id").collect()
+    assert [(row.text, row.n_lines, row.n_dropped) for row in found] == plain_cleaning(texts, 4)
+    shuffles = re.findall(r"Exchange hashpartitioning\(line_hash.*", plan)
+    # One for the lines and one for the frequent ones.
+    assert len(shuffles) == 2 * too_many and all("_salt" in shuffle for shuffle in shuffles)
+
+
 def test_deliveries_add_up_and_a_repeated_one_counts_once(spark, tmp_path):
     def clean(delivery, *texts, **options):
         runs = LineRuns(spark, str(tmp_path), min_documents=3, buckets=2)
