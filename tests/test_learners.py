@@ -180,3 +180,11 @@ def test_least_squares_copes_with_constant_and_repeated_inputs(rows):
     expected = np.linalg.lstsq(table[["one", "step", "slope"]], table.y)[0]
     assert [intercept, step * 1e6, slope + copy] == pytest.approx(expected)
     assert constant == 0
+
+
+def test_fitting_tasks_grow_before_more_are_added(spark):
+    examples = INPUTS.examples(spark.range(300_000).selectExpr("id", "id % 7 AS step", "id % 5 AS y"), ["id"], "y")
+    laid_out = examples.laid_out(examples.tasks())
+    assert (laid_out.rdd.getNumPartitions(), laid_out.count()) == (12, 300_000)
+    for examples.count, tasks in {1: 1, 35_000: 4, 6_000_000: 12, 6_000_001: 24, 600_000_000: 1_200}.items():
+        assert examples.tasks() == tasks
