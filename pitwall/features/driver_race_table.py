@@ -20,7 +20,7 @@ from pitwall.features.entry_rows import IS_ENTRY, IS_RESULT, IS_START, entry_row
 from pitwall.features.facts import CALENDAR, ENTRY, TEAM_ENTRY, RaceFacts, entry_outcomes
 from pitwall.functions.numeric import flag
 from pitwall.functions.status import dnf_unless_finished
-from pitwall.operators.history import WHOLE_GROUP, Measure, Timeline, add_history
+from pitwall.operators.history import WHOLE_GROUP, Measure, Timeline, add_history, size_up
 from pitwall.operators.imputation import fill_nulls
 from pitwall.operators.keyed import lookup
 from pitwall.session import run_concurrently
@@ -117,13 +117,14 @@ def career_rows(facts: RaceFacts) -> DataFrame:
 
 def from_career_rows(rows: DataFrame, facts: RaceFacts, fill: int | None = 0) -> DataFrame:
     """The table, from :func:`career_rows` that hold whole careers."""
+    careers = size_up(rows, MEASURES[DRIVERS])
 
     def driver_pass() -> DataFrame:
-        history = partial(add_history, driver_inputs(rows), MEASURES[DRIVERS], facts.hot("results", "driver_id"))
+        history = partial(add_history, driver_inputs(rows), MEASURES[DRIVERS], careers)
         return driver_features(history, rows, facts)
 
     def team_pass() -> DataFrame:
-        hot = facts.long_careers("results", "constructor_id")
+        hot = facts.long_careers("results", "constructor_id").out_of(careers.table_rows)
         wins = rows.where(F.col(IS_ENTRY) & F.isnotnull("race_year")).withColumn("entry_wins", _is_entry_win())
         return team_features(add_history(team_inputs(rows, facts), MEASURES[TEAMS], hot), wins, facts)
 

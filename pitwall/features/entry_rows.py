@@ -39,8 +39,9 @@ def entry_rows(facts: RaceFacts, result_columns: Sequence[str], per_entry: Seque
         "best_grid": start.min("grid", WHOLE_GROUP),
     }
     is_result, is_first = F.isnotnull("result_id"), F.col("rows_before") == 0
+    hot = facts.hot("results", *ENTRY).out_of(results.count() * (1 + len(per_entry)))
     return (
-        add_history(rows, measures, facts.hot("results", *ENTRY))
+        add_history(rows, measures, hot)
         .where(is_result | is_first)
         .select(
             *results.columns,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -36,6 +38,21 @@ def splitting_groups_over(spark: SparkSession, rows: int):
     )
 
 
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of every stage that the block started."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    sizes.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An archive table from partial rows; columns that a row leaves out are null."""
     columns = column_names(TABLES[name])
