@@ -12,7 +12,6 @@ from pitwall.functions.numeric import finite
 from pitwall.functions.text import number, whole_number
 from pitwall.sources.csv_files import MISSING_MARKER, read_csv_as_text
 from pitwall.sources.reports import small_table
-from pitwall.sources.storage import stage
 
 MISSING_TEXTS = ("", MISSING_MARKER, "NaN", "n/a")
 MOSTLY_NUMERIC = 0.5
@@ -35,10 +34,10 @@ def read_undeclared_csv(spark: SparkSession, path: str, missing: Sequence[str] =
 
     Fields that are exactly one of ``missing`` are null. The others make a column a bigint if all are whole numbers
     that fit one, a double if all are finite numerals, and otherwise text, which stays as it is. Dates are text, and
-    a column without values is a double. The files are parsed once, into scratch space.
+    a column without values is a double. No copy is made: the files are parsed for the types, and again for the rows.
     """
     fields = read_csv_as_text(spark, path)
-    texts = stage(_present_texts(fields, missing), "csv-texts")
+    texts = _present_texts(fields, missing)
     typed = (F.col(name).cast(data_type) for name, data_type in infer_types(texts).items())
     return texts.select(*typed).toDF(*fields.columns)
 

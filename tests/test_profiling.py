@@ -99,3 +99,17 @@ def test_missing_lap_times_take_one_middle_value(spark, folder):
 def test_without_any_lap_time_nothing_is_filled(spark, tmp_path):
     folder = write_archive(spark, tmp_path, lap_times=[{"race_id": 1, "driver_id": 2, "lap": 3}])
     assert lap_time_median_fill_approx(spark, folder).collect() == [(1, 2, 3, True, None)]
+
+
+@pytest.mark.parametrize(("most_hashes", "compared_rows"), [(100, 7), (0, 1_007)])
+def test_only_rows_that_share_a_hash_are_compared_in_full(spark, monkeypatch, most_hashes, compared_rows):
+    # A hash skips nulls, so the last two rows share theirs without being equal.
+    made = [(n, 10**9 + n % 7) for n in range(1_000)] + [(-1, 10**9)] * 3 + [(None, None)] * 2
+    rows = small_table(spark, [*made, (None, 10**9), (10**9, None)], "a bigint, b bigint").selectExpr("*", "0.1D AS c")
+    compared, health = [], profiling.health
+    monkeypatch.setattr(profiling, "MAX_REPEATED_HASHES", most_hashes)
+    monkeypatch.setattr(profiling, "health", lambda rows: compared.append(rows.count()) or health(rows))
+    report, table = profiling.describe(rows).collect(), rows.toPandas()
+    assert compared == [compared_rows] and [row[2:5] for row in report] == [(1_007, 4, 3)] * 3
+    for row in report:
+        assert row[7:] == pytest.approx(tuple(table[row.column_name].describe()[1:]), rel=1e-9)
