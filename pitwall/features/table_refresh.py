@@ -22,7 +22,7 @@ from pitwall.features.circuit_records import DRIVER_AT_CIRCUIT, TEAM_AT_CIRCUIT
 from pitwall.features.entry_rows import IS_ENTRY, IS_RESULT
 from pitwall.features.facts import BY_ROUND, CALENDAR, ENTRY, SEASON, RaceFacts, merged_lap_totals
 from pitwall.features.table_store import LAST_YEAR, TableStore, Upsert
-from pitwall.operators.history import Timeline, previous
+from pitwall.operators.history import Timeline, previous, size_up
 from pitwall.operators.keyed import differences, lookup_stored, net_differences, restrict, restriction
 from pitwall.operators.ledger import FIRST_PERIOD, PERIOD, Ledger
 from pitwall.session import run_concurrently
@@ -194,7 +194,7 @@ class _Careers:
     def __init__(self, title: Title, inputs: DataFrame, facts: RaceFacts) -> None:
         self._title, self._facts, self._ledger = title, facts, _ledger(title)
         self._inputs = table.driver_inputs(inputs) if title == DRIVERS else inputs
-        self._hot = facts.hot("results", title.competitor)
+        self._hot = size_up(inputs, table.MEASURES[title])
 
     def summaries(self) -> DataFrame:
         return self._ledger.summarise(self._inputs, self._hot)
@@ -205,7 +205,8 @@ class _Careers:
         inputs = _with_start(self._inputs, starts)
         recent = inputs.where(F.col("race_year") >= F.col(FIRST_PERIOD)).select(*key, "race_year", *amounts)
         yearly = recent.union(earlier.select(*key, PERIOD, *(f"yearly_{name}_sum" for name in amounts)))
-        history = partial(self._ledger.resume, earlier, inputs, self._hot)
+        hot = self._hot.out_of(self._hot.table_rows + earlier.count())
+        history = partial(self._ledger.resume, earlier, inputs, hot)
         if self._title == DRIVERS:
             return table.driver_features(history, yearly.withColumnRenamed("known_laps_led", "laps_led"), self._facts)
         return table.team_features(history(), yearly, self._facts)
