@@ -18,7 +18,7 @@ from pitwall.sources.csv_files import (
 from pitwall.sources.normalised_csv import FED_TABLES, FILES
 from pitwall.sources.reports import small_table
 from pitwall.sources.schemas import CSV_TABLES
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, splitting_groups_over, stage_sizes
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +119,17 @@ def test_normalised_deliveries_are_folded_into_the_archive_series_by_series(spar
     for name in CSV_TABLES:
         loaded = Archive(spark, folder)[name]
         assert_same_rows(loaded.drop("loaded_at"), without_markers(source[name]).drop("loaded_at"))
+
+
+def test_many_deliveries_take_neither_a_task_each_nor_a_file_per_task(spark, tmp_path):
+    series = range(max(40, 2 * spark.sparkContext.defaultParallelism))
+    for number in series:
+        (tmp_path / f"série {number}").mkdir()
+        for file, names in FILES.items():
+            scores = [f"{race},1,{number}" for race in range(10) if file == "constructor_results"]
+            (tmp_path / f"série {number}/{file}.csv").write_text("\n".join([",".join(names), *scores]))
+    with splitting_groups_over(spark, 1_000), stage_sizes(spark) as sizes:
+        load_normalised_archive(spark, {number: f"{tmp_path}/série {number}" for number in series}, f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/constructor_standings.parquet")
+    assert stored.where("race_points = series_id").count() == stored.count() == 10 * len(series)
+    assert len(stored.inputFiles()) == len(series) > max(sizes)
