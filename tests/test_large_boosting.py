@@ -11,7 +11,7 @@ from pitwall.models.learners import Boosted
 from pitwall.models.model import Model, fit_model
 from pitwall.models.predictor import FITS_SETTING
 from pitwall.session import changed_settings
-from tests.support import values
+from tests.support import stage_sizes, values
 from tests.test_large_forests import INPUTS, ROWS
 
 
@@ -58,3 +58,12 @@ def test_a_model_of_many_rows_scores_a_stream_like_a_batch(spark, large, tmp_pat
     writer.start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
     assert model.predictor.takes_streams
     assert values(spark.read.parquet(f"{tmp_path}/scores"), "p", "id") == values(model.score(rows, "p"), "p", "id")
+
+
+def test_a_table_of_middling_size_takes_one_stage_of_two_tasks_per_level(spark, tmp_path):
+    rows, learner = spark.sql(ROWS.replace("900", "40000")), Boosted(4, 4, 0.5)
+    examples = INPUTS.examples(rows, ["id"], "y")
+    examples.binned()
+    with stage_sizes(spark) as sizes:
+        (part,) = learner.fit(examples, str(tmp_path))
+    assert part.trees == 4 and sum(sizes) < 2 * 4 * 4 + 10
