@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pitwall.models import boosting
 from pitwall.models.learners import Boosted
 from pitwall.models.model import Model, fit_model
 from pitwall.models.predictor import FITS_SETTING
+from pitwall.models.trees import BINS, Binned, Frontier, Rules, Tally
 from pitwall.session import changed_settings
 from tests.support import stage_sizes, values
 from tests.test_large_forests import INPUTS, ROWS
@@ -67,3 +69,18 @@ def test_a_table_of_middling_size_takes_one_stage_of_two_tasks_per_level(spark,
     with stage_sizes(spark) as sizes:
         (part,) = learner.fit(examples, str(tmp_path))
     assert part.trees == 4 and sum(sizes) < 2 * 4 * 4 + 10
+
+
+@pytest.mark.parametrize("numbers, nodes", [(1, 1), (4, 3), (5, 70)])
+def test_many_rows_are_tallied_two_numbers_at_a_time_with_the_same_sums(numbers, nodes, monkeypatch):
+    dice, size = np.random.default_rng(0), 5_000 * nodes
+    rows = Binned(dice.integers(1, BINS, (numbers, size), np.uint8), dice.choice([-1, numbers], (1, size)))
+    slots, sums = dice.integers(nodes, size=size), dice.integers(-9, 9, size) + 1j
+    frontier = replace(Frontier.root(Rules(numbers + 1, numbers, numbers + 1, 9, 1, 0.0, 0), 0), nodes=np.arange(nodes))
+    few = (slice(first, first + 2_500) for first in range(0, size, 2_500))
+    expected = Tally.merged(frontier.tally(rows, places, slots[places], sums[places]) for places in few)
+    sizes, one_by_one = [], Tally.of
+    monkeypatch.setattr(Tally, "of", lambda cells, own: sizes.append(len(cells)) or one_by_one(cells, own))
+    found = frontier.tally(rows, slice(None), slots, sums)
+    assert np.array_equal(found.cells, expected.cells) and np.array_equal(found.sums, expected.sums)
+    assert size not in sizes
