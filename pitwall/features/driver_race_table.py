@@ -240,7 +240,8 @@ def _is_entry_win() -> Column:
 
 def _field_pass(entries: DataFrame, teams: DataFrame, facts: RaceFacts) -> DataFrame:
     """The entries with their team's features, and with those that compare them to the rest of their race."""
-    hot, place = facts.hot("results", "race_id"), championship.place_in_race("score")
+    hot = facts.hot("results", "race_id").out_of(facts.archive["results"].count())
+    place = championship.place_in_race("score")
     measures = {"driver_rank_before": place, "race_laps": place.timeline.max("laps", WHOLE_GROUP)}
     drivers = add_history(entries.withColumn("score", championship.comparable("points_before")), measures, hot)
     ranked_teams = add_history(teams, {"team_rank_before": championship.place_in_race("team_score")}, hot)
