@@ -72,9 +72,8 @@ class KeyedTable:
         elif earlier[-1] < batch - batch % self.snapshot_every:
             changes = self._latest(changes.unionByName(self._scan(earlier).select(*changes.columns)))
             changes = changes.where(~F.col("is_removal"))
-        bucketed = changes.repartition(self._bucket_count, *self._typed_key()).withColumn("bucket", self._bucket())
-        writer = bucketed.write.option("partitionOverwriteMode", "static")
         folders = [self.period, "bucket"] if self.period else ["bucket"]
+        writer = self._dealt(changes, folders).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/batch={batch}", mode="overwrite", partitionBy=folders)
 
     @cached_property
@@ -85,11 +84,18 @@ class KeyedTable:
     def _bucket_count(self) -> int:
         return int(first_line(self.spark, f"{self.path}/buckets.txt") or self.buckets or shuffle_partitions(self.spark))
 
+    def _dealt(self, changes: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """A task sorts all that it writes, so adaptive execution, where it is on, shares large folders among tasks."""
+        bucketed = changes.withColumn("bucket", self._bucket())
+        if changes.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return bucketed.hint("rebalance", *folders)
+        return bucketed.repartition(self._bucket_count, *self._typed_key())
+
     def _typed_key(self) -> list[Column]:
         return [F.col(name).cast(self._fields[name].dataType) for name in self.key]
 
     def _bucket(self) -> Column:
-        """The same number that ``repartition`` gives a key, so each task writes one bucket."""
+        """The same number that ``repartition`` gives a key, so each of its tasks has one bucket."""
         return F.pmod(F.hash(*self._typed_key()), F.lit(self._bucket_count))
 
     def _batches_since_snapshot(self, before: int | None = None) -> list[int]:
