@@ -1,5 +1,6 @@
 """Boosting over blocks of binned rows."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -84,3 +85,14 @@ def test_many_rows_are_tallied_two_numbers_at_a_time_with_the_same_sums(numbers,
     found = frontier.tally(rows, slice(None), slots, sums)
     assert np.array_equal(found.cells, expected.cells) and np.array_equal(found.sums, expected.sums)
     assert size not in sizes
+
+
+def test_after_a_pass_a_worker_has_few_objects_to_search_for_garbage(spark):
+    _, blocks = INPUTS.examples(spark.sql(ROWS), ["id"], "y").binned()
+
+    def objects_after_a_pass(own):
+        boosting._packed_tally(lambda block: boosting._tally([], 1.0, False, root, block), own)
+        return [(len(gc.get_objects()), gc.get_freeze_count())]
+
+    root = Frontier.root(Rules(6, 2, 6, 4, 1, 0.0, 0), 0)
+    assert all(searched < spared for searched, spared in blocks.mapPartitions(objects_after_a_pass).collect())
