@@ -9,7 +9,7 @@ from pitwall.models import attribution, groves, predictor, saved_trees
 from pitwall.models.learners import Forest
 from pitwall.models.model import Inputs, Model, fit_model
 from pitwall.models.predictor import FITS_SETTING
-from pitwall.models.trees import Rules
+from pitwall.models.trees import BINS, Binned, Frontier, Rules, Tree
 from pitwall.session import changed_settings
 from tests.support import values
 
@@ -97,3 +97,22 @@ def test_a_large_classifier_is_not_grown_on_the_driver(spark, monkeypatch):
     assert scored.p.between(0, 1).all() and ((scored.p > 0.5) == scored.y).mean() > 0.9
     inputs, weights = zip(*model.predictor.nodes(spark).where("node = 0").select("input", "weight").collect())
     assert len(set(inputs)) > 1 and weights == pytest.approx([6_000] * 8, rel=0.06)
+
+
+def random_tree(numbers, depth):
+    """A tree of random labels, its rows, and the node at which single steps leave each row."""
+    dice, size = np.random.default_rng(0), 3_000
+    levels = dice.choice([-1, *range(numbers, numbers + 200)], (2, size))
+    rows = Binned(dice.integers(BINS, size=(numbers, size), dtype=np.uint8), levels + [[0], [200]] * (levels >= 0))
+    root = Frontier.root(Rules(numbers + 400, numbers, numbers + 400, depth, 1, 0.0, 0), 0)
+    tree, at = groves._grow_branch(root, rows, dice.random(size), np.ones(size)), np.zeros(size, np.intp)
+    while len(places := np.flatnonzero(tree.left[at] >= 0)):
+        at[places] = tree.step(rows, places, at[places])
+    return tree, rows, at
+
+
+@pytest.mark.parametrize("numbers", [0, 3])
+def test_rows_go_down_a_large_tree_several_levels_at_once(numbers, monkeypatch):
+    tree, rows, expected = random_tree(numbers, depth=150)
+    monkeypatch.setattr(Tree, "step", lambda *_: pytest.fail("the rows were sorted out after every level"))
+    assert tree.size > 255 and np.array_equal(tree.reach(rows), expected)
