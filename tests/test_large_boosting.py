@@ -96,3 +96,15 @@ def test_after_a_pass_a_worker_has_few_objects_to_search_for_garbage(spark):
 
     root = Frontier.root(Rules(6, 2, 6, 4, 1, 0.0, 0), 0)
     assert all(searched < spared for searched, spared in blocks.mapPartitions(objects_after_a_pass).collect())
+
+
+def test_leaves_that_fit_their_rows_take_no_further_pass(spark, monkeypatch):
+    rows = spark.sql(ROWS).withColumn("y", F.expr("int(x > 12)"))
+    _, blocks = INPUTS.examples(rows, ["id"], "y").binned()
+    rules = Rules(6, 2, 6, 5, 1, 1e-9, 0)
+    with stage_sizes(spark) as sizes:
+        trees = boosting.boost(blocks, 4, rules, 0.02, 0.9, binary=True)
+    monkeypatch.setattr(boosting, "MAX_DRIVER_CELLS", 0)
+    for tree, expected in zip(trees, boosting.boost(blocks, 4, rules, 0.02, 0.9, binary=True)):
+        assert list(tree.input) == list(expected.input) == [0, -1, -1] and tree.value == pytest.approx(expected.value)
+    assert len(sizes) == 4
