@@ -1,6 +1,8 @@
 """Boosting over blocks of binned rows."""
 
 import gc
+import pickle
+import zlib
 from dataclasses import replace
 
 import numpy as np
@@ -108,3 +110,13 @@ def test_leaves_that_fit_their_rows_take_no_further_pass(spark, monkeypatch):
     for tree, expected in zip(trees, boosting.boost(blocks, 4, rules, 0.02, 0.9, binary=True)):
         assert list(tree.input) == list(expected.input) == [0, -1, -1] and tree.value == pytest.approx(expected.value)
     assert len(sizes) == 4
+
+
+def test_a_tally_travels_in_fewer_bytes_than_its_compressed_arrays_and_arrives_unchanged():
+    dice = np.random.default_rng(0)
+    tally = Tally.of(dice.integers(2_000, size=200_000), dice.normal(size=200_000) + 1j)
+    for sent in (Tally(), tally):
+        (packed,) = boosting._packed_tally(lambda _: (sent, 1.5), [None])
+        arrived, squares = boosting._unpacked(packed)
+        assert np.array_equal(arrived.cells, sent.cells) and np.array_equal(arrived.sums, sent.sums) and squares == 1.5
+    assert len(packed[0]) < 0.9 * len(zlib.compress(pickle.dumps((np.diff(tally.cells, prepend=0), tally.sums)), 1))
