@@ -116,3 +116,9 @@ def test_rows_go_down_a_large_tree_several_levels_at_once(numbers, monkeypatch):
     tree, rows, expected = random_tree(numbers, depth=150)
     monkeypatch.setattr(Tree, "step", lambda *_: pytest.fail("the rows were sorted out after every level"))
     assert tree.size > 255 and np.array_equal(tree.reach(rows), expected)
+
+
+@pytest.mark.parametrize("numbers, depth", [(0, 9), (3, 0), (3, 1), (3, 7)])
+def test_all_rows_at_once_reach_the_same_leaves_of_a_small_tree_as_by_steps(numbers, depth):
+    tree, rows, expected = random_tree(numbers, depth)
+    assert tree.size <= 255 and np.array_equal(tree.reach(rows), expected)
