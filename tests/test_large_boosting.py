@@ -14,7 +14,7 @@ from pitwall.models import boosting
 from pitwall.models.learners import Boosted
 from pitwall.models.model import Model, fit_model
 from pitwall.models.predictor import FITS_SETTING
-from pitwall.models.trees import BINS, Binned, Frontier, Rules, Tally
+from pitwall.models.trees import BINS, Binned, Block, Frontier, Rules, Tally
 from pitwall.session import changed_settings
 from tests.support import stage_sizes, values
 from tests.test_large_forests import INPUTS, ROWS
@@ -120,3 +120,16 @@ def test_a_tally_travels_in_fewer_bytes_than_its_compressed_arrays_and_arrives_u
         arrived, squares = boosting._unpacked(packed)
         assert np.array_equal(arrived.cells, sent.cells) and np.array_equal(arrived.sums, sent.sums) and squares == 1.5
     assert len(packed[0]) < 0.9 * len(zlib.compress(pickle.dumps((np.diff(tally.cells, prepend=0), tally.sums)), 1))
+
+
+def test_a_pass_over_most_rows_of_a_block_copies_none_and_has_the_same_sums(monkeypatch):
+    dice, size = np.random.default_rng(0), 9_000
+    rows = Binned(dice.integers(BINS, size=(3, size), dtype=np.uint8), dice.choice([-1, 3], (1, size)))
+    block, root = Block(0, rows, dice.random(size)), Frontier.root(Rules(4, 3, 4, 4, 1, 0.0, 0), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(Binned, "take", lambda *_: pytest.fail("the rows were copied"))
+        found, squares = boosting._tally([], 0.8, False, root, block)
+    monkeypatch.setattr(boosting, "_MOST_COPIED_SHARE", 1)
+    expected, expected_squares = boosting._tally([], 0.8, False, root, block)
+    assert np.array_equal(found.cells, expected.cells) and np.array_equal(found.sums, expected.sums)
+    assert squares == pytest.approx(expected_squares)
